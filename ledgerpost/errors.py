@@ -10,6 +10,10 @@ class SourceError(RuntimeError):
     """An input cannot be read, or is not what its declared schema says."""
 
 
+class TransportError(RuntimeError):
+    """Mail cannot be sent at all."""
+
+
 def redact(text: str, secrets: Iterable[str | None] = ()) -> str:
     """Mask the given secrets, and anything written like a credential in a connection string."""
     for secret in filter(None, secrets):

@@ -1,13 +1,33 @@
-"""Small operations on any file system that the session can reach."""
+"""Small operations on any file system that the session can reach.
 
-from pyspark.sql import SparkSession
+PySpark has no public handle on Hadoop's file systems; this is the only module that calls the JVM.
+"""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
 
 
 def _locate(spark: SparkSession, path: str):
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    target = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches only this path; Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme and host."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _locate(spark, path)
     return system.exists(target)
@@ -18,22 +38,78 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, target = _locate(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, target = _locate(spark, path)
     system.mkdirs(target)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly in a folder; none if it is absent."""
+    """The names directly in a small folder; none if it is absent."""
     system, target = _locate(spark, folder)
     return [status.getPath().getName() for status in system.listStatus(target)] if system.exists(target) else []
 
 
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan, even of the empty ones that it skips.
+
+    The listing goes straight from the scan's file index to the tasks, not through Python.
+    """
+    spark = scan.sparkSession
+    listed = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsc.parallelize(_java(spark, "scala.jdk.javaapi.CollectionConverters").asJava(listed))
+    listing = spark._jsparkSession.createDataset(uris.rdd(), _java(spark, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small file."""
+    system, target = _locate(spark, path)
+    stream = system.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace one small file."""
+    """Set the content of one small file."""
     system, target = _locate(spark, path)
     stream = system.create(target, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    system, source = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"Cannot rename {path} to {new_path}; is another job writing there?")
+
+
+class ScratchFolder:
+    """A folder that this object creates, and so the only kind that the library ever removes.
+
+    It goes when ``remove`` is called, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._system, self._target = _locate(spark, path)
+        if self._system.exists(self._target):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._target)
+        self._system.deleteOnExit(self._target)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._target)
+        self._system.delete(self._target, True)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerpost.functions.templates import fill, pattern_of, placeholders
+from ledgerpost.functions.templates import fill, read_back
 from ledgerpost.functions.times import day_stamp, log_time
 from ledgerpost.schemas import TIME
 
@@ -23,7 +23,7 @@ FIELDS = ("account", "email", "path", "error")
 
 _RECORD_START = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - (?:INFO|WARNING|ERROR) - "
 _TIME_LENGTH = len("2025-05-05 08:07:59,160")
-_PATTERNS = {kind: rf"\A.{{{_TIME_LENGTH}}} - [A-Z]+ - {pattern_of(form)}" for kind, form in MESSAGES.items()}
+_SEPARATOR = " - "
 
 
 def log_message(kind: str, **fields: Column) -> Column:
@@ -40,9 +40,8 @@ def log_name(run_date: Column) -> Column:
 
 def level_of(status: Column) -> Column:
     """How severe an account's outcome is; null for outcomes that are not logged."""
-    return (
-        F.when(status.isin("ready", "sent"), "INFO").when(status == "missing", "WARNING").when(status == "failed", "ERROR")
-    )
+    went_well = status.isin("ready", "sent")
+    return F.when(went_well, "INFO").when(status == "missing", "WARNING").when(status == "failed", "ERROR")
 
 
 def run_date_of(log_file: Column) -> Column:
@@ -59,20 +58,20 @@ def record_time(line: Column) -> Column:
 
 def record_level(line: Column) -> Column:
     """The level of a line that is a record."""
-    return F.substring_index(F.substring_index(line, " - ", 2), " - ", -1)
+    return F.substring_index(F.substring_index(line, _SEPARATOR, 2), _SEPARATOR, -1)
 
 
-def record_kind(line: Column) -> Column:
-    """The kind of a line that is a record: a key of ``MESSAGES``, or ``other``."""
-    matches = [F.when(line.rlike(pattern), kind) for kind, pattern in reversed(_PATTERNS.items())]
-    return F.coalesce(*matches, F.lit("other"))
+def record_message(line: Column) -> Column:
+    """The message of a line that is a record."""
+    return F.substr(line, F.octet_length(F.substring_index(line, _SEPARATOR, 2)) + len(_SEPARATOR) + 1)
 
 
-def record_field(line: Column, kind: Column, name: str) -> Column:
-    """A field of a record, verbatim; null if its kind has no such field."""
-    values = [
-        F.when(kind == form_kind, F.regexp_extract(line, _PATTERNS[form_kind], placeholders(form).index(name) + 1))
-        for form_kind, form in MESSAGES.items()
-        if name in placeholders(form)
-    ]
-    return F.coalesce(*values)
+def message_parts(message: Column) -> dict[str, Column]:
+    """A message's ``kind``, a key of ``MESSAGES`` or ``other``, and its ``FIELDS``: verbatim, or null."""
+    forms = {kind: read_back(message, form) for kind, form in MESSAGES.items()}
+    kind = F.coalesce(*(F.when(fits, kind) for kind, (fits, _) in forms.items()), F.lit("other"))
+    fields = {
+        name: F.coalesce(*(F.when(fits, values[name]) for fits, values in forms.values() if name in values))
+        for name in FIELDS
+    }
+    return {"kind": kind, **fields}

@@ -37,20 +37,28 @@ def fill_column(template: Column, **values: Column) -> Column:
     return F.printf(replace_each(template, [("%", "%%"), *slots]), *values.values())
 
 
-def placeholders(template: str) -> list[str]:
-    """The names of a template's placeholders, in order."""
-    return _PLACEHOLDER.findall(template)
+def read_back(text: Column, template: str) -> tuple[Column, dict[str, Column]]:
+    """Whether a text was made from a template, and the values that went into it if so.
 
-
-def pattern_of(template: str) -> str:
-    """A regular expression for the rest of a text made from ``template``, one group per value.
-
-    A value runs to the first occurrence of the fixed text after it, or to the end. The groups
-    are atomic, so a text that does not fit is rejected in linear time.
+    A value runs to the first occurrence of the fixed text after it, or to the end.
     """
-    first, *fixed = _PLACEHOLDER.split(template)[::2]
-    groups = [f"(?>(.*?){re.escape(text)})" if text else "(.*)" for text in fixed]
-    return rf"(?s:{re.escape(first)}{''.join(groups)})\z"
+    first, *pieces = _PLACEHOLDER.split(template)
+    if not pieces:
+        return text == first, {}
+    fits, values = text.startswith(first), {}
+    rest = F.substr(text, F.lit(len(first) + 1))
+    for name, after in zip(pieces[::2], pieces[1::2]):
+        if not after:
+            return fits, values | {name: rest}
+        fits &= rest.contains(after)
+        values[name] = F.substring_index(rest, after, 1)
+        rest = F.substr(rest, F.instr(rest, after) + len(after))
+    return fits & (rest == ""), values
+
+
+def or_none(text: Column) -> Column:
+    """The text, or the word that mails and logs print for a missing one."""
+    return F.coalesce(text, F.lit("None"))
 
 
 def escape_html(text: Column) -> Column:

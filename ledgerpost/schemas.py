@@ -1,4 +1,4 @@
-"""The declared schemas of the input tables."""
+"""The declared schemas of the input tables, and of outboxes."""
 
 from pyspark.sql.types import (
     BinaryType,
@@ -52,3 +52,18 @@ SCHEMAS = {
         p_grp_code=TEXT, send_day=IntegerType(), sender=TEXT, subject_template=TEXT, body_template=TEXT
     ),
 }
+
+# What every outbox holds, whatever else its job keeps beside it.
+MESSAGE = struct_of(message_id=TEXT, form=TEXT, account=TEXT, sender=TEXT, recipient=TEXT, payload=TEXT)
+
+# A message that carries one holder's statement.
+STATEMENT_MESSAGE = struct_of(
+    **{field.name: field.dataType for field in [*MESSAGE, *SCHEMAS["accounts"]]},
+    balance_due=MONEY,
+    subject=TEXT,
+    body=TEXT,
+    path=TEXT,
+    modification_time=TIME,
+    length=LongType(),
+    attachment_sha256=TEXT,
+)

@@ -1,4 +1,7 @@
-"""A Spark session configured for these jobs."""
+"""A Spark session configured for these jobs, and the limits that they read from it."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +20,34 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     """Start a session, or join the running one. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("ledgerpost").config(map=RECOMMENDED | (options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most memory that a measured table may take if it is to be broadcast."""
+    return int(spark.conf.get("spark.ledgerpost.broadcastBytes", str(64 * 2**20)))
+
+
+def group_rows(spark: SparkSession) -> int:
+    """The number of rows from which a group is too large to be put in order by one task."""
+    return int(spark.conf.get("spark.ledgerpost.groupRows", "200000"))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input a stream takes in one batch. It always takes at least one file."""
+    return int(spark.conf.get("spark.ledgerpost.batchBytes", str(8 * 2**30)))
+
+
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set session options for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

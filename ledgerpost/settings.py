@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import quote
 
 
 @dataclass(frozen=True)
@@ -12,21 +13,25 @@ class Settings:
         there. Without it, each call gets a new folder under ``spark.checkpoint.dir``.
     run_date: the day on which the run started; it names outbox and log partitions.
     group_code: the billing group that the run bills.
+    firm: the name under which mails are written.
     sender, reply_to: the addresses that mails come from and answers go to.
     statement_dir: the folder, as it appears in ``statement_files.path``, that holds the PDFs.
     statement_date: the date printed in subjects, if it is not the run date.
     trial_address, trial_size: where a trial run sends its mails, and for how many accounts.
+    follow_every: if given, such as ``"1 minute"``, streams keep running and look for input that often.
     """
 
     out_dir: str | None = None
     run_date: date = date(2025, 5, 5)
     group_code: str = "ECRE"
+    firm: str = "Acme"
     sender: str = "billing@acme.example"
     reply_to: str = "replies@acme.example"
     statement_dir: str = "invoices"
     statement_date: date | None = None
     trial_address: str = "trial@acme.example"
     trial_size: int = 3
+    follow_every: str | None = None
 
     def __post_init__(self) -> None:
         for name in ("sender", "reply_to", "trial_address"):
@@ -36,5 +41,10 @@ class Settings:
         if self.trial_size < 1:
             raise ValueError("trial_size must be at least 1")
 
+    @property
+    def run_name(self) -> str:
+        """The run date and group, as a folder name."""
+        return f"{self.run_date}-{quote(self.group_code, safe='')}"
+
 
 DEFAULTS = Settings()

@@ -1,0 +1,71 @@
+"""Watching a mailing while it goes out."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerpost.operators.log_records import PLACE, parse_lines
+from ledgerpost.operators.replies import MESSAGE, distinct_replies, is_accepted, message_states
+from ledgerpost.settings import DEFAULTS, Settings
+from ledgerpost.sources import Source, stream_table
+from ledgerpost.streaming.runner import keep_table
+
+
+def stream_delivery_state(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep the state of every message current from replies that come late, out of order and twice."""
+    states = message_states(stream_table(spark, source, "send_replies")).select(
+        *MESSAGE,
+        F.when(F.col("accepted") > 0, "sent").otherwise("failed").alias("status"),
+        "attempts",
+        "accepted",
+        F.col("first.replied_at").alias("first_at"),
+        F.col("latest.replied_at").alias("last_at"),
+        "sent_at",
+        F.col("latest_fault.error").alias("last_error"),
+    )
+    return keep_table(states, "delivery_state", list(MESSAGE), settings)
+
+
+def stream_failure_alerts(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    *,
+    window: str = "10 minutes",
+    slide: str = "5 minutes",
+    least_replies: int = 5,
+) -> DataFrame:
+    """Count replies and failures in sliding windows, and raise an alert where half or more failed."""
+    replies = stream_table(spark, source, "send_replies").select("reply_id", "replied_at", is_accepted().alias("ok"))
+    counts = (
+        distinct_replies(replies)
+        .groupBy(F.window("replied_at", window, slide))
+        .agg(F.count("*").alias("replies"), F.count_if(~F.col("ok")).alias("failures"))
+    )
+    windows = counts.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "replies",
+        "failures",
+        ((F.col("replies") >= least_replies) & F.expr("2 * failures >= replies")).alias("alert"),
+    )
+    return keep_table(windows, "failure_windows", ["window_start"], settings)
+
+
+def stream_log_monitor(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep counts of progress, warnings and errors for each log file while its lines come in."""
+    lines = parse_lines(stream_table(spark, source, "mail_log")).select(*PLACE, "logged_at", "level", "kind")
+    kind, level = F.col("kind"), F.col("level")
+    counts = (
+        lines.dropDuplicates(list(PLACE))
+        .groupBy("log_file")
+        .agg(
+            F.count_if(kind == "start").alias("runs"),
+            F.count_if(kind == "sent").alias("sent"),
+            F.count_if(level == "WARNING").alias("warnings"),
+            F.count_if(level == "ERROR").alias("errors"),
+            F.count_if(kind == "unparsed").alias("unparsed"),
+            F.max("line_no").alias("last_line_no"),
+            F.max("logged_at").alias("last_logged_at"),
+        )
+    )
+    return keep_table(counts, "log_monitor", ["log_file"], settings)

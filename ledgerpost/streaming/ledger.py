@@ -1,0 +1,99 @@
+"""Keeping balances current while invoices and changes arrive."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerpost.functions.money import money
+from ledgerpost.operators.balances import (
+    BALANCE_ROW,
+    HOLDER,
+    accounts_in_group,
+    bill_holders,
+    holders,
+    open_invoices,
+    open_totals,
+    unpaid,
+)
+from ledgerpost.operators.changes import as_unchanged, latest_changes
+from ledgerpost.settings import DEFAULTS, Settings
+from ledgerpost.sinks.outputs import Outputs
+from ledgerpost.sinks.tables import KeyedTable
+from ledgerpost.sources import Source, read_table, stream_table
+from ledgerpost.streaming.runner import run_stream
+from ledgerpost.workspace import stage
+
+_AMOUNTS = ("inv_cu_id", "inv_total", "inv_paid")
+
+
+def stream_account_balances(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep the group's balances current as invoices arrive, so that a run can start at any time.
+
+    The stream's state is one running total per id. Only totals that changed meet the accounts.
+    """
+    members = holders(accounts_in_group(read_table(spark, source, "accounts"), settings.group_code))
+    totals = open_totals(stream_table(spark, source, "inv_head"), F.max("inv_date").alias("newest_invoice"))
+
+    def balances(changed: DataFrame) -> DataFrame:
+        billed = bill_holders(members, changed)
+        return billed.select(*BALANCE_ROW, F.expr("open_invoices * copies AS invoices"), "newest_invoice")
+
+    outputs = Outputs.of(spark, settings)
+    table = outputs.keyed_table("live_balances", *HOLDER)
+    table.create(balances(totals).schema)
+
+    def take(changed: DataFrame, _batch: int) -> None:
+        # Staging reads all of the batch, and so saves all of its state, even if no account wants it.
+        with stage(changed) as staged:
+            table.upsert(balances(staged.join_side()))
+
+    run_stream(totals, take, outputs.checkpoint("live_balances"), settings)
+    return table.read()
+
+
+def stream_ledger_changes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Follow the change feed, and keep every id's open amount right through payments, voids and moves.
+
+    Beside the amounts it stores each invoice that is open or has been changed. The others, which
+    are most, count for nothing until a change brings their whole row.
+    """
+    invoices, changes = read_table(spark, source, "inv_head"), stream_table(spark, source, "inv_changes")
+    outputs = Outputs.of(spark, settings)
+    ledger, amounts = outputs.keyed_table("live_invoices", "inv_id"), outputs.keyed_table("open_amounts", "inv_cu_id")
+    if not ledger.exists:
+        ledger.replace(as_unchanged(open_invoices(invoices)))
+    if not amounts.exists:
+        amounts.replace(_summed(_entries(ledger.read(), 1)))
+    run_stream(changes, partial(apply_changes, ledger, amounts), outputs.checkpoint("open_amounts"), settings)
+    return amounts.read()
+
+
+def apply_changes(ledger: KeyedTable, amounts: KeyedTable, changes: DataFrame, batch: int) -> None:
+    """Take each changed invoice's old row out of the amounts and put its new row in.
+
+    The amounts are committed first. If the job stops before the ledger follows, the replayed
+    batch finds the same old rows, and the amounts ignore it by its number.
+    """
+    if batch <= ledger.last_batch:
+        return
+    with stage(latest_changes(changes)) as latest:
+        stored = ledger.read().join(latest.join_side(), "inv_id", "left_semi")
+        old = stored.select("inv_id", F.struct("last_change_id", *_AMOUNTS).alias("old"))
+        newer = F.expr("old.last_change_id IS NULL OR last_change_id > old.last_change_id")
+        with stage(latest.rows.join(old, "inv_id", "left").where(newer)) as applied:
+            moves = _entries(applied.rows, 1).union(_entries(applied.rows.select("old.*"), -1))
+            affected = amounts.read().join(moves.select("inv_cu_id").distinct(), "inv_cu_id", "left_semi")
+            amounts.upsert(_summed(affected.unionByName(moves)), remove=F.col("open_invoices") == 0, batch=batch)
+            ledger.upsert(applied.rows.drop("old"), batch=batch)
+
+
+def _entries(invoices: DataFrame, sign: int) -> DataFrame:
+    billed = open_invoices(invoices).where(F.col("inv_cu_id").isNotNull())
+    return billed.select("inv_cu_id", F.lit(sign).alias("open_invoices"), money(unpaid() * sign).alias("open_amount"))
+
+
+def _summed(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("inv_cu_id").agg(
+        F.sum("open_invoices").alias("open_invoices"), money(F.sum("open_amount")).alias("open_amount")
+    )

@@ -1,0 +1,43 @@
+"""Queueing statements while they are still being printed."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerpost.operators.balances import BALANCE_ROW, balance_rows
+from ledgerpost.operators.messages import JSON, address_statements
+from ledgerpost.plans.statement_runs import queue_statements, queued_statements
+from ledgerpost.settings import DEFAULTS, Settings
+from ledgerpost.sinks.outputs import Outputs
+from ledgerpost.sources import Source, read_tables, stream_table
+from ledgerpost.streaming.runner import run_stream
+from ledgerpost.workspace import stage
+
+
+def stream_statement_arrivals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Queue each owing holder's JSON mail in the batch in which its PDF arrives, and list the mails.
+
+    It shares its outbox with the JSON run, so nobody is mailed by both. Files that cannot be read,
+    or that no owing holder waits for, go to the journal ``unused_arrivals``.
+    """
+    accounts, invoices = read_tables(spark, source, "accounts", "inv_head")
+    arrivals = stream_table(spark, source, "statement_files")
+    outputs = Outputs.of(spark, settings)
+    outbox, unused = outputs.outbox(JSON.name), outputs.journal("unused_arrivals", "path")
+    due = stage(address_statements(balance_rows(accounts, invoices, settings.group_code), settings))
+    awaited = due.rows.select("path", F.lit(True).alias("awaited")).distinct()
+    problem = F.when(F.col("unreadable"), "unreadable").when(F.col("awaited").isNull(), "unmatched")
+
+    def take(files: DataFrame, _batch: int) -> None:
+        queue_statements(due, files, outbox, JSON, settings)
+        listing = files.select("path", "modification_time", F.col("content").isNull().alias("unreadable"))
+        judged = listing.join(awaited, "path", "left").select("path", "modification_time", problem.alias("problem"))
+        unused.append_day(unused.unseen(judged.dropna(subset="problem"), settings.run_date), settings.run_date)
+
+    run_stream(arrivals, take, outputs.checkpoint(f"statement_arrivals/{settings.run_name}"), settings)
+    return queued_statements(outbox, settings).select(
+        *BALANCE_ROW,
+        "path",
+        F.col("modification_time").alias("arrived_at"),
+        "subject",
+        F.get_json_object("payload", "$.attachments[0].content").alias("attachment"),
+    )

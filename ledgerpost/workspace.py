@@ -1,11 +1,19 @@
 """Folders that every executor can reach: for results, and for intermediate tables."""
 
 import tempfile
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerpost.settings import Settings
+from ledgerpost.filesystem import ScratchFolder
+from ledgerpost.session import broadcast_bytes
+
+# An upper bound on what a value takes in a broadcast table, apart from its text.
+_BYTES_PER_VALUE = 24
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,18 +33,53 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ledgerpost/{purpose}/{uuid4().hex}"
 
 
-def output_folder(spark: SparkSession, settings: Settings) -> str:
-    """Where a job writes. Call it once per job: without ``out_dir`` each call gives a new folder."""
-    return settings.out_dir.rstrip("/") if settings.out_dir else new_folder(spark, "results")
+def scratch_folder(spark: SparkSession, within: str | None = None) -> ScratchFolder:
+    """A new, empty folder, by default in the shared folder, that lasts no longer than the application."""
+    return ScratchFolder(spark, f"{within}/_scratch-{uuid4().hex}" if within else new_folder(spark, "scratch"))
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that tells their number once they have been written."""
+    measured = Observation()
+    return rows.observe(measured, F.expr("count(1) AS count")), lambda: measured.get["count"]
+
+
+@dataclass(frozen=True)
+class Staged:
+    """An intermediate table in the shared folder, measured while it was written.
+
+    As a context manager it frees its files on exit, which long-running streams need.
+    """
+
+    rows: DataFrame
+    count: int
+    bytes_in_memory: int
+    folder: ScratchFolder
+
+    def join_side(self, subset: DataFrame | None = None) -> DataFrame:
+        """These rows, or a subset of them, to be broadcast if they measured small and shuffled if not."""
+        small = self.bytes_in_memory <= broadcast_bytes(self.rows.sparkSession)
+        return (self.rows if subset is None else subset).hint("broadcast" if small else "merge")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from a copy in the shared folder.
+def stage(rows: DataFrame) -> Staged:
+    """Compute rows of plain, unnested columns once and continue from a copy in the shared folder.
 
     The copy survives lost executors. Unlike a checkpoint it is columnar, so later steps read
-    only the columns they need, and Spark plans their joins from its true size.
+    only the columns they need, and their joins are planned from its true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark)
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    width = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *texts])
+    measured = Observation()
+    observed = rows.observe(measured, F.expr("count(1) AS count"), F.expr(f"coalesce(sum({width}), 0) AS bytes"))
+    observed.write.mode("append").parquet(folder.path)
+    copy = spark.read.schema(rows.schema).parquet(folder.path)
+    return Staged(copy, measured.get["count"], measured.get["bytes"], folder)
