@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,21 +19,23 @@ def train(examples: DataFrame, features: Sequence[str], outcome: str) -> Pipelin
     return Pipeline(stages=[assembler, regression]).fit(examples.withColumn("label", F.col(outcome).cast("double")))
 
 
-def score(model: PipelineModel | None, rows: DataFrame, name: str) -> DataFrame:
-    """Add the probability of the outcome as the column ``name``; without a model, even odds."""
+def probability(model: PipelineModel | None) -> Column:
+    """The model as a plain expression over its feature columns, which needs no vectors; without one, even odds."""
     if model is None:
-        return rows.withColumn(name, F.lit(0.5))
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+        return F.lit(0.5)
+    assembler, regression = model.stages
+    terms = [F.col(name) * weight for name, weight in zip(assembler.getInputCols(), regression.coefficients.tolist())]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept))))
 
 
 def quality(scored: DataFrame, outcome: str, name: str) -> DataFrame:
     """One row that tells how well the probabilities in ``name`` rank and match the outcomes."""
-    happened, probability = F.col(outcome), F.col(name)
-    steps = scored.groupBy(F.round(probability, _SCORE_DECIMALS).alias("step")).agg(
+    happened, score = F.col(outcome), F.col(name)
+    steps = scored.groupBy(F.round(score, _SCORE_DECIMALS).alias("step")).agg(
         F.count_if(happened).alias("yes"),
         F.count_if(~happened).alias("no"),
-        F.sum(probability).alias("expected"),
-        F.sum(F.pow(probability - happened.cast("double"), 2)).alias("squared_error"),
+        F.sum(score).alias("expected"),
+        F.sum(F.pow(score - happened.cast("double"), 2)).alias("squared_error"),
     )
     beaten = F.sum("no").over(Window.orderBy("step")) - F.col("no") / 2
     rows = F.sum("yes") + F.sum("no")

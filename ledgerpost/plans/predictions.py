@@ -10,7 +10,7 @@ from ledgerpost.functions.addresses import address_verdict, domain_of, normal_ad
 from ledgerpost.functions.times import days_until
 from ledgerpost.operators.balances import is_open, open_invoices
 from ledgerpost.operators.changes import latest_changes
-from ledgerpost.operators.classifier import log_odds, quality, score, smoothed_share, train
+from ledgerpost.operators.classifier import log_odds, probability, quality, smoothed_share, train
 from ledgerpost.operators.joins import lookup
 from ledgerpost.operators.replies import MESSAGE, timed_reply
 from ledgerpost.settings import DEFAULTS, Settings
@@ -127,7 +127,7 @@ def _learn_and_score(
     if not training.isEmpty():
         model, folder = train(training, features, outcome), outputs.new_model_folder(outcome)
         model.save(folder)
-    scored = score(model, examples.where(held_out), name)
+    scored = examples.where(held_out).withColumn(name, probability(model))
     report = quality(scored, outcome, name).withColumn("model", F.lit(folder).cast("string"))
     outputs.report(f"{outcome}_model_quality", settings.run_date).replace(report)
     return scored
