@@ -6,6 +6,7 @@ PySpark has no public handle on Hadoop's file systems; this is the only module t
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -22,6 +23,11 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """The given columns of exactly these files or folders; no rows without any."""
+    return spark.read.schema(schema).parquet(*map(literal_pattern, paths))
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme and host."""
     system, target = _locate(spark, path)
@@ -55,16 +61,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(target)] if system.exists(target) else []
 
 
-def scanned_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark listed for a scan, even of the empty ones that it skips.
+def scanned_files(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The ``uri`` of every file that Spark listed for a scan, even of the empty ones that it skips, and their number.
 
     The listing goes straight from the scan's file index to the tasks, not through Python.
     """
-    spark = scan.sparkSession
-    listed = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    spark, names = scan.sparkSession, scan._jdf.inputFiles()
+    listed = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(names)
     uris = spark._jsc.parallelize(_java(spark, "scala.jdk.javaapi.CollectionConverters").asJava(listed))
     listing = spark._jsparkSession.createDataset(uris.rdd(), _java(spark, "org.apache.spark.sql.Encoders").STRING())
-    return DataFrame(listing.toDF(), spark).toDF("uri")
+    return DataFrame(listing.toDF(), spark).toDF("uri"), len(names)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

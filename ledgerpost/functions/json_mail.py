@@ -3,13 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerpost.functions.encoding import base64_flat
-
 
 def pdf_attachment(file_name: Column, content: Column) -> Column:
-    """One element of a mail's ``attachments``."""
+    """One element of a mail's ``attachments``. In JSON its bytes become flat base64."""
     return F.struct(
-        base64_flat(content).alias("content"),
+        content.alias("content"),
         file_name.alias("filename"),
         F.lit("application/pdf").alias("type"),
         F.lit("attachment").alias("disposition"),

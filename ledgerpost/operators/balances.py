@@ -10,6 +10,7 @@ from ledgerpost.functions.money import money
 from ledgerpost.functions.names import account_number, loose_key
 from ledgerpost.operators.joins import lookup
 from ledgerpost.operators.ranking import first_rows
+from ledgerpost.settings import Settings
 
 # The columns that tell account holders apart. The master does not keep cu_id unique.
 HOLDER = ("cu_id", "num", "bill_name", "greeting", "email")
@@ -67,9 +68,12 @@ def bill_holders(account_holders: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def balance_rows(accounts: DataFrame, invoices: DataFrame, group_code: str) -> DataFrame:
-    """The owing holders of one billing group, in the columns ``BALANCE_ROW``."""
-    return bill_holders(holders(accounts_in_group(accounts, group_code)), open_totals(invoices)).select(*BALANCE_ROW)
+def balance_rows(accounts: DataFrame, invoices: DataFrame, settings: Settings) -> DataFrame:
+    """The holders whom a run bills, in the columns ``BALANCE_ROW``."""
+    if settings.loose_keys:
+        return loose_balance_rows(accounts, invoices, settings.group_code).select(*BALANCE_ROW)
+    members = holders(accounts_in_group(accounts, settings.group_code))
+    return bill_holders(members, open_totals(invoices)).select(*BALANCE_ROW)
 
 
 def balance_rows_by_group(accounts: DataFrame, invoices: DataFrame) -> DataFrame:

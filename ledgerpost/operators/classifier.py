@@ -24,7 +24,8 @@ def probability(model: PipelineModel | None) -> Column:
     if model is None:
         return F.lit(0.5)
     assembler, regression = model.stages
-    terms = [F.col(name) * weight for name, weight in zip(assembler.getInputCols(), regression.coefficients.tolist())]
+    weights = regression.coefficients.toArray().tolist()
+    terms = [F.col(name) * weight for name, weight in zip(assembler.getInputCols(), weights)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept))))
 
 

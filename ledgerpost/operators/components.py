@@ -1,9 +1,13 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpost.operators.joins import lookup
+from ledgerpost.session import group_rows
 from ledgerpost.workspace import stage
 
 
@@ -12,17 +16,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass every node merges into the first of itself and its neighbours in a fresh
     pseudo-random order. The graph shrinks by a constant factor whatever its shape, so long chains
-    take logarithmically many passes, and the total work is a small multiple of the first pass.
-    Neighbours are only ever reduced by ``min``, so no task holds all those of a hub.
+    take logarithmically many passes. Neighbours are only ever reduced by ``min``, so no task holds
+    all those of a hub. Passes end once the remaining links have been counted and fit one task.
     """
     merges = []
     graph = stage(_simplify(links))
-    while graph.count:
-        merged = _merge_targets(graph.rows, seed=len(merges))
+    while graph.count > group_rows(links.sparkSession):
+        merged = stage(_merge_targets(graph.rows, seed=len(merges))).rows
         merges.append(merged)
         graph = stage(_simplify(_relabel(_relabel(graph.rows, merged, "node"), merged, "neighbour")))
 
-    labels = merges.pop() if merges else graph.rows.toDF("node", "component")
+    remainder = graph.rows.toDF("node", "component")
+    labels = remainder.coalesce(1).mapInArrow(_union_find, remainder.schema) if graph.count else remainder
     while merges:
         labels = _relabel(merges.pop(), labels, "component")
     return labels
@@ -32,7 +37,7 @@ def _simplify(links: DataFrame) -> DataFrame:
     """Each link once, and none from a node to itself."""
     ends = ("node", "neighbour")
     ordered = links.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
-    return ordered.where(F.col("node") != F.col("neighbour")).distinct()
+    return ordered.where("node != neighbour").distinct()
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
@@ -43,5 +48,20 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in a column by their labels; those without one stay."""
-    found = lookup(rows, labels.select(F.col("node").alias(column), F.col("component").alias("label")), [column], "left")
+    found = lookup(rows, labels.toDF(column, "label"), [column], "left")
     return found.withColumn(column, F.coalesce("label", column)).drop("label")
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents = {}
+
+    def root(node):
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    links = pa.Table.from_batches(batches)
+    for one, other in zip(*(end.to_pylist() for end in links.columns)):
+        parents[root(one)] = root(other)
+    yield pa.record_batch([list(parents), [root(node) for node in parents]], links.schema)

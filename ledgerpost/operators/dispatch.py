@@ -15,7 +15,8 @@ from ledgerpost.schemas import TIME
 from ledgerpost.sinks.transports import Answer, Message, Send, Transport
 
 _ANSWERS = (
-    "message_id string, cu_id string, email string, reply_id bigint, replied_at timestamp, status_code int, error string"
+    "message_id string, cu_id string, email string, reply_id bigint, "
+    "replied_at timestamp, status_code int, error string"
 )
 
 

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerpost.session import fan_out_rows
+from ledgerpost.workspace import Staged, stage
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, of which one key may hold most, to a table with one row per key. Nulls are equal.
@@ -16,3 +19,38 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     renamed = {key: f"_lookup_{key}" for key in keys}
     same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def group_after_join(joined: DataFrame, keys: Sequence[str | Column], *aggregates: Column) -> DataFrame:
+    """Aggregate the rows of a join by keys that include the join key.
+
+    A plain grouping would count on the join's partitions, and so keep a hot key from being split.
+    """
+    grouped = joined.groupBy(F.struct(*keys).alias("_key")).agg(*aggregates)
+    return grouped.select("_key.*", *grouped.columns[1:])
+
+
+def fan_out(wide: DataFrame, takers: Staged, key: str) -> DataFrame:
+    """Join wide rows, one per key, to the distinct narrow rows that want them.
+
+    Few takers are broadcast, so the wide rows stay where they are read; many meet them in one
+    shuffle. A key with more takers than one task should serve is salted: its wide row is copied
+    once for each share of them. Adaptive execution would miss it, as only the join's output is large.
+    """
+    share = fan_out_rows(wide.sparkSession)
+    if takers.count > share:
+        shares = takers.rows.groupBy(key).agg(F.ceil(F.count("*") / share).alias("_shares"))
+        crowded = stage(shares.where("_shares > 1"))
+        if crowded.count:
+            return _salted_join(wide, takers.rows, crowded, key)
+    return takers.join_side().join(wide, key)
+
+
+def _salted_join(wide: DataFrame, takers: DataFrame, crowded: Staged, key: str) -> DataFrame:
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(crowded.join_side(), key, "left").withColumn("_salt", salt).drop("_shares")
+
+    shares = F.coalesce("_shares", F.lit(1))
+    dealt = salted(takers, F.pmod(F.xxhash64(*takers.columns), shares))
+    copied = salted(wide, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.hint("merge").join(copied, [key, "_salt"]).drop("_salt")

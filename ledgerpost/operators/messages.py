@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from ledgerpost.functions import mime
 from ledgerpost.functions.addresses import fits_header, has_address
 from ledgerpost.functions.json_mail import json_mail, pdf_attachment
+from ledgerpost.functions.log_lines import level_of
 from ledgerpost.functions.money import dollar_text, exact_text
 from ledgerpost.functions.names import STATEMENT_FILE
-from ledgerpost.functions.templates import fill, or_none
+from ledgerpost.functions.templates import escape_html, fill, or_none
 from ledgerpost.functions.times import long_date
 from ledgerpost.operators.balances import HOLDER
 from ledgerpost.operators.statements import with_expected_path
@@ -43,6 +44,7 @@ class MailForm:
     pack: the payload, from the columns of a letter and its file's ``content``.
     reaches: whether a mail of this form can be written to a recipient.
     skips_unaddressed: whether accounts without an address are passed over rather than reported.
+    is_html: whether the body is HTML.
 
     For other wording, use ``dataclasses.replace(form, subject=..., body=...)``.
     """
@@ -53,6 +55,7 @@ class MailForm:
     pack: Callable[[Settings], Column]
     reaches: Callable[[Column], Column]
     skips_unaddressed: bool = False
+    is_html: bool = False
 
 
 def _multipart(_settings: Settings) -> Column:
@@ -70,7 +73,7 @@ def _html_mail(settings: Settings) -> Column:
 
 RAW = MailForm("raw", RAW_SUBJECT, RAW_BODY, _envelope, fits_header)
 MIME = MailForm("mime", MIME_SUBJECT, MIME_BODY, _multipart, fits_header)
-JSON = MailForm("json", JSON_SUBJECT, JSON_BODY, _html_mail, has_address, skips_unaddressed=True)
+JSON = MailForm("json", JSON_SUBJECT, JSON_BODY, _html_mail, has_address, skips_unaddressed=True, is_html=True)
 FORMS = {form.name: form for form in (RAW, MIME, JSON)}
 
 
@@ -109,10 +112,11 @@ def template_values(settings: Settings) -> dict[str, Column]:
     }
 
 
-def write_letters(balances: DataFrame, form: MailForm, settings: Settings, **values: Column) -> DataFrame:
-    """Add ``sender``, ``subject`` and ``body``. ``values`` add to or replace the usual placeholders."""
-    values = template_values(settings) | values
-    texts = {"subject": fill(form.subject, **values), "body": fill(form.body, **values)}
+def write_letters(balances: DataFrame, form: MailForm, settings: Settings) -> DataFrame:
+    """Add ``sender``, ``subject`` and ``body``."""
+    values = template_values(settings)
+    escaped = {"greeting": escape_html(values["greeting"])} if form.is_html and settings.escape_html else {}
+    texts = {"subject": fill(form.subject, **values), "body": fill(form.body, **(values | escaped))}
     return balances.withColumns({"sender": F.lit(settings.sender), **texts})
 
 
@@ -123,12 +127,12 @@ def pack_letters(letters: DataFrame, form_name: str, payload: Column) -> DataFra
 
 
 def explain_unwritten(rows: DataFrame, form: MailForm) -> DataFrame:
-    """Add the ``status`` and ``error`` of addressed rows, marked as ``listed`` or not, that got no message."""
+    """Add the ``status``, ``error`` and ``level`` of addressed rows, marked as ``listed`` or not, without a message."""
     recipient = F.col("recipient")
     skipped = F.lit(form.skips_unaddressed) & ~has_address(recipient)
     status = F.when(skipped, "skipped").when(~F.col("listed"), "missing").otherwise("failed")
     error = F.when(form.reaches(recipient), "the statement file cannot be read").otherwise("the address is not usable")
-    return rows.withColumns({"status": status, "error": F.when(status == "failed", error)})
+    return rows.withColumns({"status": status, "error": F.when(status == "failed", error), "level": level_of(status)})
 
 
 def decode_envelopes(messages: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpost.functions.names import account_of_path, statement_path
-from ledgerpost.operators.joins import lookup
+from ledgerpost.operators.joins import fan_out, lookup
+from ledgerpost.workspace import Staged
 
 
 def with_expected_path(rows: DataFrame, statement_dir: str) -> DataFrame:
@@ -28,13 +29,9 @@ def mark_listed(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.join(listing, "path", "left").fillna({"listed": False})
 
 
-def attach_statements(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows whose file can be read, with all the file's columns.
-
-    Give it ``Staged.join_side()``: few rows are then sent to the files, whose bytes stay where
-    they are read; many rows meet them in the one shuffle that the bytes ever go through.
-    """
-    return rows.join(files.where(F.col("content").isNotNull()), "path")
+def attach_statements(rows: Staged, files: DataFrame) -> DataFrame:
+    """The rows whose file can be read, with all the file's columns. The bytes go through one shuffle at most."""
+    return fan_out(files.where("content IS NOT NULL"), rows, "path")
 
 
 def named_files(files: DataFrame, statement_dir: str) -> DataFrame:

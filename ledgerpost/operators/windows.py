@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerpost.session import group_rows
-from ledgerpost.workspace import stage
+from ledgerpost.workspace import Staged, stage
 
 _SLICE = "_slice"
 
@@ -126,24 +126,27 @@ class OrderedGroups:
         return summaries.select(*self.keys, _SLICE, carried.alias("_carried"))
 
 
-def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def ordered_groups(table: Staged, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Prepare rows for window functions, cutting up the groups that are too large for one task.
 
     A small random draw tells which groups those are. It only picks the route: every row takes one
-    of the two routes, and both give the same values. Without keys, all rows are one large group.
-    The rows are read more than once, so stage them first if they are costly to compute.
+    of the two routes, and both give the same values.
     """
-    if not keys:
-        return OrderedGroups(_cut_into_ranges(rows, order), keys, order, any_sliced=True)
-    limit = group_rows(rows.sparkSession)
-    fraction = min(1.0, _EXPECTED_SIGHTINGS / limit)
-    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    large = stage(sightings.where(F.col("count") > limit * fraction / 2).drop("count"))
-    if large.count == 0:
-        return OrderedGroups(rows, keys, order, any_sliced=False)
-    sliced = _cut_into_ranges(rows.join(large.join_side(), list(keys), "left_semi"), [*keys, *order])
-    whole = rows.join(large.join_side(), list(keys), "left_anti")
-    return OrderedGroups(sliced.unionByName(whole, allowMissingColumns=True), keys, order, any_sliced=True)
+    rows, limit = table.rows, group_rows(table.rows.sparkSession)
+    if table.count > limit:
+        fraction = min(1.0, _EXPECTED_SIGHTINGS / limit)
+        sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+        large = stage(sightings.where(F.col("count") > limit * fraction / 2).drop("count"))
+        if large.count:
+            sliced = _cut_into_ranges(rows.join(large.join_side(), list(keys), "left_semi"), [*keys, *order])
+            whole = rows.join(large.join_side(), list(keys), "left_anti")
+            return OrderedGroups(sliced.unionByName(whole, allowMissingColumns=True), keys, order, any_sliced=True)
+    return OrderedGroups(rows, keys, order, any_sliced=False)
+
+
+def all_in_order(rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
+    """Prepare a whole table for window functions, as one large group."""
+    return OrderedGroups(_cut_into_ranges(rows, order), [], order, any_sliced=True)
 
 
 def groups_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_no: Column) -> OrderedGroups:

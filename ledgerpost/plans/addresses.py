@@ -22,7 +22,7 @@ def address_validation(spark: SparkSession, source: Source, settings: Settings =
         .withColumn("verdict", address_verdict(email))
         .withColumn("clean_email", F.when(valid, normal_address(email)))
     )
-    Outputs.of(spark, settings).report("addresses_to_correct", settings.run_date).replace(judged.where(~valid))
+    Outputs.of(spark, settings).report("addresses_to_correct").replace(judged.where(~valid))
     return judged
 
 

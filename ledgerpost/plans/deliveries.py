@@ -48,7 +48,7 @@ def delivery_outcomes(spark: SparkSession, source: Source, settings: Settings =
         F.when(status == "failed", F.col("latest.error")).alias("error"),
         level_of(status).alias("level"),
     )
-    return Outputs.of(spark, settings).report("delivery_outcomes", settings.run_date).replace(outcomes)
+    return Outputs.of(spark, settings).group_report("delivery_outcomes").replace(outcomes)
 
 
 def delivery_log_append(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -105,8 +105,11 @@ def failure_reasons(spark: SparkSession, source: Source, settings: Settings = DE
     failures = logged.select("logged_at", "account", "error").union(replied.drop("reply_id"))
 
     reason = F.trim(F.regexp_replace(F.substring_index("error", "\n", 1), "[0-9]+", "#"))
-    by_account = failures.groupBy(month_of(F.col("logged_at")).alias("month"), reason.alias("reason"), "account").count()
-    reasons = by_account.groupBy("month", "reason").agg(F.sum("count").alias("failures"), F.count("*").alias("accounts"))
+    month = month_of(F.col("logged_at"))
+    by_account = failures.groupBy(month.alias("month"), reason.alias("reason"), "account").count()
+    reasons = by_account.groupBy("month", "reason").agg(
+        F.sum("count").alias("failures"), F.count("*").alias("accounts")
+    )
     months = by_account.groupBy("month").agg(F.sum("count").alias("in_month"))
     shares = lookup(reasons, months, ["month"]).withColumn("share", share(F.col("failures"), F.col("in_month")))
     return shares.drop("in_month")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpost.operators.changes import in_periods
+from ledgerpost.operators.joins import lookup
 from ledgerpost.operators.log_records import distinct_records, not_trial, records_of_kinds
 from ledgerpost.operators.replies import distinct_replies, is_accepted
 from ledgerpost.settings import DEFAULTS, Settings
@@ -38,12 +39,18 @@ def merge_replies(table: KeyedTable, merged: BatchTable, replies: DataFrame) ->
     New replies are first recorded in ``merged`` as a numbered batch. The table then takes every
     batch beyond the last it has, which also finishes the work of a run that stopped in between.
     """
-    fresh = distinct_replies(replies)
-    merged.append(fresh.join(merged.read(), "reply_id", "left_anti") if merged.exists else fresh)
+    fresh = lookup(replies, merged.read().select("reply_id"), ["reply_id"], "left_anti") if merged.exists else replies
+    merged.append(distinct_replies(fresh))
     for number in range(table.last_batch + 1, merged.batches):
-        events = _replied_events(merged.read_batch(number))
-        affected = table.read().join(events.select("account").distinct(), "account", "left_semi")
-        table.upsert(_combine(affected.unionByName(events)), batch=number)
+        news = _combine(_replied_events(merged.read_batch(number)))
+        both = news.alias("new").join(table.read().alias("old"), "account", "left")
+        updated = both.selectExpr(
+            "account",
+            "greatest(new.latest, old.latest) AS latest",
+            "greatest(new.last_sent_at, old.last_sent_at) AS last_sent_at",
+            "new.attempts + coalesce(old.attempts, 0) AS attempts",
+        )
+        table.upsert(updated, batch=number)
 
 
 def _logged_events(records: DataFrame) -> DataFrame:

@@ -9,34 +9,51 @@ from ledgerpost.functions.addresses import is_blank
 from ledgerpost.functions.money import money, money_or_zero
 from ledgerpost.functions.times import start_of
 from ledgerpost.operators.balances import accounts_in_group, holders, is_open, open_invoices, open_totals, unpaid
-from ledgerpost.operators.joins import lookup
+from ledgerpost.operators.joins import group_after_join, lookup
 from ledgerpost.operators.windows import ordered_groups, overall, running
+from ledgerpost.session import side_by_side
 from ledgerpost.settings import DEFAULTS, Settings
 from ledgerpost.sinks.outputs import Outputs
-from ledgerpost.sinks.tables import replace_both
 from ledgerpost.sources import Source, read_table, read_tables
+from ledgerpost.workspace import stage
 
 
 def ledger_validation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Sort the invoices into a clean table and a quarantine table; return the latter, with each row's problems."""
+    """Sort the invoices into a clean table and a quarantine table; return the latter, with each row's problems.
+
+    Only the ids that no account has are joined back. While they are few, no invoice is shuffled.
+    """
     accounts, invoices = read_tables(spark, source, "accounts", "inv_head")
-    known = accounts.select(F.col("cu_id").alias("inv_cu_id")).distinct().withColumn("known", F.lit(True))
+    billed_ids = invoices.select("inv_cu_id").distinct()
+    unknown = stage(_without_account(billed_ids, accounts).withColumn("unknown", F.lit(True)))
     no_id = is_blank(F.col("inv_cu_id"))
     checks = {
         "no_account_id": no_id,
-        "unknown_account": ~no_id & F.col("known").isNull(),
+        "unknown_account": F.col("unknown") & ~no_id,
         "null_amount": F.expr("inv_total IS NULL OR inv_paid IS NULL"),
         "negative_amount": F.expr("inv_total < 0 OR inv_paid < 0"),
-        "no_date": F.col("inv_date").isNull(),
+        "no_date": F.expr("inv_date IS NULL"),
         "future_date": F.col("inv_date") >= start_of(settings.run_date + timedelta(days=1)),
     }
-    found = F.array_remove(F.array(*(F.when(applies, name).otherwise("") for name, applies in checks.items())), "")
-    checked = lookup(invoices, known, ["inv_cu_id"], "left").select(*invoices.columns, found.alias("problems"))
+    problems = [F.when(applies, name) for name, applies in checks.items()]
+    marked = lookup(invoices, unknown.join_side(), ["inv_cu_id"], "left")
+    is_clean = F.coalesce(*problems).isNull()
+    faulty = marked.where(~is_clean).select(*invoices.columns, F.array_compact(F.array(*problems)).alias("problems"))
 
     outputs = Outputs.of(spark, settings)
-    quarantine = outputs.table("quarantined_invoices")
-    replace_both(checked, F.size("problems") > 0, quarantine, outputs.table("clean_invoices"))
-    return quarantine.read()
+    quarantined, _ = side_by_side(
+        spark,
+        lambda: outputs.table("quarantined_invoices").replace(faulty),
+        lambda: outputs.table("clean_invoices").replace(marked.where(is_clean).drop("unknown")),
+    )
+    return quarantined
+
+
+def _without_account(billed_ids: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Of rows that were grouped by ``inv_cu_id``, those whose id no account has."""
+    # Spark would move an anti join below the grouping and shuffle single invoices; an outer join stays.
+    matched = billed_ids.join(accounts.select("cu_id").distinct(), F.expr("inv_cu_id = cu_id"), "left")
+    return matched.where("cu_id IS NULL").drop("cu_id")
 
 
 def ledger_reconciliation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,8 +92,7 @@ def orphan_invoices(spark: SparkSession, source: Source, settings: Settings = DE
         .groupBy("inv_cu_id")
         .agg(F.count("*").alias("invoices"), money(F.sum(unpaid())).alias("open_amount"))
     )
-    # Spark would move an anti join below the sums and shuffle single invoices; an outer join stays.
-    orphans = totals.join(ids, F.expr("inv_cu_id = cu_id"), "left").where(F.col("cu_id").isNull())
+    orphans = _without_account(totals, accounts)
     alike = ids.groupBy(F.lower(F.trim("cu_id")).alias("spelling")).agg(
         F.count("*").alias("candidates"), F.min("cu_id").alias("candidate")
     )
@@ -108,15 +124,21 @@ def duplicate_account_exposure(spark: SparkSession, source: Source, settings: Se
 
 
 def double_entered_invoices(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Invoices that repeat an earlier one's account, time and total under a new number."""
+    """Invoices that repeat an earlier one's account, time and total under a new number.
+
+    Counting eight-byte fingerprints rules out nearly all invoices; the rest are compared exactly.
+    """
     invoices = read_table(spark, source, "inv_head")
     same = ["inv_cu_id", "inv_date", "inv_total"]
     comparable = invoices.where("inv_cu_id IS NOT NULL AND inv_date IS NOT NULL AND inv_total > 0")
-    sets = ordered_groups(comparable, same, ["inv_id"]).with_columns(
-        original_inv_id=overall(F.min, F.col("inv_id")), copies=overall(F.sum, F.lit(1))
-    )
+    marked = comparable.withColumn("fingerprint", F.xxhash64(*same))
+    repeated = stage(marked.groupBy("fingerprint").count().where("count > 1").drop("count"))
     open_amount = money_or_zero(F.when(is_open(), unpaid())).alias("open_amount")
-    return sets.rows.where("inv_id != original_inv_id").select("inv_id", "original_inv_id", *same, "copies", open_amount)
+    suspects = stage(marked.join(repeated.join_side(), "fingerprint").select("inv_id", *same, open_amount)).rows
+
+    sets = suspects.groupBy(*same).agg(F.min("inv_id").alias("original_inv_id"), F.count("*").alias("copies"))
+    copies = lookup(suspects, sets, same).where("inv_id != original_inv_id")
+    return copies.select("inv_id", "original_inv_id", *same, "copies", "open_amount")
 
 
 def unusual_open_invoices(
@@ -125,15 +147,26 @@ def unusual_open_invoices(
     """Open invoices of more than ``factor`` times the id's usual total, as from a forgotten decimal point.
 
     The usual total is the exact lower median of the id's positive totals, if it has enough of them.
+    No median lies below the id's lowest total, which rules out most ids before anything is sorted.
     """
     invoices = read_table(spark, source, "inv_head").where("inv_cu_id IS NOT NULL AND inv_total > 0")
-    history = invoices.select("inv_id", "inv_cu_id", "inv_total", is_open().alias("is_open"))
-    median = F.when(F.expr("place = (history + 1) div 2"), F.col("inv_total"))
+    total = F.col("inv_total")
+    open_total, bar = F.when(is_open(), total), F.col("lowest") * factor
+    doubtful = stage(
+        invoices.groupBy("inv_cu_id")
+        .agg(F.count("*").alias("history"), F.min(total).alias("lowest"), F.max(open_total).alias("highest_open"))
+        .where((F.col("history") >= least_history) & (F.col("highest_open") > bar))
+        .drop("highest_open")
+    )
+    # Only invoices that may be unusual keep their number; the others are counted by total.
+    suspect = F.when(open_total > bar, F.col("inv_id")).alias("inv_id")
+    histories = invoices.join(doubtful.join_side(), "inv_cu_id")
+    tallies = stage(group_after_join(histories, ["inv_cu_id", "history", total, suspect], F.count("*").alias("count")))
+    median = F.when(F.expr("2 * reached >= history"), total)
     ranked = (
-        ordered_groups(history, ["inv_cu_id"], ["inv_total", "inv_id"])
-        .with_columns(place=running(F.sum, F.lit(1)), history=overall(F.sum, F.lit(1)))
-        .where((F.col("history") >= least_history) & (F.col("is_open") | median.isNotNull()))
-        .with_columns(usual_total=overall(F.max, median))
+        ordered_groups(tallies, ["inv_cu_id"], ["inv_total", "inv_id"])
+        .with_columns(reached=running(F.sum, F.col("count")))
+        .with_columns(usual_total=overall(F.min, median))
     )
-    unusual = ranked.rows.where(F.col("is_open") & (F.col("inv_total") > F.col("usual_total") * factor))
+    unusual = ranked.rows.where(F.col("inv_id").isNotNull() & (total > F.col("usual_total") * factor))
     return unusual.select("inv_id", "inv_cu_id", "inv_total", "usual_total", "history")

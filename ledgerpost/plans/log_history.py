@@ -16,6 +16,7 @@ from ledgerpost.operators.log_records import (
     records_of_kinds,
 )
 from ledgerpost.operators.windows import following, ordered_groups, overall, previous, running
+from ledgerpost.session import side_by_side
 from ledgerpost.settings import DEFAULTS, Settings
 from ledgerpost.sinks.outputs import Outputs
 from ledgerpost.sources import Source, read_table
@@ -39,8 +40,11 @@ def mail_log_ingest(spark: SparkSession, source: Source, settings: Settings = DE
         journal.append(rows)
         return journal.read(rows.schema)
 
-    records = load("log_records", is_record, columns)
-    unparsed = load("log_quarantine", ~is_record, [*PLACE, "run_date", "kind", "line"])
+    records, unparsed = side_by_side(
+        spark,
+        lambda: load("log_records", is_record, columns),
+        lambda: load("log_quarantine", ~is_record, [*PLACE, "run_date", "kind", "line"]),
+    )
     return records.unionByName(unparsed, allowMissingColumns=True).select(*columns)
 
 
@@ -110,7 +114,8 @@ def missing_statement_streaks(
         .where("lacks")
     )
     # An account has one row per calendar month here, and along a streak both numbers rise in step.
-    streak = F.expr("year(month) * 12 + month(month)") - F.row_number().over(Window.partitionBy("account").orderBy("month"))
+    place = F.row_number().over(Window.partitionBy("account").orderBy("month"))
+    streak = F.expr("year(month) * 12 + month(month)") - place
     return (
         lacking.withColumn("streak", streak)
         .groupBy("account", "streak")
@@ -131,7 +136,7 @@ def recipient_history(spark: SparkSession, source: Source, settings: Settings =
     address = F.col("address")
     sends = stage(distinct_records(sent, "account", "logged_at", normal_address(F.col("email")).alias("address")))
     periods = (
-        ordered_groups(sends.rows, ["account"], ["logged_at", *PLACE])
+        ordered_groups(sends, ["account"], ["logged_at", *PLACE])
         .with_columns(send_no=running(F.sum, F.lit(1)), in_all=overall(F.sum, F.lit(1)), before=previous(address))
         .where(~address.eqNullSafe(F.col("before")))
         .with_columns(period_no=running(F.sum, F.lit(1)), next=following(F.struct("logged_at", "send_no")))

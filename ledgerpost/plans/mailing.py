@@ -25,7 +25,7 @@ from ledgerpost.operators.messages import JSON, json_letter, message_id, stateme
 from ledgerpost.operators.ranking import first_per_group
 from ledgerpost.operators.replies import is_accepted, is_refused, timed_reply
 from ledgerpost.operators.statements import attach_statements, having_statement, mark_listed, with_expected_path
-from ledgerpost.operators.windows import ordered_groups, running
+from ledgerpost.operators.windows import all_in_order, ordered_groups, running
 from ledgerpost.plans.statement_files import balances_and_files
 from ledgerpost.schemas import MESSAGE
 from ledgerpost.settings import DEFAULTS, Settings
@@ -66,12 +66,10 @@ def proofreading_sample(
     accounts, invoices, files = read_tables(spark, source, "accounts", "inv_head", "statement_files")
     debts = group_debts(accounts.where(has_address(F.col("email"))), invoices)
     located = with_expected_path(debts.withColumn("account", account_number(F.col("cu_id"))), settings.statement_dir)
-    candidates = stage(having_statement(located, files).select("p_grp_code", "cu_id", "path", "open_amount")).rows
-    draw = F.sha2(F.concat(F.lit(f"{settings.run_date}|"), "cu_id"), 256)
-    picked = first_per_group(candidates, ["p_grp_code"], [draw], per_group, "pick")
-    sizes = candidates.groupBy("p_grp_code").agg(F.count("*").alias("candidates"))
-    sample = lookup(picked, sizes, ["p_grp_code"])
-    return sample.select("p_grp_code", "pick", "cu_id", "path", "open_amount", "candidates")
+    candidates = having_statement(located, files).select("p_grp_code", "cu_id", "path", "open_amount")
+    drawn = candidates.withColumn("draw", F.sha2(F.concat(F.lit(f"{settings.run_date}|"), "cu_id"), 256))
+    picked = first_per_group(drawn, ["p_grp_code"], ["draw"], per_group, summed=F.lit(1))
+    return picked.selectExpr("p_grp_code", "place AS pick", "cu_id", "path", "open_amount", "group_sum AS candidates")
 
 
 def send_quota_plan(
@@ -80,7 +78,7 @@ def send_quota_plan(
     """Queue the run's mails, largest debt first, in batches and days that keep within the sending quota."""
     balances, files = balances_and_files(spark, source, settings)
     mails = having_statement(sendable(balances), files).select(*BALANCE_ROW, (-F.col("balance_due")).alias("rank"))
-    queue = ordered_groups(mails, [], ["rank", *HOLDER]).with_columns(
+    queue = all_in_order(mails, ["rank", *HOLDER]).with_columns(
         position=running(F.sum, F.lit(1)), cumulative_due=running(F.sum, F.col("balance_due"))
     )
     days_later = F.expr(f"(position - 1) div {per_day}").cast("int")
@@ -104,17 +102,18 @@ def recipient_bundles(
     balances, files = balances_and_files(spark, source, settings)
     sizes = files.select("path", F.octet_length("content").alias("bytes")).where(F.col("content").isNotNull())
     addressed = balances.withColumn("address", normal_address(F.col("email"))).where(F.col("address") != "")
-    placed = ordered_groups(stage(addressed.join(sizes, "path")).rows, ["address"], HOLDER)
+    placed = ordered_groups(stage(addressed.join(sizes, "path")), ["address"], HOLDER)
+    identity = message_id("bundle", F.lit(settings.run_date), ("p_grp_code", "address", "bundle_no"))
     members = stage(
         placed.with_columns(place=running(F.sum, F.lit(1)))
         .rows.withColumn("bundle_no", F.expr(f"(place - 1) div {per_mail} + 1").cast("int"))
         .withColumn("p_grp_code", F.lit(settings.group_code))
-        .withColumn("message_id", message_id("bundle", F.lit(settings.run_date), ("p_grp_code", "address", "bundle_no")))
+        .withColumn("message_id", identity)
         .select("message_id", "address", "bundle_no", "place", "account", "path", "balance_due", "bytes")
     )
 
     outbox = Outputs.of(spark, settings).outbox("bundles")
-    attached = attach_statements(members.join_side(outbox.unseen(members.rows, settings.run_date)), files)
+    attached = attach_statements(members.narrowed(outbox.unseen(members.rows, settings.run_date)), files)
     outbox.append_day(_bundle_messages(attached, settings), settings.run_date)
 
     distinct_files = F.collect_set(F.struct("path", "bytes"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerpost.errors import TransportError, describe
-from ledgerpost.filesystem import literal_pattern
-from ledgerpost.functions.names import base_name
+from ledgerpost.filesystem import read_parquet
+from ledgerpost.functions.names import STATEMENT_FILE
+from ledgerpost.functions.templates import fill
 from ledgerpost.operators.balances import HOLDER, balance_rows
 from ledgerpost.operators.dispatch import send_messages
 from ledgerpost.operators.joins import lookup
@@ -21,9 +22,9 @@ from ledgerpost.settings import DEFAULTS, Settings
 from ledgerpost.sinks.outputs import Outputs
 from ledgerpost.sinks.transports import Transport
 from ledgerpost.sources import Source, read_tables
-from ledgerpost.workspace import stage
+from ledgerpost.workspace import measured, scratch_scope, stage
 
-_REPLIES = StructType([MESSAGE["message_id"], *(field for field in SCHEMAS["send_replies"] if field.name != "run_date")])
+_REPLIES = StructType([MESSAGE["message_id"], *(it for it in SCHEMAS["send_replies"] if it.name != "run_date")])
 
 # Each run date has its own range of reply ids.
 _REPLY_IDS_PER_DAY = 2**40
@@ -41,17 +42,17 @@ def outbox_audit(spark: SparkSession, source: Source, settings: Settings = DEFAU
     decoded = stage(decode_envelopes(envelopes, ["message_id", "path", *HOLDER])).rows
 
     digests = files.select("path", F.sha2("content", 256).alias("file_sha256"))
-    balances = balance_rows(accounts, invoices, settings.group_code)
+    balances = balance_rows(accounts, invoices, settings)
     compared = lookup(decoded, balances, HOLDER, "left").join(digests, "path", "left")
     expected = {
         "recipient": F.trim("email"),
         "stated_balance": F.col("balance_due"),
-        "attachment_name": base_name(F.col("path")),
+        "attachment_name": fill(STATEMENT_FILE, account=F.ltrim("cu_id")),
         "attachment_sha256": F.col("file_sha256"),
     }
     wrong = [F.when(F.col(name) == value, None).otherwise(name) for name, value in expected.items()]
     findings = compared.select("message_id", *HOLDER, F.array_compact(F.array(*wrong)).alias("wrong_or_unreadable"))
-    outputs.report("outbox_discrepancies", settings.run_date).replace(findings.where("size(wrong_or_unreadable) > 0"))
+    outputs.group_report("outbox_discrepancies").replace(findings.where("size(wrong_or_unreadable) > 0"))
     return decoded.drop("message_id", "path")
 
 
@@ -62,33 +63,35 @@ def outbox_dispatch(
     *,
     outbox: str = RAW.name,
     sessions: int = 8,
+    mails_per_session: int = 1000,
     attempts: int = 4,
 ) -> DataFrame:
     """Hand the run date's messages in one outbox to a mail service, and return all replies to them.
 
     Replies are appended to the journal ``send_replies``, which the delivery reports can read.
     Calling this again sends only what was neither accepted, refused for good, nor tried
-    ``attempts`` times. The outbox is worked off in waves of one file per session, each recorded
-    before the next starts. Only the mails of a wave that is cut short can go out twice, and they
-    then carry the same id, by which the service can drop the copy.
+    ``attempts`` times. The mails go out in waves of ``sessions`` parallel sessions, each wave
+    recorded before the next starts. Only the mails of a wave that is cut short can go out twice,
+    and they then carry the same id, by which the service can drop the copy.
     """
     _check_ready(spark, transport)
-    outputs = Outputs.of(spark, settings)
-    journal = outputs.journal("send_replies", "reply_id")
-    messages = outputs.messages(outbox, settings.run_date)
-
-    def replies() -> DataFrame:
-        return journal.read_day(_REPLIES, settings.run_date)
+    outputs, day = Outputs.of(spark, settings), settings.run_date
+    journal, messages = outputs.journal("send_replies", "reply_id"), outputs.messages(outbox)
 
+    earlier = journal.read_day(_REPLIES, day)
     done = F.bool_or(is_accepted() | is_refused()) | (F.count("*") >= attempts)
-    with stage(replies().groupBy("message_id").agg(done.alias("done")).where("done")) as settled:
-        for wave in batched(sorted(messages.inputFiles()), sessions):
-            waiting = spark.read.schema(MESSAGE).parquet(*(literal_pattern(unquote(uri)) for uri in wave))
-            waiting = waiting.join(settled.join_side(), "message_id", "left_anti")
-            highest = replies().agg(F.max("reply_id")).first()[0] or settings.run_date.toordinal() * _REPLY_IDS_PER_DAY
-            journal.append_day(send_messages(waiting, transport, sessions, highest + 1), settings.run_date)
-    answered = replies().join(messages, "message_id", "left_semi").withColumn("run_date", F.lit(settings.run_date))
-    return answered.select("message_id", *SCHEMAS["send_replies"].names)
+    settled = earlier.groupBy("message_id").agg(done.alias("done")).where("done")
+    last_id = earlier.agg(F.max("reply_id")).first()[0] or day.toordinal() * _REPLY_IDS_PER_DAY
+    with scratch_scope():
+        waiting = stage(messages.join(settled, "message_id", "left_anti"), rows_per_file=mails_per_session)
+        for wave in batched(sorted(waiting.rows.inputFiles()), sessions):
+            answers = send_messages(read_parquet(spark, MESSAGE, *map(unquote, wave)), transport, sessions, last_id + 1)
+            answers, written = measured(answers, last_id="max(reply_id)")
+            journal.append_day(answers, day)
+            last_id = written()["last_id"] or last_id
+
+    answered = journal.read_day(_REPLIES, day).join(messages, "message_id", "left_semi")
+    return answered.withColumn("run_date", F.lit(day)).select("message_id", *SCHEMAS["send_replies"].names)
 
 
 def _check_ready(spark: SparkSession, transport: Transport) -> None:

@@ -1,7 +1,6 @@
 """Models that say which mails will fail and which invoices will be paid."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,9 +43,12 @@ def send_failure_risk(spark: SparkSession, source: Source, settings: Settings =
         )
     ).rows
 
-    described = messages
-    for name, keys in {"domain": ["domain"], "address": ["address"], "holder": ["cu_id", "email"]}.items():
-        described = lookup(described, _earlier_failures(messages, keys, cutoff, name), [*keys, "run_date"])
+    known = F.col("run_date") < cutoff
+    tally = {"messages": known.cast("long"), "failures": (known & F.col("failed")).cast("long")}
+    described = _with_earlier_sums(messages.withColumns(tally), ["cu_id", "email"], "holder")
+    for key in ("domain", "address"):
+        daily = messages.groupBy(key, "run_date").agg(*(F.sum(one).alias(name) for name, one in tally.items()))
+        described = lookup(described, _with_earlier_sums(daily, [key], key), [key, "run_date"])
     by_domain = smoothed_share(F.col("domain_failures"), F.col("domain_messages"), _USUAL_FAILURES, 5)
     by_address = smoothed_share(F.col("address_failures"), F.col("address_messages"), by_domain, 2)
     by_holder = smoothed_share(F.col("holder_failures"), F.col("holder_messages"), by_domain, 0.5)
@@ -58,19 +60,15 @@ def send_failure_risk(spark: SparkSession, source: Source, settings: Settings =
         "unusable_address": (~address_verdict(email).isin("valid", "multiple")).cast("double"),
     }
     examples = described.withColumns(features).select(*MESSAGE, "failed", *features)
-    scored = _learn_and_score(examples, list(features), F.col("run_date") >= cutoff, "failed", "risk", settings)
+    scored = _learn_and_score(examples, list(features), ~known, "failed", "risk", settings)
     return scored.select(*MESSAGE, "failed", "risk")
 
 
-def _earlier_failures(messages: DataFrame, keys: Sequence[str], cutoff: date, name: str) -> DataFrame:
-    """For each key and run date, the messages and failures of the run dates before both it and ``cutoff``."""
-    known = F.col("run_date") < cutoff
-    daily = messages.groupBy(*keys, "run_date").agg(
-        F.count_if(known).alias("messages"), F.count_if(known & F.col("failed")).alias("failures")
-    )
+def _with_earlier_sums(daily: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
+    """Of one row per key and run date, replace ``messages`` and ``failures`` by their sums over earlier run dates."""
     earlier = Window.partitionBy(*keys).orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
-    sums = [F.sum(counted).over(earlier).alias(f"{name}_{counted}") for counted in ("messages", "failures")]
-    return daily.select(*keys, "run_date", *sums)
+    sums = {f"{prefix}_{name}": F.sum(name).over(earlier) for name in ("messages", "failures")}
+    return daily.withColumns(sums).drop("messages", "failures")
 
 
 def payment_likelihood(
@@ -129,5 +127,5 @@ def _learn_and_score(
         model.save(folder)
     scored = examples.where(held_out).withColumn(name, probability(model))
     report = quality(scored, outcome, name).withColumn("model", F.lit(folder).cast("string"))
-    outputs.report(f"{outcome}_model_quality", settings.run_date).replace(report)
+    outputs.report(f"{outcome}_model_quality").replace(report)
     return scored

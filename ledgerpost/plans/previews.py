@@ -1,11 +1,13 @@
 """Looking at each step of a statement run before doing it. Nothing here writes to an outbox or a log."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpost.functions.encoding import base64_flat
 from ledgerpost.functions.names import STATEMENT_FILE
-from ledgerpost.functions.templates import escape_html, fill, or_none
+from ledgerpost.functions.templates import escape_html, fill
 from ledgerpost.operators.balances import BALANCE_ROW, balance_rows, first_balances, sendable
 from ledgerpost.operators.messages import FORMS, JSON, JSON_ATTACHMENT, MIME, template_values, write_letters
 from ledgerpost.operators.statements import attach_statements, having_statement
@@ -16,7 +18,7 @@ from ledgerpost.workspace import stage
 
 
 def _balances(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
-    return balance_rows(*read_tables(spark, source, "accounts", "inv_head"), settings.group_code)
+    return balance_rows(*read_tables(spark, source, "accounts", "inv_head"), settings)
 
 
 def first_accounts_by_number(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,14 +52,13 @@ def wording_previews(spark: SparkSession, source: Source, settings: Settings = D
 
 def escaped_html_previews(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every owing holder's subject and HTML body, with the greeting escaped so that it cannot become markup."""
-    greeting = or_none(F.col("greeting"))
-    safe = escape_html(greeting)
-    letters = write_letters(_balances(spark, source, settings), JSON, settings, greeting=safe)
-    return letters.select(*BALANCE_ROW, "subject", F.col("body").alias("html"), (safe != greeting).alias("escaped"))
+    letters = write_letters(_balances(spark, source, settings), JSON, replace(settings, escape_html=True))
+    escaped = ~escape_html(F.col("greeting")).eqNullSafe(F.col("greeting"))
+    return letters.select(*BALANCE_ROW, "subject", F.col("body").alias("html"), escaped.alias("escaped"))
 
 
 def attachment_previews(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The letter and the encoded PDF of every owing holder whose statement can be read, for a review screen."""
     balances, files = balances_and_files(spark, source, settings)
-    letters = write_letters(attach_statements(stage(balances).join_side(), files), MIME, settings)
+    letters = write_letters(attach_statements(stage(balances), files), MIME, settings)
     return letters.select(*BALANCE_ROW, "path", "length", "body", base64_flat(F.col("content")).alias("attachment"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpost import filesystem
-from ledgerpost.errors import SourceError, describe
+from ledgerpost.errors import describe
 from ledgerpost.functions.money import sum_where
 from ledgerpost.operators.messages import RAW, MailForm
 from ledgerpost.plans.statement_runs import run_statements
@@ -30,14 +30,10 @@ def scheduled_run(
     outputs = Outputs.of(spark, settings)
     with transcript(outputs, secrets_of(source)) as note:
         note(f"Statement run of {settings.run_date} for group {settings.group_code}")
-        try:
-            outcomes = run_statements(spark, source, replace(settings, out_dir=outputs.folder), form)
-        except SourceError as error:
-            outputs.day_log().add_source_error(str(error), settings.run_date)
-            raise
+        outcomes = run_statements(spark, source, replace(settings, out_dir=outputs.folder), form)
         statuses = ["ready", "missing", "failed", *(["skipped"] if form.skips_unaddressed else [])]
         summed = outcomes.agg(F.array(*(_totals_of(status, settings) for status in statuses)).alias("totals"))
-        totals = outputs.report("run_totals", settings.run_date).replace(summed.select(F.inline("totals")))
+        totals = outputs.report("run_totals").replace(summed.select(F.inline("totals")))
         for row in totals.take(len(statuses)):
             note(f"{row.status}: {row.accounts} accounts, {row.balance_total} due, {row.attachment_bytes} bytes")
         note("Finished")

@@ -2,7 +2,11 @@ WITH judged AS (
     SELECT
         p_grp_code,
         balance_due AS due,
-        CASE WHEN coalesce(email, '') = '' THEN 'skipped' WHEN length IS NULL THEN 'missing' ELSE 'sendable' END AS status
+        CASE
+            WHEN coalesce(email, '') = '' THEN 'skipped'
+            WHEN length IS NULL THEN 'missing'
+            ELSE 'sendable'
+        END AS status
     FROM {{balance_rows_by_group}}
     LEFT JOIN statement_files USING (path)
 )

@@ -11,7 +11,7 @@ from ledgerpost.functions.money import money
 from ledgerpost.functions.names import account_number, account_of_path, base_name
 from ledgerpost.functions.times import days_until
 from ledgerpost.operators.balances import BALANCE_ROW, balance_rows, ids_in_group, open_invoices, open_totals, unpaid
-from ledgerpost.operators.joins import lookup
+from ledgerpost.operators.joins import group_after_join, lookup
 from ledgerpost.operators.statements import (
     having_statement,
     lacking_statement,
@@ -19,9 +19,9 @@ from ledgerpost.operators.statements import (
     named_files,
     with_expected_path,
 )
+from ledgerpost.session import side_by_side
 from ledgerpost.settings import DEFAULTS, Settings
 from ledgerpost.sinks.outputs import Outputs
-from ledgerpost.sinks.tables import replace_both
 from ledgerpost.sources import Source, read_table, read_tables
 from ledgerpost.workspace import stage
 
@@ -29,7 +29,7 @@ from ledgerpost.workspace import stage
 def balances_and_files(spark: SparkSession, source: Source, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """The group's balance rows with the ``path`` of their statement, and the statement folder."""
     accounts, invoices, files = read_tables(spark, source, "accounts", "inv_head", "statement_files")
-    return with_expected_path(balance_rows(accounts, invoices, settings.group_code), settings.statement_dir), files
+    return with_expected_path(balance_rows(accounts, invoices, settings), settings.statement_dir), files
 
 
 def statement_folder_ingest(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,7 +49,7 @@ def missing_statements(spark: SparkSession, source: Source, settings: Settings =
     missing = lacking_statement(*balances_and_files(spark, source, settings))
     warning = log_message("missing", account=F.col("account"), path=F.col("path"))
     report = missing.select(*BALANCE_ROW, F.col("path").alias("expected_path"), warning.alias("warning"))
-    return Outputs.of(spark, settings).report("missing_statements", settings.run_date).replace(report)
+    return Outputs.of(spark, settings).group_report("missing_statements").replace(report)
 
 
 def statement_match_any_case(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,7 +83,7 @@ def attachment_size_check(
         *BALANCE_ROW, "path", "length", encoded.alias("encoded_bytes"), (encoded > limit).alias("oversize")
     )
     sizes = stage(sized).rows
-    Outputs.of(spark, settings).report("hold_oversize", settings.run_date).replace(sizes.where("oversize"))
+    Outputs.of(spark, settings).group_report("hold_oversize").replace(sizes.where("oversize"))
     return sizes
 
 
@@ -102,11 +102,13 @@ def statement_file_validation(spark: SparkSession, source: Source, settings: Set
     judged = files.withColumn("account", F.when(~named_for.startswith(" "), named_for)).select(
         "path", "account", verdict.alias("verdict"), F.octet_length(content).cast("long").alias("bytes")
     )
-    outputs = Outputs.of(spark, settings)
-    manifest = outputs.report("statement_manifest", settings.run_date)
-    quarantine = outputs.report("statement_quarantine", settings.run_date)
-    replace_both(judged, F.col("verdict") == "ok", manifest, quarantine)
-    return manifest.read().union(quarantine.read())
+    verdicts, outputs = stage(judged).rows, Outputs.of(spark, settings)
+    side_by_side(
+        spark,
+        lambda: outputs.report("statement_manifest").replace(verdicts.where("verdict = 'ok'")),
+        lambda: outputs.report("statement_quarantine").replace(verdicts.where("verdict != 'ok'")),
+    )
+    return verdicts
 
 
 def unclaimed_statements(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -133,19 +135,14 @@ def stale_statements(spark: SparkSession, source: Source, settings: Settings = D
     accounts, invoices, files = read_tables(spark, source, "accounts", "inv_head", "statement_files")
     ids = ids_in_group(accounts, settings.group_code).withColumn("account", account_number(F.col("cu_id")))
     printed = with_expected_path(ids, settings.statement_dir).join(files.select("path", "modification_time"), "path")
-    return (
-        open_invoices(invoices)
-        .join(printed, F.expr("inv_cu_id = cu_id AND inv_date > modification_time"))
-        # Grouping by cu_id itself would reuse the join's partitions and keep a hot id from being split.
-        .groupBy(F.struct("cu_id", "path", "modification_time").alias("statement"))
-        .agg(
-            F.count("*").alias("newer_invoices"),
-            money(F.sum(unpaid())).alias("newer_amount"),
-            F.max("inv_date").alias("newest_invoice"),
-        )
-        .select("statement.*", "newer_invoices", "newer_amount", "newest_invoice")
-        .withColumn("age_days", days_until(F.col("modification_time"), settings.run_date))
+    stale = group_after_join(
+        open_invoices(invoices).join(printed, F.expr("inv_cu_id = cu_id AND inv_date > modification_time")),
+        ["cu_id", "path", "modification_time"],
+        F.count("*").alias("newer_invoices"),
+        money(F.sum(unpaid())).alias("newer_amount"),
+        F.max("inv_date").alias("newest_invoice"),
     )
+    return stale.withColumn("age_days", days_until(F.col("modification_time"), settings.run_date))
 
 
 def misfiled_statements(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -161,7 +158,7 @@ def misfiled_statements(spark: SparkSession, source: Source, settings: Settings
         ["printed_account"],
         "left",
     ).fillna({"printed_known": False})
-    return Outputs.of(spark, settings).report("hold_misfiled", settings.run_date).replace(misfiled)
+    return Outputs.of(spark, settings).report("hold_misfiled").replace(misfiled)
 
 
 def identical_statement_files(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -171,7 +168,8 @@ def identical_statement_files(spark: SparkSession, source: Source, settings: Set
     digests = stage(filled.select("path", "modification_time", "bytes", F.sha2("content", 256).alias("sha256"))).rows
     oldest = F.min(F.struct("modification_time", "path"))["path"]
     sets = digests.groupBy("sha256").agg(F.count("*").alias("copies"), oldest.alias("first_path"))
-    return lookup(digests, sets.where("copies > 1"), ["sha256"]).select("path", "sha256", "bytes", "copies", "first_path")
+    copies = lookup(digests, sets.where("copies > 1"), ["sha256"])
+    return copies.select("path", "sha256", "bytes", "copies", "first_path")
 
 
 def shared_statement_conflicts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

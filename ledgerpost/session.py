@@ -1,8 +1,11 @@
 """A Spark session configured for these jobs, and the limits that they read from it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Jobs give the same results without these; they make them faster and tidier.
@@ -24,17 +27,26 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most memory that a measured table may take if it is to be broadcast."""
-    return int(spark.conf.get("spark.ledgerpost.broadcastBytes", str(64 * 2**20)))
+    return _limit(spark, "broadcastBytes", 64 * 2**20)
 
 
 def group_rows(spark: SparkSession) -> int:
-    """The number of rows from which a group is too large to be put in order by one task."""
-    return int(spark.conf.get("spark.ledgerpost.groupRows", "200000"))
+    """The number of rows from which a group is too large to be worked on by one task."""
+    return _limit(spark, "groupRows", 100_000)
+
+
+def fan_out_rows(spark: SparkSession) -> int:
+    """The number of mails to which one task may attach the same file."""
+    return _limit(spark, "fanOutRows", 10_000)
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """How much input a stream takes in one batch. It always takes at least one file."""
-    return int(spark.conf.get("spark.ledgerpost.batchBytes", str(8 * 2**30)))
+    """How much input a stream takes in one batch: by default 1 GB per core, and always at least one file."""
+    return _limit(spark, "batchBytes", spark.sparkContext.defaultParallelism * 2**30)
+
+
+def _limit(spark: SparkSession, name: str, default: int) -> int:
+    return int(spark.conf.get(f"spark.ledgerpost.{name}", str(default)))
 
 
 @contextmanager
@@ -51,3 +63,10 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of independent steps, run at the same time so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import quote
 
 
 @dataclass(frozen=True)
@@ -18,6 +17,9 @@ class Settings:
     statement_dir: the folder, as it appears in ``statement_files.path``, that holds the PDFs.
     statement_date: the date printed in subjects, if it is not the run date.
     trial_address, trial_size: where a trial run sends its mails, and for how many accounts.
+    loose_keys: whether runs, and the reports on whom they bill, match ids and group codes
+        regardless of case and trailing spaces, as many databases do.
+    escape_html: whether HTML mails escape the greeting, so that it cannot become markup.
     follow_every: if given, such as ``"1 minute"``, streams keep running and look for input that often.
     """
 
@@ -31,6 +33,8 @@ class Settings:
     statement_date: date | None = None
     trial_address: str = "trial@acme.example"
     trial_size: int = 3
+    loose_keys: bool = False
+    escape_html: bool = False
     follow_every: str | None = None
 
     def __post_init__(self) -> None:
@@ -41,10 +45,5 @@ class Settings:
         if self.trial_size < 1:
             raise ValueError("trial_size must be at least 1")
 
-    @property
-    def run_name(self) -> str:
-        """The run date and group, as a folder name."""
-        return f"{self.run_date}-{quote(self.group_code, safe='')}"
-
 
 DEFAULTS = Settings()

@@ -1,14 +1,18 @@
 """Append-only Parquet folders, divided by run date. Any Spark session reads them as they are."""
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerpost import filesystem
+from ledgerpost.operators.joins import lookup
+
+# Spark's name for the partition of rows without a value.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -25,30 +29,37 @@ class Journal:
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The given columns of all rows; no rows if nothing has been appended yet."""
-        filesystem.make_folder(self.spark, self.folder)
-        return self.spark.read.schema(schema).parquet(self.folder)
+        return self._read_existing(schema, self.folder)
+
+    def read_day(self, schema: StructType | str, run_date: date) -> DataFrame:
+        """The given columns of one day's rows."""
+        return self._read_existing(schema, self._day_folder(run_date))
 
     def unseen(self, rows: DataFrame, run_date: date | None = None) -> DataFrame:
         """The rows whose key is not stored. Only the days that they belong to are searched."""
-        if not any(name.startswith("run_date=") for name in filesystem.child_names(self.spark, self.folder)):
+        if not filesystem.exists(self.spark, self._day_folder(run_date) if run_date else self.folder):
             return rows
         days = [run_date] if run_date else [row.run_date for row in rows.select("run_date").distinct().collect()]
-        same_day = F.col("run_date").isin(days) | (F.col("run_date").isNull() & F.lit(None in days))
-        stored = self.read(rows.select(*self.key).schema.add("run_date", "date")).where(same_day)
-        return rows.join(stored.select(*self.key), list(self.key), "left_anti").select(*rows.columns)
+        stored = self._read_existing(rows.select(*self.key).schema, *map(self._day_folder, days))
+        return lookup(rows, stored, self.key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows of any ``run_date``, in few files of even size however the days are filled."""
-        rows.hint("rebalance", "run_date").write.mode("append").partitionBy("run_date").parquet(self.folder)
+        _appending(rows.hint("rebalance", "run_date")).partitionBy("run_date").parquet(self.folder)
 
     def append_day(self, rows: DataFrame, run_date: date) -> None:
         """Add rows of one day straight from the tasks that made them, without shuffling or sorting."""
-        rows.write.mode("append").parquet(self._day_folder(run_date))
+        _appending(rows).parquet(self._day_folder(run_date))
+
+    def _day_folder(self, run_date: date | None) -> str:
+        return f"{self.folder}/run_date={run_date or _NO_DATE}"
+
+    def _read_existing(self, schema: StructType | str, *folders: str) -> DataFrame:
+        existing = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        return filesystem.read_parquet(self.spark, schema, *existing)
 
-    def read_day(self, schema: StructType | str, run_date: date) -> DataFrame:
-        """The given columns of one day's rows."""
-        filesystem.make_folder(self.spark, self._day_folder(run_date))
-        return self.spark.read.schema(schema).parquet(self._day_folder(run_date))
 
-    def _day_folder(self, run_date: date) -> str:
-        return f"{self.folder}/run_date={run_date}"
+def _appending(rows: DataFrame) -> DataFrameWriter:
+    # All writes to a folder normally prepare their files under one attempt number, so the next
+    # write would publish what a killed one left there, beside its own copy of those rows.
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))

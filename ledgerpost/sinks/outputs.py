@@ -1,8 +1,9 @@
 """The layout of the output folder."""
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 from typing import Self
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,26 +22,28 @@ class Outputs:
     """Everything that jobs write, and the way to read it back."""
 
     spark: SparkSession
+    settings: Settings
     folder: str
 
     @classmethod
     def of(cls, spark: SparkSession, settings: Settings) -> Self:
         """Where a job writes. Call it once per job: without ``out_dir`` each call gives a new folder."""
-        return cls(spark, settings.out_dir.rstrip("/") if settings.out_dir else new_folder(spark, "results"))
+        return cls(spark, settings, settings.out_dir.rstrip("/") if settings.out_dir else new_folder(spark, "results"))
 
     def outbox(self, name: str) -> Journal:
         """Messages waiting for a mail service. All have the columns of ``schemas.MESSAGE``."""
         return Journal(self.spark, f"{self.folder}/outbox/{name}", ["message_id"])
 
-    def group_outbox(self, month: date) -> PartitionedTable:
-        """One month's messages of all billing groups, in which each group's can be replaced."""
-        folder = f"{self.folder}/outbox/groups/{month:%Y-%m}"
+    def group_outbox(self) -> PartitionedTable:
+        """The month's messages of all billing groups, in which each group's can be replaced."""
+        folder = f"{self.folder}/outbox/groups/{self.settings.run_date:%Y-%m}"
         return PartitionedTable(self.spark, folder, "p_grp_code", ["send_date", "billing_group"])
 
-    def messages(self, outbox: str, day: date) -> DataFrame:
-        """The messages that an outbox, ``groups`` included, holds for one day."""
+    def messages(self, outbox: str) -> DataFrame:
+        """The messages that an outbox, ``groups`` included, holds for the run date."""
+        day = self.settings.run_date
         if outbox == "groups":
-            return self.group_outbox(day).read().where(F.col("send_date") == day).select(*MESSAGE.names)
+            return self.group_outbox().read().where(F.col("send_date") == day).select(*MESSAGE.names)
         return self.outbox(outbox).read_day(MESSAGE, day)
 
     def day_log(self) -> DayLog:
@@ -49,9 +52,13 @@ class Outputs:
     def journal(self, name: str, *key: str) -> Journal:
         return Journal(self.spark, f"{self.folder}/journals/{name}", key)
 
-    def report(self, name: str, run_date: date) -> Table:
-        """One day's issue of a report. A rerun replaces that issue and no other."""
-        return Table(self.spark, f"{self.folder}/reports/{name}/run_date={run_date}")
+    def report(self, name: str) -> Table:
+        """The run date's issue of a report. A rerun replaces that issue and no other."""
+        return Table(self.spark, f"{self.folder}/reports/{name}/run_date={self.settings.run_date}")
+
+    def group_report(self, name: str) -> Table:
+        """Like ``report``, for one of which each billing group has its own."""
+        return Table(self.spark, f"{self.folder}/reports/{name}/{self.run_path}")
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/tables/{name}")
@@ -69,3 +76,13 @@ class Outputs:
     def new_model_folder(self, name: str) -> str:
         """Where a newly trained model goes. Earlier ones stay."""
         return f"{self.folder}/models/{name}/{datetime.now():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+
+    @property
+    def group_path(self) -> str:
+        """The subfolder that keeps the billing group apart from the others."""
+        return f"group={quote(self.settings.group_code, safe='')}"
+
+    @property
+    def run_path(self) -> str:
+        """The subfolders that keep the run date and the billing group apart from the others."""
+        return f"run_date={self.settings.run_date}/{self.group_path}"

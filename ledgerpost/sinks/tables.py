@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ledgerpost import filesystem
 from ledgerpost.operators.joins import lookup
-from ledgerpost.workspace import counted, scratch_folder
+from ledgerpost.workspace import measured
 
 
 class Table:
@@ -33,7 +33,7 @@ class Table:
         return bool(self.state)
 
     def read(self) -> DataFrame:
-        return self._scan(self._folders[0])
+        return self._scan(*self._folders)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
@@ -59,12 +59,16 @@ class Table:
         rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{name}")
         return name
 
+    def _write_if_any(self, rows: DataFrame) -> list[str]:
+        observed, written = measured(rows, count="count(1)")
+        name = self._write(observed)
+        return [name] if written()["count"] else []
+
     def _scan(self, *names: str, **more_columns: str) -> DataFrame:
         schema = StructType.fromJson(self.state["schema"])
         for column, kind in more_columns.items():
             schema.add(column, kind)
-        folders = [f"{self.folder}/{name}" for name in names]
-        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+        return filesystem.read_parquet(self.spark, schema, *(f"{self.folder}/{name}" for name in names))
 
     def _commit(self, **changes: object) -> None:
         state = self.state | changes | {"version": self.state.get("version", 0) + 1}
@@ -74,20 +78,6 @@ class Table:
         self.state = state
 
 
-def replace_both(rows: DataFrame, condition: Column, matching: Table, others: Table) -> None:
-    """Replace two tables in one pass over the rows: one by those that meet a condition, one by the rest."""
-    spark = rows.sparkSession
-    staging = scratch_folder(spark, within=matching.folder)
-    sorted_out = rows.withColumn("matches", F.coalesce(condition, F.lit(False)))
-    sorted_out.write.mode("append").partitionBy("matches").parquet(staging.path)
-    for table, part in [(matching, "matches=true"), (others, "matches=false")]:
-        name = table._new_name()
-        filesystem.make_folder(spark, f"{staging.path}/{part}")
-        filesystem.rename(spark, f"{staging.path}/{part}", f"{table.folder}/{name}")
-        table._commit(schema=rows.schema.jsonValue(), folders=[name])
-    staging.remove()
-
-
 class PartitionedTable(Table):
     """A table in which the rows with some values of one text column can be replaced on their own."""
 
@@ -118,18 +108,13 @@ class BatchTable(Table):
     def batches(self) -> int:
         return len(self.state.get("folders", ()))
 
-    def read(self) -> DataFrame:
-        return self._scan(*self._folders)
-
     def read_batch(self, number: int) -> DataFrame:
         return self._scan(self._folders[number])
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as the next batch, unless there are none."""
-        measured, count = counted(rows)
-        name = self._write(measured)
-        if count():
-            self._commit(schema=rows.schema.jsonValue(), folders=[*self.state.get("folders", ()), name])
+        if added := self._write_if_any(rows):
+            self._commit(schema=rows.schema.jsonValue(), folders=[*self.state.get("folders", ()), *added])
 
 
 class KeyedTable(Table):
@@ -159,9 +144,8 @@ class KeyedTable(Table):
         first = self._scan(*self._folders[:1])
         if len(self._folders) <= 1:
             return first
-        upserted = self._upserted()
-        untouched = lookup(first, upserted.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(upserted.where(~F.col("_removed")).drop("_removed"))
+        untouched = lookup(first, self._scan(*self._folders[1:]).select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(self._upserted().where("NOT _removed").drop("_removed"))
 
     def upsert(self, rows: DataFrame, remove: Column | None = None, batch: int | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with their keys; take out those that meet ``remove``.
@@ -175,12 +159,9 @@ class KeyedTable(Table):
         if not self._folders:
             self._commit(folders=[self._write(rows.where(~removed))], **progress)
             return
-        marked, count = counted(rows.withColumn("_removed", removed))
-        name = self._write(marked)
-        if count():
-            self._commit(folders=[*self._folders, name], **progress)
-        elif progress:
-            self._commit(**progress)
+        added = self._write_if_any(rows.withColumn("_removed", removed))
+        if added or progress:
+            self._commit(folders=[*self._folders, *added], **progress)
         if len(self._folders) - 1 > self.most_upserts:
             self._fold()
 

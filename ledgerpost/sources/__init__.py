@@ -2,15 +2,16 @@
 
 from ledgerpost.sources.database import Database
 from ledgerpost.sources.folders import LogFolder, StatementFolder
-from ledgerpost.sources.tables import Catalog, ParquetFolder, Source, read_table, read_tables, stream_table
+from ledgerpost.sources.tables import Catalog, Parquet, Source, Stored, read_table, read_tables, stream_table
 
 __all__ = [
     "Catalog",
     "Database",
     "LogFolder",
-    "ParquetFolder",
+    "Parquet",
     "Source",
     "StatementFolder",
+    "Stored",
     "read_table",
     "read_tables",
     "stream_table",

@@ -17,6 +17,8 @@ SPLIT_COLUMNS = {
     "send_replies": "reply_id",
 }
 
+_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true", "pushDownPredicate": "false"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -30,6 +32,7 @@ class Database:
 
     Spark's own filters are not handed to the database, whose collation may ignore case and
     trailing spaces. Use ``conditions`` to cut down what travels; Spark then compares exactly.
+    Each range is read in its own transaction, so read from a snapshot if the tables are being changed.
     """
 
     url: str = field(repr=False)
@@ -51,8 +54,8 @@ class Database:
         table = self.tables.get(name, name)
         rows = f"(SELECT * FROM {table} WHERE {self.conditions[name]}) wanted" if name in self.conditions else table
         with source_errors(name, self.secrets):
-            splits = list(self.splits.get(name) or self._even_ranges(spark, table, SPLIT_COLUMNS.get(name)))
-            return spark.read.jdbc(self.url, rows, predicates=splits or None, properties=self._properties)
+            division = {"predicates": list(self.splits[name])} if name in self.splits else self._ranges(spark, name)
+            return spark.read.jdbc(self.url, rows, properties=self._properties, **division)
 
     @property
     def secrets(self) -> tuple[str | None, ...]:
@@ -61,18 +64,15 @@ class Database:
     @property
     def _properties(self) -> dict[str, str]:
         login = {name: value for name, value in [("user", self.user), ("password", self.password)] if value}
-        return {"fetchsize": "10000", "preferTimestampNTZ": "true", "pushDownPredicate": "false", **login, **self.options}
+        return {**_OPTIONS, **login, **self.options}
 
-    def _even_ranges(self, spark: SparkSession, table: str, column: str | None) -> list[str]:
-        if column is None or self.connections < 2:
-            return []
+    def _ranges(self, spark: SparkSession, name: str) -> dict[str, str | int]:
+        """How to read a table in even ranges of its split column, whose bounds the database works out."""
+        if name not in SPLIT_COLUMNS:
+            return {}
+        column, table = SPLIT_COLUMNS[name], self.tables.get(name, name)
         bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) bounds"
         lowest, highest = spark.read.jdbc(self.url, bounds, properties=self._properties).first()
-        return [] if lowest is None else range_conditions(column, int(lowest), int(highest), self.connections)
-
-
-def range_conditions(column: str, lowest: int, highest: int, count: int) -> list[str]:
-    """Up to ``count`` conditions, of which every value, null included, meets exactly one."""
-    cuts = sorted({lowest + (highest - lowest + 1) * step // count for step in range(1, count)})
-    middle = [f"{column} >= {start} AND {column} < {end}" for start, end in zip(cuts, cuts[1:])]
-    return [f"{column} < {cuts[0]} OR {column} IS NULL", *middle, f"{column} >= {cuts[-1]}"]
+        if not isinstance(lowest, int):
+            return {}
+        return {"column": column, "lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}

@@ -1,7 +1,6 @@
 """Folders of real files, read as the tables ``statement_files`` and ``mail_log``."""
 
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from ledgerpost.schemas import TIME
 from ledgerpost.settings import DEFAULTS
 from ledgerpost.workspace import stage
 
-_TASK_BYTES = 128 * 2**20
+_FILES_PER_TASK = 2000
 
 # Hadoop's usual reader of mounted folders looks for a checksum beside each file, which fails
 # for names with a colon and doubles the lookups for all others.
@@ -41,15 +40,16 @@ class StatementFolder:
             .load(filesystem.literal_pattern(self.folder))
         )
         path = _listed_path(spark, F.col("uri"), self.folder, self.listed_as).alias("path")
-        # Spark starts a task for every few dozen files, however small they are.
-        tasks = max(spark.sparkContext.defaultParallelism, ceil(filesystem.size(spark, self.folder) / _TASK_BYTES))
+        listing, count = filesystem.scanned_files(scan)
+        # Left alone, Spark starts a task for every few dozen files, however small they are.
+        tasks = max(spark.sparkContext.defaultParallelism, count // _FILES_PER_TASK)
         filled = (
             scan.withColumn("uri", F.col("_metadata.file_path"))
             .select(path, F.col("modificationTime").cast(TIME).alias("modification_time"), "length", "content")
             .coalesce(tasks)
         )
         # The scan skips empty files: they are the rest of its listing.
-        empty = filesystem.scanned_files(scan).select(path).join(filled, "path", "left_anti")
+        empty = listing.select(path).join(filled, "path", "left_anti")
         empty = empty.withColumns({"length": F.lit(0).cast("long"), "content": F.lit(b"")})
         return filled.unionByName(empty, allowMissingColumns=True)
 

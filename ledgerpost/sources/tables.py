@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
@@ -14,7 +15,8 @@ from pyspark.sql.types import DataType, DecimalType, StructType
 from ledgerpost import filesystem
 from ledgerpost.errors import SourceError, describe
 from ledgerpost.schemas import SCHEMAS
-from ledgerpost.session import batch_bytes
+from ledgerpost.session import batch_bytes, side_by_side
+from ledgerpost.sinks.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -32,24 +34,28 @@ class Reader(Protocol):
     def read(self, spark: SparkSession, name: str) -> DataFrame: ...
 
 
-# A folder of Parquet tables, a reader, or a choice per table, in which "*" stands for all others.
+# A folder that holds each table as <name>.parquet, a reader, or a choice per table with "*" for all others.
 Source = str | Reader | Mapping[str, str | Reader | DataFrame]
 
 
 @dataclass(frozen=True)
-class ParquetFolder:
-    """A folder that holds each table as ``<name>.parquet``, be that one file or a folder of files."""
+class Parquet:
+    """One table as a Parquet file or a folder of such files."""
 
-    folder: str
+    path: str
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(f"{self.folder}/{name}.parquet")
+        # Imposing the declared schema here would turn a missing column into nulls; ``conform`` checks it instead.
+        return spark.read.parquet(filesystem.literal_pattern(self.path))
 
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
-        reader = spark.readStream.schema(self.read(spark, name).schema).option("maxBytesPerTrigger", batch_bytes(spark))
+        if filesystem.size(spark, self.path):
+            conform(self.read(spark, name), name)
+        reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
+        folder, slash, last = filesystem.literal_pattern(self.path).rpartition("/")
         # A file stream takes a folder or a pattern, so a lone file is written as a pattern.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet" if filesystem.is_file(spark, path) else path)
+        last = f"{{{last}}}" if filesystem.is_file(spark, self.path) else last
+        return reader.parquet(f"{folder}{slash}{last}")
 
 
 @dataclass(frozen=True)
@@ -65,6 +71,16 @@ class Catalog:
         return spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark)).table(self.tables.get(name, name))
 
 
+@dataclass(frozen=True)
+class Stored:
+    """A table that another job has written as a whole, such as ``<out_dir>/tables/clean_invoices``."""
+
+    folder: str
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return Table(spark, self.folder).read()
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One input table, with exactly its declared columns. Raises ``SourceError`` if it cannot be had."""
     reader = reader_of(source, name)
@@ -74,7 +90,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """All the inputs of a job. Opening them first lets a bad one stop it before anything is written."""
-    return [read_table(spark, source, name) for name in names]
+    return side_by_side(spark, *(partial(read_table, spark, source, name) for name in names))
 
 
 def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -83,7 +99,7 @@ def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     with source_errors(name):
         if isinstance(reader, DataFrame) and reader.isStreaming:
             return conform(reader, name)
-        if isinstance(reader, ParquetFolder | Catalog):
+        if isinstance(reader, Parquet | Catalog):
             return conform(reader.stream(spark, name), name)
     raise SourceError(f"Cannot read {name} as a stream from a {type(reader).__name__}")
 
@@ -93,7 +109,7 @@ def reader_of(source: Source, name: str) -> Reader | DataFrame:
     chosen = source.get(name, source.get("*")) if isinstance(source, Mapping) else source
     if chosen is None:
         raise SourceError(f"No source is given for {name}")
-    return ParquetFolder(chosen) if isinstance(chosen, str) else chosen
+    return Parquet(f"{chosen}/{name}.parquet") if isinstance(chosen, str) else chosen
 
 
 def secrets_of(source: Source) -> list[str | None]:
@@ -118,7 +134,7 @@ def source_errors(name: str, secrets: tuple[str | None, ...] = ()) -> Iterator[N
     """Log a failure to read ``name`` and raise it as a ``SourceError`` that holds no credential."""
     try:
         yield
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
         message = f"Cannot read {name}: {describe(error, secrets)}"
         logger.error(message)
         raise SourceError(message) from None

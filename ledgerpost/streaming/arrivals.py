@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerpost.operators.balances import BALANCE_ROW, balance_rows
 from ledgerpost.operators.messages import JSON, address_statements
 from ledgerpost.plans.statement_runs import queue_statements, queued_statements
+from ledgerpost.session import side_by_side
 from ledgerpost.settings import DEFAULTS, Settings
 from ledgerpost.sinks.outputs import Outputs
 from ledgerpost.sources import Source, read_tables, stream_table
@@ -22,18 +23,21 @@ def stream_statement_arrivals(spark: SparkSession, source: Source, settings: Set
     accounts, invoices = read_tables(spark, source, "accounts", "inv_head")
     arrivals = stream_table(spark, source, "statement_files")
     outputs = Outputs.of(spark, settings)
-    outbox, unused = outputs.outbox(JSON.name), outputs.journal("unused_arrivals", "path")
-    due = stage(address_statements(balance_rows(accounts, invoices, settings.group_code), settings))
-    awaited = due.rows.select("path", F.lit(True).alias("awaited")).distinct()
-    problem = F.when(F.col("unreadable"), "unreadable").when(F.col("awaited").isNull(), "unmatched")
+    outbox, unused = outputs.outbox(JSON.name), outputs.journal("unused_arrivals", "p_grp_code", "path", "problem")
+    due = stage(address_statements(balance_rows(accounts, invoices, settings), settings))
+
+    def report(files: DataFrame) -> None:
+        unreadable = files.where("content IS NULL").withColumn("problem", F.lit("unreadable"))
+        unmatched = files.join(due.rows.select("path").distinct(), "path", "left_anti")
+        problems = unreadable.unionByName(unmatched.withColumn("problem", F.lit("unmatched"))).select(
+            F.lit(settings.group_code).alias("p_grp_code"), "path", "modification_time", "problem"
+        )
+        unused.append_day(unused.unseen(problems, settings.run_date), settings.run_date)
 
     def take(files: DataFrame, _batch: int) -> None:
-        queue_statements(due, files, outbox, JSON, settings)
-        listing = files.select("path", "modification_time", F.col("content").isNull().alias("unreadable"))
-        judged = listing.join(awaited, "path", "left").select("path", "modification_time", problem.alias("problem"))
-        unused.append_day(unused.unseen(judged.dropna(subset="problem"), settings.run_date), settings.run_date)
+        side_by_side(spark, lambda: queue_statements(due, files, outbox, JSON, settings), lambda: report(files))
 
-    run_stream(arrivals, take, outputs.checkpoint(f"statement_arrivals/{settings.run_name}"), settings)
+    run_stream(arrivals, take, f"statement_arrivals/{outputs.run_path}", outputs)
     return queued_statements(outbox, settings).select(
         *BALANCE_ROW,
         "path",

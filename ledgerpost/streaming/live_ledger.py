@@ -40,15 +40,15 @@ def stream_account_balances(spark: SparkSession, source: Source, settings: Setti
         return billed.select(*BALANCE_ROW, F.expr("open_invoices * copies AS invoices"), "newest_invoice")
 
     outputs = Outputs.of(spark, settings)
-    table = outputs.keyed_table("live_balances", *HOLDER)
+    name = f"live_balances/{outputs.group_path}"
+    table = outputs.keyed_table(name, *HOLDER)
     table.create(balances(totals).schema)
 
     def take(changed: DataFrame, _batch: int) -> None:
         # Staging reads all of the batch, and so saves all of its state, even if no account wants it.
-        with stage(changed) as staged:
-            table.upsert(balances(staged.join_side()))
+        table.upsert(balances(stage(changed).join_side()))
 
-    run_stream(totals, take, outputs.checkpoint("live_balances"), settings)
+    run_stream(totals, take, name, outputs)
     return table.read()
 
 
@@ -65,7 +65,7 @@ def stream_ledger_changes(spark: SparkSession, source: Source, settings: Setting
         ledger.replace(as_unchanged(open_invoices(invoices)))
     if not amounts.exists:
         amounts.replace(_summed(_entries(ledger.read(), 1)))
-    run_stream(changes, partial(apply_changes, ledger, amounts), outputs.checkpoint("open_amounts"), settings)
+    run_stream(changes, partial(apply_changes, ledger, amounts), "open_amounts", outputs)
     return amounts.read()
 
 
@@ -77,15 +77,21 @@ def apply_changes(ledger: KeyedTable, amounts: KeyedTable, changes: DataFrame, b
     """
     if batch <= ledger.last_batch:
         return
-    with stage(latest_changes(changes)) as latest:
-        stored = ledger.read().join(latest.join_side(), "inv_id", "left_semi")
-        old = stored.select("inv_id", F.struct("last_change_id", *_AMOUNTS).alias("old"))
-        newer = F.expr("old.last_change_id IS NULL OR last_change_id > old.last_change_id")
-        with stage(latest.rows.join(old, "inv_id", "left").where(newer)) as applied:
-            moves = _entries(applied.rows, 1).union(_entries(applied.rows.select("old.*"), -1))
-            affected = amounts.read().join(moves.select("inv_cu_id").distinct(), "inv_cu_id", "left_semi")
-            amounts.upsert(_summed(affected.unionByName(moves)), remove=F.col("open_invoices") == 0, batch=batch)
-            ledger.upsert(applied.rows.drop("old"), batch=batch)
+    latest = stage(latest_changes(changes))
+    stored = ledger.read().join(latest.join_side(), "inv_id", "left_semi")
+    old = stored.select("inv_id", F.struct("last_change_id", *_AMOUNTS).alias("old"))
+    newer = F.expr("old.last_change_id IS NULL OR last_change_id > old.last_change_id")
+    applied = stage(latest.rows.join(old, "inv_id", "left").where(newer)).rows
+
+    moves = _summed(_entries(applied, 1).union(_entries(applied.select("old.*"), -1)))
+    both = moves.alias("move").join(amounts.read().alias("held"), "inv_cu_id", "left")
+    updated = both.select(
+        "inv_cu_id",
+        F.expr("move.open_invoices + coalesce(held.open_invoices, 0) AS open_invoices"),
+        money(F.expr("move.open_amount + coalesce(held.open_amount, 0)")).alias("open_amount"),
+    )
+    amounts.upsert(updated, remove=F.expr("open_invoices = 0"), batch=batch)
+    ledger.upsert(applied.drop("old"), batch=batch)
 
 
 def _entries(invoices: DataFrame, sign: int) -> DataFrame:

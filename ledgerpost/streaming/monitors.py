@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpost.operators.log_records import PLACE, parse_lines
+from ledgerpost.operators.log_records import parse_lines
 from ledgerpost.operators.replies import MESSAGE, distinct_replies, is_accepted, message_states
 from ledgerpost.settings import DEFAULTS, Settings
+from ledgerpost.sinks.outputs import Outputs
 from ledgerpost.sources import Source, stream_table
-from ledgerpost.streaming.runner import keep_table
+from ledgerpost.streaming.runner import keep_table, run_stream
+from ledgerpost.workspace import stage
 
 
 def stream_delivery_state(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,20 +54,41 @@ def stream_failure_alerts(
 
 
 def stream_log_monitor(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep counts of progress, warnings and errors for each log file while its lines come in."""
-    lines = parse_lines(stream_table(spark, source, "mail_log")).select(*PLACE, "logged_at", "level", "kind")
+    """Keep counts of progress, warnings and errors for each log file while its lines come in.
+
+    For each stretch of 32,768 lines, the stream's state is a bitmap of the lines behind each count.
+    A line that comes again sets the same bit, so single lines are neither shuffled nor remembered.
+    """
+    lines = parse_lines(stream_table(spark, source, "mail_log"))
     kind, level = F.col("kind"), F.col("level")
-    counts = (
-        lines.dropDuplicates(list(PLACE))
-        .groupBy("log_file")
-        .agg(
-            F.count_if(kind == "start").alias("runs"),
-            F.count_if(kind == "sent").alias("sent"),
-            F.count_if(level == "WARNING").alias("warnings"),
-            F.count_if(level == "ERROR").alias("errors"),
-            F.count_if(kind == "unparsed").alias("unparsed"),
-            F.max("line_no").alias("last_line_no"),
-            F.max("logged_at").alias("last_logged_at"),
-        )
+    counted = {
+        "runs": kind == "start",
+        "sent": kind == "sent",
+        "warnings": level == "WARNING",
+        "errors": level == "ERROR",
+        "unparsed": kind == "unparsed",
+    }
+    bits = {name: F.when(applies, F.bitmap_bit_position("line_no")) for name, applies in counted.items()}
+    stretches = lines.groupBy("log_file", F.bitmap_bucket_number("line_no").alias("stretch")).agg(
+        *(F.bitmap_count(F.bitmap_construct_agg(bit)).alias(name) for name, bit in bits.items()),
+        F.max("line_no").alias("last_line_no"),
+        F.max("logged_at").alias("last_logged_at"),
     )
-    return keep_table(counts, "log_monitor", ["log_file"], settings)
+
+    def per_file(rows: DataFrame) -> DataFrame:
+        latest = [F.max(name).alias(name) for name in ("last_line_no", "last_logged_at")]
+        return rows.groupBy("log_file").agg(*(F.sum(name).alias(name) for name in counted), *latest)
+
+    outputs = Outputs.of(spark, settings)
+    parts = outputs.keyed_table("log_stretches", "log_file", "stretch")
+    counts = outputs.keyed_table("log_monitor", "log_file")
+    parts.create(stretches.schema)
+    counts.create(per_file(stretches).schema)
+
+    def take(changed: DataFrame, _batch: int) -> None:
+        news = stage(changed)
+        parts.upsert(news.rows)
+        counts.upsert(per_file(parts.read().join(news.join_side(), "log_file", "left_semi")))
+
+    run_stream(stretches, take, "log_monitor", outputs)
+    return counts.read()

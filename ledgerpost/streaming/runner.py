@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerpost.session import configured
 from ledgerpost.settings import Settings
 from ledgerpost.sinks.outputs import Outputs
+from ledgerpost.workspace import scratch_scope
 
 # No row is dropped for being late, so state only grows. RocksDB keeps it on disk rather than on
 # the heap, and checkpoints only what changed. The session's own choices come first.
@@ -19,16 +20,21 @@ _STATE_OPTIONS = {
 }
 
 
-def run_stream(rows: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str, settings: Settings) -> None:
-    """Call ``take`` with the new or changed rows and the number of each batch.
+def run_stream(rows: DataFrame, take: Callable[[DataFrame, int], None], name: str, outputs: Outputs) -> None:
+    """Call ``take`` with the new or changed rows and the number of each batch, from the checkpoint ``name`` on.
 
     After a stop the last batch may come again under the same number, so ``take`` must bear replays.
+    What it stages is freed after each batch.
     """
-    spark = rows.sparkSession
-    trigger = {"processingTime": settings.follow_every} if settings.follow_every else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    with configured(spark, {name: spark.conf.get(name, value) for name, value in _STATE_OPTIONS.items()}):
-        query = writer.foreachBatch(take).start()
+    spark, interval = rows.sparkSession, outputs.settings.follow_every
+    writer = (
+        rows.writeStream.outputMode("update")
+        .option("checkpointLocation", outputs.checkpoint(name))
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .foreachBatch(scratch_scope()(take))
+    )
+    with configured(spark, {option: spark.conf.get(option, value) for option, value in _STATE_OPTIONS.items()}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -43,5 +49,5 @@ def keep_table(totals: DataFrame, name: str, key: list[str], settings: Settings)
     outputs = Outputs.of(totals.sparkSession, settings)
     table = outputs.keyed_table(name, *key)
     table.create(totals.schema)
-    run_stream(totals, lambda rows, _batch: table.upsert(rows), outputs.checkpoint(name), settings)
+    run_stream(totals, lambda rows, _batch: table.upsert(rows), name, outputs)
     return table.read()

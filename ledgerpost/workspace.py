@@ -1,20 +1,24 @@
 """Folders that every executor can reach: for results, and for intermediate tables."""
 
 import tempfile
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, replace
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpost.filesystem import ScratchFolder
+from ledgerpost.filesystem import ScratchFolder, read_parquet
 from ledgerpost.session import broadcast_bytes
 
 # An upper bound on what a value takes in a broadcast table, apart from its text.
 _BYTES_PER_VALUE = 24
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -33,43 +37,49 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ledgerpost/{purpose}/{uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession, within: str | None = None) -> ScratchFolder:
-    """A new, empty folder, by default in the shared folder, that lasts no longer than the application."""
-    return ScratchFolder(spark, f"{within}/_scratch-{uuid4().hex}" if within else new_folder(spark, "scratch"))
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    folder = ScratchFolder(spark, new_folder(spark, "scratch"))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables that a block stages as soon as it ends, which a stream that runs for months needs."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
-def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """The same rows, and a function that tells their number once they have been written."""
-    measured = Observation()
-    return rows.observe(measured, F.expr("count(1) AS count")), lambda: measured.get["count"]
+
+def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
+    """The same rows, and a function that tells some SQL aggregates over them once they have been written."""
+    observation = Observation()
+    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    return rows.observe(observation, *columns), lambda: observation.get
 
 
 @dataclass(frozen=True)
 class Staged:
-    """An intermediate table in the shared folder, measured while it was written.
-
-    As a context manager it frees its files on exit, which long-running streams need.
-    """
+    """An intermediate table in the shared folder, with upper bounds on its rows and its size in memory."""
 
     rows: DataFrame
     count: int
     bytes_in_memory: int
-    folder: ScratchFolder
-
-    def join_side(self, subset: DataFrame | None = None) -> DataFrame:
-        """These rows, or a subset of them, to be broadcast if they measured small and shuffled if not."""
-        small = self.bytes_in_memory <= broadcast_bytes(self.rows.sparkSession)
-        return (self.rows if subset is None else subset).hint("broadcast" if small else "merge")
 
-    def __enter__(self) -> Self:
-        return self
+    def narrowed(self, subset: DataFrame) -> Self:
+        """Some of these rows, for which the same bounds hold."""
+        return replace(self, rows=subset)
 
-    def __exit__(self, *_error: object) -> None:
-        self.folder.remove()
+    def join_side(self) -> DataFrame:
+        """These rows, to be broadcast if they measured small and shuffled if not."""
+        small = self.bytes_in_memory <= broadcast_bytes(self.rows.sparkSession)
+        return self.rows.hint("broadcast" if small else "merge")
 
 
-def stage(rows: DataFrame) -> Staged:
-    """Compute rows of plain, unnested columns once and continue from a copy in the shared folder.
+def stage(rows: DataFrame, rows_per_file: int = 0) -> Staged:
+    """Compute rows of plain, unnested columns once, measure them, and continue from a copy in the shared folder.
 
     The copy survives lost executors. Unlike a checkpoint it is columnar, so later steps read
     only the columns they need, and their joins are planned from its true size.
@@ -78,8 +88,6 @@ def stage(rows: DataFrame) -> Staged:
     folder = scratch_folder(spark)
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
     width = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *texts])
-    measured = Observation()
-    observed = rows.observe(measured, F.expr("count(1) AS count"), F.expr(f"coalesce(sum({width}), 0) AS bytes"))
-    observed.write.mode("append").parquet(folder.path)
-    copy = spark.read.schema(rows.schema).parquet(folder.path)
-    return Staged(copy, measured.get["count"], measured.get["bytes"], folder)
+    observed, sizes = measured(rows, count="count(1)", bytes_in_memory=f"coalesce(sum({width}), 0)")
+    observed.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return Staged(read_parquet(spark, rows.schema, folder), **sizes())

@@ -8,7 +8,7 @@ from ledgerpost import Settings
 from ledgerpost.session import build_session
 from ledgerpost.sinks.outputs import Outputs
 from tests.awkward import awkward_rows
-from tests.support import Tables
+from tests.support import Tables, account, invoice, statement
 
 # Limits so low that a handful of rows take the routes meant for very large tables.
 AS_IF_LARGE = {
@@ -53,6 +53,11 @@ def sample_tables():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_tables():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory):
     return Tables(tmp_path_factory.mktemp("awkward")).add(**awkward_rows(seed=1))
@@ -68,6 +73,19 @@ def tables(tmp_path):
     return Tables(tmp_path / "in")
 
 
+@pytest.fixture
+def office(tables):
+    """Accounts that each owe 10: 9 and 10 can be mailed, 2 has no file, 3 an unreadable one, 4 no address.
+
+    Account 5 is in another group.
+    """
+    return tables.add(
+        accounts=[*map(account, (" 9", "10", " 2", " 3")), account(" 4", None), account(" 5", p_grp_code="ECOM")],
+        inv_head=[*map(invoice, (" 9", "10", " 2", " 3", " 4", " 5"))],
+        statement_files=[statement(9), statement(10, b""), statement(3, None), statement(4), statement(5)],
+    )
+
+
 @pytest.fixture
 def settings(tmp_path):
     return Settings(out_dir=str(tmp_path / "out"))

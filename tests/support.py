@@ -1,15 +1,19 @@
 """Building small input tables, and comparing results. All people, addresses and files are made up."""
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from email import message_from_string, policy
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,7 +36,9 @@ class Tables:
             folder = Path(self.path, f"{name}.parquet")
             folder.mkdir(parents=True, exist_ok=True)
             table = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
-            pq.write_table(table, folder / f"{next(_ids):06d}.parquet")
+            # A running stream must not see the file before it is whole.
+            pq.write_table(table, folder / "_draft")
+            (folder / "_draft").rename(folder / f"{next(_ids):06d}.parquet")
         return self.path
 
 
@@ -112,7 +118,7 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    return [(it.name, [it.type.value_type] if pa.types.is_list(it.type) else it.type) for it in table.schema]
 
 
 def _comparable(row: dict) -> str:
@@ -135,6 +141,37 @@ def read_mail(text: str) -> dict:
     }
 
 
+def groups_of(links) -> list[frozenset]:
+    """The connected sets that links make, by brute force."""
+    groups = []
+    for link in map(frozenset, links):
+        touched = [group for group in groups if group & link]
+        groups = [*(group for group in groups if not group & link), link.union(*touched)]
+    return groups
+
+
+def area_under_roc(scored) -> float:
+    """Of ``(outcome, score)`` pairs, the chance that a true outcome has a higher score than a false one."""
+    others = sorted(score for outcome, score in scored if not outcome)
+    beaten = [(bisect_left(others, score) + bisect_right(others, score)) / 2 for outcome, score in scored if outcome]
+    return sum(beaten) / len(beaten) / len(others)
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, after: int = 0):
+    """Stop the job in the block at a method: in place of its first call, or as soon as ``after`` calls are done."""
+    real, calls = getattr(owner, method), count(1)
+
+    def stopping(*arguments, **options):
+        if after:
+            real(*arguments, **options)
+        if next(calls) >= after:
+            raise RuntimeError("stopped by the test")
+
+    with patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def plan_of(rows) -> str:
     """The physical plan as text; after an action on ``rows``, the plan that really ran."""
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
