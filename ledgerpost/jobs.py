@@ -8,6 +8,7 @@ from ledgerpost.plans import (
     addresses,
     balances,
     deliveries,
+    follow_up,
     last_delivery,
     ledger_checks,
     ledger_updates,
@@ -35,7 +36,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         statement_runs.resume_stopped_run,
         statement_runs.all_groups_statement_run,
         mailing.recipient_bundles,
-        mailing.reminder_run,
         outbox.outbox_audit,
         outbox.outbox_dispatch,
         # Previews and planning
@@ -69,6 +69,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ledger_checks.unusual_open_invoices,
         ledger_updates.ledger_upsert,
         ledger_updates.balance_refresh,
+        ledger_updates.daily_receivables,
         # Statement files
         statement_files.statement_folder_ingest,
         statement_files.statement_file_validation,
@@ -93,6 +94,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         deliveries.domain_delivery_rates,
         deliveries.distinct_recipients,
         last_delivery.last_delivery_upsert,
+        # After a run
+        follow_up.unexpected_sends,
+        follow_up.collection_rates,
+        follow_up.reminder_run,
         # Logs of earlier runs
         log_history.mail_log_ingest,
         log_history.run_history,

@@ -21,6 +21,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def mark_found(rows: DataFrame, table: DataFrame, key: str, mark: str) -> DataFrame:
+    """Add the boolean column ``mark``: whether a row's key occurs in ``table``. It may be hot on both sides."""
+    found = table.select(key).distinct().withColumn(mark, F.lit(True))
+    return lookup(rows, found, [key], "left").fillna({mark: False})
+
+
 def group_after_join(joined: DataFrame, keys: Sequence[str | Column], *aggregates: Column) -> DataFrame:
     """Aggregate the rows of a join by keys that include the join key.
 

@@ -53,6 +53,15 @@ def message_states(replies: DataFrame) -> DataFrame:
     )
 
 
+def accepted_mails(replies: DataFrame, run_date: date) -> DataFrame:
+    """Each ``account`` and ``email`` that one run reached, with ``sent_at``, the time of the first acceptance."""
+    return (
+        replies.where((F.col("run_date") == run_date) & is_accepted())
+        .groupBy(F.col("cu_id").alias("account"), "email")
+        .agg(F.min("replied_at").alias("sent_at"))
+    )
+
+
 def with_run_replies(balances: DataFrame, replies: DataFrame, run_date: date) -> DataFrame:
     """Add to balance rows the state of their message in one run; no attempts if there was none."""
     states = message_states(replies.where(F.col("run_date") == run_date)).drop("run_date")

@@ -1,10 +1,10 @@
 """Keeping stored copies of the ledger and of the balances in step with the change feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerpost.functions.money import money, money_or_zero
-from ledgerpost.operators.balances import open_invoices, unpaid
+from ledgerpost.functions.money import money, money_or_zero, sum_where
+from ledgerpost.operators.balances import is_open, open_invoices, unpaid
 from ledgerpost.operators.changes import as_unchanged, in_periods, latest_changes, newer_than
 from ledgerpost.settings import DEFAULTS, Settings
 from ledgerpost.sinks.outputs import Outputs
@@ -62,3 +62,29 @@ def _before_and_after(invoices: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("inv_cu_id")
         .agg(*(money_or_zero(F.sum(moment)).alias(f"balance_{moment}") for moment in ("before", "after")))
     )
+
+
+def daily_receivables(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Roll the sum of all open invoices forward through the change feed, with what each day added and cleared.
+
+    On any day an invoice stands as its highest change so far left it, so a late, older change
+    moves nothing. Changes are reduced to one per invoice and day before they are put in order.
+    """
+    invoices, changes = read_tables(spark, source, "inv_head", "inv_changes")
+    left_open = F.when((F.col("op") != "D") & is_open(), unpaid()).otherwise(0)
+    by_day = changes.groupBy("inv_id", F.col("changed_at").cast("date").alias("day")).agg(
+        F.max("change_id").alias("change_id"), F.max_by(left_open, "change_id").alias("amount")
+    )
+    # The ledger itself enters without a day, which sorts first.
+    at_start = open_invoices(invoices).select("inv_id", unpaid().alias("amount"))
+    history, move = Window.partitionBy("inv_id").orderBy("day"), F.col("move")
+    closed = (
+        by_day.unionByName(at_start, allowMissingColumns=True)
+        .withColumn("standing", F.coalesce(F.max_by("amount", "change_id").over(history), "amount"))
+        .withColumn("move", F.col("standing") - F.lag("standing", default=0).over(history))
+        .groupBy("day")
+        .agg(sum_where(move > 0, move).alias("added"), sum_where(move < 0, -move).alias("cleared"))
+        .withColumn("closing", money(F.expr("sum(added - cleared)").over(Window.orderBy("day"))))
+    )
+    opening = money(F.expr("closing - added + cleared")).alias("opening")
+    return closed.where("day IS NOT NULL").select("day", opening, "added", "cleared", "closing")

@@ -1,6 +1,4 @@
-"""Planning a mailing: whom it reaches, in what order and in how many mails, and what follows it."""
-
-from datetime import timedelta
+"""Planning a mailing: whom it reaches, in what order and in how many mails."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,21 +7,11 @@ from ledgerpost.functions.addresses import has_address, is_blank, normal_address
 from ledgerpost.functions.money import dollar_text, money, share, sum_where
 from ledgerpost.functions.names import account_number
 from ledgerpost.functions.templates import fill
-from ledgerpost.functions.times import start_of
-from ledgerpost.operators.balances import (
-    BALANCE_ROW,
-    HOLDER,
-    balance_rows_by_group,
-    group_debts,
-    open_invoices,
-    open_totals,
-    sendable,
-)
-from ledgerpost.operators.changes import latest_changes
+from ledgerpost.operators.balances import BALANCE_ROW, HOLDER, balance_rows_by_group, group_debts, sendable
 from ledgerpost.operators.joins import lookup
 from ledgerpost.operators.messages import JSON, json_letter, message_id, statement_attachment
 from ledgerpost.operators.ranking import first_per_group
-from ledgerpost.operators.replies import is_accepted, is_refused, timed_reply
+from ledgerpost.operators.replies import is_refused, timed_reply
 from ledgerpost.operators.statements import attach_statements, having_statement, mark_listed, with_expected_path
 from ledgerpost.operators.windows import all_in_order, ordered_groups, running
 from ledgerpost.plans.statement_files import balances_and_files
@@ -33,11 +21,9 @@ from ledgerpost.sinks.outputs import Outputs
 from ledgerpost.sources import Source, read_table, read_tables
 from ledgerpost.workspace import stage
 
-# The wording of bundles and reminders.
+# The wording of bundles.
 BUNDLE_SUBJECT = "Your {firm} statements: {amount} due"
 BUNDLE_BODY = "The attached statements, for the accounts {accounts}, show {amount} due in all.\n\nThank you."
-REMINDER_SUBJECT = "Reminder: {amount} is still due"
-REMINDER_BODY = "Of the statement that {firm} sent for account {account}, {amount} is still unpaid.\n\nThank you."
 
 
 def group_mail_coverage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -163,46 +149,3 @@ def print_fallback_list(spark: SparkSession, source: Source, settings: Settings
     unreachable = lookup(balances, refusals, ["account", "email"], "left").where(reason.isNotNull())
     path = F.when(F.col("listed"), F.col("path")).alias("path")
     return mark_listed(unreachable, files).select(*BALANCE_ROW, reason.alias("reason"), "refused_at", path)
-
-
-def reminder_run(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, after_days: int = 15
-) -> DataFrame:
-    """Queue a reminder to all who got a statement and, ``after_days`` later, have not paid what it covered."""
-    accounts, invoices, changes, replies = read_tables(
-        spark, source, "accounts", "inv_head", "inv_changes", "send_replies"
-    )
-    today = settings.run_date + timedelta(days=after_days)
-    unpaid = open_totals(_still_billed(open_invoices(invoices), changes.where(F.col("changed_at") < start_of(today))))
-    sent = (
-        replies.where((F.col("run_date") == settings.run_date) & is_accepted())
-        .groupBy(F.col("cu_id").alias("account"), "email")
-        .agg(F.min("replied_at").alias("sent_at"))
-    )
-    contacts = accounts.select("cu_id", "email").distinct().withColumn("account", account_number(F.col("cu_id")))
-    owing = lookup(contacts.join(sent, ["account", "email"]), unpaid, ["cu_id"])
-
-    values = {"firm": F.lit(settings.firm), "account": F.col("account"), "amount": dollar_text(F.col("still_due"))}
-    letters = owing.withColumnsRenamed({"open_invoices": "invoices", "open_amount": "still_due"}).withColumns(
-        {
-            "message_id": message_id("reminder", F.lit(today), ("cu_id", "email")),
-            "form": F.lit(JSON.name),
-            "sender": F.lit(settings.sender),
-            "recipient": F.col("email"),
-            "subject": fill(REMINDER_SUBJECT, **values),
-        }
-    )
-    outbox = Outputs.of(spark, settings).outbox("reminders")
-    payload = json_letter(settings, text=fill(REMINDER_BODY, **values))
-    messages = outbox.unseen(letters, today).withColumn("payload", payload)
-    outbox.append_day(messages, today)
-    queued = outbox.read_day(messages.schema, today)
-    return queued.select("cu_id", "email", "sent_at", "invoices", "still_due", "subject")
-
-
-def _still_billed(invoices: DataFrame, changes: DataFrame) -> DataFrame:
-    """The invoices with their amounts after the changes, without those deleted or moved to another id."""
-    now = F.struct("inv_cu_id", "inv_total", "inv_paid")
-    changed = invoices.join(latest_changes(changes).select("inv_id", now.alias("changed")), "inv_id", "left")
-    current = changed.select(F.col("inv_cu_id").alias("billed_to"), F.coalesce("changed", now).alias("now"))
-    return current.where("now.inv_cu_id = billed_to").select("now.*")

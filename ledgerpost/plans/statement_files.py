@@ -11,7 +11,7 @@ from ledgerpost.functions.money import money
 from ledgerpost.functions.names import account_number, account_of_path, base_name
 from ledgerpost.functions.times import days_until
 from ledgerpost.operators.balances import BALANCE_ROW, balance_rows, ids_in_group, open_invoices, open_totals, unpaid
-from ledgerpost.operators.joins import group_after_join, lookup
+from ledgerpost.operators.joins import group_after_join, lookup, mark_found
 from ledgerpost.operators.statements import (
     having_statement,
     lacking_statement,
@@ -151,13 +151,8 @@ def misfiled_statements(spark: SparkSession, source: Source, settings: Settings
     # A generator keeps the filter below from searching each file a second time.
     title = F.explode(F.array(pdf.titled_account(F.col("content")))).alias("printed_account")
     titled = named_files(files, settings.statement_dir).select("path", "account", title)
-    known = accounts.select(account_number(F.col("cu_id")).alias("printed_account")).distinct()
-    misfiled = lookup(
-        titled.where(F.col("printed_account") != F.col("account")),
-        known.withColumn("printed_known", F.lit(True)),
-        ["printed_account"],
-        "left",
-    ).fillna({"printed_known": False})
+    known = accounts.select(account_number(F.col("cu_id")).alias("printed_account"))
+    misfiled = mark_found(titled.where("printed_account != account"), known, "printed_account", "printed_known")
     return Outputs.of(spark, settings).report("hold_misfiled").replace(misfiled)
 
 

@@ -1,5 +1,6 @@
 """The layout of the output folder."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
@@ -16,6 +17,8 @@ from ledgerpost.sinks.journal import Journal
 from ledgerpost.sinks.tables import BatchTable, KeyedTable, PartitionedTable, Table
 from ledgerpost.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -28,7 +31,9 @@ class Outputs:
     @classmethod
     def of(cls, spark: SparkSession, settings: Settings) -> Self:
         """Where a job writes. Call it once per job: without ``out_dir`` each call gives a new folder."""
-        return cls(spark, settings, settings.out_dir.rstrip("/") if settings.out_dir else new_folder(spark, "results"))
+        folder = settings.out_dir.rstrip("/") if settings.out_dir else new_folder(spark, "results")
+        logger.info("Outputs go to %s", folder)
+        return cls(spark, settings, folder)
 
     def outbox(self, name: str) -> Journal:
         """Messages waiting for a mail service. All have the columns of ``schemas.MESSAGE``."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from decimal import Decimal
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,7 @@ class Database:
         column, table = SPLIT_COLUMNS[name], self.tables.get(name, name)
         bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) bounds"
         lowest, highest = spark.read.jdbc(self.url, bounds, properties=self._properties).first()
-        if not isinstance(lowest, int):
+        if not isinstance(lowest, int | Decimal):
             return {}
-        return {"column": column, "lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
+        span = {"lowerBound": int(lowest), "upperBound": int(highest)}
+        return {"column": column, "numPartitions": self.connections, **span}

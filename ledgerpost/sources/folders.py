@@ -2,22 +2,31 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerpost import filesystem
 from ledgerpost.functions.log_lines import LOG_NAME
 from ledgerpost.functions.templates import replace_each
 from ledgerpost.operators.windows import groups_in_slices, running
 from ledgerpost.schemas import TIME
+from ledgerpost.session import batch_bytes
 from ledgerpost.settings import DEFAULTS
 from ledgerpost.workspace import stage
 
 _FILES_PER_TASK = 2000
 
-# Hadoop's usual reader of mounted folders looks for a checksum beside each file, which fails
-# for names with a colon and doubles the lookups for all others.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_FILE_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "ignoreCorruptFiles": "true",
+    "ignoreMissingFiles": "true",
+    # Hadoop's usual reader of mounted folders looks for a checksum beside each file, which fails
+    # for names with a colon and doubles the lookups for all others.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -33,26 +42,28 @@ class StatementFolder:
     listed_as: str = DEFAULTS.statement_dir
 
     def read(self, spark: SparkSession, name: str = "statement_files") -> DataFrame:
-        filesystem.make_folder(spark, self.folder)
-        scan = (
-            spark.read.format("binaryFile")
-            .options(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True, **_NO_CHECKSUM_FILES)
-            .load(filesystem.literal_pattern(self.folder))
-        )
-        path = _listed_path(spark, F.col("uri"), self.folder, self.listed_as).alias("path")
+        scan = self._scan(spark, spark.read)
         listing, count = filesystem.scanned_files(scan)
         # Left alone, Spark starts a task for every few dozen files, however small they are.
-        tasks = max(spark.sparkContext.defaultParallelism, count // _FILES_PER_TASK)
-        filled = (
-            scan.withColumn("uri", F.col("_metadata.file_path"))
-            .select(path, F.col("modificationTime").cast(TIME).alias("modification_time"), "length", "content")
-            .coalesce(tasks)
-        )
+        filled = self._as_table(scan).coalesce(max(spark.sparkContext.defaultParallelism, count // _FILES_PER_TASK))
         # The scan skips empty files: they are the rest of its listing.
-        empty = listing.select(path).join(filled, "path", "left_anti")
-        empty = empty.withColumns({"length": F.lit(0).cast("long"), "content": F.lit(b"")})
+        paths = listing.select(_listed_path(spark, F.col("uri"), self.folder, self.listed_as).alias("path"))
+        empty = paths.join(filled, "path", "left_anti").withColumns({"length": F.lit(0), "content": F.lit(b"")})
         return filled.unionByName(empty, allowMissingColumns=True)
 
+    def stream(self, spark: SparkSession, name: str = "statement_files") -> DataFrame:
+        """Each file once, when it appears; so move files in only when they are whole. Empty ones are passed over."""
+        return self._as_table(self._scan(spark, spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))))
+
+    def _scan(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        filesystem.make_folder(spark, self.folder)
+        return reader.load(filesystem.literal_pattern(self.folder), "binaryFile", _FILE_COLUMNS, **_FILE_OPTIONS)
+
+    def _as_table(self, scan: DataFrame) -> DataFrame:
+        path = _listed_path(scan.sparkSession, F.col("_metadata.file_path"), self.folder, self.listed_as)
+        modified = F.col("modificationTime").cast(TIME)
+        return scan.select(path.alias("path"), modified.alias("modification_time"), "length", "content")
+
 
 @dataclass(frozen=True)
 class LogFolder:

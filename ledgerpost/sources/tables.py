@@ -5,27 +5,22 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DecimalType, StructType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StructType, TimestampNTZType, TimestampType
 
 from ledgerpost import filesystem
 from ledgerpost.errors import SourceError, describe
-from ledgerpost.schemas import SCHEMAS
+from ledgerpost.schemas import SCHEMAS, TIME
 from ledgerpost.session import batch_bytes, side_by_side
 from ledgerpost.sinks.tables import Table
 
 logger = logging.getLogger(__name__)
 
-# For each declared type, the other types whose values it holds without loss.
-_NARROWER = {
-    "int": ("tinyint", "smallint"),
-    "bigint": ("tinyint", "smallint", "int"),
-    "timestamp_ntz": ("date",),
-}
+_TIMES = DateType | TimestampType | TimestampNTZType
 
 
 class Reader(Protocol):
@@ -34,6 +29,13 @@ class Reader(Protocol):
     def read(self, spark: SparkSession, name: str) -> DataFrame: ...
 
 
+@runtime_checkable
+class StreamReader(Protocol):
+    """Anything that can produce the rows that are added to an input table."""
+
+    def stream(self, spark: SparkSession, name: str) -> DataFrame: ...
+
+
 # A folder that holds each table as <name>.parquet, a reader, or a choice per table with "*" for all others.
 Source = str | Reader | Mapping[str, str | Reader | DataFrame]
 
@@ -99,7 +101,7 @@ def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     with source_errors(name):
         if isinstance(reader, DataFrame) and reader.isStreaming:
             return conform(reader, name)
-        if isinstance(reader, Parquet | Catalog):
+        if isinstance(reader, StreamReader):
             return conform(reader.stream(spark, name), name)
     raise SourceError(f"Cannot read {name} as a stream from a {type(reader).__name__}")
 
@@ -120,13 +122,14 @@ def secrets_of(source: Source) -> list[str | None]:
 
 
 def conform(table: DataFrame, name: str) -> DataFrame:
-    """Check a table against its declared schema; drop further columns and widen narrower types."""
+    """Check a table against its declared schema, drop further columns and convert related types.
+
+    A value that its declared type cannot hold fails the job rather than being cut.
+    """
     declared = SCHEMAS[name]
-    if table.schema == declared:
-        return table
     if faults := _schema_faults(table.schema, declared):
         raise SourceError(f"{name} does not match its declared schema: {'; '.join(faults)}")
-    return table.select(*(table[field.name].cast(field.dataType).alias(field.name) for field in declared))
+    return table if table.schema == declared else table.to(declared)
 
 
 @contextmanager
@@ -146,12 +149,12 @@ def _schema_faults(found: StructType, declared: StructType) -> list[str]:
     for field in declared:
         if field.name not in types:
             faults.append(f"{field.name} is missing")
-        elif not _holds(field.dataType, types[field.name]):
+        elif not _converts_exactly(types[field.name], field.dataType):
             faults.append(f"{field.name} is {types[field.name].simpleString()}, not {field.dataType.simpleString()}")
     return faults
 
 
-def _holds(declared: DataType, found: DataType) -> bool:
-    if isinstance(declared, DecimalType) and isinstance(found, DecimalType):
-        return found.scale <= declared.scale and found.precision - found.scale <= declared.precision - declared.scale
-    return found == declared or found.simpleString() in _NARROWER.get(declared.simpleString(), ())
+def _converts_exactly(found: DataType, declared: DataType) -> bool:
+    if isinstance(declared, IntegralType | DecimalType) and isinstance(found, IntegralType | DecimalType):
+        return getattr(found, "scale", 0) <= getattr(declared, "scale", 0)
+    return isinstance(found, _TIMES) if declared == TIME else found == declared

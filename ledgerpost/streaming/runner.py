@@ -2,22 +2,15 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpost.session import configured
 from ledgerpost.settings import Settings
 from ledgerpost.sinks.outputs import Outputs
 from ledgerpost.workspace import scratch_scope
 
-# No row is dropped for being late, so state only grows. RocksDB keeps it on disk rather than on
-# the heap, and checkpoints only what changed. The session's own choices come first.
-_STATE_OPTIONS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_OPTION = "spark.sql.streaming"
+_CLASS = "org.apache.spark.sql.execution.streaming"
 
 
 def run_stream(rows: DataFrame, take: Callable[[DataFrame, int], None], name: str, outputs: Outputs) -> None:
@@ -33,7 +26,7 @@ def run_stream(rows: DataFrame, take: Callable[[DataFrame, int], None], name: st
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(scratch_scope()(take))
     )
-    with configured(spark, {option: spark.conf.get(option, value) for option, value in _STATE_OPTIONS.items()}):
+    with configured(spark, _stream_options(spark, keeps_running=bool(interval))):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -51,3 +44,23 @@ def keep_table(totals: DataFrame, name: str, key: list[str], settings: Settings)
     table.create(totals.schema)
     run_stream(totals, lambda rows, _batch: table.upsert(rows), name, outputs)
     return table.read()
+
+
+def _stream_options(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
+    """The options that streams run with, unless the session has made its own choice."""
+    options = {
+        # No row is dropped for being late, so state only grows. RocksDB keeps it on disk rather
+        # than on the heap, and checkpoints only what changed.
+        f"{_OPTION}.stateStore.providerClass": f"{_CLASS}.state.RocksDBStateStoreProvider",
+        f"{_OPTION}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_OPTION}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # A stream that ends cannot leave it to background threads to compact and close its state.
+        f"{_OPTION}.stateStore.unloadOnCommit": "false" if keeps_running else "true",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and the usual checkpoint writer starts processes for each local file.
+        options |= {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            f"{_OPTION}.checkpointFileManagerClass": f"{_CLASS}.checkpointing.FileSystemBasedCheckpointFileManager",
+        }
+    return {name: spark.conf.get(name, value) for name, value in options.items()}

@@ -152,7 +152,7 @@ def _log_text(random: Random) -> str:
 
 
 def _reply(random: Random, reply_id: int, accounts: list[dict]) -> dict:
-    holder = random.choice(accounts)
+    holder = random.choice(accounts) | random.choice([*[{}] * 18, {"cu_id": "404"}, {"email": "stranger@web.example"}])
     return {
         "reply_id": reply_id,
         "run_date": random.choice([date(2025, 3, 31), date(2025, 4, 5), date(2025, 5, 5)]),

@@ -75,6 +75,10 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not file.parent.exists()
 
 
+def test_staging_measures_a_scan_without_any_task(spark, tmp_path):
+    assert stage(Journal(spark, str(tmp_path / "absent"), ["id"]).read("id bigint")).count == 0
+
+
 def test_an_existing_folder_never_becomes_scratch(spark, tmp_path):
     with pytest.raises(FileExistsError):
         ScratchFolder(spark, str(tmp_path))

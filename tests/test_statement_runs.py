@@ -11,7 +11,7 @@ import pytest
 
 from ledgerpost.errors import SourceError
 from ledgerpost.operators.messages import MIME
-from ledgerpost.plans import mailing, statement_runs
+from ledgerpost.plans import follow_up, mailing, statement_runs
 from ledgerpost.plans.scheduled import scheduled_run
 from ledgerpost.schemas import MESSAGE
 from ledgerpost.sinks.day_log import DayLog
@@ -194,7 +194,7 @@ def test_reminders_are_queued_once_under_their_own_day(spark, tables, settings,
         send_replies=[reply(1, "1"), reply(2, "2")],
     )
     for _ in range(2):
-        mailing.reminder_run(spark, folder, settings)
+        follow_up.reminder_run(spark, folder, settings)
     (payload,) = values(outputs.outbox("reminders").read_day(MESSAGE, date(2025, 5, 20)), "payload")
     assert json.loads(payload)["subject"] == "Reminder: $6.00 is still due"
 

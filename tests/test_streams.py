@@ -14,7 +14,7 @@ from ledgerpost.jobs import JOBS
 from ledgerpost.session import configured
 from ledgerpost.sinks.journal import Journal
 from ledgerpost.sinks.tables import KeyedTable
-from ledgerpost.sources import Parquet
+from ledgerpost.sources import Parquet, StatementFolder
 from ledgerpost.streaming.arrivals import stream_statement_arrivals
 from ledgerpost.streaming.live_ledger import stream_account_balances
 from ledgerpost.streaming.monitors import stream_delivery_state
@@ -97,3 +97,11 @@ def test_a_following_stream_takes_input_until_it_is_stopped(spark, tables, setti
             query.stop()
         follower.join(60)
     assert not follower.is_alive()
+
+
+def test_statements_are_queued_as_real_files_land(spark, office, tmp_path, settings):
+    folder = tmp_path / "print room"
+    source = {"*": office, "statement_files": StatementFolder(str(folder))}
+    assert stream_statement_arrivals(spark, source, settings).isEmpty()
+    (folder / "os_2.pdf").write_bytes(b"%PDF-")
+    assert values(stream_statement_arrivals(spark, source, settings), "account", "attachment") == [("2", "JVBERi0=")]
