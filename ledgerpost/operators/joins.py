@@ -10,7 +10,7 @@ from ledgerpost.workspace import Staged, stage
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, of which one key may hold most, to a table with one row per key. Nulls are equal.
+    """Join ``rows``, of which one key may hold most, to a table with few rows per key. Nulls are equal.
 
     Adaptive execution spreads a hot key over many tasks, but only if both sides come straight
     from a shuffle. A table that was just grouped by the key keeps its partitions in a plain join,

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerpost.functions.evaluation import computed_once
 from ledgerpost.functions.log_lines import MESSAGES, message_parts, record_level, record_message, record_time
 from ledgerpost.operators.windows import OrderedGroups, groups_in_slices
 from ledgerpost.session import group_rows
@@ -20,10 +21,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line that is no record has the kind ``unparsed`` and nulls for the rest.
     """
     line = F.col("line")
-    # Filters are not pushed through a generator, so each line is checked and cut only once.
-    timed = lines.withColumn("logged_at", F.explode(F.array(record_time(line))))
+    timed = lines.withColumn("logged_at", computed_once(record_time(line)))
     is_record = F.col("logged_at").isNotNull()
-    cut = timed.withColumn("message", F.explode(F.array(F.when(is_record, record_message(line)))))
+    cut = timed.withColumn("message", computed_once(F.when(is_record, record_message(line))))
     parts = message_parts(F.col("message"))
     parts["kind"] = F.when(is_record, parts["kind"]).otherwise("unparsed")
     return cut.withColumns({"level": F.when(is_record, record_level(line)), **parts}).drop("message")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerpost.functions.addresses import domain_of, has_address, normal_address
+from ledgerpost.functions.evaluation import computed_once
 from ledgerpost.functions.log_lines import level_of
 from ledgerpost.functions.money import share
 from ledgerpost.functions.times import month_of
@@ -123,7 +124,7 @@ def distinct_recipients(spark: SparkSession, source: Source, settings: Settings
     lines, replies = read_tables(spark, source, "mail_log", "send_replies")
     logged = records_of_kinds(lines, "sent").select("logged_at", "email")
     deliveries = logged.union(replies.where(is_accepted()).select("replied_at", "email"))
-    address = F.explode(F.array(normal_address(F.col("email"))))
+    address = computed_once(normal_address(F.col("email")))
     sketches = (
         deliveries.select(month_of(F.col("logged_at")).alias("month"), address.alias("address"))
         .where(~F.col("address").isin("", settings.trial_address.lower()))

@@ -84,6 +84,7 @@ def recipient_bundles(
 
     Bundles are cut on narrow rows. The files are joined afterwards and gathered by bundle, so
     even an address that pays for a third of all accounts never has more than one mail in memory.
+    A queued bundle is never cut again, so start this only once all statements have been printed.
     """
     balances, files = balances_and_files(spark, source, settings)
     sizes = files.select("path", F.octet_length("content").alias("bytes")).where(F.col("content").isNotNull())

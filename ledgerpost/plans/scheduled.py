@@ -33,7 +33,7 @@ def scheduled_run(
         outcomes = run_statements(spark, source, replace(settings, out_dir=outputs.folder), form)
         statuses = ["ready", "missing", "failed", *(["skipped"] if form.skips_unaddressed else [])]
         summed = outcomes.agg(F.array(*(_totals_of(status, settings) for status in statuses)).alias("totals"))
-        totals = outputs.report("run_totals").replace(summed.select(F.inline("totals")))
+        totals = outputs.group_report("run_totals").replace(summed.select(F.inline("totals")))
         for row in totals.take(len(statuses)):
             note(f"{row.status}: {row.accounts} accounts, {row.balance_total} due, {row.attachment_bytes} bytes")
         note("Finished")

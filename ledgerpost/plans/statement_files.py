@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerpost.functions import pdf
 from ledgerpost.functions.addresses import normal_address
 from ledgerpost.functions.encoding import base64_flat, base64_url_safe, base64_wrapped, wrapped_size
+from ledgerpost.functions.evaluation import computed_once
 from ledgerpost.functions.log_lines import log_message
 from ledgerpost.functions.money import money
 from ledgerpost.functions.names import account_number, account_of_path, base_name
@@ -148,8 +149,7 @@ def stale_statements(spark: SparkSession, source: Source, settings: Settings = D
 def misfiled_statements(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Hold back files named for one account but titled for another: they would reach the wrong customer."""
     accounts, files = read_tables(spark, source, "accounts", "statement_files")
-    # A generator keeps the filter below from searching each file a second time.
-    title = F.explode(F.array(pdf.titled_account(F.col("content")))).alias("printed_account")
+    title = computed_once(pdf.titled_account(F.col("content"))).alias("printed_account")
     titled = named_files(files, settings.statement_dir).select("path", "account", title)
     known = accounts.select(account_number(F.col("cu_id")).alias("printed_account"))
     misfiled = mark_found(titled.where("printed_account != account"), known, "printed_account", "printed_known")

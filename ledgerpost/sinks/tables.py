@@ -2,7 +2,7 @@
 
 Every write goes to a new subfolder and takes effect when a small commit file names it. A job that
 stops midway leaves the table as it was. Nothing that an earlier run wrote is removed;
-``unused_folders`` tells a retention job what may go. A table takes one writer at a time.
+``unused_paths`` tells a retention job what may go. A table takes one writer at a time.
 """
 
 import json
@@ -19,6 +19,10 @@ from ledgerpost.operators.joins import lookup
 from ledgerpost.workspace import measured
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:08d}.json"
+
+
 class Table:
     """A table that is replaced as a whole."""
 
@@ -32,6 +36,11 @@ class Table:
     def exists(self) -> bool:
         return bool(self.state)
 
+    @property
+    def version(self) -> int:
+        """How often the table has been changed."""
+        return self.state.get("version", 0)
+
     def read(self) -> DataFrame:
         return self._scan(*self._folders)
 
@@ -40,9 +49,11 @@ class Table:
         self._commit(schema=rows.schema.jsonValue(), folders=[self._write(rows)])
         return self.read()
 
-    def unused_folders(self) -> list[str]:
-        """The subfolders that the current content does not need."""
-        names = set(filesystem.child_names(self.spark, self.folder)) - {"_commits", *self.state.get("folders", ())}
+    def unused_paths(self) -> list[str]:
+        """The subfolders and commit files that the current content does not need. Ask while no job writes."""
+        commits = [f"_commits/{name}" for name in filesystem.child_names(self.spark, f"{self.folder}/_commits")]
+        needed = {"_commits", _commit_file(self.version), *self.state.get("folders", ())}
+        names = {*filesystem.child_names(self.spark, self.folder), *commits} - needed
         return [f"{self.folder}/{name}" for name in sorted(names)]
 
     @property
@@ -52,7 +63,7 @@ class Table:
         return self.state["folders"]
 
     def _new_name(self) -> str:
-        return f"{self.state.get('version', 0) + 1:08d}-{uuid4().hex[:8]}"
+        return f"{self.version + 1:08d}-{uuid4().hex[:8]}"
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = self._new_name()
@@ -71,10 +82,10 @@ class Table:
         return filesystem.read_parquet(self.spark, schema, *(f"{self.folder}/{name}" for name in names))
 
     def _commit(self, **changes: object) -> None:
-        state = self.state | changes | {"version": self.state.get("version", 0) + 1}
+        state = self.state | changes | {"version": self.version + 1}
         draft = f"{self.folder}/_commits/{self._new_name()}.draft"
         filesystem.write_text(self.spark, draft, json.dumps(state))
-        filesystem.rename(self.spark, draft, f"{self.folder}/_commits/{state['version']:08d}.json")
+        filesystem.rename(self.spark, draft, f"{self.folder}/{_commit_file(self.version + 1)}")
         self.state = state
 
 
@@ -140,12 +151,20 @@ class KeyedTable(Table):
         if not self.exists:
             self._commit(schema=schema.jsonValue(), folders=[])
 
-    def read(self) -> DataFrame:
-        first = self._scan(*self._folders[:1])
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that match a row of ``only``, which holds some of the key's columns.
+
+        Other rows are dropped as they are scanned, so a small batch does not shuffle a large table.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else lookup(rows, only, only.columns, "left_semi")
+
+        first = wanted(self._scan(*self._folders[:1]))
         if len(self._folders) <= 1:
             return first
-        untouched = lookup(first, self._scan(*self._folders[1:]).select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(self._upserted().where("NOT _removed").drop("_removed"))
+        untouched = lookup(first, wanted(self._scan(*self._folders[1:]).select(*self.key)), self.key, "left_anti")
+        return untouched.unionByName(wanted(self._upserted()).where("NOT _removed").drop("_removed"))
 
     def upsert(self, rows: DataFrame, remove: Column | None = None, batch: int | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with their keys; take out those that meet ``remove``.

@@ -78,18 +78,13 @@ def apply_changes(ledger: KeyedTable, amounts: KeyedTable, changes: DataFrame, b
     if batch <= ledger.last_batch:
         return
     latest = stage(latest_changes(changes))
-    stored = ledger.read().join(latest.join_side(), "inv_id", "left_semi")
+    stored = ledger.read(only=latest.join_side().select("inv_id"))
     old = stored.select("inv_id", F.struct("last_change_id", *_AMOUNTS).alias("old"))
     newer = F.expr("old.last_change_id IS NULL OR last_change_id > old.last_change_id")
     applied = stage(latest.rows.join(old, "inv_id", "left").where(newer)).rows
 
-    moves = _summed(_entries(applied, 1).union(_entries(applied.select("old.*"), -1)))
-    both = moves.alias("move").join(amounts.read().alias("held"), "inv_cu_id", "left")
-    updated = both.select(
-        "inv_cu_id",
-        F.expr("move.open_invoices + coalesce(held.open_invoices, 0) AS open_invoices"),
-        money(F.expr("move.open_amount + coalesce(held.open_amount, 0)")).alias("open_amount"),
-    )
+    moves = stage(_summed(_entries(applied, 1).union(_entries(applied.select("old.*"), -1))))
+    updated = _summed(amounts.read(only=moves.join_side().select("inv_cu_id")).unionByName(moves.rows))
     amounts.upsert(updated, remove=F.expr("open_invoices = 0"), batch=batch)
     ledger.upsert(applied.drop("old"), batch=batch)
 

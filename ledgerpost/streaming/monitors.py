@@ -88,7 +88,7 @@ def stream_log_monitor(spark: SparkSession, source: Source, settings: Settings =
     def take(changed: DataFrame, _batch: int) -> None:
         news = stage(changed)
         parts.upsert(news.rows)
-        counts.upsert(per_file(parts.read().join(news.join_side(), "log_file", "left_semi")))
+        counts.upsert(per_file(parts.read(only=news.join_side().select("log_file"))))
 
     run_stream(stretches, take, "log_monitor", outputs)
     return counts.read()

@@ -29,7 +29,7 @@ def test_replacing_a_table_removes_nothing_and_refuses_a_second_writer(spark, tm
     earlier = Table(spark, str(tmp_path)).replace(spark.range(1))
     table, rival = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
     assert table.replace(spark.range(2)).count() == 2 and earlier.count() == 1
-    assert [Path(folder).name[:8] for folder in table.unused_folders()] == ["00000001"]
+    assert [Path(path).name[:9] for path in table.unused_paths()] == ["00000001-", "00000001."]
     with pytest.raises(OSError, match="another job"):
         rival.replace(spark.range(3))
 
@@ -44,6 +44,8 @@ def test_upserts_read_like_a_dictionary_through_every_folding(spark, tmp_path):
         expected = {key: value for key, value in (expected | news).items() if value is not None}
         stored = values(KeyedTable(spark, str(tmp_path), ["key"]).read(), "key", "value")
         assert dict(stored) == expected and len(stored) == len(expected)
+        asked = dict(values(table.read(only=frame(spark, "key bigint", [(1,), (3,), (None,)])), "key", "value"))
+        assert asked == {key: expected[key] for key in (1, 3, None) if key in expected}
         layers.append(len(table.state["folders"]))
     assert layers == [2, 3, 2, 3, 1]
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from ledgerpost.errors import SourceError
 from ledgerpost.operators.messages import MIME
@@ -16,7 +17,20 @@ from ledgerpost.plans.scheduled import scheduled_run
 from ledgerpost.schemas import MESSAGE
 from ledgerpost.sinks.day_log import DayLog
 from ledgerpost.sinks.outputs import Outputs
-from tests.support import RUN_DATE, account, change, invoice, read_mail, reply, run_sql, statement, stopped_at, values
+from ledgerpost.sources import read_table
+from tests.support import (
+    RUN_DATE,
+    account,
+    assert_same_rows,
+    change,
+    invoice,
+    read_mail,
+    reply,
+    run_sql,
+    statement,
+    stopped_at,
+    values,
+)
 
 
 def contents_by_account(folder):
@@ -104,6 +118,21 @@ def test_restart_adds_only_the_messages_that_are_lacking(spark, office, tables,
     assert [number for number, _ in after] == ["10", "2", "9"] and set(before) < set(after)
 
 
+def test_tasks_that_die_midway_leave_no_trace(spark, office, settings, tmp_path):
+    def die_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "died").touch()
+            raise RuntimeError("stopped by the test")
+
+    files = read_table(spark, office, "statement_files")
+    shaky = {"*": office, "statement_files": files.mapInArrow(die_once_at_the_end, files.schema)}
+    survived = statement_runs.statement_run_raw(spark, shaky, settings)
+
+    assert (tmp_path / "died").exists()
+    assert_same_rows(survived.toArrow(), statement_runs.statement_run_raw(spark, office).toArrow())
+
+
 def test_runs_of_other_days_and_groups_stay_apart(spark, office, settings, outputs):
     other_group, next_month = replace(settings, group_code="ECOM"), replace(settings, run_date=date(2025, 6, 5))
     for run in (settings, next_month):
