@@ -1,20 +1,22 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""Joins that stay balanced when one key holds much of a table. In all of them, null keys are equal."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpost.session import fan_out_rows
+from ledgerpost.session import fan_out_rows, group_rows, salt_count
 from ledgerpost.workspace import Staged, stage
 
+# How often a key of the critical size is expected to show in the draw that looks for such keys.
+_EXPECTED_SIGHTINGS = 100
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, of which one key may hold most, to a table with few rows per key. Nulls are equal.
+    """Join ``rows`` to a table with few rows per key, leaving hot keys to adaptive execution.
 
-    Adaptive execution spreads a hot key over many tasks, but only if both sides come straight
-    from a shuffle. A table that was just grouped by the key keeps its partitions in a plain join,
-    which rules the split out. The null-safe condition has Spark shuffle that small side afresh.
+    That spreads a hot key over many tasks, but only if the steps before and after the join do not
+    count on its partitions, as a grouping by the same key would. A null-safe join never shares them.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
@@ -27,36 +29,51 @@ def mark_found(rows: DataFrame, table: DataFrame, key: str, mark: str) -> DataFr
     return lookup(rows, found, [key], "left").fillna({mark: False})
 
 
-def group_after_join(joined: DataFrame, keys: Sequence[str | Column], *aggregates: Column) -> DataFrame:
-    """Aggregate the rows of a join by keys that include the join key.
+def balanced_join(rows: DataFrame, table: Staged, key: str, how: str = "inner") -> DataFrame:
+    """Like ``lookup``, for the distinct rows of a very large scan, such as the invoices.
 
-    A plain grouping would count on the join's partitions, and so keep a hot key from being split.
+    A table that measured small is broadcast, and the rows stay where they are read. Otherwise they
+    are scanned once more to find their hot keys, which are salted.
     """
-    grouped = joined.groupBy(F.struct(*keys).alias("_key")).agg(*aggregates)
-    return grouped.select("_key.*", *grouped.columns[1:])
+    if not table.is_small:
+        crowded = crowded_keys(rows, [key], group_rows(rows.sparkSession))
+        if crowded.count:
+            return _salted_join(rows, table.rows, key, crowded, how)
+    return lookup(rows, table.join_side(), [key], how)
 
 
 def fan_out(wide: DataFrame, takers: Staged, key: str) -> DataFrame:
     """Join wide rows, one per key, to the distinct narrow rows that want them.
 
     Few takers are broadcast, so the wide rows stay where they are read; many meet them in one
-    shuffle. A key with more takers than one task should serve is salted: its wide row is copied
-    once for each share of them. Adaptive execution would miss it, as only the join's output is large.
+    shuffle. A key with more takers than one task should serve is salted. Adaptive execution
+    would miss it, as only the join's output is large.
     """
-    share = fan_out_rows(wide.sparkSession)
-    if takers.count > share:
-        shares = takers.rows.groupBy(key).agg(F.ceil(F.count("*") / share).alias("_shares"))
-        crowded = stage(shares.where("_shares > 1"))
+    limit = fan_out_rows(wide.sparkSession)
+    if takers.count > limit:
+        crowded = crowded_keys(takers.rows, [key], limit)
         if crowded.count:
-            return _salted_join(wide, takers.rows, crowded, key)
-    return takers.join_side().join(wide, key)
+            return _salted_join(takers.rows, wide, key, crowded, "inner")
+    return lookup(takers.join_side(), wide, [key])
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> Staged:
+    """The keys that may have more than ``limit`` rows, each with the number of ``_shares`` to divide it into.
+
+    A small random draw finds them. It only picks routes: every row takes one, and all give the same result.
+    """
+    fraction = min(1.0, _EXPECTED_SIGHTINGS / limit)
+    shares = F.ceil(F.count("*") / (fraction * limit / 2)).alias("_shares")
+    return stage(rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(shares).where("_shares > 1"))
+
 
+def _salted_join(many: DataFrame, few: DataFrame, key: str, crowded: Staged, how: str) -> DataFrame:
+    """Deal the ``many`` rows of a crowded key into shares, and give every share a copy of its ``few`` rows."""
 
-def _salted_join(wide: DataFrame, takers: DataFrame, crowded: Staged, key: str) -> DataFrame:
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(crowded.join_side(), key, "left").withColumn("_salt", salt).drop("_shares")
+        return lookup(rows, crowded.join_side(), [key], "left").withColumn("_salt", salt).drop("_shares")
 
-    shares = F.coalesce("_shares", F.lit(1))
-    dealt = salted(takers, F.pmod(F.xxhash64(*takers.columns), shares))
-    copied = salted(wide, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.hint("merge").join(copied, [key, "_salt"]).drop("_salt")
+    shares = F.least(F.coalesce("_shares", F.lit(1)), F.lit(salt_count(many.sparkSession)))
+    dealt = salted(many, F.pmod(F.xxhash64(*many.columns), shares))
+    copied = salted(few, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return lookup(dealt, copied.hint("merge"), [key, "_salt"], how).drop("_salt")

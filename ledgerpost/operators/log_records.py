@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpost.functions.evaluation import computed_once
 from ledgerpost.functions.log_lines import MESSAGES, message_parts, record_level, record_message, record_time
-from ledgerpost.operators.windows import OrderedGroups, groups_in_slices
+from ledgerpost.operators.windows import OrderedGroups, groups_in_slices, whole_groups
 from ledgerpost.session import group_rows
 
 # A line's place. Rows with the same place are copies.
@@ -32,7 +33,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def records_of_kinds(lines: DataFrame, *kinds: str) -> DataFrame:
     """The parsed records of some kinds, copies included. Other lines are dropped before parsing."""
     openings = [F.col("line").contains(MESSAGES[kind].partition("{")[0]) for kind in kinds]
-    likely = lines.where(reduce(lambda either, other: either | other, openings))
+    likely = lines.where(reduce(or_, openings))
     return parse_lines(likely).where(F.col("kind").isin(*kinds))
 
 
@@ -46,8 +47,10 @@ def distinct_records(records: DataFrame, *columns: str | Column) -> DataFrame:
     return records.select(*PLACE, *columns).distinct()
 
 
-def in_line_order(records: DataFrame, columns: Sequence[str]) -> OrderedGroups:
-    """Each file's distinct records by line number, long files being cut into stretches of lines."""
-    stretch = F.expr(f"line_no div {group_rows(records.sparkSession)}")
-    named = records.where(F.col("log_file").isNotNull())
-    return groups_in_slices(distinct_records(named, *columns), ["log_file"], ["line_no"], stretch)
+def in_line_order(lines: DataFrame, wanted: Column, columns: Sequence[str]) -> OrderedGroups:
+    """Each file's distinct ``wanted`` records by line number. If any file is long, all are cut into stretches."""
+    limit = group_rows(lines.sparkSession)
+    records = distinct_records(parse_lines(lines.where("log_file IS NOT NULL")).where(wanted), *columns)
+    if lines.where(~F.col("line_no").between(0, limit)).isEmpty():
+        return whole_groups(records, ["log_file"], ["line_no"])
+    return groups_in_slices(records, ["log_file"], ["line_no"], F.expr(f"line_no div {limit}"))

@@ -12,14 +12,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerpost.operators.joins import crowded_keys
 from ledgerpost.session import group_rows
 from ledgerpost.workspace import Staged, stage
 
 _SLICE = "_slice"
 
-# How often a group of the critical size is expected to show in the draw that looks for such groups.
-_EXPECTED_SIGHTINGS = 100
-
 # An aggregate that can be applied to its own results, and how two of its results combine.
 Aggregate = Callable[[Column], Column]
 _COMBINE = {
@@ -127,20 +125,19 @@ class OrderedGroups:
 
 
 def ordered_groups(table: Staged, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-    """Prepare rows for window functions, cutting up the groups that are too large for one task.
-
-    A small random draw tells which groups those are. It only picks the route: every row takes one
-    of the two routes, and both give the same values.
-    """
+    """Prepare rows for window functions, cutting up the groups that are too large for one task and have a key."""
     rows, limit = table.rows, group_rows(table.rows.sparkSession)
     if table.count > limit:
-        fraction = min(1.0, _EXPECTED_SIGHTINGS / limit)
-        sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-        large = stage(sightings.where(F.col("count") > limit * fraction / 2).drop("count"))
+        large = crowded_keys(rows, keys, limit)
         if large.count:
             sliced = _cut_into_ranges(rows.join(large.join_side(), list(keys), "left_semi"), [*keys, *order])
             whole = rows.join(large.join_side(), list(keys), "left_anti")
             return OrderedGroups(sliced.unionByName(whole, allowMissingColumns=True), keys, order, any_sliced=True)
+    return whole_groups(rows, keys, order)
+
+
+def whole_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    """Like ``ordered_groups``, when no group can be too large."""
     return OrderedGroups(rows, keys, order, any_sliced=False)
 
 

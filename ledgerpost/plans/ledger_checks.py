@@ -9,7 +9,7 @@ from ledgerpost.functions.addresses import is_blank
 from ledgerpost.functions.money import money, money_or_zero
 from ledgerpost.functions.times import start_of
 from ledgerpost.operators.balances import accounts_in_group, holders, is_open, open_invoices, open_totals, unpaid
-from ledgerpost.operators.joins import group_after_join, lookup
+from ledgerpost.operators.joins import balanced_join, lookup
 from ledgerpost.operators.windows import ordered_groups, overall, running
 from ledgerpost.session import side_by_side
 from ledgerpost.settings import DEFAULTS, Settings
@@ -36,7 +36,7 @@ def ledger_validation(spark: SparkSession, source: Source, settings: Settings =
         "future_date": F.col("inv_date") >= start_of(settings.run_date + timedelta(days=1)),
     }
     problems = [F.when(applies, name) for name, applies in checks.items()]
-    marked = lookup(invoices, unknown.join_side(), ["inv_cu_id"], "left")
+    marked = balanced_join(invoices, unknown, "inv_cu_id", "left")
     is_clean = F.coalesce(*problems).isNull()
     faulty = marked.where(~is_clean).select(*invoices.columns, F.array_compact(F.array(*problems)).alias("problems"))
 
@@ -134,7 +134,7 @@ def double_entered_invoices(spark: SparkSession, source: Source, settings: Setti
     marked = comparable.withColumn("fingerprint", F.xxhash64(*same))
     repeated = stage(marked.groupBy("fingerprint").count().where("count > 1").drop("count"))
     open_amount = money_or_zero(F.when(is_open(), unpaid())).alias("open_amount")
-    suspects = stage(marked.join(repeated.join_side(), "fingerprint").select("inv_id", *same, open_amount)).rows
+    suspects = stage(balanced_join(marked, repeated, "fingerprint").select("inv_id", *same, open_amount)).rows
 
     sets = suspects.groupBy(*same).agg(F.min("inv_id").alias("original_inv_id"), F.count("*").alias("copies"))
     copies = lookup(suspects, sets, same).where("inv_id != original_inv_id")
@@ -160,8 +160,8 @@ def unusual_open_invoices(
     )
     # Only invoices that may be unusual keep their number; the others are counted by total.
     suspect = F.when(open_total > bar, F.col("inv_id")).alias("inv_id")
-    histories = invoices.join(doubtful.join_side(), "inv_cu_id")
-    tallies = stage(group_after_join(histories, ["inv_cu_id", "history", total, suspect], F.count("*").alias("count")))
+    histories = balanced_join(invoices.drop("inv_date"), doubtful, "inv_cu_id")
+    tallies = stage(histories.groupBy("inv_cu_id", "history", total, suspect).count())
     median = F.when(F.expr("2 * reached >= history"), total)
     ranked = (
         ordered_groups(tallies, ["inv_cu_id"], ["inv_total", "inv_id"])

@@ -53,11 +53,9 @@ def run_history(spark: SparkSession, source: Source, settings: Settings = DEFAUL
 
     A run lasts from a start record until the next one in its file.
     """
-    records = parse_lines(read_table(spark, source, "mail_log")).where(F.col("logged_at").isNotNull())
-    kind = F.col("kind")
-    in_runs = in_line_order(records, ["logged_at", "kind"]).with_columns(
-        start_line=running(F.max, F.when(kind == "start", F.col("line_no")))
-    )
+    lines, kind = read_table(spark, source, "mail_log"), F.col("kind")
+    records = in_line_order(lines, F.col("logged_at").isNotNull(), ["logged_at", "kind"])
+    in_runs = records.with_columns(start_line=running(F.max, F.when(kind == "start", F.col("line_no"))))
     outcome = (
         F.when(F.bool_or(kind == "source_error"), "source_error")
         .when(F.max_by(kind.isin("start", "attached"), "line_no"), "interrupted")
@@ -77,9 +75,9 @@ def run_history(spark: SparkSession, source: Source, settings: Settings = DEFAUL
 
 def sends_in_doubt(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Messages that were built but have no logged outcome, so that nobody knows whether they went out."""
-    steps = parse_lines(read_table(spark, source, "mail_log"))
-    steps = steps.where(F.col("kind").isin("start", "attached", "missing", "sent", "failed"))
-    followed = in_line_order(steps, ["logged_at", "kind", "path"]).with_columns(next_kind=following(F.col("kind")))
+    is_step = F.col("kind").isin("start", "attached", "missing", "sent", "failed")
+    steps = in_line_order(read_table(spark, source, "mail_log"), is_step, ["logged_at", "kind", "path"])
+    followed = steps.with_columns(next_kind=following(F.col("kind")))
     settled = F.coalesce(F.col("next_kind").isin("sent", "failed"), F.lit(False))
     file_name = base_name_any_separator(F.col("path")).alias("file_name")
     in_doubt = followed.rows.where((F.col("kind") == "attached") & ~settled)

@@ -10,7 +10,7 @@ from ledgerpost.functions.times import days_until
 from ledgerpost.operators.balances import is_open, open_invoices
 from ledgerpost.operators.changes import latest_changes
 from ledgerpost.operators.classifier import log_odds, probability, quality, smoothed_share, train
-from ledgerpost.operators.joins import lookup
+from ledgerpost.operators.joins import balanced_join, lookup
 from ledgerpost.operators.replies import MESSAGE, timed_reply
 from ledgerpost.settings import DEFAULTS, Settings
 from ledgerpost.sinks.outputs import Outputs
@@ -83,13 +83,13 @@ def payment_likelihood(
     accounts, invoices, changes = read_tables(spark, source, "accounts", "inv_head", "inv_changes")
     age = days_until(F.col("inv_date"), settings.run_date)
     past_term = age > _TERM_DAYS
-    habits = (
+    habits = stage(
         invoices.groupBy("inv_cu_id")
         .agg(F.count_if(past_term).alias("past_term"), F.count_if(past_term & is_open()).alias("in_arrears"))
         .join(_reachable_ids(accounts), "inv_cu_id", "left")
     )
     payments = latest_changes(changes).select("inv_id", F.expr("inv_paid >= inv_total").alias("paid"))
-    described = lookup(open_invoices(invoices), habits, ["inv_cu_id"]).join(payments, "inv_id", "left")
+    described = balanced_join(open_invoices(invoices), habits, "inv_cu_id").join(payments, "inv_id", "left")
 
     log_age = F.log1p(F.greatest(age, F.lit(0)) / _TERM_DAYS)
     arrears = smoothed_share(F.col("in_arrears"), F.col("past_term"), _USUAL_ARREARS, 5)

@@ -12,7 +12,7 @@ from ledgerpost.functions.money import money
 from ledgerpost.functions.names import account_number, account_of_path, base_name
 from ledgerpost.functions.times import days_until
 from ledgerpost.operators.balances import BALANCE_ROW, balance_rows, ids_in_group, open_invoices, open_totals, unpaid
-from ledgerpost.operators.joins import group_after_join, lookup, mark_found
+from ledgerpost.operators.joins import balanced_join, lookup, mark_found
 from ledgerpost.operators.statements import (
     having_statement,
     lacking_statement,
@@ -136,14 +136,17 @@ def stale_statements(spark: SparkSession, source: Source, settings: Settings = D
     accounts, invoices, files = read_tables(spark, source, "accounts", "inv_head", "statement_files")
     ids = ids_in_group(accounts, settings.group_code).withColumn("account", account_number(F.col("cu_id")))
     printed = with_expected_path(ids, settings.statement_dir).join(files.select("path", "modification_time"), "path")
-    stale = group_after_join(
-        open_invoices(invoices).join(printed, F.expr("inv_cu_id = cu_id AND inv_date > modification_time")),
-        ["cu_id", "path", "modification_time"],
-        F.count("*").alias("newer_invoices"),
-        money(F.sum(unpaid())).alias("newer_amount"),
-        F.max("inv_date").alias("newest_invoice"),
+    return (
+        balanced_join(open_invoices(invoices).withColumnRenamed("inv_cu_id", "cu_id"), stage(printed), "cu_id")
+        .where("inv_date > modification_time")
+        .groupBy("cu_id", "path", "modification_time")
+        .agg(
+            F.count("*").alias("newer_invoices"),
+            money(F.sum(unpaid())).alias("newer_amount"),
+            F.max("inv_date").alias("newest_invoice"),
+        )
+        .withColumn("age_days", days_until(F.col("modification_time"), settings.run_date))
     )
-    return stale.withColumn("age_days", days_until(F.col("modification_time"), settings.run_date))
 
 
 def misfiled_statements(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -15,6 +15,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With over 2,000 partitions Spark otherwise reports average block sizes, which hides hot keys from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -40,6 +42,11 @@ def fan_out_rows(spark: SparkSession) -> int:
     return _limit(spark, "fanOutRows", 10_000)
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts a group must be salted to spread evenly over all tasks."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """How much input a stream takes in one batch: by default 1 GB per core, and always at least one file."""
     return _limit(spark, "batchBytes", spark.sparkContext.defaultParallelism * 2**30)

@@ -68,14 +68,17 @@ class Staged:
     count: int
     bytes_in_memory: int
 
+    @property
+    def is_small(self) -> bool:
+        return self.bytes_in_memory <= broadcast_bytes(self.rows.sparkSession)
+
     def narrowed(self, subset: DataFrame) -> Self:
         """Some of these rows, for which the same bounds hold."""
         return replace(self, rows=subset)
 
     def join_side(self) -> DataFrame:
         """These rows, to be broadcast if they measured small and shuffled if not."""
-        small = self.bytes_in_memory <= broadcast_bytes(self.rows.sparkSession)
-        return self.rows.hint("broadcast" if small else "merge")
+        return self.rows.hint("broadcast" if self.is_small else "merge")
 
 
 def stage(rows: DataFrame, rows_per_file: int = 0) -> Staged:

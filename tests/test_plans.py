@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerpost.jobs import JOBS
 from ledgerpost.operators.joins import lookup
 from ledgerpost.session import configured
-from ledgerpost.sources import read_table
 from tests.support import plan_of
 
 # Nothing is broadcast, a few kilobytes make a hot partition, and splitting one may cost no extra shuffle.
@@ -61,13 +60,10 @@ def test_rows_are_sent_to_the_files_only_while_they_measure_small(spark, cramped
 
 
 @pytest.mark.parametrize("name", ["open_invoice_detail", "stale_statements"])
-def test_an_account_with_a_third_of_the_invoices_is_split(spark, sample_tables, name):
-    hot = JOBS["accounts_with_statement"](spark, sample_tables).first().cu_id
-    billed = F.when(F.col("inv_id") % 3 == 0, hot).otherwise(F.col("inv_cu_id"))
-    invoices = read_table(spark, sample_tables, "inv_head").withColumn("inv_cu_id", billed).repartition(4)
-    with configured(spark, SMALL_SKEW):
-        plan = plan_after_running(JOBS[name](spark, {"*": sample_tables, "inv_head": invoices}))
-    assert re.search(r"Join\(skew=true\) \[inv_cu_id", plan)
+def test_invoices_meet_a_broadcast_or_else_are_salted(spark, cramped, awkward_tables, name):
+    few, many = (plan_of(JOBS[name](session, awkward_tables)) for session in (spark, cramped))
+    assert "BroadcastHashJoin" in few and "SortMergeJoin" not in few
+    assert "Broadcast" not in many and re.search(r"hashpartitioning.*_salt", many)
 
 
 def test_lookup_lets_a_hot_key_be_split_although_its_table_was_just_grouped(spark):
