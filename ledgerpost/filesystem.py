@@ -23,9 +23,10 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
-def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
-    """The given columns of exactly these files or folders; no rows without any."""
-    return spark.read.schema(schema).parquet(*map(literal_pattern, paths))
+def read_parquet(spark: SparkSession, schema: StructType | str | None, *paths: str) -> DataFrame:
+    """The given columns, or all, of exactly these files or folders; no rows without any."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*map(literal_pattern, paths))
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
@@ -93,15 +94,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder a name that is not taken yet."""
-    system, source = _locate(spark, path)
-    _, target = _locate(spark, new_path)
-    system.mkdirs(target.getParent())
-    if system.exists(target) or not system.rename(source, target):
-        raise OSError(f"Cannot rename {path} to {new_path}; is another job writing there?")
-
-
 class ScratchFolder:
     """A folder that this object creates, and so the only kind that the library ever removes.
 

@@ -41,8 +41,8 @@ def merge_replies(table: KeyedTable, merged: BatchTable, replies: DataFrame) ->
     """
     fresh = lookup(replies, merged.read().select("reply_id"), ["reply_id"], "left_anti") if merged.exists else replies
     merged.append(distinct_replies(fresh))
-    for number in range(table.last_batch + 1, merged.batches):
-        news = _combine(_replied_events(merged.read_batch(number)))
+    for number, batch in merged.batches_after(table.last_batch).items():
+        news = _combine(_replied_events(batch))
         both = news.alias("new").join(table.read().alias("old"), "account", "left")
         updated = both.selectExpr(
             "account",

@@ -67,3 +67,6 @@ STATEMENT_MESSAGE = struct_of(
     length=LongType(),
     attachment_sha256=TEXT,
 )
+
+# The same in the outbox of all groups, which is divided into folders by the two further columns.
+GROUP_MESSAGE = StructType([*STATEMENT_MESSAGE, *struct_of(send_date=DateType(), billing_group=TEXT)])

@@ -9,12 +9,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerpost.schemas import MESSAGE
+from ledgerpost.schemas import GROUP_MESSAGE, MESSAGE
 from ledgerpost.settings import Settings
 from ledgerpost.sinks.day_log import DayLog
 from ledgerpost.sinks.journal import Journal
-from ledgerpost.sinks.tables import BatchTable, KeyedTable, PartitionedTable, Table
+from ledgerpost.sinks.tables import BatchTable, GroupedTable, KeyedTable, Table
 from ledgerpost.workspace import new_folder
 
 logger = logging.getLogger(__name__)
@@ -39,10 +40,9 @@ class Outputs:
         """Messages waiting for a mail service. All have the columns of ``schemas.MESSAGE``."""
         return Journal(self.spark, f"{self.folder}/outbox/{name}", ["message_id"])
 
-    def group_outbox(self) -> PartitionedTable:
+    def group_outbox(self) -> GroupedTable:
         """The month's messages of all billing groups, in which each group's can be replaced."""
-        folder = f"{self.folder}/outbox/groups/{self.settings.run_date:%Y-%m}"
-        return PartitionedTable(self.spark, folder, "p_grp_code", ["send_date", "billing_group"])
+        return GroupedTable(self.spark, f"{self.folder}/outbox/groups/{self.settings.run_date:%Y-%m}", GROUP_MESSAGE)
 
     def messages(self, outbox: str) -> DataFrame:
         """The messages that an outbox, ``groups`` included, holds for the run date."""
@@ -68,8 +68,8 @@ class Outputs:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/tables/{name}")
 
-    def keyed_table(self, name: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/tables/{name}", key)
+    def keyed_table(self, name: str, *key: str, schema: StructType | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/tables/{name}", key, schema)
 
     def batch_table(self, name: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/tables/{name}")

@@ -1,14 +1,13 @@
 """Parquet tables that a job can replace or update without a reader ever seeing half of it.
 
-Every write goes to a new subfolder and takes effect when a small commit file names it. A job that
-stops midway leaves the table as it was. Nothing that an earlier run wrote is removed;
-``unused_paths`` tells a retention job what may go. A table takes one writer at a time.
+Every write goes to a new, numbered subfolder, such as ``00000003-whole``, which counts once it holds
+a ``_SUCCESS`` file. So a job that stops midway leaves the table as it was. Earlier subfolders are
+not removed; ``unused_folders`` tells a retention job which may go. A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,138 +17,122 @@ from ledgerpost import filesystem
 from ledgerpost.operators.joins import lookup
 from ledgerpost.workspace import measured
 
-
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:08d}.json"
+# What a subfolder holds: all of the table, or something to add to the subfolders before it.
+_WHOLE, _PART = "whole", "part"
 
 
 class Table:
     """A table that is replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
-        commits = [name for name in filesystem.child_names(spark, f"{folder}/_commits") if name.endswith(".json")]
-        self.state = json.loads(filesystem.read_text(spark, f"{folder}/_commits/{max(commits)}")) if commits else {}
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | None = None) -> None:
+        self.spark, self.folder, self.schema = spark, folder, schema
+        names = self._subfolders()
+        self._last_number = int(names[-1].partition("-")[0]) if names else 0
+        self.current: list[str] = []
+        for name in reversed(names):
+            if filesystem.exists(spark, f"{folder}/{name}/_SUCCESS"):
+                self.current.insert(0, name)
+                if _WHOLE in name:
+                    break
 
     @property
     def exists(self) -> bool:
-        return bool(self.state)
-
-    @property
-    def version(self) -> int:
-        """How often the table has been changed."""
-        return self.state.get("version", 0)
+        return bool(self.current)
 
     def read(self) -> DataFrame:
-        return self._scan(*self._folders)
+        if len(self.current) != 1:
+            raise FileNotFoundError(f"No table has been written as a whole to {self.folder}")
+        return self._scan(*self.current)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
-        self._commit(schema=rows.schema.jsonValue(), folders=[self._write(rows)])
+        self._publish(self._write(rows, _WHOLE))
         return self.read()
 
-    def unused_paths(self) -> list[str]:
-        """The subfolders and commit files that the current content does not need. Ask while no job writes."""
-        commits = [f"_commits/{name}" for name in filesystem.child_names(self.spark, f"{self.folder}/_commits")]
-        needed = {"_commits", _commit_file(self.version), *self.state.get("folders", ())}
-        names = {*filesystem.child_names(self.spark, self.folder), *commits} - needed
-        return [f"{self.folder}/{name}" for name in sorted(names)]
+    def unused_folders(self) -> list[str]:
+        """The subfolders that the current content does not need. Ask while no job writes."""
+        return [f"{self.folder}/{name}" for name in self._subfolders() if name not in self.current]
 
-    @property
-    def _folders(self) -> list[str]:
-        if not self.exists:
-            raise FileNotFoundError(f"No table has been written to {self.folder}")
-        return self.state["folders"]
-
-    def _new_name(self) -> str:
-        return f"{self.version + 1:08d}-{uuid4().hex[:8]}"
+    def _subfolders(self) -> list[str]:
+        return sorted(name for name in filesystem.child_names(self.spark, self.folder) if name[0].isdigit())
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        name = self._new_name()
-        rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{name}")
+    def _write(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> str:
+        self._last_number += 1
+        name = f"{self._last_number:08d}-{label}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*partition_by).parquet(f"{self.folder}/{name}")
+        if _WHOLE in label or not self.exists:
+            self.schema = rows.schema
         return name
 
-    def _write_if_any(self, rows: DataFrame) -> list[str]:
-        observed, written = measured(rows, count="count(1)")
-        name = self._write(observed)
-        return [name] if written()["count"] else []
+    def _publish(self, name: str) -> None:
+        filesystem.write_text(self.spark, f"{self.folder}/{name}/_SUCCESS", "")
+        self.current = [name] if _WHOLE in name else [*self.current, name]
 
-    def _scan(self, *names: str, **more_columns: str) -> DataFrame:
-        schema = StructType.fromJson(self.state["schema"])
-        for column, kind in more_columns.items():
-            schema.add(column, kind)
-        return filesystem.read_parquet(self.spark, schema, *(f"{self.folder}/{name}" for name in names))
-
-    def _commit(self, **changes: object) -> None:
-        state = self.state | changes | {"version": self.version + 1}
-        draft = f"{self.folder}/_commits/{self._new_name()}.draft"
-        filesystem.write_text(self.spark, draft, json.dumps(state))
-        filesystem.rename(self.spark, draft, f"{self.folder}/{_commit_file(self.version + 1)}")
-        self.state = state
+    def _add_unless_empty(self, rows: DataFrame, label: str) -> None:
+        observed, written = measured(rows, count="count(1)")
+        name = self._write(observed, label)
+        if written()["count"]:
+            self._publish(name)
 
+    def _scan(self, *names: str) -> DataFrame:
+        return filesystem.read_parquet(self.spark, self.schema, *(f"{self.folder}/{name}" for name in names))
 
-class PartitionedTable(Table):
-    """A table in which the rows with some values of one text column can be replaced on their own."""
 
-    def __init__(self, spark: SparkSession, folder: str, column: str, partition_by: Sequence[str]) -> None:
-        super().__init__(spark, folder)
-        self.column = column
-        self.partition_by = partition_by
+class BatchTable(Table):
+    """A table that grows by whole batches, numbered from 0."""
 
     def read(self) -> DataFrame:
-        def current_rows(name: str) -> DataFrame:
-            values = [value for value, holder in self.state["parts"].items() if holder == name]
-            return self._scan(name).where(F.col(self.column).isin(values))
-
-        return reduce(DataFrame.unionByName, map(current_rows, self._folders))
+        return self._scan(*self.current)
 
-    def replace_parts(self, rows: DataFrame, values: Iterable[str]) -> DataFrame:
-        """Make ``rows`` all that the table holds for the given values, and return them as stored."""
-        name = self._write(rows, self.partition_by)
-        parts = self.state.get("parts", {}) | dict.fromkeys(values, name)
-        self._commit(schema=rows.schema.jsonValue(), parts=parts, folders=sorted({name, *parts.values()}))
-        return self._scan(name)
+    def batches_after(self, last: int) -> dict[int, DataFrame]:
+        return {number: self._scan(name) for number, name in enumerate(self.current) if number > last}
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as the next batch, unless there are none."""
+        self._add_unless_empty(rows, _PART)
 
-class BatchTable(Table):
-    """A table that grows by whole batches, numbered from 0."""
 
-    @property
-    def batches(self) -> int:
-        return len(self.state.get("folders", ()))
+class GroupedTable(Table):
+    """A table in which the rows of some billing groups can be replaced on their own."""
 
-    def read_batch(self, number: int) -> DataFrame:
-        return self._scan(self._folders[number])
+    def read(self) -> DataFrame:
+        latest = {group: name for name in self.current for group in self._groups_in(name)}
+        parts = [
+            self._scan(name).where(F.col("p_grp_code").isin([group for group in latest if latest[group] == name]))
+            for name in sorted(set(latest.values()))
+        ]
+        return reduce(DataFrame.unionByName, parts, self._scan())
+
+    def replace_groups(self, rows: DataFrame, groups: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+        """Make ``rows`` all that the table holds for the given groups, and return them as stored."""
+        name = self._write(rows, _PART, partition_by)
+        filesystem.write_text(self.spark, f"{self.folder}/{name}/_groups.json", json.dumps(list(groups)))
+        self._publish(name)
+        return self._scan(name)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as the next batch, unless there are none."""
-        if added := self._write_if_any(rows):
-            self._commit(schema=rows.schema.jsonValue(), folders=[*self.state.get("folders", ()), *added])
+    def _groups_in(self, name: str) -> list[str]:
+        return json.loads(filesystem.read_text(self.spark, f"{self.folder}/{name}/_groups.json"))
 
 
 class KeyedTable(Table):
     """A table with one row per key that takes upserts. Null keys are equal.
 
-    An upsert writes only its own rows, and reading lays them over the first folder. After
-    ``most_upserts`` they are folded into one; the whole table is rewritten only once they have
-    grown to a quarter of it, so the cost of an upsert does not depend on the size of the table.
+    An upsert writes only its own rows, and reading lays them over the rest. The table is written
+    afresh only when there are more than ``most_upserts`` of them. With a ``schema`` it can be read
+    before anything has been written.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], most_upserts: int = 8) -> None:
-        super().__init__(spark, folder)
+    most_upserts = 10
+
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], schema: StructType | None = None) -> None:
+        super().__init__(spark, folder, schema)
         self.key = key
-        self.most_upserts = most_upserts
 
     @property
     def last_batch(self) -> int:
-        """The number of the latest batch that was upserted; -1 before the first."""
-        return self.state.get("batch", -1)
-
-    def create(self, schema: StructType) -> None:
-        """Make an empty table, unless there is one."""
-        if not self.exists:
-            self._commit(schema=schema.jsonValue(), folders=[])
+        """The number of the latest batch that changed the table; -1 before the first."""
+        return int(self.current[-1].partition("-batch")[2] or -1) if self.exists else -1
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """All rows, or those that match a row of ``only``, which holds some of the key's columns.
@@ -160,11 +143,14 @@ class KeyedTable(Table):
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if only is None else lookup(rows, only, only.columns, "left_semi")
 
-        first = wanted(self._scan(*self._folders[:1]))
-        if len(self._folders) <= 1:
-            return first
-        untouched = lookup(first, wanted(self._scan(*self._folders[1:]).select(*self.key)), self.key, "left_anti")
-        return untouched.unionByName(wanted(self._upserted()).where("NOT _removed").drop("_removed"))
+        whole = wanted(self._scan(*self.current[:1]))
+        if len(self.current) <= 1:
+            return whole
+        upserts = wanted(self._upserts(whole.schema))
+        values = F.struct(*(name for name in whole.columns if name not in self.key), "_removed")
+        latest = upserts.groupBy(*self.key).agg(F.max_by(values, "_turn").alias("latest")).select(*self.key, "latest.*")
+        untouched = lookup(whole, upserts.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(latest.where("NOT _removed").drop("_removed"))
 
     def upsert(self, rows: DataFrame, remove: Column | None = None, batch: int | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with their keys; take out those that meet ``remove``.
@@ -173,29 +159,17 @@ class KeyedTable(Table):
         """
         if batch is not None and batch <= self.last_batch:
             return
-        progress = {} if batch is None else {"batch": batch}
+        suffix = "" if batch is None else f"-batch{batch}"
         removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
-        if not self._folders:
-            self._commit(folders=[self._write(rows.where(~removed))], **progress)
+        if not self.exists:
+            self._publish(self._write(rows.where(~removed), _WHOLE + suffix))
             return
-        added = self._write_if_any(rows.withColumn("_removed", removed))
-        if added or progress:
-            self._commit(folders=[*self._folders, *added], **progress)
-        if len(self._folders) - 1 > self.most_upserts:
-            self._fold()
-
-    def _upserted(self) -> DataFrame:
-        """The latest upserted row of each key."""
-        scans = [self._scan(name, _removed="boolean") for name in self._folders[1:]]
-        if len(scans) == 1:
-            return scans[0]
-        values = F.struct(*(column for column in scans[0].columns if column not in self.key))
-        in_order = reduce(DataFrame.union, [scan.withColumn("_turn", F.lit(turn)) for turn, scan in enumerate(scans)])
-        return in_order.groupBy(*self.key).agg(F.max_by(values, "_turn").alias("latest")).select(*self.key, "latest.*")
-
-    def _fold(self) -> None:
-        first, *upserts = [filesystem.size(self.spark, f"{self.folder}/{name}") for name in self._folders]
-        if sum(upserts) > first / 4:
-            self.replace(self.read().hint("rebalance"))
-        else:
-            self._commit(folders=[self._folders[0], self._write(self._upserted())])
+        self._add_unless_empty(rows.withColumn("_removed", removed), _PART + suffix)
+        if len(self.current) > 1 + self.most_upserts:
+            self._publish(self._write(self.read().hint("rebalance"), _WHOLE + suffix))
+
+    def _upserts(self, schema: StructType) -> DataFrame:
+        """All upserted rows, each with whether it ``_removed`` its key and with the ``_turn`` of its upsert."""
+        marked = StructType(list(schema)).add("_removed", "boolean")
+        scans = [filesystem.read_parquet(self.spark, marked, f"{self.folder}/{name}") for name in self.current[1:]]
+        return reduce(DataFrame.union, [scan.withColumn("_turn", F.lit(turn)) for turn, scan in enumerate(scans)])

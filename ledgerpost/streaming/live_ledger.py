@@ -41,8 +41,7 @@ def stream_account_balances(spark: SparkSession, source: Source, settings: Setti
 
     outputs = Outputs.of(spark, settings)
     name = f"live_balances/{outputs.group_path}"
-    table = outputs.keyed_table(name, *HOLDER)
-    table.create(balances(totals).schema)
+    table = outputs.keyed_table(name, *HOLDER, schema=balances(totals).schema)
 
     def take(changed: DataFrame, _batch: int) -> None:
         # Staging reads all of the batch, and so saves all of its state, even if no account wants it.

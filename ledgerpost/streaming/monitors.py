@@ -80,10 +80,8 @@ def stream_log_monitor(spark: SparkSession, source: Source, settings: Settings =
         return rows.groupBy("log_file").agg(*(F.sum(name).alias(name) for name in counted), *latest)
 
     outputs = Outputs.of(spark, settings)
-    parts = outputs.keyed_table("log_stretches", "log_file", "stretch")
-    counts = outputs.keyed_table("log_monitor", "log_file")
-    parts.create(stretches.schema)
-    counts.create(per_file(stretches).schema)
+    parts = outputs.keyed_table("log_stretches", "log_file", "stretch", schema=stretches.schema)
+    counts = outputs.keyed_table("log_monitor", "log_file", schema=per_file(stretches).schema)
 
     def take(changed: DataFrame, _batch: int) -> None:
         news = stage(changed)

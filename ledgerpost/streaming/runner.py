@@ -40,8 +40,7 @@ def keep_table(totals: DataFrame, name: str, key: list[str], settings: Settings)
     The rows hold whole totals rather than increments, so writing a batch again does no harm.
     """
     outputs = Outputs.of(totals.sparkSession, settings)
-    table = outputs.keyed_table(name, *key)
-    table.create(totals.schema)
+    table = outputs.keyed_table(name, *key, schema=totals.schema)
     run_stream(totals, lambda rows, _batch: table.upsert(rows), name, outputs)
     return table.read()
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerpost.filesystem import ScratchFolder
 from ledgerpost.sinks.journal import Journal
-from ledgerpost.sinks.tables import KeyedTable, Table
+from ledgerpost.sinks.tables import GroupedTable, KeyedTable, Table
 from ledgerpost.workspace import scratch_scope, shared_folder, stage
 from tests.support import RUN_DATE, frame, values
 
@@ -29,25 +29,39 @@ def test_replacing_a_table_removes_nothing_and_refuses_a_second_writer(spark, tm
     earlier = Table(spark, str(tmp_path)).replace(spark.range(1))
     table, rival = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
     assert table.replace(spark.range(2)).count() == 2 and earlier.count() == 1
-    assert [Path(path).name[:9] for path in table.unused_paths()] == ["00000001-", "00000001."]
-    with pytest.raises(OSError, match="another job"):
+    assert table.unused_folders() == [f"{tmp_path}/00000001-whole"]
+    with pytest.raises(PySparkException, match="already exists"):
         rival.replace(spark.range(3))
 
 
-def test_upserts_read_like_a_dictionary_through_every_folding(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], most_upserts=2)
-    table.replace(spark.range(5000).selectExpr("id AS key", "id AS value"))
-    expected, layers = {key: key for key in range(5000)}, []
-    many = {key: -key for key in range(3, 9000)}
-    for news in [{1: 10, None: 5}, {1: None, 2: None}, {None: 6}, {2: 20}, many]:
-        table.upsert(frame(spark, "key bigint, value bigint", news.items()), remove=F.col("value").isNull())
+def test_upserts_read_like_a_dictionary_and_replays_do_nothing(spark, tmp_path, monkeypatch):
+    def reopened():
+        return KeyedTable(spark, str(tmp_path), ["key"])
+
+    monkeypatch.setattr(KeyedTable, "most_upserts", 2)
+    batches = [{1: 1, 2: 2, 3: 3, 4: None}, {1: 10, None: 5}, {1: None, 2: None}, {None: 6}, {2: 20}]
+    expected, subfolders = {}, []
+    for number, news in enumerate(batches):
+        for rows in (news, {3: -1}):
+            reopened().upsert(frame(spark, "key int, value int", rows.items()), F.col("value").isNull(), number)
         expected = {key: value for key, value in (expected | news).items() if value is not None}
-        stored = values(KeyedTable(spark, str(tmp_path), ["key"]).read(), "key", "value")
+        stored = values(reopened().read(), "key", "value")
         assert dict(stored) == expected and len(stored) == len(expected)
-        asked = dict(values(table.read(only=frame(spark, "key bigint", [(1,), (3,), (None,)])), "key", "value"))
+        asked = dict(values(reopened().read(only=frame(spark, "key int", [(1,), (3,), (None,)])), "key", "value"))
         assert asked == {key: expected[key] for key in (1, 3, None) if key in expected}
-        layers.append(len(table.state["folders"]))
-    assert layers == [2, 3, 2, 3, 1]
+        subfolders.append(len(reopened().current))
+    assert subfolders == [1, 2, 3, 1, 2]
+    with pytest.raises(FileNotFoundError, match="as a whole"):
+        Table(spark, str(tmp_path)).read()
+
+
+def test_a_group_that_is_replaced_by_no_rows_has_none_left(spark, tmp_path):
+    rows = frame(spark, "p_grp_code string, id int", [("a", 1), ("b", 2), ("", 3)])
+    table = GroupedTable(spark, str(tmp_path), rows.schema)
+    assert table.read().isEmpty()
+    table.replace_groups(rows, ["a", "b", ""], partition_by=["id"])
+    table.replace_groups(rows.limit(0), ["a"], partition_by=["id"])
+    assert values(GroupedTable(spark, str(tmp_path), rows.schema).read(), "id") == [2, 3]
 
 
 def test_journal_finds_what_is_new_on_any_day(spark, tmp_path):
