@@ -87,7 +87,7 @@ def _source(options: Namespace) -> Source:
 def _database(options: Namespace) -> Database:
     _require(options, "db_url")
     login = (options.db_user, os.environ.get(DB_PASSWORD))
-    return Database(options.db_url, options.db_tables, *login, connections=options.db_connections)
+    return Database(options.db_url, options.db_tables, *login, options.db_connections, conditions=options.db_where)
 
 
 def _transport(options: Namespace) -> Transport:
@@ -140,6 +140,7 @@ def _common_options() -> ArgumentParser:
     _add(inputs, "statement_folder", "a folder of real statement files")
     _add(inputs, "log_folder", "a folder of day logs in plain text")
     _add(inputs, "db_tables", "input=qualified name in the database,...", _per_input, {})
+    _add(inputs, "db_where", "input=SQL condition,... for the database to apply before it sends rows", _per_input, {})
     _add(inputs, "db_url", "the database's JDBC URL")
     _add(inputs, "db_user", f"logs in with the password in {DB_PASSWORD}")
     _add(inputs, "db_connections", "how many ranges of a table are read at once", int, Database.connections)

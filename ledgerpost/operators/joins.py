@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of a table. In all of them, null keys are equal."""
+"""Joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
 
@@ -13,9 +13,9 @@ _EXPECTED_SIGHTINGS = 100
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table with few rows per key, leaving hot keys to adaptive execution.
+    """Join ``rows`` to a table with few rows per key, leaving hot keys to adaptive execution. Nulls are equal.
 
-    That spreads a hot key over many tasks, but only if the steps before and after the join do not
+    Spark spreads a hot key over many tasks, but only if the steps before and after the join do not
     count on its partitions, as a grouping by the same key would. A null-safe join never shares them.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
@@ -38,7 +38,8 @@ def balanced_join(rows: DataFrame, table: Staged, key: str, how: str = "inner")
     if not table.is_small:
         crowded = crowded_keys(rows, [key], group_rows(rows.sparkSession))
         if crowded.count:
-            return _salted_join(rows, table.rows, key, crowded, how)
+            dealt, copied = _salted(rows, table.rows, key, crowded)
+            return lookup(dealt, copied.hint(table.shuffled_join), [key, "_salt"], how).drop("_salt")
     return lookup(rows, table.join_side(), [key], how)
 
 
@@ -46,15 +47,16 @@ def fan_out(wide: DataFrame, takers: Staged, key: str) -> DataFrame:
     """Join wide rows, one per key, to the distinct narrow rows that want them.
 
     Few takers are broadcast, so the wide rows stay where they are read; many meet them in one
-    shuffle. A key with more takers than one task should serve is salted. Adaptive execution
-    would miss it, as only the join's output is large.
+    shuffle, which wide rows that are bucketed by the key skip. A key with more takers than one task
+    should serve is salted. Adaptive execution would miss it, as only the join's output is large.
     """
     limit = fan_out_rows(wide.sparkSession)
     if takers.count > limit:
         crowded = crowded_keys(takers.rows, [key], limit)
         if crowded.count:
-            return _salted_join(takers.rows, wide, key, crowded, "inner")
-    return lookup(takers.join_side(), wide, [key])
+            dealt, copied = _salted(takers.rows, wide, key, crowded)
+            return dealt.hint(takers.shuffled_join).join(copied, [key, "_salt"]).drop("_salt")
+    return takers.join_side().join(wide, key)
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> Staged:
@@ -67,13 +69,12 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> Staged:
     return stage(rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(shares).where("_shares > 1"))
 
 
-def _salted_join(many: DataFrame, few: DataFrame, key: str, crowded: Staged, how: str) -> DataFrame:
+def _salted(many: DataFrame, few: DataFrame, key: str, crowded: Staged) -> tuple[DataFrame, DataFrame]:
     """Deal the ``many`` rows of a crowded key into shares, and give every share a copy of its ``few`` rows."""
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return lookup(rows, crowded.join_side(), [key], "left").withColumn("_salt", salt).drop("_shares")
 
     shares = F.least(F.coalesce("_shares", F.lit(1)), F.lit(salt_count(many.sparkSession)))
-    dealt = salted(many, F.pmod(F.xxhash64(*many.columns), shares))
-    copied = salted(few, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return lookup(dealt, copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+    one_share, every_share = F.pmod(F.xxhash64(*many.columns), shares), F.explode(F.sequence(F.lit(0), shares - 1))
+    return salted(many, one_share), salted(few, every_share)

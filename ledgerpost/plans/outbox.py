@@ -74,9 +74,9 @@ def outbox_dispatch(
     recorded before the next starts. Only the mails of a wave that is cut short can go out twice,
     and they then carry the same id, by which the service can drop the copy.
     """
-    _check_ready(spark, transport)
     outputs, day = Outputs.of(spark, settings), settings.run_date
     journal, messages = outputs.journal("send_replies", "reply_id"), outputs.messages(outbox)
+    _check_ready(messages, transport)
 
     earlier = journal.read_day(_REPLIES, day)
     done = F.bool_or(is_accepted() | is_refused()) | (F.count("*") >= attempts)
@@ -94,9 +94,11 @@ def outbox_dispatch(
     return answered.withColumn("run_date", F.lit(day)).select("message_id", *SCHEMAS["send_replies"].names)
 
 
-def _check_ready(spark: SparkSession, transport: Transport) -> None:
-    """Stop before the first mail if the service cannot be reached, or if Spark would run tasks twice."""
-    if spark.conf.get("spark.speculation", "false").lower() == "true":
+def _check_ready(messages: DataFrame, transport: Transport) -> None:
+    """Stop before the first mail if the service cannot take the mails, or if Spark would run tasks twice."""
+    if not messages.where(~F.col("form").isin(*transport.forms)).isEmpty():
+        raise TransportError(f"This mail service takes only messages of the form {' or '.join(transport.forms)}")
+    if messages.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
         raise TransportError("Turn spark.speculation off: a speculative task would send its mails a second time")
     try:
         with transport.session():

@@ -37,11 +37,14 @@ def statement_folder_ingest(spark: SparkSession, source: Source, settings: Setti
     """Load the statements of a ``StatementFolder`` into the table ``statement_files``, and list them.
 
     Later jobs then read a few large files instead of opening one per account. Loading again
-    replaces the table, so it always shows the folder as it was last seen.
+    replaces the table, so it always shows the folder as it was last seen. Files that cannot be
+    opened are reported.
     """
     files = named_files(read_table(spark, source, "statement_files"), settings.statement_dir)
     described = files.withColumns({"file_name": base_name(F.col("path")), "sha256": F.sha2("content", 256)})
-    stored = Outputs.of(spark, settings).table("statement_files").replace(described)
+    outputs = Outputs.of(spark, settings)
+    stored = outputs.table("statement_files").replace(described)
+    outputs.report("statements_not_loaded").replace(lacking_statement(files.select("path", "account"), stored))
     return stored.select("file_name", "account", "length", "sha256")
 
 

@@ -17,6 +17,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # With over 2,000 partitions Spark otherwise reports average block sizes, which hides hot keys from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The usual 4,096 rows at a time are gigabytes when each holds a PDF.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -42,9 +44,13 @@ def fan_out_rows(spark: SparkSession) -> int:
     return _limit(spark, "fanOutRows", 10_000)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt_count(spark: SparkSession) -> int:
     """Into how many parts a group must be salted to spread evenly over all tasks."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * shuffle_tasks(spark)
 
 
 def batch_bytes(spark: SparkSession) -> int:

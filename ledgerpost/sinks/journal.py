@@ -36,12 +36,12 @@ class Journal:
         return self._read_existing(schema, self._day_folder(run_date))
 
     def unseen(self, rows: DataFrame, run_date: date | None = None) -> DataFrame:
-        """The rows whose key is not stored. Only the days that they belong to are searched."""
+        """The rows whose key is null or not stored. Only the days that they belong to are searched."""
         if not filesystem.exists(self.spark, self._day_folder(run_date) if run_date else self.folder):
             return rows
         days = [run_date] if run_date else [row.run_date for row in rows.select("run_date").distinct().collect()]
         stored = self._read_existing(rows.select(*self.key).schema, *map(self._day_folder, days))
-        return lookup(rows, stored, self.key, "left_anti")
+        return lookup(rows, stored.dropna(), self.key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows of any ``run_date``, in few files of even size however the days are filled."""

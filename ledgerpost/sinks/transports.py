@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass, field
 from email.utils import getaddresses
 from functools import partial
-from typing import NamedTuple, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 from urllib.parse import urlsplit
 
 
@@ -32,6 +32,8 @@ Send = Callable[[Message], Answer]
 class Transport(Protocol):
     """A mail service. Sending returns its answer, and raises if the session has broken down."""
 
+    forms: ClassVar[tuple[str, ...]]
+
     @property
     def secrets(self) -> tuple[str | None, ...]: ...
 
@@ -40,7 +42,9 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class SmtpRelay:
-    """A relay for messages of the form ``mime``, reached with STARTTLS."""
+    """A relay for multipart mails, reached with STARTTLS."""
+
+    forms: ClassVar = ("mime",)
 
     host: str
     port: int = 587
@@ -77,7 +81,9 @@ class SmtpRelay:
 
 @dataclass(frozen=True)
 class HttpService:
-    """An HTTPS endpoint that takes messages of the form ``raw`` or ``json`` with a bearer token."""
+    """An HTTPS endpoint that takes mails as JSON, with a bearer token."""
+
+    forms: ClassVar = ("raw", "json")
 
     url: str
     token: str = field(repr=False)

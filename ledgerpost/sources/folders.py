@@ -11,8 +11,8 @@ from ledgerpost.functions.log_lines import LOG_NAME
 from ledgerpost.functions.templates import replace_each
 from ledgerpost.operators.windows import groups_in_slices, running
 from ledgerpost.schemas import TIME
-from ledgerpost.session import batch_bytes
 from ledgerpost.settings import DEFAULTS
+from ledgerpost.sources.tables import file_stream
 from ledgerpost.workspace import stage
 
 _FILES_PER_TASK = 2000
@@ -53,7 +53,7 @@ class StatementFolder:
 
     def stream(self, spark: SparkSession, name: str = "statement_files") -> DataFrame:
         """Each file once, when it appears; so move files in only when they are whole. Empty ones are passed over."""
-        return self._as_table(self._scan(spark, spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))))
+        return self._as_table(self._scan(spark, file_stream(spark)))
 
     def _scan(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         filesystem.make_folder(spark, self.folder)

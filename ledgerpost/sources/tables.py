@@ -5,11 +5,13 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from os import PathLike
 from typing import Protocol, runtime_checkable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StructType, TimestampNTZType, TimestampType
 
 from ledgerpost import filesystem
@@ -37,7 +39,7 @@ class StreamReader(Protocol):
 
 
 # A folder that holds each table as <name>.parquet, a reader, or a choice per table with "*" for all others.
-Source = str | Reader | Mapping[str, str | Reader | DataFrame]
+Source = str | PathLike | Reader | Mapping[str, str | PathLike | Reader | DataFrame]
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class Parquet:
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
         if filesystem.size(spark, self.path):
             conform(self.read(spark, name), name)
-        reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
+        reader = file_stream(spark).schema(SCHEMAS[name])
         folder, slash, last = filesystem.literal_pattern(self.path).rpartition("/")
         # A file stream takes a folder or a pattern, so a lone file is written as a pattern.
         last = f"{{{last}}}" if filesystem.is_file(spark, self.path) else last
@@ -70,7 +72,7 @@ class Catalog:
         return spark.read.table(self.tables.get(name, name))
 
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark)).table(self.tables.get(name, name))
+        return file_stream(spark).table(self.tables.get(name, name))
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ class Stored:
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One input table, with exactly its declared columns. Raises ``SourceError`` if it cannot be had."""
-    reader = reader_of(source, name)
+    reader = _reader_of(source, name)
     with source_errors(name):
         return conform(reader if isinstance(reader, DataFrame) else reader.read(spark, name), name)
 
@@ -97,7 +99,7 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
 
 def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """An input table as a stream of the rows that are added to it."""
-    reader = reader_of(source, name)
+    reader = _reader_of(source, name)
     with source_errors(name):
         if isinstance(reader, DataFrame) and reader.isStreaming:
             return conform(reader, name)
@@ -106,12 +108,17 @@ def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     raise SourceError(f"Cannot read {name} as a stream from a {type(reader).__name__}")
 
 
-def reader_of(source: Source, name: str) -> Reader | DataFrame:
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of bounded batches that, unlike Spark's default, also takes files written over a week ago."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), maxFileAge="36500d")
+
+
+def _reader_of(source: Source, name: str) -> Reader | DataFrame:
     """What a source provides for one table."""
     chosen = source.get(name, source.get("*")) if isinstance(source, Mapping) else source
     if chosen is None:
         raise SourceError(f"No source is given for {name}")
-    return Parquet(f"{chosen}/{name}.parquet") if isinstance(chosen, str) else chosen
+    return Parquet(f"{chosen}/{name}.parquet") if isinstance(chosen, str | PathLike) else chosen
 
 
 def secrets_of(source: Source) -> list[str | None]:

@@ -1,7 +1,5 @@
 """Keeping balances current while invoices and changes arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,18 +62,17 @@ def stream_ledger_changes(spark: SparkSession, source: Source, settings: Setting
         ledger.replace(as_unchanged(open_invoices(invoices)))
     if not amounts.exists:
         amounts.replace(_summed(_entries(ledger.read(), 1)))
-    run_stream(changes, partial(apply_changes, ledger, amounts), "open_amounts", outputs)
+    run_stream(changes, lambda rows, _batch: apply_changes(ledger, amounts, rows), "open_amounts", outputs)
     return amounts.read()
 
 
-def apply_changes(ledger: KeyedTable, amounts: KeyedTable, changes: DataFrame, batch: int) -> None:
+def apply_changes(ledger: KeyedTable, amounts: KeyedTable, changes: DataFrame) -> None:
     """Take each changed invoice's old row out of the amounts and put its new row in.
 
-    The amounts are committed first. If the job stops before the ledger follows, the replayed
-    batch finds the same old rows, and the amounts ignore it by its number.
+    Changes that the ledger already has do nothing. The amounts are written first: if the job stops
+    before the ledger follows, the replayed batch gets the same number, by which the amounts ignore it.
     """
-    if batch <= ledger.last_batch:
-        return
+    batch = ledger.last_batch + 1
     latest = stage(latest_changes(changes))
     stored = ledger.read(only=latest.join_side().select("inv_id"))
     old = stored.select("inv_id", F.struct("last_change_id", *_AMOUNTS).alias("old"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpost.filesystem import ScratchFolder, read_parquet
-from ledgerpost.session import broadcast_bytes
+from ledgerpost.session import broadcast_bytes, shuffle_tasks
 
 # An upper bound on what a value takes in a broadcast table, apart from its text.
 _BYTES_PER_VALUE = 24
@@ -72,13 +72,19 @@ class Staged:
     def is_small(self) -> bool:
         return self.bytes_in_memory <= broadcast_bytes(self.rows.sparkSession)
 
+    @property
+    def shuffled_join(self) -> str:
+        """The hint for a join after a shuffle. If a task's part of these rows is small, nothing is sorted."""
+        spark = self.rows.sparkSession
+        return "shuffle_hash" if self.bytes_in_memory <= broadcast_bytes(spark) * shuffle_tasks(spark) else "merge"
+
     def narrowed(self, subset: DataFrame) -> Self:
         """Some of these rows, for which the same bounds hold."""
         return replace(self, rows=subset)
 
     def join_side(self) -> DataFrame:
         """These rows, to be broadcast if they measured small and shuffled if not."""
-        return self.rows.hint("broadcast" if self.is_small else "merge")
+        return self.rows.hint("broadcast" if self.is_small else self.shuffled_join)
 
 
 def stage(rows: DataFrame, rows_per_file: int = 0) -> Staged:

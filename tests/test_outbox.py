@@ -33,6 +33,7 @@ class RecordingService:
     """Answers by the recipient's name, and notes the recipients of each session in a file."""
 
     folder: Path
+    forms = ("raw",)
     secrets = (SECRET,)
 
     @contextmanager
@@ -122,6 +123,13 @@ def test_failed_login_stops_the_job_without_telling_the_password(spark, settings
         outbox_dispatch(spark, SmtpRelay("relay.example", user="billing", password=SECRET), settings, outbox="mime")
 
 
+def test_a_relay_is_never_given_envelopes(spark, tables, settings, relay):
+    queue(spark, tables, settings, "ann")
+    with pytest.raises(TransportError, match="form mime"):
+        outbox_dispatch(spark, SmtpRelay("relay.example"), settings)
+    assert not relay.method_calls
+
+
 def test_relay_encrypts_before_logging_in_and_turns_refusals_into_answers(relay):
     refusals = [smtplib.SMTPRecipientsRefused({"ann": (550, b"Unknown")}), smtplib.SMTPDataError(451, b"Later")]
     relay.sendmail.side_effect = [{}, *refusals]

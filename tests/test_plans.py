@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerpost.jobs import JOBS
 from ledgerpost.operators.joins import lookup
 from ledgerpost.session import configured
+from ledgerpost.sources import Catalog, read_table
 from tests.support import plan_of
 
 # Nothing is broadcast, a few kilobytes make a hot partition, and splitting one may cost no extra shuffle.
@@ -59,6 +60,15 @@ def test_rows_are_sent_to_the_files_only_while_they_measure_small(spark, cramped
     assert "Broadcast" not in many
 
 
+def test_files_are_never_sorted_and_if_bucketed_never_shuffled(spark, office):
+    read_table(spark, office, "statement_files").write.bucketBy(8, "path").saveAsTable("bucketed_files")
+    bucketed = {"*": office, "statement_files": Catalog({"statement_files": "bucketed_files"})}
+    with configured(spark, {"spark.ledgerpost.broadcastBytes": "500", "spark.sql.shuffle.partitions": "8"}):
+        plans = [plan_of(JOBS["attachment_previews"](spark, source)) for source in (office, bucketed)]
+    assert all("ShuffledHashJoin" in plan and "Sort" not in plan for plan in plans)
+    assert [plan.count("Exchange") for plan in plans] == [2, 1]
+
+
 @pytest.mark.parametrize("name", ["open_invoice_detail", "stale_statements"])
 def test_invoices_meet_a_broadcast_or_else_are_salted(spark, cramped, awkward_tables, name):
     few, many = (plan_of(JOBS[name](session, awkward_tables)) for session in (spark, cramped))

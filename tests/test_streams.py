@@ -1,5 +1,6 @@
 """Streams reach the defined result however their input is cut, and through a stop between any two steps."""
 
+import os
 import threading
 import time
 from contextlib import suppress
@@ -105,3 +106,10 @@ def test_statements_are_queued_as_real_files_land(spark, office, tmp_path, setti
     assert stream_statement_arrivals(spark, source, settings).isEmpty()
     (folder / "os_2.pdf").write_bytes(b"%PDF-")
     assert values(stream_statement_arrivals(spark, source, settings), "account", "attachment") == [("2", "JVBERi0=")]
+
+
+def test_a_file_that_turns_up_years_after_it_was_written_still_counts(spark, tables, settings):
+    stream_delivery_state(spark, tables.add(send_replies=[reply(1, "7")]), settings)
+    folder = tables.add(send_replies=[reply(2, "8")])
+    os.utime(max(Path(folder, "send_replies.parquet").iterdir()), (1e9, 1e9))
+    assert values(stream_delivery_state(spark, folder, settings), "cu_id") == ["7", "8"]
