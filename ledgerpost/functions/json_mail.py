@@ -18,3 +18,8 @@ def json_mail(sender: Column, reply_to: Column, recipient: Column, subject: Colu
     """A mail whose further fields are ``content``: ``html`` or ``text``, and any ``attachments``."""
     fields = {"from": sender, "reply_to": reply_to, "to": recipient, "subject": subject, **content}
     return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())))
+
+
+def first_attachment(mail: Column) -> Column:
+    """The base64 text of a mail's first attachment. Spark's JSON reader would give null for one of over 20 MB."""
+    return F.regexp_extract(mail, r'"attachments":\[\{"content":"([^"]*+)"', 1)

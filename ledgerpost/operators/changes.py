@@ -1,6 +1,5 @@
 """Applying the change feed to invoices, whatever the order in which changes arrive."""
 
-from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -34,10 +33,10 @@ def newer_than(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def in_periods(rows: DataFrame, time: Column, count: int) -> list[DataFrame]:
     """A backlog cut into at most ``count`` batches of equally many days, oldest first. The cuts reach the scan."""
-    first, last = rows.agg(F.min(time).cast("date"), F.max(time).cast("date")).first()
+    day = F.unix_date(time.cast("date"))
+    first, last = rows.agg(F.min(day), F.max(day)).first()
     if first is None:
         return []
-    days = (last - first).days + 1
-    starts = sorted({first + timedelta(days * step // count) for step in range(count)})
-    periods = [*((time >= start) & (time < end) for start, end in pairwise(starts)), time >= starts[-1]]
-    return [rows.where(period) for period in periods]
+    days = sorted({first + (last - first + 1) * step // count for step in range(count + 1)})
+    cuts = [F.date_from_unix_date(F.lit(number)) for number in days]
+    return [rows.where((time >= start) & (time < end)) for start, end in pairwise(cuts)]

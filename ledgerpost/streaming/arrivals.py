@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerpost.functions.json_mail import first_attachment
 from ledgerpost.operators.balances import BALANCE_ROW, balance_rows
 from ledgerpost.operators.messages import JSON, address_statements
 from ledgerpost.plans.statement_runs import queue_statements, queued_statements
@@ -43,5 +44,5 @@ def stream_statement_arrivals(spark: SparkSession, source: Source, settings: Set
         "path",
         F.col("modification_time").alias("arrived_at"),
         "subject",
-        F.get_json_object("payload", "$.attachments[0].content").alias("attachment"),
+        first_attachment(F.col("payload")).alias("attachment"),
     )

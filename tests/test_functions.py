@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerpost.errors import describe, redact
 from ledgerpost.functions import encoding, mime, money, names, times
+from ledgerpost.functions.json_mail import first_attachment, json_mail, pdf_attachment
 from ledgerpost.functions.log_lines import run_date_of
 from ledgerpost.functions.templates import escape_html, fill, fill_column
 from ledgerpost.session import configured
@@ -125,6 +126,15 @@ def test_envelope_holds_the_whole_mail(spark):
     assert json.loads(envelope) == {"raw": base64.urlsafe_b64encode(text.encode()).decode()}
 
 
+def test_very_large_attachments_can_be_read_back(spark):
+    content = F.repeat(F.col("id").cast("string"), 16_000_000).cast("binary")
+    decoy = F.lit('"attachments":[{"content":"decoy"')
+    as_json = json_mail(*[decoy] * 4, attachments=F.array(pdf_attachment(F.lit("a.pdf"), content)))
+    from_json = encoding.decode_base64(first_attachment(as_json))
+    from_envelope = mime.open_envelope(mime.raw_envelope(content)).cast("binary")
+    assert tuple(spark.range(1).select(from_json == content, from_envelope == content).first()) == (True, True)
+
+
 def test_credentials_are_masked():
     # The credentials are made up for this test.
     assert redact("jdbc:x://ann:pw1@db;Password={a;b};token=t0k&x=1") == "jdbc:x://***@db;Password=***;token=***&x=1"
