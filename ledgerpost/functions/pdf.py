@@ -20,7 +20,7 @@ def has_end_mark(content: Column) -> Column:
 
 def titled_account(content: Column) -> Column:
     """The account in the first statement title; null without one, or if it is not UTF-8."""
-    # Latin-1 maps bytes to characters one to one, so the search cannot trip over binary streams.
-    found = F.regexp_substr(F.decode(content, "ISO-8859-1"), F.lit(rf"\Q{TITLE_START}\E[^)]*+\)"))
-    account = F.regexp_extract(found, rf"(?s)\A.{{{len(TITLE_START)}}}(.*)\)\z", 1)
-    return F.try_validate_utf8(F.encode(account, "ISO-8859-1").cast("string"))
+    # These functions search byte by byte and decode nothing, so binary streams cannot trip them.
+    before = F.substring_index(content.cast("string"), TITLE_START, 1)
+    after = F.substr(content, F.octet_length(before) + len(TITLE_START) + 1).cast("string")
+    return F.when(after.contains(")"), F.try_validate_utf8(F.substring_index(after, ")", 1)))

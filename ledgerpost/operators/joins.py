@@ -1,16 +1,21 @@
 """Joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpost.session import fan_out_rows, group_rows, salt_count
+from ledgerpost.session import broadcast_bytes, fan_out_rows, group_rows, salt_count
 from ledgerpost.workspace import Staged, stage
 
 # How often a key of the critical size is expected to show in the draw that looks for such keys.
 _EXPECTED_SIGHTINGS = 100
 
+# The size of Spark's bitmaps, and a filling at which one unwanted row in sixteen gets through.
+_PAGE_BYTES = 4096
+_KEYS_PER_PAGE = 2048
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with few rows per key, leaving hot keys to adaptive execution. Nulls are equal.
@@ -46,10 +51,13 @@ def balanced_join(rows: DataFrame, table: Staged, key: str, how: str = "inner")
 def fan_out(wide: DataFrame, takers: Staged, key: str) -> DataFrame:
     """Join wide rows, one per key, to the distinct narrow rows that want them.
 
-    Few takers are broadcast, so the wide rows stay where they are read; many meet them in one
-    shuffle, which wide rows that are bucketed by the key skip. A key with more takers than one task
-    should serve is salted. Adaptive execution would miss it, as only the join's output is large.
+    Few takers are broadcast, so the wide rows stay where they are read. Many meet them in one
+    shuffle, which most unwanted wide rows never enter, and which those bucketed by the key skip.
+    A key with more takers than one task should serve is salted; adaptive execution would miss it,
+    as only the join's output is large.
     """
+    if not takers.is_small:
+        wide = possibly_wanted(wide, takers, key)
     limit = fan_out_rows(wide.sparkSession)
     if takers.count > limit:
         crowded = crowded_keys(takers.rows, [key], limit)
@@ -59,6 +67,20 @@ def fan_out(wide: DataFrame, takers: Staged, key: str) -> DataFrame:
     return takers.join_side().join(wide, key)
 
 
+def possibly_wanted(rows: DataFrame, takers: Staged, key: str) -> DataFrame:
+    """All rows whose key a taker has, and a few more, found without shuffling the rows.
+
+    Each wanted key sets one bit in a broadcast bitmap, which is never larger than a broadcast may be.
+    """
+    pages = min(ceil(takers.count / _KEYS_PER_PAGE), broadcast_bytes(rows.sparkSession) // _PAGE_BYTES)
+    if not pages:
+        return rows
+    page, bit = F.pmod(F.xxhash64(key), pages), F.pmod(F.hash(key), 8 * _PAGE_BYTES)
+    bitmap = takers.rows.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    return rows.join(F.broadcast(bitmap), (page == F.col("_page")) & (F.getbit(byte, bit % 8) == 1), "left_semi")
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> Staged:
     """The keys that may have more than ``limit`` rows, each with the number of ``_shares`` to divide it into.
 
