@@ -35,6 +35,13 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toUri().getPath()
 
 
+def sees_all_names(spark: SparkSession, folder: str) -> bool:
+    """False for a mounted folder if Spark was started without a UTF-8 locale: it then overlooks non-ASCII names."""
+    system, _ = _locate(spark, folder)
+    encoding = _java(spark, "java.lang.System").getProperty("sun.jnu.encoding")
+    return system.getUri().getScheme() != "file" or encoding == "UTF-8"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _locate(spark, path)
     return system.exists(target)

@@ -1,5 +1,6 @@
 """Folders of real files, read as the tables ``statement_files`` and ``mail_log``."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -15,6 +16,8 @@ from ledgerpost.settings import DEFAULTS
 from ledgerpost.sources.tables import file_stream
 from ledgerpost.workspace import stage
 
+logger = logging.getLogger(__name__)
+
 _FILES_PER_TASK = 2000
 
 _FILE_OPTIONS = {
@@ -57,6 +60,8 @@ class StatementFolder:
 
     def _scan(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         filesystem.make_folder(spark, self.folder)
+        if not filesystem.sees_all_names(spark, self.folder):
+            logger.warning("Files with accents in their names will seem missing; start Spark with LC_ALL=C.UTF-8")
         return reader.load(filesystem.literal_pattern(self.folder), "binaryFile", _FILE_COLUMNS, **_FILE_OPTIONS)
 
     def _as_table(self, scan: DataFrame) -> DataFrame:
