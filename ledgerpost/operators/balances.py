@@ -118,7 +118,7 @@ def ids_in_group(accounts: DataFrame, group_code: str) -> DataFrame:
 
 def first_balances(balances: DataFrame, count: int, order: str) -> DataFrame:
     """The first balance rows in one of the ``ORDERS``, with their ``position``."""
-    return first_rows(balances, ORDERS[order], count, "position")
+    return first_rows(balances, ORDERS[order], count)
 
 
 def sendable(balances: DataFrame) -> DataFrame:

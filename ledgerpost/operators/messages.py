@@ -1,7 +1,7 @@
 """From balance rows to finished mails, in the three forms that mail services take."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,14 +92,20 @@ def message_id(purpose: str, day: Column, key: Sequence[str]) -> Column:
     return F.sha2(F.to_json(F.struct(F.lit(purpose).alias("purpose"), day.alias("day"), *key)), 256)
 
 
-def address_statements(balances: DataFrame, settings: Settings, redirect_to: str | None = None) -> DataFrame:
+def address_statements(balances: DataFrame, settings: Settings) -> DataFrame:
     """Give the balance rows of a run their ``p_grp_code``, ``recipient``, ``message_id`` and ``path``."""
-    recipient = F.col("email") if redirect_to is None else F.lit(redirect_to)
-    addressed = balances.withColumns({"p_grp_code": F.lit(settings.group_code), "recipient": recipient})
-    identity = message_id("statement", F.lit(settings.run_date), ("p_grp_code", *HOLDER, "recipient"))
+    addressed = balances.withColumns({"p_grp_code": F.lit(settings.group_code), "recipient": F.col("email")})
+    identity = message_id("statement", F.lit(settings.run_date), ("p_grp_code", *HOLDER))
     return with_expected_path(addressed.withColumn("message_id", identity), settings.statement_dir)
 
 
+def redirect_to_trial(addressed: DataFrame, settings: Settings) -> DataFrame:
+    """Address every mail to the trial address. A trial that is repeated with other settings makes new mails."""
+    tried = f"trial of {replace(settings, out_dir=None)}"
+    identity = message_id(tried, F.lit(settings.run_date), (*HOLDER, "balance_due"))
+    return addressed.withColumns({"recipient": F.lit(settings.trial_address), "message_id": identity})
+
+
 def template_values(settings: Settings) -> dict[str, Column]:
     """What each placeholder stands for in the mail about a balance row."""
     return {

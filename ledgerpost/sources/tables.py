@@ -18,7 +18,7 @@ from ledgerpost import filesystem
 from ledgerpost.errors import SourceError, describe
 from ledgerpost.schemas import SCHEMAS, TIME
 from ledgerpost.session import batch_bytes, side_by_side
-from ledgerpost.sinks.tables import Table
+from ledgerpost.sinks.tables import KeyedTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -77,12 +77,15 @@ class Catalog:
 
 @dataclass(frozen=True)
 class Stored:
-    """A table that another job has written as a whole, such as ``<out_dir>/tables/clean_invoices``."""
+    """A table that a job keeps in ``<out_dir>/tables``: ``ledger``, ``clean_invoices``, ``statement_files``."""
 
     folder: str
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return Table(spark, self.folder).read()
+        if name != "inv_head":
+            return Table(spark, self.folder).read()
+        invoices = KeyedTable(spark, self.folder, ["inv_id"]).read()
+        return invoices.where("NOT deleted") if "deleted" in invoices.columns else invoices
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from ledgerpost.cli import main
 from ledgerpost.jobs import JOBS
 from ledgerpost.schemas import MESSAGE
-from tests.support import values
+from tests.support import account, change, invoice, values
 
 
 @pytest.fixture(autouse=True)
@@ -35,6 +35,18 @@ def test_a_jobs_own_options_and_saving_its_result(spark, office, tmp_path):
     assert set(values(spark.read.parquet(saved), "percentile")) == {10, 75}
 
 
+def test_balances_from_the_ledger_that_another_job_keeps(spark, tables, tmp_path):
+    folder = tables.add(
+        accounts=[account("7")],
+        inv_head=[invoice("7", inv_id=1), invoice("7", inv_id=2)],
+        inv_changes=[change(1, "D", 1), change(2, "U", 2, "7", "10", "3")],
+    )
+    saved = str(tmp_path / "saved")
+    balances = ["account_balances", "--tables", folder, "--stored", "inv_head=ledger", "--save", saved]
+    assert [main(balances), main(["ledger_upsert", "--tables", folder]), main(balances)] == [1, 0, 0]
+    assert values(spark.read.parquet(saved), "balance_due") == [7]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

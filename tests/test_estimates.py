@@ -13,7 +13,7 @@ from ledgerpost.plans.balances import balance_percentiles, linked_payers
 from ledgerpost.plans.deliveries import distinct_recipients, recipients_between
 from ledgerpost.plans.predictions import payment_likelihood, send_failure_risk
 from ledgerpost.sources import read_table
-from tests.support import area_under_roc, groups_of, invoice, reply, run_sql, values
+from tests.support import account, area_under_roc, groups_of, invoice, reply, run_sql, values
 
 MAY = date(2025, 5, 1)
 
@@ -49,6 +49,12 @@ def test_linked_payers_when_the_links_do_not_fit_one_task(cramped, sample_tables
     assert values(payers, *payers.columns) == sorted(payers_by_brute_force(sample_tables))
 
 
+def test_a_chain_of_addresses_makes_one_payer(cramped, tables):
+    chain = [account(f"{number * 7 % 30:02d}", f"{number}@a.example; {number + 1}@A.example") for number in range(30)]
+    payers = linked_payers(cramped, tables.add(accounts=chain, inv_head=[invoice("05"), invoice("29")]))
+    assert values(payers, "payer_id", "payer_accounts", "payer_due") == [("00", 30, 20)] * 30
+
+
 def test_percentiles_are_real_balances_near_their_place(spark, folder):
     balances = defaultdict(list)
     for group, amount in tuples(folder, "SELECT p_grp_code, open_amount FROM {{group_debts}} ORDER BY open_amount"):

@@ -176,6 +176,13 @@ def test_trial_runs_write_to_nobody_but_the_trial_address(spark, office, setting
     assert {path.name for path in Path(outputs.folder, "outbox").iterdir()} == {"trial_raw", "trial_mime", "trial_json"}
 
 
+def test_a_trial_makes_new_mails_only_when_the_settings_have_changed(spark, office, settings, outputs):
+    for firm in ("Acne", "Acme", "Acme"):
+        assert statement_runs.trial_run_trimmed_order(spark, office, replace(settings, firm=firm)).count() == 3
+    subjects = [read_mail(opened(payload))["subject"] for payload in values(outputs.messages("trial_raw"), "payload")]
+    assert sorted(subjects) == ["Your Invoice from Acme", "Your Invoice from Acne"]
+
+
 def test_resuming_queues_only_what_was_not_accepted(spark, office, tables, settings, outputs):
     tables.add(send_replies=[reply(1, "9"), reply(2, "10", 503), reply(3, "10", run_date=date(2025, 4, 5))])
     for _ in range(2):
