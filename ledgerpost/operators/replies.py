@@ -1,7 +1,10 @@
 """What the mail service's replies say about each message."""
 
+from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +28,18 @@ def is_refused() -> Column:
 
 def distinct_replies(replies: DataFrame) -> DataFrame:
     """Each reply once. Copies are equal throughout, so a stream need only remember their ids."""
-    return replies.dropDuplicates(["reply_id"]) if replies.isStreaming else replies.distinct()
+    return thin_copies(replies).dropDuplicates(["reply_id"]) if replies.isStreaming else replies.distinct()
+
+
+def thin_copies(replies: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together. A stream would otherwise shuffle all those of a reply to one task."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch["reply_id"].to_numpy(), return_index=True)
+            yield batch.take(first_places)
+
+    return replies.mapInArrow(thin, replies.schema)
 
 
 def timed_reply() -> Column:
