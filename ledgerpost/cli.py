@@ -157,6 +157,7 @@ def _common_options() -> ArgumentParser:
     _add(run, "trial_address", "where a trial run sends its mails")
     _add(run, "trial_size", "how many accounts a trial run takes", int)
     _add(run, "loose_keys", "yes: match ids regardless of case and trailing spaces", yes_or_no)
+    _add(run, "any_case_files", "yes: take statements whose names differ only in case", yes_or_no)
     _add(run, "escape_html", "yes: escape greetings in HTML mails", yes_or_no)
     _add(run, "follow_every", "keep a stream running and look for input this often, such as '1 minute'")
 

@@ -59,3 +59,9 @@ def match_any_case(rows: DataFrame, files: DataFrame) -> DataFrame:
             "exact_name": F.when(F.col("candidates").isNotNull(), listed),
         }
     ).drop("listed", "folded", "newest")
+
+
+def with_any_case_path(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The same rows, with the ``path`` of the file that ``match_any_case`` chooses, if there is one."""
+    matched = match_any_case(rows.withColumn("expected", F.col("path")), files)
+    return matched.withColumn("path", F.coalesce("path", "expected")).select(*rows.columns)

@@ -68,8 +68,8 @@ def outbox_dispatch(
 ) -> DataFrame:
     """Hand the run date's messages in one outbox to a mail service, and return all replies to them.
 
-    Replies are appended to the journal ``send_replies``, which the delivery reports can read.
-    Calling this again sends only what was neither accepted, refused for good, nor tried
+    Replies are appended to the journal ``send_replies``, which the delivery reports can read, and
+    to the day log. Calling this again sends only what was neither accepted, refused for good, nor tried
     ``attempts`` times. The mails go out in waves of ``sessions`` parallel sessions, each wave
     recorded before the next starts. Only the mails of a wave that is cut short can go out twice,
     and they then carry the same id, by which the service can drop the copy.
@@ -91,7 +91,9 @@ def outbox_dispatch(
             last_id = written()["last_id"] or last_id
 
     answered = journal.read_day(_REPLIES, day).join(messages, "message_id", "left_semi")
-    return answered.withColumn("run_date", F.lit(day)).select("message_id", *SCHEMAS["send_replies"].names)
+    replies = answered.withColumn("run_date", F.lit(day)).select("message_id", *SCHEMAS["send_replies"].names)
+    outputs.day_log().add_replies(replies.drop("message_id"), day)
+    return replies
 
 
 def _check_ready(messages: DataFrame, transport: Transport) -> None:

@@ -19,6 +19,8 @@ class Settings:
     trial_address, trial_size: where a trial run sends its mails, and for how many accounts.
     loose_keys: whether runs, and the reports on whom they bill, match ids and group codes
         regardless of case and trailing spaces, as many databases do.
+    any_case_files: whether the runs of one group take a statement whose name differs only in case,
+        as they would on a file system that ignores case.
     escape_html: whether HTML mails escape the greeting, so that it cannot become markup.
     follow_every: if given, such as ``"1 minute"``, streams keep running and look for input that often.
     """
@@ -34,6 +36,7 @@ class Settings:
     trial_address: str = "trial@acme.example"
     trial_size: int = 3
     loose_keys: bool = False
+    any_case_files: bool = False
     escape_html: bool = False
     follow_every: str | None = None
 

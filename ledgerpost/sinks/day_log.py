@@ -39,13 +39,14 @@ class DayLog:
         message = log_message("source_error", error=F.lit(error))
         self._add_now(self.journal.spark.range(1).coalesce(1), run_date, F.lit("ERROR"), message)
 
-    def add_replies(self, replies: DataFrame) -> None:
-        """Append a line for each reply of the mail service that has none yet."""
+    def add_replies(self, replies: DataFrame, run_date: date | None = None) -> None:
+        """Append a line for each reply of the mail service that has none yet. Give ``run_date`` if all share one."""
         fields = {"email": F.col("email"), "account": F.col("cu_id"), "error": F.col("error")}
         message = F.when(is_accepted(), log_message("sent", **fields)).otherwise(log_message("failed", **fields))
         level = level_of(F.when(is_accepted(), "sent").otherwise("failed"))
         entry = _entry(F.col("run_date"), F.col("replied_at"), level, message)
-        self.journal.append(distinct_replies(self.journal.unseen(replies)).select("reply_id", *entry, "run_date"))
+        fresh = distinct_replies(self.journal.unseen(replies, run_date))
+        self.journal.append(fresh.select("reply_id", *entry, "run_date"))
 
     def _add_now(self, rows: DataFrame, run_date: date, level: Column, message: Column) -> None:
         entry = _entry(F.lit(run_date), F.localtimestamp(), level, message)

@@ -102,6 +102,8 @@ def test_dispatch_records_faults_and_retries_only_the_passing_ones(spark, tables
         *[("broken", None, "lost the session of ***")] * 2,
         ("refused", 550, "No such user"),
     ]
+    logged = outputs.day_log().read().where("reply_id IS NOT NULL")
+    assert values(logged, "level") == ["ERROR", "ERROR", "ERROR", "INFO"]
     source = {"*": folder, "send_replies": Parquet(outputs.journal("send_replies").folder)}
     assert values(delivery_outcomes(spark, source, settings), "account", "status", "attempts") == [
         ("accepted", "sent", 1),

@@ -148,10 +148,10 @@ def test_wording_and_matching_follow_the_settings(spark, tables, settings):
     folder = tables.add(
         accounts=[account("a1", greeting="<Ann>", p_grp_code="Ecre ")],
         inv_head=[invoice("A1 ")],
-        statement_files=[statement("a1") | {"path": "pdf/os_a1.pdf"}],
+        statement_files=[statement("a1") | {"path": "pdf/OS_a1.PDF"}],
     )
     ours = replace(settings, firm="Birch", sender="b@birch.example", statement_dir="pdf")
-    ours = replace(ours, statement_date=date(2025, 4, 30), loose_keys=True, escape_html=True)
+    ours = replace(ours, statement_date=date(2025, 4, 30), loose_keys=True, any_case_files=True, escape_html=True)
 
     mail = json.loads(statement_runs.statement_run_json(spark, folder, ours).first().mail)
     assert (mail["from"], mail["subject"]) == ("b@birch.example", "Birch Statement April 30, 2025 – Balance Due $10.00")
@@ -160,6 +160,11 @@ def test_wording_and_matching_follow_the_settings(spark, tables, settings):
     assert read_mail(reworded.first().payload)["body"] == "<Ann> owes $10.00"
 
 
+def test_a_missing_file_keeps_its_expected_path_when_case_is_ignored(spark, office, settings, outputs):
+    statement_runs.statement_run_raw(spark, office, replace(settings, any_case_files=True))
+    assert ("invoices/os_2.pdf", "missing") in values(outputs.group_report("not_queued_raw").read(), "path", "status")
+
+
 def test_trial_runs_write_to_nobody_but_the_trial_address(spark, office, settings, outputs):
     trial = replace(settings, trial_address="desk@acme.example", trial_size=4)
     by_number = statement_runs.trial_run_trimmed_order(spark, office, trial)
