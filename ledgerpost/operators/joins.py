@@ -56,15 +56,13 @@ def fan_out(wide: DataFrame, takers: Staged, key: str) -> DataFrame:
     A key with more takers than one task should serve is salted; adaptive execution would miss it,
     as only the join's output is large.
     """
-    if not takers.is_small:
-        wide = possibly_wanted(wide, takers, key)
     limit = fan_out_rows(wide.sparkSession)
     if takers.count > limit:
         crowded = crowded_keys(takers.rows, [key], limit)
         if crowded.count:
-            dealt, copied = _salted(takers.rows, wide, key, crowded)
+            dealt, copied = _salted(takers.rows, possibly_wanted(wide, takers, key), key, crowded)
             return dealt.hint(takers.shuffled_join).join(copied, [key, "_salt"]).drop("_salt")
-    return takers.join_side().join(wide, key)
+    return takers.join_side().join(wide if takers.is_small else possibly_wanted(wide, takers, key), key)
 
 
 def possibly_wanted(rows: DataFrame, takers: Staged, key: str) -> DataFrame:

@@ -20,6 +20,9 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "3",
 }
 
+# Thousands of tiny Spark jobs gain nothing from heavy compilation.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,10 +31,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*,2]",
         {
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:TieredStopAtLevel=1 "
-            "-XX:ReservedCodeCacheSize=512m",
-            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {QUICK_JVM}",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
