@@ -1,5 +1,6 @@
 """Working off an outbox: proving what its messages say, and handing them to the mail service."""
 
+import logging
 from itertools import batched
 from urllib.parse import unquote
 
@@ -24,6 +25,8 @@ from ledgerpost.sinks.transports import Transport
 from ledgerpost.sources import Source, read_tables
 from ledgerpost.workspace import measured, scratch_scope, stage
 
+logger = logging.getLogger(__name__)
+
 _REPLIES = StructType([MESSAGE["message_id"], *(it for it in SCHEMAS["send_replies"] if it.name != "run_date")])
 
 # Each run date has its own range of reply ids.
@@ -77,6 +80,8 @@ def outbox_dispatch(
     outputs, day = Outputs.of(spark, settings), settings.run_date
     journal, messages = outputs.journal("send_replies", "reply_id"), outputs.messages(outbox)
     _check_ready(messages, transport)
+    if messages.isEmpty():
+        logger.warning("The outbox %s holds no messages for %s", outbox, day)
 
     earlier = journal.read_day(_REPLIES, day)
     done = F.bool_or(is_accepted() | is_refused()) | (F.count("*") >= attempts)

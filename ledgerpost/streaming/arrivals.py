@@ -35,7 +35,7 @@ def stream_statement_arrivals(spark: SparkSession, source: Source, settings: Set
         )
         unused.append_day(unused.unseen(problems, settings.run_date), settings.run_date)
 
-    def take(files: DataFrame, _batch: int) -> None:
+    def take(files: DataFrame) -> None:
         side_by_side(spark, lambda: queue_statements(due, files, outbox, JSON, settings), lambda: report(files))
 
     run_stream(arrivals, take, f"statement_arrivals/{outputs.run_path}", outputs)

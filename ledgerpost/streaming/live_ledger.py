@@ -41,7 +41,7 @@ def stream_account_balances(spark: SparkSession, source: Source, settings: Setti
     name = f"live_balances/{outputs.group_path}"
     table = outputs.keyed_table(name, *HOLDER, schema=balances(totals).schema)
 
-    def take(changed: DataFrame, _batch: int) -> None:
+    def take(changed: DataFrame) -> None:
         # Staging reads all of the batch, and so saves all of its state, even if no account wants it.
         table.upsert(balances(stage(changed).join_side()))
 
@@ -62,7 +62,7 @@ def stream_ledger_changes(spark: SparkSession, source: Source, settings: Setting
         ledger.replace(as_unchanged(open_invoices(invoices)))
     if not amounts.exists:
         amounts.replace(_summed(_entries(ledger.read(), 1)))
-    run_stream(changes, lambda rows, _batch: apply_changes(ledger, amounts, rows), "open_amounts", outputs)
+    run_stream(changes, lambda rows: apply_changes(ledger, amounts, rows), "open_amounts", outputs)
     return amounts.read()
 
 

@@ -83,7 +83,7 @@ def stream_log_monitor(spark: SparkSession, source: Source, settings: Settings =
     parts = outputs.keyed_table("log_stretches", "log_file", "stretch", schema=stretches.schema)
     counts = outputs.keyed_table("log_monitor", "log_file", schema=per_file(stretches).schema)
 
-    def take(changed: DataFrame, _batch: int) -> None:
+    def take(changed: DataFrame) -> None:
         news = stage(changed)
         parts.upsert(news.rows)
         counts.upsert(per_file(parts.read(only=news.join_side().select("log_file"))))

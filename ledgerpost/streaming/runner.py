@@ -13,18 +13,23 @@ _OPTION = "spark.sql.streaming"
 _CLASS = "org.apache.spark.sql.execution.streaming"
 
 
-def run_stream(rows: DataFrame, take: Callable[[DataFrame, int], None], name: str, outputs: Outputs) -> None:
-    """Call ``take`` with the new or changed rows and the number of each batch, from the checkpoint ``name`` on.
+def run_stream(rows: DataFrame, take: Callable[[DataFrame], None], name: str, outputs: Outputs) -> None:
+    """Call ``take`` with the new or changed rows of each batch, from the checkpoint ``name`` on.
 
-    After a stop the last batch may come again under the same number, so ``take`` must bear replays.
+    After a stop the last batch may come again, so ``take`` must bear replays.
     What it stages is freed after each batch.
     """
+
+    def take_batch(batch: DataFrame, _number: int) -> None:
+        with scratch_scope():
+            take(batch)
+
     spark, interval = rows.sparkSession, outputs.settings.follow_every
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", outputs.checkpoint(name))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .foreachBatch(scratch_scope()(take))
+        .foreachBatch(take_batch)
     )
     with configured(spark, _stream_options(spark, keeps_running=bool(interval))):
         query = writer.start()
@@ -41,7 +46,7 @@ def keep_table(totals: DataFrame, name: str, key: list[str], settings: Settings)
     """
     outputs = Outputs.of(totals.sparkSession, settings)
     table = outputs.keyed_table(name, *key, schema=totals.schema)
-    run_stream(totals, lambda rows, _batch: table.upsert(rows), name, outputs)
+    run_stream(totals, table.upsert, name, outputs)
     return table.read()
 
 

@@ -112,6 +112,11 @@ def test_dispatch_records_faults_and_retries_only_the_passing_ones(spark, tables
     ]
 
 
+def test_dispatch_of_an_empty_outbox_says_so(spark, settings, tmp_path, caplog):
+    assert outbox_dispatch(spark, RecordingService(tmp_path), settings, outbox="mistyped").isEmpty()
+    assert "The outbox mistyped holds no messages for 2025-05-05" in caplog.text
+
+
 @pytest.fixture
 def relay(monkeypatch):
     monkeypatch.setattr(smtplib, "SMTP", MagicMock())
