@@ -75,8 +75,8 @@ class Table:
         if written()["count"]:
             self._publish(name)
 
-    def _scan(self, *names: str) -> DataFrame:
-        return filesystem.read_parquet(self.spark, self.schema, *(f"{self.folder}/{name}" for name in names))
+    def _scan(self, *names: str, schema: StructType | None = None) -> DataFrame:
+        return filesystem.read_parquet(self.spark, schema or self.schema, *(f"{self.folder}/{name}" for name in names))
 
 
 class BatchTable(Table):
@@ -146,7 +146,8 @@ class KeyedTable(Table):
         whole = wanted(self._scan(*self.current[:1]))
         if len(self.current) <= 1:
             return whole
-        upserts = wanted(self._upserts(whole.schema))
+        marked = StructType(list(whole.schema)).add("_removed", "boolean").add("_turn", "integer")
+        upserts = wanted(self._scan(*self.current[1:], schema=marked))
         values = F.struct(*(name for name in whole.columns if name not in self.key), "_removed")
         latest = upserts.groupBy(*self.key).agg(F.max_by(values, "_turn").alias("latest")).select(*self.key, "latest.*")
         untouched = lookup(whole, upserts.select(*self.key), self.key, "left_anti")
@@ -164,12 +165,7 @@ class KeyedTable(Table):
         if not self.exists:
             self._publish(self._write(rows.where(~removed), _WHOLE + suffix))
             return
-        self._add_unless_empty(rows.withColumn("_removed", removed), _PART + suffix)
+        marked = rows.withColumns({"_removed": removed, "_turn": F.lit(len(self.current))})
+        self._add_unless_empty(marked, _PART + suffix)
         if len(self.current) > 1 + self.most_upserts:
             self._publish(self._write(self.read().hint("rebalance"), _WHOLE + suffix))
-
-    def _upserts(self, schema: StructType) -> DataFrame:
-        """All upserted rows, each with whether it ``_removed`` its key and with the ``_turn`` of its upsert."""
-        marked = StructType(list(schema)).add("_removed", "boolean")
-        scans = [filesystem.read_parquet(self.spark, marked, f"{self.folder}/{name}") for name in self.current[1:]]
-        return reduce(DataFrame.union, [scan.withColumn("_turn", F.lit(turn)) for turn, scan in enumerate(scans)])
