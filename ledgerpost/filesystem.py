@@ -1,10 +1,13 @@
 """Small operations on any file system that the session can reach.
 
 PySpark has no public handle on Hadoop's file systems; this is the only module that calls the JVM.
+Python tasks cannot call it, and reach the same folders through Arrow's file systems.
 """
 
 import re
+from urllib.parse import unquote, urlsplit
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,6 +38,20 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toUri().getPath()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The address of a path with its scheme and host, by which tasks find the same place."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString()
+
+
+def in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a ``full_uri`` and the path within it. A scheme that Arrow does not know is an error."""
+    parts = urlsplit(uri)
+    if parts.scheme == "file":
+        return fs.LocalFileSystem(), unquote(parts.path)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def sees_all_names(spark: SparkSession, folder: str) -> bool:
     """False for a mounted folder if Spark was started without a UTF-8 locale: it then overlooks non-ASCII names."""
     system, _ = _locate(spark, folder)

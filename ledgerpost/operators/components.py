@@ -1,36 +1,37 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpost.operators.joins import lookup
-from ledgerpost.session import group_rows
 from ledgerpost.workspace import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give every ``node`` that ``links(node, neighbour)`` ties to another a ``component`` label.
+    """Give every ``node`` that ``links(node, neighbour)`` ties to another a ``component``: one of its nodes.
 
     In each pass every node merges into the first of itself and its neighbours in a fresh
-    pseudo-random order. The graph shrinks by a constant factor whatever its shape, so long chains
-    take logarithmically many passes. Neighbours are only ever reduced by ``min``, so no task holds
-    all those of a hub. Passes end once the remaining links have been counted and fit one task.
+    pseudo-random order, until no link is left. The graph shrinks by a constant factor whatever its
+    shape, so long chains take logarithmically many passes. Neighbours are only ever reduced by
+    ``min``, so no task holds all those of a hub.
     """
     merges = []
     graph = stage(_simplify(links))
-    while graph.count > group_rows(links.sparkSession):
-        merged = stage(_merge_targets(graph.rows, seed=len(merges))).rows
-        merges.append(merged)
-        graph = stage(_simplify(_relabel(_relabel(graph.rows, merged, "node"), merged, "neighbour")))
+    while graph.count:
+        merges.append(stage(_merge_targets(graph.rows, seed=len(merges))))
+        targets = merges[-1].join_side()
+        graph = stage(_simplify(relabel(relabel(graph.rows, targets, "node"), targets, "neighbour")))
+
+    labels = merges.pop() if merges else graph
+    for merged in reversed(merges):
+        labels = merged.narrowed(relabel(merged.rows, labels.join_side(), "component"))
+    return labels.rows.toDF("node", "component")
 
-    remainder = graph.rows.toDF("node", "component")
-    labels = remainder.coalesce(1).mapInArrow(_union_find, remainder.schema) if graph.count else remainder
-    while merges:
-        labels = _relabel(merges.pop(), labels, "component")
-    return labels
+
+def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """Replace the nodes in a column by their labels; those without one stay."""
+    found = lookup(rows, labels.toDF(column, "label"), [column], "left")
+    return found.withColumn(column, F.coalesce("label", column)).drop("label")
 
 
 def _simplify(links: DataFrame) -> DataFrame:
@@ -44,24 +45,3 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in links.columns]
     offers = links.select(F.explode(F.array(*links.columns)).alias("node"), F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
-
-
-def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """Replace the nodes in a column by their labels; those without one stay."""
-    found = lookup(rows, labels.toDF(column, "label"), [column], "left")
-    return found.withColumn(column, F.coalesce("label", column)).drop("label")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
-
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    links = pa.Table.from_batches(batches)
-    for one, other in zip(*(end.to_pylist() for end in links.columns)):
-        parents[root(one)] = root(other)
-    yield pa.record_batch([list(parents), [root(node) for node in parents]], links.schema)

@@ -88,7 +88,7 @@ class Staged:
 
 
 def stage(rows: DataFrame, rows_per_file: int = 0) -> Staged:
-    """Compute rows of plain, unnested columns once, measure them, and continue from a copy in the shared folder.
+    """Compute rows of plain values and arrays of numbers once, measure them, and continue from a shared copy.
 
     The copy survives lost executors. Unlike a checkpoint it is columnar, so later steps read
     only the columns they need, and their joins are planned from its true size.
@@ -96,7 +96,8 @@ def stage(rows: DataFrame, rows_per_file: int = 0) -> Staged:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    width = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *texts])
+    arrays = [f"8L * coalesce(array_size(`{name}`), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
+    width = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *texts, *arrays])
     observed, sizes = measured(rows, count="count(1)", bytes_in_memory=f"coalesce(sum({width}), 0)")
     observed.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return Staged(read_parquet(spark, rows.schema, folder), **sizes())
