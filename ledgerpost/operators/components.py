@@ -1,24 +1,24 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpost.operators.joins import lookup
-from ledgerpost.workspace import stage
+from ledgerpost.workspace import Staged, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` that ``links(node, neighbour)`` ties to another a ``component``: one of its nodes.
 
-    In each pass every node merges into the first of itself and its neighbours in a fresh
-    pseudo-random order, until no link is left. The graph shrinks by a constant factor whatever its
-    shape, so long chains take logarithmically many passes. Neighbours are only ever reduced by
-    ``min``, so no task holds all those of a hub.
+    In each pass every node merges into the first node within two links of it, in a fresh pseudo-random
+    order, until no link is left. A star goes in one pass, and any graph shrinks by a constant factor, so
+    long chains take logarithmically many. Neighbours are only ever reduced by ``min``, so no task holds
+    all those of a hub.
     """
     merges = []
     graph = stage(_simplify(links))
     while graph.count:
-        merges.append(stage(_merge_targets(graph.rows, seed=len(merges))))
+        merges.append(stage(_merge_targets(graph, seed=len(merges))))
         targets = merges[-1].join_side()
         graph = stage(_simplify(relabel(relabel(graph.rows, targets, "node"), targets, "neighbour")))
 
@@ -41,7 +41,12 @@ def _simplify(links: DataFrame) -> DataFrame:
     return ordered.where("node != neighbour").distinct()
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in links.columns]
-    offers = links.select(F.explode(F.array(*links.columns)).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
+def _merge_targets(graph: Staged, seed: int) -> DataFrame:
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("id"))
+
+    both_ways = graph.rows.union(graph.rows.select("neighbour", "node"))
+    first = F.min(F.least(ranked("node"), ranked("neighbour")))["id"]
+    firsts = both_ways.groupBy("neighbour").agg(first.alias("first"))
+    offers = lookup(both_ways, Staged(firsts, 2 * graph.count, 2 * graph.bytes_in_memory).join_side(), ["neighbour"])
+    return offers.groupBy("node").agg(F.min(ranked("first"))["id"].alias("component"))

@@ -87,14 +87,15 @@ class Staged:
         return self.rows.hint("broadcast" if self.is_small else self.shuffled_join)
 
 
-def stage(rows: DataFrame, rows_per_file: int = 0) -> Staged:
+def stage(rows: DataFrame, rows_per_file: int = 0, into: str | None = None) -> Staged:
     """Compute rows of plain values and arrays of numbers once, measure them, and continue from a shared copy.
 
     The copy survives lost executors. Unlike a checkpoint it is columnar, so later steps read
-    only the columns they need, and their joins are planned from its true size.
+    only the columns they need, and their joins are planned from its true size. To outlast the
+    current ``scratch_scope``, it can go ``into`` a ``scratch_folder`` that was made before.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = into or scratch_folder(spark)
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
     arrays = [f"8L * coalesce(array_size(`{name}`), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
     width = " + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *texts, *arrays])
