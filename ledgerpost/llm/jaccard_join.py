@@ -1,31 +1,31 @@
 """Groups of documents that are linked by the Jaccard similarity of their word shingles.
 
 PartEnum puts any two similar documents in a common bucket. A bucket can be huge, so its pairs are never
-listed. Each document is first compared with two likely partners, which joins nearly all copies. After
-that, a bucket matters only while it holds several components, and a document only while enough of its
-shingles occur in other components. From what is left, growing numbers of pivots are compared with the
-rest of their bucket and leave it, until no bucket matters. The components are exactly those of all links.
+listed. Of equal sets one stands for all. Each is first compared with two likely partners, which joins most
+near copies. After that, a bucket matters only while it holds several components, and a document only while
+enough of its shingles occur in other components. From what is left, growing numbers of pivots are compared
+with the rest of their bucket and leave it, until no bucket matters. The components are those of all links.
 """
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpost.filesystem import read_parquet
 from ledgerpost.llm.hashing import uniform
-from ledgerpost.llm.part_enum import PartEnum, shared_buckets
-from ledgerpost.llm.shingles import set_sizes, shingle_sets
+from ledgerpost.llm.part_enum import PartEnum, find_candidates
+from ledgerpost.llm.set_tiles import is_enough, links_to_pivots
+from ledgerpost.llm.shingles import shingle_sets
 from ledgerpost.operators.components import connected_components, relabel
 from ledgerpost.operators.joins import lookup
-from ledgerpost.session import configured
+from ledgerpost.session import broadcast_bytes, configured
 from ledgerpost.workspace import Staged, scratch_folder, scratch_scope, stage
 
 # How many more pivots a bucket gets in each pass than in the one before.
-_PIVOT_GROWTH = 16
+_PIVOT_GROWTH = 64
 
-# Every step ends in a staged table, after which its shuffle files serve nothing.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Dozens of tables are broadcast one after the other, and stay in memory until they are collected as garbage.
+_MOST_BROADCAST_BYTES = 16 * 2**20
 
 
 def similarity_components(docs: DataFrame, width: int = 5, scheme: PartEnum = PartEnum()) -> DataFrame:
@@ -40,9 +40,18 @@ def similarity_components(docs: DataFrame, width: int = 5, scheme: PartEnum = Pa
     document that links wherever one of their texts does. Other columns are ignored, and an empty
     table gives no rows.
     """
-    texts = _texts(docs)
-    sized = lookup(set_sizes(texts, width), _followers(texts, width, scheme).join_side(), ["doc"], "left")
-    return sized.selectExpr("doc AS doc_id", "n_shingles", "coalesce(leader, doc) AS component_id")
+    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
+    result_folder = scratch_folder(spark)
+    with scratch_scope(), configured(spark, _options(spark)):
+        sizes, suspects, buckets = find_candidates(texts, width, scheme)
+        sets = stage(shingle_sets(texts.join(suspects.join_side(), "doc", "left_semi"), width)).rows
+        labels = _label_components(buckets, suspects, sets, scheme.percent)
+
+        leaders = labels.narrowed(labels.rows.groupBy("component").agg(F.min("doc").alias("leader")))
+        led = labels.narrowed(lookup(labels.rows, leaders.join_side(), ["component"]).select("doc", "leader"))
+        result = lookup(sizes, led.join_side(), ["doc"], "left")
+        columns = "doc AS doc_id", "size AS n_shingles", "coalesce(leader, doc) AS component_id"
+        return stage(result.selectExpr(*columns), into=result_folder).rows
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, scheme: PartEnum = PartEnum()) -> DataFrame:
@@ -50,9 +59,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, scheme: PartEnum = Par
 
     Of rows that repeat such an id one stays, the first by its hash. Rows without an id all stay.
     """
-    followers = _followers(_texts(docs), width, scheme).join_side().selectExpr("doc AS doc_id")
-    kept = docs.join(followers, "doc_id", "left_anti").select(*docs.columns)
-    repeated = stage(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    found = similarity_components(docs, width, scheme)
+    followers = stage(found.where("doc_id != component_id").select("doc_id"))
+    kept = docs.join(followers.join_side(), "doc_id", "left_anti").select(*docs.columns)
+    repeated = stage(found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").drop("count"))
     if not repeated.count:
         return kept
     row = F.struct(*docs.columns)
@@ -61,57 +71,44 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, scheme: PartEnum = Par
     return once.unionByName(kept.join(repeated.join_side(), "doc_id", "left_anti"))
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
+def _options(spark: SparkSession) -> dict[str, str]:
+    return {
+        "spark.ledgerpost.broadcastBytes": str(min(broadcast_bytes(spark), _MOST_BROADCAST_BYTES)),
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+        # Every step ends in a staged table, after which its shuffle files serve nothing.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
 
 
-def _followers(texts: DataFrame, width: int, scheme: PartEnum) -> Staged:
-    """Every ``doc`` that is not the ``leader`` of its component. The tables needed to find them are freed."""
-    spark = texts.sparkSession
-    folder = scratch_folder(spark)
-    with scratch_scope(), configured(spark, _FREE_SHUFFLES):
-        labels = _label_components(texts.where("doc IS NOT NULL"), width, scheme)
-        leaders = labels.narrowed(labels.rows.groupBy("component").agg(F.min("doc").alias("leader")))
-        followers = lookup(labels.rows, leaders.join_side(), ["component"]).where("doc != leader").drop("component")
-        followers.write.mode("append").parquet(folder)
-    return stage(read_parquet(spark, followers.schema, folder))
-
+def _label_components(all_buckets: DataFrame, suspects: Staged, all_sets: DataFrame, percent: int) -> Staged:
+    """The ``component`` of every ``doc`` among the suspects."""
+    originals = stage(all_sets.groupBy("digest").agg(F.min("doc").alias("doc"))).join_side()
+    copies = lookup(all_sets.selectExpr("digest", "doc AS node"), originals, ["digest"]).select("node", "doc")
+    buckets = stage(all_buckets.join(originals, "doc", "left_semi").select("bucket", "doc").distinct()).rows
+    sets = all_sets.select("doc", "features")
 
-def _label_components(texts: DataFrame, width: int, scheme: PartEnum) -> Staged:
-    """The ``component`` of every ``doc`` that is in some bucket."""
-    buckets = stage(shared_buckets(texts, width, scheme)).rows
-    labels = stage(buckets.selectExpr("doc", "doc AS component").distinct())
-    sets = stage(shingle_sets(texts.join(labels.join_side(), "doc", "left_semi"), width)).rows
-
-    pairs = _likely_pairs(buckets)
+    labels = suspects.narrowed(suspects.rows.withColumn("component", F.col("doc")))
+    compared = stage(lookup(_around_likely_partners(buckets), labels.join_side(), ["doc"]))
     for attempt in count(1):
-        labels = _merged(labels, _verified(stage(pairs), sets, scheme.percent))
+        links = links_to_pivots(compared, sets, percent)
+        labels = _merged(labels, links.union(copies) if attempt == 1 else links)
         members = _in_mixed_buckets(lookup(buckets, labels.join_side(), ["doc"]))
-        if not members.count or not (linkable := _linkable(members, sets, scheme.percent)).count:
+        if not members.count or not (linkable := _linkable(members, sets, percent)).count:
             return labels
-        members = _choose_pivots(lookup(members.rows, linkable.join_side(), ["doc"]), scheme.percent, attempt)
-        pairs = _pivot_pairs(members, scheme.percent)
-        buckets = members.rows.where("NOT is_pivot").select("bucket", "doc")
-
-
-def _likely_pairs(buckets: DataFrame) -> DataFrame:
-    """Each ``doc`` with the first member, as ``pivot``, of its smallest and of its largest bucket."""
-    heads = stage(buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc").alias("id")))
-    offers = lookup(buckets, heads.join_side(), ["bucket"]).where("doc != id")
-    head = F.struct("size", "id")
-    pivots = F.array_distinct(F.array(F.min(head)["id"], F.max(head)["id"]))
-    pairs = offers.groupBy("doc").agg(pivots.alias("pivots")).select("doc", F.explode("pivots").alias("pivot"))
-    return pairs.selectExpr("doc", "doc AS component", "pivot", "pivot AS pivot_component")
+        compared = _with_pivots(lookup(members.rows, linkable.join_side(), ["doc"]), percent, attempt)
+        if not compared.count:
+            return labels
+        buckets = compared.rows.where("NOT is_pivot").select("bucket", "doc")
 
 
-def _verified(pairs: Staged, sets: DataFrame, percent: int) -> DataFrame:
-    """The links between components that those pairs make whose sets are similar."""
-    as_pivots = sets.toDF("pivot", "pivot_features")
-    pivots = stage(as_pivots.join(pairs.narrowed(pairs.rows.select("pivot").distinct()).join_side(), "pivot"))
-    compared = lookup(sets.join(pairs.join_side(), "doc"), pivots.join_side(), ["pivot"])
-    overlap = F.array_size(F.array_intersect("features", "pivot_features"))
-    similar = _is_enough(overlap, F.array_size("features") + F.array_size("pivot_features"), percent)
-    return compared.where(similar).selectExpr("component AS node", "pivot_component AS neighbour")
+def _around_likely_partners(buckets: DataFrame) -> DataFrame:
+    """Put each ``doc`` with the first members of its smallest and of its largest bucket, which become pivots."""
+    heads = buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min("doc").alias("first"))
+    offers = lookup(buckets, stage(heads.where("members > 1")).join_side(), ["bucket"]).where("doc != first")
+    head = F.struct("members", "first")
+    chosen = offers.groupBy("doc").agg(F.explode(F.array(F.min(head)["first"], F.max(head)["first"])).alias("bucket"))
+    members = chosen.select("bucket", F.explode(F.array("doc", "bucket")).alias("doc")).distinct()
+    return members.withColumn("is_pivot", F.col("doc") == F.col("bucket"))
 
 
 def _merged(labels: Staged, links: DataFrame) -> Staged:
@@ -127,22 +124,21 @@ def _in_mixed_buckets(members: DataFrame) -> Staged:
 
 
 def _linkable(members: Staged, sets: DataFrame, percent: int) -> Staged:
-    """Each ``doc`` of which enough occurs in other components to link: its ``size``, and how much is ``shared``."""
-    docs = stage(members.rows.select("doc", "component").distinct())
-    held = sets.join(docs.join_side(), "doc").selectExpr(
-        "doc", "component", "array_size(features) AS size", "explode(features) AS feature"
-    )
+    """Each ``doc`` with how much of it is ``shared`` with other components, if that is enough to link."""
+    docs = stage(members.rows.select("doc", "size", "component").distinct())
+    held = sets.join(docs.join_side(), "doc").withColumn("feature", F.explode("features"))
     spans = held.groupBy("feature").agg((F.min("component") != F.max("component")).alias("is_shared"))
     shared = lookup(held, stage(spans.where("is_shared").select("feature")).join_side(), ["feature"])
-    counted = shared.groupBy("doc").agg(F.min("size").alias("size"), F.count("*").alias("shared"))
-    return stage(counted.where(100 * F.col("shared") >= percent * F.col("size").cast("long")))
+    counted = shared.groupBy("doc", "size").agg(F.count("*").alias("shared"))
+    return stage(counted.where(100 * F.col("shared") >= percent * F.col("size")).drop("size"))
 
 
-def _choose_pivots(members: DataFrame, percent: int, attempt: int) -> Staged:
+def _with_pivots(members: DataFrame, percent: int, attempt: int) -> Staged:
     """The members that may still link within their bucket, with ``is_pivot``.
 
-    The pivots are the member that has least to itself, and a draw from those outside the bucket's
-    largest component. Once all of these have left, the bucket is settled.
+    The pivots are the bucket's typical member, which has least to itself, and a draw from those outside
+    its largest component. Once all of these have left, the bucket is settled. Buckets with the same
+    typical member mostly repeat each other, and become one.
     """
     typical = F.struct(F.col("size") - F.col("shared"), "doc")
     shares = members.groupBy("bucket", "component").agg(
@@ -155,23 +151,8 @@ def _choose_pivots(members: DataFrame, percent: int, attempt: int) -> Staged:
         F.min("typical")["doc"].alias("typical"),
     )
     mixed = lookup(members, stage(summary.where("outsiders > 0")).join_side(), ["bucket"])
-    hopeful = mixed.where(_is_enough(F.col("shared"), F.col("size") + F.col("least_size"), percent))
+    hopeful = mixed.where(is_enough(F.col("shared"), F.col("size") + F.col("least_size"), percent))
     drawn = uniform(attempt, "doc") * F.col("outsiders") < float(_PIVOT_GROWTH**attempt)
     is_pivot = (F.col("doc") == F.col("typical")) | (drawn & (F.col("component") != F.col("largest")))
-    return stage(hopeful.select(*members.columns, is_pivot.alias("is_pivot")))
-
-
-def _pivot_pairs(members: Staged, percent: int) -> DataFrame:
-    """Each pivot with the members of other components in its buckets, where sizes and shared features allow a link."""
-    pivots = members.rows.where("is_pivot").selectExpr(
-        "bucket", "doc AS pivot", "component AS pivot_component", "size AS pivot_size", "shared AS pivot_shared"
-    )
-    met = lookup(members.rows, members.narrowed(pivots).join_side(), ["bucket"])
-    apart = met.where("component != pivot_component AND (NOT is_pivot OR pivot < doc)")
-    possible = _is_enough(F.least("shared", "pivot_shared"), F.col("size") + F.col("pivot_size"), percent)
-    return apart.where(possible).select("doc", "component", "pivot", "pivot_component").distinct()
-
-
-def _is_enough(overlap: Column, both_sizes: Column, percent: int) -> Column:
-    """Whether two sets with this much in common are similar."""
-    return (100 + percent) * overlap.cast("long") >= percent * both_sizes.cast("long")
+    pooled = hopeful.groupBy(F.col("typical").alias("bucket"), "doc", "size", "component")
+    return stage(pooled.agg(F.bool_or(is_pivot).alias("is_pivot")))

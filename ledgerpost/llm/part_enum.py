@@ -5,36 +5,48 @@ features is cut into groups and each group into parts. A set's signatures are it
 subset of a group's parts that leaves some out. The differences cannot spoil all of them, so similar
 sets have one in common.
 
-Plain PartEnum would bring together all sets that are empty on some subset, or that hold the same
-stock passage. So a set gives only signatures that hold something, rarest first, and stops when more
-differences would be needed to spoil them than a similar set can have. The order is the same for all
-sets, so two similar ones both reach the first signature that they share. No pair is lost.
+Plain PartEnum would bring together all sets that are empty on some subset, or that hold the same stock
+passage. So a set gives only signatures that hold something, the most telling first, and stops a margin
+beyond what a similar set can spoil. The order is the same for all sets, so two similar ones both give
+more than that margin of the same signatures. A set that shares fewer, as by chance, is similar to none.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerpost.llm.batches import run_starts
 from ledgerpost.llm.hashing import GOLDEN, scramble, uniform
 from ledgerpost.llm.shingles import shingle_sets, shingled
 from ledgerpost.session import shuffle_tasks
-from ledgerpost.workspace import stage
+from ledgerpost.workspace import Staged, stage
 
 # The draw that ranks features by frequency, and how many it ranks. Any ranking gives the same links.
 _DRAWN_DOCS = 5_000
 _RANKED_FEATURES = 250_000
 
-# The signatures that a task holds at a time, on either side of the shuffle.
+# The signatures that a task holds at a time, on either side of the shuffle, and what a row counts for by itself.
 _SIGNATURES_IN_MEMORY = 1_500_000
+_SIGNATURES_PER_ROW = 16
 
-_EMPTY = np.iinfo(np.uint16).max
+# A signature with this many rare features is as telling as can be.
+_ENOUGH_RARE = 3
+_EMPTY = np.iinfo(np.uint16).max - _ENOUGH_RARE
+
+# The margin is one signature for so many differences that a partner of the same size may have.
+_DIFFERENCES_PER_MARGIN = 5
+
+# Rows before and after the shuffle. Those with a size tell only that, and pass through.
+_PACKED = pa.schema({"shard": pa.int32(), "entries": pa.binary(), "doc": pa.int64(), "size": pa.int64()})
+_FOUND = pa.schema(dict.fromkeys(["doc", "size", "bucket", "signatures"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -55,12 +67,12 @@ class PartEnum:
     """Signatures for a Jaccard similarity of at least ``percent`` in 100.
 
     A group has ``parts`` parts, of which a signature leaves ``left_out`` out. The first band reaches
-    to size ``first_band``, and each further one ``band_ratio`` times as far. Below about 60 percent the
+    to size ``first_band``, and each further one ``band_ratio`` times as far. Below about 65 percent the
     signatures still lose no pair, but no longer keep dissimilar sets apart.
     """
 
     def __init__(
-        self, percent: int = 75, parts: int = 3, left_out: int = 1, first_band: int = 128, band_ratio: int = 4
+        self, percent: int = 75, parts: int = 3, left_out: int = 1, first_band: int = 128, band_ratio: int = 2
     ) -> None:
         if not (0 < percent <= 100 and 0 <= left_out < parts and first_band > 0 and band_ratio > 1):
             raise ValueError("PartEnum needs a percentage above 0, a part that is not left out, and growing bands")
@@ -84,20 +96,31 @@ class PartEnum:
                 return np.concatenate(signed)
             top *= self.band_ratio
 
+    def margin(self, size: int) -> int:
+        """How many signatures a set gives beyond the one that a similar set cannot spoil."""
+        return self._most_differences(2 * size) // _DIFFERENCES_PER_MARGIN
+
+    def least_shared(self, size: str) -> Column:
+        """How many signatures a set shares with any similar one: more than the ``margin`` of the smallest."""
+        differences = f"2 * ({size} * {self.percent} DIV 100) * {100 - self.percent} DIV {100 + self.percent}"
+        return F.expr(f"{differences} DIV {_DIFFERENCES_PER_MARGIN} + 1")
+
     def _most_differences(self, both_sizes: int) -> int:
         return both_sizes * (100 - self.percent) // (100 + self.percent)
 
     def _sign_in_band(self, features: np.ndarray, sightings: np.ndarray, top: int, tolerated: int) -> np.ndarray:
-        groups, subsets = self._most_differences(2 * top) + 1, self._subsets
+        groups, margin = self._most_differences(2 * top) + 1, self.margin(len(features))
         part = ((features >> 32) * (groups * self.parts) >> 32).view(np.int64)
-        contents, rarest = np.zeros(self.parts * groups, np.uint64), np.full(self.parts * groups, _EMPTY, np.uint16)
-        np.add.at(contents, part, features)
-        np.minimum.at(rarest, part, sightings)
-
-        # Signatures are numbered group by group, and are as rare as their rarest feature.
-        contents = contents.reshape(self.parts, groups)[subsets].sum(axis=1).T.ravel()
-        rarest = rarest.reshape(self.parts, groups)[subsets].min(axis=1).T.ravel()
-        order = rarest.argsort(kind="stable")
+
+        def by_signature(combine: np.ufunc, values: np.ndarray, nothing: int) -> np.ndarray:
+            """The features' values combined for each signature, group by group."""
+            by_part = np.full(self.parts * groups, nothing, values.dtype)
+            combine.at(by_part, part, values)
+            return combine.reduce(by_part.reshape(self.parts, groups)[self._subsets], 1, values.dtype).T.ravel()
+
+        rarest = by_signature(np.minimum, sightings, _EMPTY)
+        rare = np.minimum(by_signature(np.add, (sightings == 0).astype(np.int64), 0), _ENOUGH_RARE)
+        order = (rarest + (_ENOUGH_RARE - rare).astype(np.uint16)).argsort(kind="stable")
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
         place = np.ascontiguousarray(place.reshape(groups, -1).T)
@@ -106,17 +129,26 @@ class PartEnum:
         to_spoil = np.zeros(len(order), np.int64)
         to_spoil[place.max(axis=0)] = self.left_out
         to_spoil[place.min(axis=0)] += 1
-        needed, filled = to_spoil.cumsum().searchsorted(tolerated + 1) + 1, np.count_nonzero(rarest != _EMPTY)
+        needed = to_spoil.cumsum().searchsorted(tolerated + 1 + margin * max(self.left_out, 1)) + 1
+        filled = np.count_nonzero(rarest != _EMPTY)
 
         chosen = order[: min(needed, filled)]
-        signed = scramble(contents[chosen] + (chosen + (top << 32)).view(np.uint64) * GOLDEN)
+        signed = scramble(by_signature(np.add, features, 0)[chosen] + (chosen + (top << 32)).view(np.uint64) * GOLDEN)
         signed = signed << 1 | (rarest[chosen] > 0)
-        # Rarely, a few features crowd into so few parts that all could be spoiled. Such sets meet each other.
-        return signed if needed <= filled else np.append(signed, np.uint64(2 * top + 1))
+        # Rarely, the features crowd into too few parts for that. Such sets all meet each other.
+        return signed if needed <= filled else np.append(signed, np.full(margin + 1, 2 * top + 1, np.uint64))
+
+
+class Candidates(NamedTuple):
+    """Every row's ``doc`` and ``size``; those that may be similar to another; and ``bucket, doc`` rows."""
+
+    sizes: DataFrame
+    suspects: Staged
+    buckets: DataFrame
 
 
-def shared_buckets(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
-    """``(bucket, doc)`` rows such that any two similar documents of ``texts(doc, text)`` share a bucket.
+def find_candidates(texts: DataFrame, width: int, scheme: PartEnum) -> Candidates:
+    """Put the documents of ``texts(doc, text)`` into buckets, so that any two similar ones share one.
 
     Most signatures belong to one document, so they travel packed, 16 bytes each, to shards that sort
     them and keep only those that occur again. Signatures of common features may belong to a large part
@@ -128,20 +160,24 @@ def shared_buckets(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
     ranking = spark.sparkContext.broadcast(common)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signed, count = [], 0
+        sizes, signed, held = [], [], 0
         for docs, sets in shingled(batches, width):
             for doc, features in zip(docs.to_pylist(), sets):
-                if len(features):
+                sizes.append((doc, len(features)))
+                if doc is not None and len(features):
                     signed.append((doc, scheme.signatures(features, ranking.value.sightings_of(features))))
-                    count += len(signed[-1][1])
-            if count >= _SIGNATURES_IN_MEMORY:
-                yield _pack_by_shard(signed, shards)
-                signed, count = [], 0
-        if signed:
-            yield _pack_by_shard(signed, shards)
+            held += sum(map(len, sets)) + _SIGNATURES_PER_ROW * len(sets)
+            if held >= _SIGNATURES_IN_MEMORY:
+                yield from _packed(sizes, signed, shards)
+                sizes, signed, held = [], [], 0
+        yield from _packed(sizes, signed, shards)
 
-    packed = texts.mapInArrow(sign, "shard int, entries binary").repartitionById(shards, "shard")
-    return packed.mapInArrow(_repeated_signatures, "bucket long, doc long").distinct()
+    packed = texts.mapInArrow(sign, from_arrow_schema(_PACKED)).repartitionById(shards, "shard")
+    found = stage(packed.mapInArrow(_shard_buckets, from_arrow_schema(_FOUND))).rows
+    shared = found.groupBy("doc").agg(F.min("size").alias("size"), F.sum("signatures").alias("shared"))
+    suspects = stage(shared.where(F.col("shared") >= scheme.least_shared("size")).select("doc", "size"))
+    sizes, buckets = found.where("bucket IS NULL"), found.where("bucket IS NOT NULL")
+    return Candidates(sizes.select("doc", "size"), suspects, buckets.select("bucket", "doc"))
 
 
 def _draw_features(texts: DataFrame, width: int) -> tuple[CommonFeatures, float]:
@@ -156,33 +192,45 @@ def _draw_features(texts: DataFrame, width: int) -> tuple[CommonFeatures, float]
     return CommonFeatures(values[order], sightings[order].astype(np.uint16)), features.count / fraction
 
 
-def _pack_by_shard(signed: list[tuple[int, np.ndarray]], shards: int) -> pa.RecordBatch:
-    """One row per shard, whose ``entries`` are some signatures followed by their documents."""
-    signatures = np.concatenate([own for _, own in signed])
-    docs = np.repeat(np.array([doc for doc, _ in signed], np.int64), [len(own) for _, own in signed]).view(np.uint64)
-    route = np.where(signatures & 1, docs * GOLDEN, signatures) >> 32
-    shard = (route * shards >> 32).astype(np.min_scalar_type(shards))
-    order = shard.argsort(kind="stable")
-    starts = run_starts(shard[order])
-    entries = [signatures[some].tobytes() + docs[some].tobytes() for some in np.split(order, starts[1:])]
-    return pa.record_batch({"shard": shard[order[starts]].astype(np.int32), "entries": entries})
-
-
-def _repeated_signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The buckets of one shard. Those that are seen whole are named by their members, so equal ones count once."""
-    rows = [np.frombuffer(row.as_buffer(), np.uint64).reshape(2, -1) for batch in batches for row in batch["entries"]]
-    if not rows:
-        return
-    signatures, docs = np.concatenate(rows, axis=1)
+def _packed(sizes: list[tuple], signed: list[tuple[int, np.ndarray]], shards: int) -> Iterator[pa.RecordBatch]:
+    """A row for each size, and a row for each shard whose ``entries`` are signatures followed by their documents."""
+    if sizes:
+        docs, counts = zip(*sizes)
+        yield _batch(_PACKED, shard=[(doc or 0) % shards for doc in docs], doc=docs, size=counts)
+    if signed:
+        signatures = np.concatenate([own for _, own in signed])
+        docs = np.repeat([doc for doc, _ in signed], [len(own) for _, own in signed]).view(np.uint64)
+        route = np.where(signatures & 1, docs * GOLDEN, signatures) >> 32
+        shard = (route * shards >> 32).astype(np.min_scalar_type(shards))
+        order = shard.argsort(kind="stable")
+        starts = run_starts(shard[order])
+        entries = [signatures[some].tobytes() + docs[some].tobytes() for some in np.split(order, starts[1:])]
+        yield _batch(_PACKED, shard=shard[order[starts]], entries=entries)
+
+
+def _shard_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The buckets of one shard. Those that it sees whole are named by their members, so equal ones become one."""
+    entries = [np.zeros((2, 0), np.uint64)]
+    for batch in batches:
+        sizes = batch.filter(batch["size"].is_valid())
+        yield _batch(_FOUND, doc=sizes["doc"], size=sizes["size"])
+        entries += [np.frombuffer(row.as_buffer(), np.uint64).reshape(2, -1) for row in batch["entries"].drop_null()]
+    signatures, docs = np.concatenate(entries, axis=1).view(np.int64)
     common = (signatures & 1).astype(bool)
-    yield pa.record_batch({"bucket": signatures[common].view(np.int64), "doc": docs[common].view(np.int64)})
+    yield _batch(_FOUND, doc=docs[common], bucket=signatures[common], signatures=np.ones(common.sum(), np.int64))
 
     order = signatures.argsort()
     order = order[~common[order]]
-    sizes = np.diff(run_starts(signatures[order]), append=len(order))
-    docs, sizes = docs[order[np.repeat(sizes > 1, sizes)]], sizes[sizes > 1]
-    names = np.add.reduceat(scramble(docs), np.cumsum(sizes) - sizes)
-    first = np.zeros(len(names), bool)
-    first[np.unique(names, return_index=True)[1]] = True
-    buckets, members = np.repeat(names[first], sizes[first]), docs[np.repeat(first, sizes)]
-    yield pa.record_batch({"bucket": buckets.view(np.int64), "doc": members.view(np.int64)})
+    members = np.diff(run_starts(signatures[order]), append=len(order))
+    docs, members = docs[order[np.repeat(members > 1, members)]], members[members > 1]
+    names = np.add.reduceat(scramble(docs.view(np.uint64)), np.cumsum(members) - members).view(np.int64)
+    equals, counts = np.unique_all(names), np.zeros(len(names), np.int64)
+    counts[equals.indices] = equals.counts
+    rows = _batch(_FOUND, doc=docs, bucket=np.repeat(names, members), signatures=np.repeat(counts, members))
+    yield rows.filter(np.repeat(counts > 0, members))
+
+
+def _batch(schema: pa.Schema, **columns: Iterable) -> pa.RecordBatch:
+    """A batch with the given columns, and nulls in the others."""
+    length = len(next(iter(columns.values())))
+    return pa.record_batch([columns.get(field.name, pa.nulls(length, field.type)) for field in schema], schema=schema)

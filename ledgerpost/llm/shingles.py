@@ -1,6 +1,7 @@
 """The sets of word shingles of texts, as sorted 64-bit hashes."""
 
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -14,24 +15,15 @@ _CHUNK_BYTES = 2**18
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """The ``features`` of each of ``texts(doc, text)``."""
+    """The ``features`` of each of ``texts(doc, text)``, and a ``digest`` that equal sets share."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs, sets in shingled(batches, width):
             features = as_lists(np.concatenate(sets).view(np.int64), bounds_of([len(one) for one in sets]))
-            yield pa.record_batch({"doc": docs, "features": features})
+            digests = [sha256(one).digest() for one in sets]
+            yield pa.record_batch({"doc": docs, "features": features, "digest": digests})
 
-    return texts.mapInArrow(hashed, "doc long, features array<long>")
-
-
-def set_sizes(texts: DataFrame, width: int) -> DataFrame:
-    """The ``n_shingles`` of each of ``texts(doc, text)``."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs, sets in shingled(batches, width):
-            yield pa.record_batch({"doc": docs, "n_shingles": [len(one) for one in sets]})
-
-    return texts.mapInArrow(counted, "doc long, n_shingles long")
+    return texts.mapInArrow(hashed, "doc long, features array<long>, digest binary")
 
 
 def shingled(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
