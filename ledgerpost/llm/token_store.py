@@ -31,7 +31,7 @@ _MOST_SHARDS = 500_000
 class OrcLayout:
     """How documents are divided among files, stripes and indexed row groups."""
 
-    shard_docs: int = 100_000
+    shard_docs: int = 50_000
     stripe_bytes: int = 16 * 2**20
     index_rows: int = 1000
     false_positive_rate: float = 0.01

@@ -17,9 +17,8 @@ from ledgerpost.llm.batches import as_lists, bounds_of, in_chunks, list_values,
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_CHUNK_BYTES = 4 * 2**20
-_CACHE_BYTES = 96 * 2**20
-_BYTES_PER_CACHED_WORD = 120
+_CHUNK_BYTES = 8 * 2**20
+_CACHE_BYTES = 20 * 2**20
 _WORDS_PER_CALL = 512
 
 # The first bytes of those UTF-8 sequences among which there is white space.
@@ -35,7 +34,7 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
 def encode_batches(
     batches: Iterable[pa.RecordBatch], vocabulary: bytes, end_id: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """For each chunk of rows: the rows, the ids of each ``text`` followed by ``end_id``, and the bounds between rows."""
+    """For each chunk: its rows, the ids of each ``text`` followed by ``end_id``, and the bounds between rows."""
     encoder = Encoder(vocabulary)
     for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
         ids, bounds = encoder.encode(chunk["text"])
@@ -69,7 +68,7 @@ class Encoder:
         tokens = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int32)
         self._token_bytes[list(tokens.values())] = list(map(len, tokens))
-        self._forget()
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, end to end, and the bounds between them. Null is empty."""
@@ -82,41 +81,36 @@ class Encoder:
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(word_bounds), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(word_bounds) - 1, buffers).dictionary_encode()
-        entries = self._entries_of(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, bounds = list_values(self._cached_ids.take(entries).take(words.indices))
+        entries = self._entries_of(pa.Array.from_buffers(pa.large_string(), len(word_bounds) - 1, buffers))
+        ids, bounds = list_values(self._known_ids.take(entries))
         return ids, bounds[np.searchsorted(word_bounds, text_bounds)]
 
-    def _entries_of(self, words: np.ndarray) -> np.ndarray:
-        """Where some distinct words are in the cache, once it has learned those that are new."""
-        if self._cache_bytes > _CACHE_BYTES:
-            self._forget()
-        cache = self._cache
-        entries = np.array([cache.setdefault(word, len(cache)) for word in words], np.int64)
-        new = words[entries >= len(self._cached_ids)]
-        if len(new):
-            calls = batched(map(bytes.decode, new), _WORDS_PER_CALL)
+    def _entries_of(self, words: pa.Array) -> pa.Array:
+        """Where some words are among the known ones, once those that are new have been encoded."""
+        if self._known_words.nbytes > _CACHE_BYTES:
+            # The words that came first are mostly the common ones.
+            first = np.arange(len(self._known_words) // 2)
+            self._known_words, self._known_ids = self._known_words.take(first), self._known_ids.take(first)
+        known = len(self._known_words)
+        encoded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        if new := encoded.dictionary[known:]:
+            calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
             ids = np.concatenate([self._ids(call, is_pretokenized=True) for call in calls])
-            byte_bounds = bounds_of(list(map(len, new)))
-            id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds)
-            self._cached_ids = pa.concat_arrays([self._cached_ids, as_lists(ids, id_bounds)])
-            self._cache_bytes += _BYTES_PER_CACHED_WORD * len(new) + byte_bounds[-1] + ids.nbytes
-        return entries
+            id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), utf8_bytes(new)[1])
+            self._known_words = encoded.dictionary
+            self._known_ids = pa.concat_arrays([self._known_ids, as_lists(ids, id_bounds)])
+        return encoded.indices[known:]
 
     def _ids(self, text: str | tuple[str, ...], **options: bool) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False, **options)
         return np.array(encoding.ids, np.int32)
 
-    def _forget(self) -> None:
-        self._cache: dict[bytes, int] = {}
-        self._cached_ids = pa.array([], pa.list_(pa.int32()))
-        self._cache_bytes = 0
-
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks places where byte-level tokenizers always split, whatever stands around them.
 
-    These are: before a space that is followed by no white space, and between an ASCII letter and other ASCII.
+    These are: before a space that is followed by no white space, between an ASCII letter and other
+    ASCII, and after a line feed that has no white space on either side.
     """
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     solid = data > ord(" ")
@@ -125,4 +119,5 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = (data[:-1] == ord(" ")) & solid[1:]
     cuts[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    cuts[2:-1] |= solid[:-2] & (data[:-2] < 0x80) & (data[1:-1] == ord("\n")) & solid[2:]
     return cuts
