@@ -1,8 +1,8 @@
 """An exact k-nearest-neighbour join over Voronoi cells (Lu, Shen, Chen and Ooi, VLDB 2012).
 
-Queries and rows go to their nearest pivot. Summaries of these cells bound how far a query's k-th
-neighbour can be, and so which rows a cell of queries can need. Nearby cells of queries form a group,
-each group gets a copy of the rows it can need, and tasks solve the groups block by block.
+Queries and rows each go to the nearest of their own pivots. Summaries of these cells bound how far a
+query's k-th neighbour can be, and so which rows a cell of queries can need. Nearby cells of queries
+form a group, each group gets a copy of the rows it can need, and tasks solve the groups block by block.
 
 Inner products become distances by one more component, which brings all rows to the same length and
 is zero for queries (Bachrach and others, RecSys 2014).
@@ -24,7 +24,7 @@ from ledgerpost.workspace import stage
 _DRAWN_PER_PIVOT = 32
 _LLOYD_STEPS = 5
 
-# Bounds are widened by this share of the vectors' length, far more than rounding can move a distance.
+# Bounds are widened by this share of themselves and of the rows' length, far more than rounding can move a distance.
 _TOLERANCE = 1e-6
 
 
@@ -49,8 +49,8 @@ def top_k_join(
     """``query_id, rank, vec_id, score`` of exactly the ``k`` best rows for each query, other than its own.
 
     Both tables have ``vec_id`` and ``embedding``. Ties go to the smaller id. Inner products of integer
-    vectors are exact longs, held at the ends of that range. The ``pivots`` are fitted on 32 drawn rows
-    each; they decide only how much work is saved.
+    vectors are exact longs, held at the ends of that range. Each side's ``pivots`` are fitted on 32 drawn
+    vectors each; they decide only how much work is saved.
 
     Rows without an id take no part, nor do vectors that are null or empty, that hold a null or
     non-finite component, or whose length is not the table's commonest. Rows that share an id are taken
@@ -67,25 +67,23 @@ def form_groups(
     spark, rows = table.sparkSession, V.usable_vectors(table)
     width, total = V.usual_width(rows)
     rows, asked = V.of_width(rows, width), V.of_width(V.usable_vectors(queries), width)
-    if not total:
+    if not total or not (query_total := asked.count()):
         nothing = np.zeros(1, np.int64)
         return Groups(asked.withColumn("cell", F.lit(0)), rows.withColumn("cell", F.lit(0)), nothing, nothing)
 
-    longest = rows.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda sum, x: sum + F.pow(x, 2)))).first()[0]
-    lift = longest if metric is V.INNER_PRODUCT else 0.0
-    _, drawn = V.draw_vectors(rows, width, total, _DRAWN_PER_PIVOT * pivots, "pivots")
-    centres = _k_means(_lifted(drawn, lift), min(pivots, max(1, len(drawn) // (k + 1))))
-    rows, asked = _assigned(rows, centres, lift), _assigned(asked, centres, 0.0)
+    longest = rows.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + F.pow(x, 2)))).first()[0]
+    rows, row_pivots = _in_cells(rows, width, total, pivots, lift=longest if metric is V.INNER_PRODUCT else 0.0)
+    asked, query_pivots = _in_cells(asked, width, query_total, pivots, lift=0.0)
 
-    apart = np.array([np.linalg.norm(centres - centre, axis=1) for centre in centres])
-    counts, radii = _query_summaries(asked, len(centres))
+    apart = _distances(query_pivots, row_pivots)
+    counts, radii = _query_summaries(asked, len(query_pivots))
     # One more row than k, since a query's own may be among them.
     reach = _neighbour_bounds(apart, radii, *_innermost_rows(rows, k + 1), k + 1)
     # A row nearer to its own pivot than this is out of reach for all queries of a cell.
-    needed_from = apart - (radii + reach)[:, None] - _TOLERANCE * (np.sqrt(longest) + radii[:, None])
+    needed_from = apart - ((1 + _TOLERANCE) * (radii + reach))[:, None] - _TOLERANCE * np.sqrt(longest)
 
-    members = _group_cells(apart, counts, group_queries)
-    needs = np.array([needed_from[cells].min(axis=0) for cells in members]).reshape(-1, len(centres))
+    members = _group_cells(_distances(query_pivots, query_pivots), counts, group_queries)
+    needs = np.array([needed_from[cells].min(axis=0) for cells in members])
     group, cell = np.indices(needs.shape).reshape(2, -1)
     bounds = local_table(spark, "cell int, pivot int, needed_from double", group, cell, needs.ravel())
     sizes = [len(cells) for cells in members]
@@ -102,6 +100,10 @@ def _lifted(vectors: np.ndarray, squared_length: float) -> np.ndarray:
     return np.column_stack([vectors, np.sqrt(np.maximum(squared_length - V.squared_norms(vectors), 0))])
 
 
+def _distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.array([np.linalg.norm(others - point, axis=1) for point in some])
+
+
 def _nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     half_norms, tiles = V.squared_norms(centres) / 2, V.tiles(len(points), len(centres))
     return np.concatenate([(half_norms - points[tile] @ centres.T).argmin(axis=1) for tile in tiles])
@@ -116,18 +118,20 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def _assigned(vectors: DataFrame, centres: np.ndarray, lift: float) -> DataFrame:
-    """The vectors with their nearest ``pivot`` and their ``distance`` from it."""
+def _in_cells(vectors: DataFrame, width: int, total: int, pivots: int, lift: float) -> tuple[DataFrame, np.ndarray]:
+    """The ``total`` vectors with the number of their nearest ``pivot`` and their ``distance`` from it; and the pivots."""
+    _, drawn = V.draw_vectors(vectors, width, total, _DRAWN_PER_PIVOT * pivots, "pivots")
+    centres = _k_means(_lifted(drawn, lift), pivots) if len(drawn) else np.zeros((1, width + 1))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = _lifted(V.as_matrix(batch["vector"], centres.shape[1] - 1), lift)
+            points = _lifted(V.as_matrix(batch["vector"], width), lift)
             pivot = _nearest_centre(points, centres)
             distance = np.linalg.norm(points - centres[pivot], axis=1)
             yield pa.record_batch([*batch.columns, pivot.astype(np.int32), distance], schema.names)
 
     schema = StructType([*vectors.schema, *StructType.fromDDL("pivot int, distance double")])
-    return stage(vectors.mapInArrow(assign, schema)).rows
+    return stage(vectors.mapInArrow(assign, schema)).rows, centres
 
 
 def _query_summaries(queries: DataFrame, pivots: int) -> tuple[np.ndarray, np.ndarray]:
