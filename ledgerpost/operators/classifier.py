@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Scores are compared to this many decimals, which bounds the rows that the ROC curve is drawn from.
-_SCORE_DECIMALS = 4
+from ledgerpost.operators.windows import all_in_order, running
 
 
 def train(examples: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:
@@ -32,15 +31,15 @@ def probability(model: PipelineModel | None) -> Column:
 def quality(scored: DataFrame, outcome: str, name: str) -> DataFrame:
     """One row that tells how well the probabilities in ``name`` rank and match the outcomes."""
     happened, score = F.col(outcome), F.col(name)
-    steps = scored.groupBy(F.round(score, _SCORE_DECIMALS).alias("step")).agg(
+    steps = scored.groupBy(score.alias("step")).agg(
         F.count_if(happened).alias("yes"),
         F.count_if(~happened).alias("no"),
         F.sum(score).alias("expected"),
         F.sum(F.pow(score - happened.cast("double"), 2)).alias("squared_error"),
     )
-    beaten = F.sum("no").over(Window.orderBy("step")) - F.col("no") / 2
+    ranked = all_in_order(steps, ["step"]).with_columns(no_so_far=running(F.sum, F.col("no"))).rows
     rows = F.sum("yes") + F.sum("no")
-    return steps.withColumn("beaten", beaten).agg(
+    return ranked.withColumn("beaten", F.col("no_so_far") - F.col("no") / 2).agg(
         F.coalesce(rows, F.lit(0)).alias("rows"),
         F.try_divide(F.sum("yes"), rows).alias("outcome_share"),
         F.try_divide(F.sum("expected"), rows).alias("mean_probability"),

@@ -61,10 +61,4 @@ def _stream_options(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
         # A stream that ends cannot leave it to background threads to compact and close its state.
         f"{_OPTION}.stateStore.unloadOnCommit": "false" if keeps_running else "true",
     }
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never coalesced, and the usual checkpoint writer starts processes for each local file.
-        options |= {
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-            f"{_OPTION}.checkpointFileManagerClass": f"{_CLASS}.checkpointing.FileSystemBasedCheckpointFileManager",
-        }
     return {name: spark.conf.get(name, value) for name, value in options.items()}

@@ -20,6 +20,10 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "3",
 }
 
+# Spark's usual writer of stream checkpoints starts a process for each local file. This one is much faster there.
+CHECKPOINT_WRITER = "spark.sql.streaming.checkpointFileManagerClass"
+CHECKPOINT_WRITERS = "org.apache.spark.sql.execution.streaming.checkpointing"
+
 # Thousands of tiny Spark jobs gain nothing from heavy compilation.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
 
@@ -36,6 +40,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {QUICK_JVM}",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "2",
+            CHECKPOINT_WRITER: f"{CHECKPOINT_WRITERS}.FileSystemBasedCheckpointFileManager",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
     )
@@ -52,14 +57,20 @@ def cramped(spark):
     return session
 
 
+def given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -44,7 +44,7 @@ def test_linked_payers(spark, folder):
     assert values(payers, *payers.columns) == sorted(payers_by_brute_force(folder))
 
 
-def test_linked_payers_when_the_links_do_not_fit_one_task(cramped, sample_tables):
+def test_linked_payers_when_nothing_is_broadcast(cramped, sample_tables):
     payers = linked_payers(cramped, sample_tables)
     assert values(payers, *payers.columns) == sorted(payers_by_brute_force(sample_tables))
 
@@ -100,7 +100,7 @@ def test_failure_risk_ranks_as_well_as_each_holders_own_history(spark, large_tab
     ours = area_under_roc([(row.failed, row.risk) for row in rows])
     assert ours >= area_under_roc([(row.failed, shares.get((row.cu_id, row.email), usual)) for row in rows]) - 0.03
     report = outputs.report("failed_model_quality").read().first()
-    assert report.area_under_roc == pytest.approx(ours, abs=0.005)
+    assert report.area_under_roc == pytest.approx(ours, rel=1e-12)
     assert "holder_share" in PipelineModel.load(report.model).stages[0].getInputCols()
 
 
