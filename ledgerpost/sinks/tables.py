@@ -17,8 +17,9 @@ from ledgerpost import filesystem
 from ledgerpost.operators.joins import lookup
 from ledgerpost.workspace import measured
 
-# What a subfolder holds: all of the table, or something to add to the subfolders before it.
-_WHOLE, _PART = "whole", "part"
+# What a subfolder holds: all of the table, something to add to the subfolders before it, or all that
+# has been added since the last whole one.
+_WHOLE, _PART, _MERGED = "whole", "part", "merged"
 
 
 class Table:
@@ -30,7 +31,8 @@ class Table:
         self._last_number = int(names[-1].partition("-")[0]) if names else 0
         self.current: list[str] = []
         for name in reversed(names):
-            if filesystem.exists(spark, f"{folder}/{name}/_SUCCESS"):
+            is_superseded = self.current and _MERGED in self.current[0] and _WHOLE not in name
+            if not is_superseded and filesystem.exists(spark, f"{folder}/{name}/_SUCCESS"):
                 self.current.insert(0, name)
                 if _WHOLE in name:
                     break
@@ -67,7 +69,8 @@ class Table:
 
     def _publish(self, name: str) -> None:
         filesystem.write_text(self.spark, f"{self.folder}/{name}/_SUCCESS", "")
-        self.current = [name] if _WHOLE in name else [*self.current, name]
+        still_needed = [] if _WHOLE in name else self.current[:1] if _MERGED in name else self.current
+        self.current = [*still_needed, name]
 
     def _add_unless_empty(self, rows: DataFrame, label: str) -> None:
         observed, written = measured(rows, count="count(1)")
@@ -96,6 +99,11 @@ class BatchTable(Table):
 class GroupedTable(Table):
     """A table in which the rows of some billing groups can be replaced on their own."""
 
+    @property
+    def groups(self) -> list[str]:
+        """The groups that have been written, if only with no rows."""
+        return sorted({group for name in self.current for group in self._groups_in(name)})
+
     def read(self) -> DataFrame:
         latest = {group: name for name in self.current for group in self._groups_in(name)}
         parts = [
@@ -104,7 +112,7 @@ class GroupedTable(Table):
         ]
         return reduce(DataFrame.unionByName, parts, self._scan())
 
-    def replace_groups(self, rows: DataFrame, groups: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+    def replace_groups(self, rows: DataFrame, groups: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` all that the table holds for the given groups, and return them as stored."""
         name = self._write(rows, _PART, partition_by)
         filesystem.write_text(self.spark, f"{self.folder}/{name}/_groups.json", json.dumps(list(groups)))
@@ -118,12 +126,13 @@ class GroupedTable(Table):
 class KeyedTable(Table):
     """A table with one row per key that takes upserts. Null keys are equal.
 
-    An upsert writes only its own rows, and reading lays them over the rest. The table is written
-    afresh only when there are more than ``most_upserts`` of them. With a ``schema`` it can be read
-    before anything has been written.
+    An upsert writes only its own rows, and reading lays them over the rest. More than ``most_upserts``
+    are merged with each other. Only when they have grown to ``rewrite_share`` of the rest is the table
+    written afresh. With a ``schema`` it can be read before anything has been written.
     """
 
     most_upserts = 10
+    rewrite_share = 0.1
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], schema: StructType | None = None) -> None:
         super().__init__(spark, folder, schema)
@@ -146,12 +155,9 @@ class KeyedTable(Table):
         whole = wanted(self._scan(*self.current[:1]))
         if len(self.current) <= 1:
             return whole
-        marked = StructType(list(whole.schema)).add("_removed", "boolean").add("_turn", "integer")
-        upserts = wanted(self._scan(*self.current[1:], schema=marked))
-        values = F.struct(*(name for name in whole.columns if name not in self.key), "_removed")
-        latest = upserts.groupBy(*self.key).agg(F.max_by(values, "_turn").alias("latest")).select(*self.key, "latest.*")
+        upserts = wanted(self._upserts(whole.schema))
         untouched = lookup(whole, upserts.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(latest.where("NOT _removed").drop("_removed"))
+        return untouched.unionByName(self._latest(upserts).where("NOT _removed").drop("_removed", "_turn"))
 
     def upsert(self, rows: DataFrame, remove: Column | None = None, batch: int | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with their keys; take out those that meet ``remove``.
@@ -165,7 +171,23 @@ class KeyedTable(Table):
         if not self.exists:
             self._publish(self._write(rows.where(~removed), _WHOLE + suffix))
             return
-        marked = rows.withColumns({"_removed": removed, "_turn": F.lit(len(self.current))})
+        marked = rows.withColumns({"_removed": removed, "_turn": F.lit(self._last_number)})
         self._add_unless_empty(marked, _PART + suffix)
         if len(self.current) > 1 + self.most_upserts:
-            self._publish(self._write(self.read().hint("rebalance"), _WHOLE + suffix))
+            self._compact(suffix)
+
+    def _compact(self, suffix: str) -> None:
+        whole, *upserts = (filesystem.size(self.spark, f"{self.folder}/{name}") for name in self.current)
+        if sum(upserts) >= self.rewrite_share * whole:
+            rows, label = self.read(), _WHOLE
+        else:
+            rows, label = self._latest(self._upserts(self._scan(self.current[0]).schema)), _MERGED
+        self._publish(self._write(rows.hint("rebalance"), label + suffix))
+
+    def _upserts(self, schema: StructType) -> DataFrame:
+        marked = StructType(list(schema)).add("_removed", "boolean").add("_turn", "integer")
+        return self._scan(*self.current[1:], schema=marked)
+
+    def _latest(self, upserts: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in upserts.columns if name not in self.key))
+        return upserts.groupBy(*self.key).agg(F.max_by(values, "_turn").alias("latest")).select(*self.key, "latest.*")

@@ -20,7 +20,7 @@ from ledgerpost.sinks.outputs import Outputs
 from ledgerpost.sinks.tables import KeyedTable
 from ledgerpost.sources import Source, read_table, stream_table
 from ledgerpost.streaming.runner import run_stream
-from ledgerpost.workspace import stage
+from ledgerpost.workspace import scratch_scope, stage
 
 _AMOUNTS = ("inv_cu_id", "inv_total", "inv_paid")
 
@@ -28,27 +28,31 @@ _AMOUNTS = ("inv_cu_id", "inv_total", "inv_paid")
 def stream_account_balances(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the group's balances current as invoices arrive, so that a run can start at any time.
 
-    The stream's state is one running total per id. Only totals that changed meet the accounts.
+    The stream's state is one running total per id. The group's holders are worked out once, when the
+    stream starts, and only totals that changed meet them.
     """
     members = holders(accounts_in_group(read_table(spark, source, "accounts"), settings.group_code))
     totals = open_totals(stream_table(spark, source, "inv_head"), F.max("inv_date").alias("newest_invoice"))
-
-    def balances(changed: DataFrame) -> DataFrame:
-        billed = bill_holders(members, changed)
-        return billed.select(*BALANCE_ROW, F.expr("open_invoices * copies AS invoices"), "newest_invoice")
-
     outputs = Outputs.of(spark, settings)
     name = f"live_balances/{outputs.group_path}"
-    table = outputs.keyed_table(name, *HOLDER, schema=balances(totals).schema)
+    table = outputs.keyed_table(name, *HOLDER, schema=_balances(members, totals).schema)
+
+    with scratch_scope():
+        staged_members = stage(members).rows
 
-    def take(changed: DataFrame) -> None:
-        # Staging reads all of the batch, and so saves all of its state, even if no account wants it.
-        table.upsert(balances(stage(changed).join_side()))
+        def take(changed: DataFrame) -> None:
+            # Staging reads all of the batch, and so saves all of its state, even if no account wants it.
+            table.upsert(_balances(staged_members, stage(changed).join_side()))
 
-    run_stream(totals, take, name, outputs)
+        run_stream(totals, take, name, outputs)
     return table.read()
 
 
+def _balances(members: DataFrame, totals: DataFrame) -> DataFrame:
+    billed = bill_holders(members, totals)
+    return billed.select(*BALANCE_ROW, F.expr("open_invoices * copies AS invoices"), "newest_invoice")
+
+
 def stream_ledger_changes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow the change feed, and keep every id's open amount right through payments, voids and moves.
 

@@ -55,6 +55,22 @@ def test_upserts_read_like_a_dictionary_and_replays_do_nothing(spark, tmp_path,
         Table(spark, str(tmp_path)).read()
 
 
+def test_small_batches_never_rewrite_a_large_table(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"]).replace(spark.range(100_000).withColumn("value", F.xxhash64("id")))
+    expected = {}
+    for number in range(30):
+        news = {number % 7: number, 7 + number: None}
+        rows = frame(spark, "id long, value long", news.items()).coalesce(1)
+        KeyedTable(spark, str(tmp_path), ["id"]).upsert(rows, F.col("value").isNull(), number)
+        expected |= news
+
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    assert [path.name for path in tmp_path.glob("*whole*")] == table.current[:1] == ["00000001-whole"]
+    assert len(table.current) <= 1 + KeyedTable.most_upserts and table.last_batch == 29
+    assert values(table.read().where("id < 37"), "id", "value") == [(key, expected[key]) for key in range(7)]
+    assert table.read().count() == 100_000 - 30
+
+
 def test_a_group_that_is_replaced_by_no_rows_has_none_left(spark, tmp_path):
     rows = frame(spark, "p_grp_code string, id int", [("a", 1), ("b", 2), ("", 3)])
     table = GroupedTable(spark, str(tmp_path), rows.schema)
