@@ -52,13 +52,6 @@ def in_task(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-def sees_all_names(spark: SparkSession, folder: str) -> bool:
-    """False for a mounted folder if Spark was started without a UTF-8 locale: it then overlooks non-ASCII names."""
-    system, _ = _locate(spark, folder)
-    encoding = _java(spark, "java.lang.System").getProperty("sun.jnu.encoding")
-    return system.getUri().getScheme() != "file" or encoding == "UTF-8"
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _locate(spark, path)
     return system.exists(target)
@@ -86,18 +79,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(target)] if system.exists(target) else []
 
 
-def scanned_files(scan: DataFrame) -> tuple[DataFrame, int]:
-    """The ``uri`` of every file that Spark listed for a scan, even of the empty ones that it skips, and their number.
-
-    The listing goes straight from the scan's file index to the tasks, not through Python.
-    """
-    spark, names = scan.sparkSession, scan._jdf.inputFiles()
-    listed = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(names)
-    uris = spark._jsc.parallelize(_java(spark, "scala.jdk.javaapi.CollectionConverters").asJava(listed))
-    listing = spark._jsparkSession.createDataset(uris.rdd(), _java(spark, "org.apache.spark.sql.Encoders").STRING())
-    return DataFrame(listing.toDF(), spark).toDF("uri"), len(names)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small file."""
     system, target = _locate(spark, path)
@@ -121,16 +102,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 class ScratchFolder:
     """A folder that this object creates, and so the only kind that the library ever removes.
 
-    It goes when ``remove`` is called, or else when the application ends.
+    It goes when ``remove`` is called, or else when the application ends, unless it is to outlast that.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, outlasts_application: bool = False) -> None:
         self.path = path
         self._system, self._target = _locate(spark, path)
         if self._system.exists(self._target):
             raise FileExistsError(path)
         self._system.mkdirs(self._target)
-        self._system.deleteOnExit(self._target)
+        if not outlasts_application:
+            self._system.deleteOnExit(self._target)
 
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._target)

@@ -1,100 +1,160 @@
-"""Folders of real files, read as the tables ``statement_files`` and ``mail_log``."""
+"""Folders of real files, read as the tables ``statement_files``, ``log_files`` and ``mail_log``.
 
-import logging
+Spark's own file source passes over empty files and names that start with ``_`` or ``.``, and holds its
+whole listing in one process. Here a task streams the listing in pages, and other tasks read the bytes.
+"""
+
+import os
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from ledgerpost import filesystem
 from ledgerpost.functions.log_lines import LOG_NAME
+from ledgerpost.functions.log_text import decode_line
 from ledgerpost.functions.templates import replace_each
 from ledgerpost.operators.windows import groups_in_slices, running
 from ledgerpost.schemas import TIME
 from ledgerpost.settings import DEFAULTS
-from ledgerpost.sources.tables import file_stream
 from ledgerpost.workspace import stage
 
-logger = logging.getLogger(__name__)
-
 _FILES_PER_TASK = 2000
-
-_FILE_OPTIONS = {
-    "recursiveFileLookup": "true",
-    "ignoreCorruptFiles": "true",
-    "ignoreMissingFiles": "true",
-    # Hadoop's usual reader of mounted folders looks for a checksum beside each file, which fails
-    # for names with a colon and doubles the lookups for all others.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_NAMES_PER_PAGE = 10_000
+_BYTES_PER_BATCH = 16 * 2**20
 
 
 @dataclass(frozen=True)
 class StatementFolder:
     """The folder that statements are printed to, with its subfolders; created if it is absent.
 
-    Its files get the paths ``<listed_as>/<path in the folder>``. Jobs that need no content
-    open no file. A file that cannot be opened is listed, but passed over by steps that read
-    content, so it fails its own account and no other. Empty files have no modification time.
+    Every file has one row, with the path ``<listed_as>/<path in the folder>``. One that cannot be read,
+    or has gone since the listing, has null content, so it fails its own account and no other. Jobs that
+    need no content open no file. The folder must be mounted on the executors, or on HDFS, S3 or GCS.
     """
 
     folder: str
     listed_as: str = DEFAULTS.statement_dir
 
     def read(self, spark: SparkSession, name: str = "statement_files") -> DataFrame:
-        scan = self._scan(spark, spark.read)
-        listing, count = filesystem.scanned_files(scan)
-        # Left alone, Spark starts a task for every few dozen files, however small they are.
-        filled = self._as_table(scan).coalesce(max(spark.sparkContext.defaultParallelism, count // _FILES_PER_TASK))
-        # The scan skips empty files: they are the rest of its listing.
-        paths = listing.select(_listed_path(spark, F.col("uri"), self.folder, self.listed_as).alias("path"))
-        empty = paths.join(filled, "path", "left_anti").withColumns({"length": F.lit(0), "content": F.lit(b"")})
-        return filled.unionByName(empty, allowMissingColumns=True)
+        filesystem.make_folder(spark, self.folder)
+        return _files(spark, self.folder, self.listed_as)
 
     def stream(self, spark: SparkSession, name: str = "statement_files") -> DataFrame:
-        """Each file once, when it appears; so move files in only when they are whole. Empty ones are passed over."""
-        return self._as_table(self._scan(spark, file_stream(spark)))
-
-    def _scan(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """Each file when it appears, and again when it changes; so move files in only when they are whole."""
         filesystem.make_folder(spark, self.folder)
-        if not filesystem.sees_all_names(spark, self.folder):
-            logger.warning("Files with accents in their names will seem missing; start Spark with LC_ALL=C.UTF-8")
-        return reader.load(filesystem.literal_pattern(self.folder), "binaryFile", _FILE_COLUMNS, **_FILE_OPTIONS)
-
-    def _as_table(self, scan: DataFrame) -> DataFrame:
-        path = _listed_path(scan.sparkSession, F.col("_metadata.file_path"), self.folder, self.listed_as)
-        modified = F.col("modificationTime").cast(TIME)
-        return scan.select(path.alias("path"), modified.alias("modification_time"), "length", "content")
+        uri = filesystem.full_uri(spark, self.folder)
+        once_a_batch = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        return _with_content(_listing(once_a_batch, uri).dropDuplicates(), uri, self.listed_as)
 
 
 @dataclass(frozen=True)
 class LogFolder:
-    """A folder of day logs in plain text, with its subfolders, as one row per line.
+    """A folder of day logs in plain text, with its subfolders: one row per line, or as ``log_files`` one per file.
 
-    Its files get the names ``<listed_as>/<path in the folder>``. A large file is read in blocks
-    by many tasks, and its lines are numbered by adding up the line counts of earlier blocks.
+    Its files get the names ``<listed_as>/<path in the folder>``. A large file's lines are read in
+    blocks by many tasks, and numbered by adding up the line counts of earlier blocks.
     """
 
     folder: str
     listed_as: str = "logs"
 
     def read(self, spark: SparkSession, name: str = "mail_log") -> DataFrame:
-        pattern = filesystem.literal_pattern(self.folder)
-        scan = spark.read.text(pattern, recursiveFileLookup=True, pathGlobFilter=LOG_NAME.format(day="*"))
-        lines = scan.select(
+        if name == "log_files":
+            return _files(spark, self.folder, self.listed_as)
+        options = {"recursiveFileLookup": True, "pathGlobFilter": LOG_NAME.format(day="*"), "lineSep": "\n"}
+        lines = spark.read.text(filesystem.literal_pattern(self.folder), **options).select(
             _listed_path(spark, F.col("_metadata.file_path"), self.folder, self.listed_as).alias("log_file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("read_order"),
-            F.make_valid_utf8("value").alias("line"),
+            F.regexp_replace(decode_line(F.col("value").cast("binary")), r"\r\z", "").alias("line"),
         )
         in_order = groups_in_slices(stage(lines).rows, ["log_file"], ["read_order"], F.col("block"))
         numbered = in_order.with_columns(line_no=running(F.sum, F.lit(1))).rows
         return numbered.select("log_file", F.col("line_no").cast("int"), "line")
 
 
+def _files(spark: SparkSession, folder: str, listed_as: str) -> DataFrame:
+    uri = filesystem.full_uri(spark, folder)
+    listed = stage(_listing(spark.range(1, numPartitions=1), uri))
+    tasks = max(spark.sparkContext.defaultParallelism, listed.count // _FILES_PER_TASK)
+    return _with_content(listed.rows.repartition(tasks, "name"), uri, listed_as)
+
+
+def _listing(occasions: DataFrame, uri: str) -> DataFrame:
+    """For a row of ``occasions``, the ``name``, ``length`` and time in ``micros`` of every file under a folder."""
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sum(map(len, batches)):
+            for page in batched(_walk(*filesystem.in_task(uri)), _NAMES_PER_PAGE):
+                yield pa.record_batch(list(map(list, zip(*page))), ["name", "length", "micros"])
+
+    return occasions.mapInArrow(list_files, "name string, length long, micros long")
+
+
+def _walk(system: fs.FileSystem, root: str) -> Iterator[tuple[str, int, int]]:
+    folders = [root := root.rstrip("/")]
+    while folders:
+        for entry in _entries(system, folders.pop()):
+            if entry.type == fs.FileType.Directory:
+                folders.append(entry.path)
+            elif entry.is_file:
+                yield entry.path[len(root) + 1 :], entry.size, (entry.mtime_ns or 0) // 1000
+
+
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What is directly in a folder. A mounted one is read name by name, and links to folders are not followed."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            path = entry.path.encode(errors="replace").decode()
+            try:
+                found = system.get_file_info(path)
+            except OSError:
+                found = fs.FileInfo(path, fs.FileType.NotFound)
+            if found.type == fs.FileType.NotFound:
+                # A name that leads nowhere is a file that cannot be read.
+                yield fs.FileInfo(path, fs.FileType.File, size=0)
+            elif found.is_file or not entry.is_symlink():
+                yield found
+
+
+def _with_content(listing: DataFrame, uri: str, listed_as: str) -> DataFrame:
+    @F.arrow_udf("binary")
+    def content_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, root = filesystem.in_task(uri)
+        for names in batches:
+            contents, size = [], 0
+            for name in names.to_pylist():
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.array(contents, pa.binary())
+                    contents, size = [], 0
+                contents.append(_read(system, f"{root}/{name}"))
+                size += len(contents[-1] or b"")
+            yield pa.array(contents, pa.binary())
+
+    return listing.select(
+        F.concat(F.lit(f"{listed_as}/"), "name").alias("path"),
+        F.timestamp_micros("micros").cast(TIME).alias("modification_time"),
+        "length",
+        content_of("name").alias("content"),
+    )
+
+
+def _read(system: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with system.open_input_file(path) as file:
+            return file.read()
+    except OSError:
+        return None
+
+
 def _listed_path(spark: SparkSession, uri: Column, folder: str, listed_as: str) -> Column:
     """A file's real name below ``folder``, which a URI holds in escaped form."""
     location = F.url_decode(replace_each(F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", ""), [("+", "%2B")]))
