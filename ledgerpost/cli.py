@@ -11,17 +11,18 @@ import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
-from datetime import date
-from typing import Any, get_args, get_origin
+from datetime import date, time
+from typing import Any, NoReturn, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from ledgerpost.errors import describe
-from ledgerpost.jobs import JOBS
+from ledgerpost.jobs import JOBS, MAILING_JOBS, TRANSCRIPTS
 from ledgerpost.operators.messages import FORMS, MailForm
 from ledgerpost.schemas import SCHEMAS
 from ledgerpost.session import build_session
 from ledgerpost.settings import Settings
+from ledgerpost.sinks.transcript import transcript
 from ledgerpost.sinks.transports import HttpService, SmtpRelay, Transport
 from ledgerpost.sources import Catalog, Database, LogFolder, Parquet, Source, StatementFolder, Stored
 
@@ -33,20 +34,29 @@ SERVICE_TOKEN = "LEDGERPOST_SERVICE_TOKEN"
 Convert = Callable[[str], Any]
 
 
+class _Parser(ArgumentParser):
+    """Raises its complaints instead of exiting, so that they can reach the transcript."""
+
+    def error(self, message: str) -> NoReturn:
+        raise ValueError(message)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     parser = _parser()
-    options = parser.parse_args(arguments)
-    job = JOBS[options.job]
     secrets = [os.environ.get(name) for name in (DB_PASSWORD, SMTP_PASSWORD, SERVICE_TOKEN)]
     try:
-        settings, job_input = _settings(options), _job_input(options)
+        options = parser.parse_args(arguments)
+        job = JOBS[options.job]
+        given = {"settings": _settings(options), **_job_inputs(options)}
     except ValueError as error:
-        parser.error(describe(error, secrets))
+        print(f"{parser.prog}: {describe(error, secrets)}", file=sys.stderr)
+        _note_failed_start(arguments, describe(error, secrets))
+        parser.exit(2)
 
     try:
         own_options = _given(options, [parameter.name for parameter in _own_parameters(job)])
-        result = job(build_session(options.master), job_input, settings, **own_options)
+        result = job(build_session(options.master), **given, **own_options)
         if options.save:
             result.write.parquet(options.save)
         else:
@@ -57,18 +67,29 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _note_failed_start(arguments: Sequence[str] | None, complaint: str) -> None:
+    """If the job keeps a transcript and its folder is known, replace the last run's story with this one."""
+    lenient = _Parser(add_help=False, allow_abbrev=False)
+    for name in ("out_dir", "master"):
+        lenient.add_argument(_flag(name), nargs="?", default=os.environ.get(_variable(name)))
+    options, others = lenient.parse_known_args(arguments)
+    if options.out_dir and others and (name := TRANSCRIPTS.get(JOBS.get(others[0]))):
+        with transcript(build_session(options.master), f"{options.out_dir}/{name}") as note:
+            note(f"Error: {others[0]} did not start: {complaint}")
+
+
 def _settings(options: Namespace) -> Settings:
-    # An unattended run must not fall back on the example firm's address.
-    _require(options, "out_dir", *(["sender"] if options.job == "scheduled_run" else []))
+    _require(options, "out_dir")
+    if JOBS[options.job] in MAILING_JOBS:
+        _require(options, "sender", "reply_to", "firm", "group_code")
     return Settings(**{"run_date": date.today(), **_given(options, [field.name for field in fields(Settings)])})
 
 
-def _job_input(options: Namespace) -> Source | Transport:
-    """What the job takes after the session: a mail service, a database, or any source of tables."""
+def _job_inputs(options: Namespace) -> dict[str, Source | Transport]:
+    """What the job takes of these: a mail service, a database, and any source of tables."""
     parameters = inspect.signature(JOBS[options.job]).parameters
-    if "transport" in parameters:
-        return _transport(options)
-    return _database(options) if "database" in parameters else _source(options)
+    makers = {"transport": _transport, "database": _database, "source": _source}
+    return {name: make(options) for name, make in makers.items() if name in parameters}
 
 
 def _source(options: Namespace) -> Source:
@@ -80,7 +101,7 @@ def _source(options: Namespace) -> Source:
     if options.statement_folder:
         source["statement_files"] = StatementFolder(options.statement_folder, _settings(options).statement_dir)
     if options.log_folder:
-        source["mail_log"] = LogFolder(options.log_folder)
+        source["mail_log"] = source["log_files"] = LogFolder(options.log_folder)
     return source
 
 
@@ -115,7 +136,7 @@ def _given(options: Namespace, names: Sequence[str]) -> dict[str, Any]:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="ledgerpost", description=__doc__.partition("\n\n")[2])
+    parser = _Parser(prog="ledgerpost", description=__doc__.partition("\n\n")[2])
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     common = _common_options()
     for name, job in JOBS.items():
@@ -145,11 +166,13 @@ def _common_options() -> ArgumentParser:
     _add(inputs, "db_user", f"logs in with the password in {DB_PASSWORD}")
     _add(inputs, "db_connections", "how many ranges of a table are read at once", int, Database.connections)
 
-    run, yes_or_no = common.add_argument_group("settings"), _one_of({"yes": True, "no": False})
+    run = common.add_argument_group("settings", "Jobs that write mails require the group, firm and both addresses.")
+    yes_or_no = _one_of({"yes": True, "no": False})
     _add(run, "out_dir", "where outboxes, logs, reports and tables go; required")
     _add(run, "run_date", "the day of the run; default: today", date.fromisoformat)
     _add(run, "statement_date", "the date printed in subjects; default: the run date", date.fromisoformat)
     _add(run, "group_code", "the billing group")
+    _add(run, "office", "in whose numbered day log the run is recorded")
     _add(run, "firm", "the name under which mails are written")
     _add(run, "sender", "the From address")
     _add(run, "reply_to", "the address for answers")
@@ -161,7 +184,7 @@ def _common_options() -> ArgumentParser:
     _add(run, "escape_html", "yes: escape greetings in HTML mails", yes_or_no)
     _add(run, "follow_every", "keep a stream running and look for input this often, such as '1 minute'")
 
-    service = common.add_argument_group("mail service", "For outbox_dispatch.")
+    service = common.add_argument_group("mail service", "For bill_and_send and outbox_dispatch.")
     _add(service, "service_url", f"an HTTPS endpoint, called with the bearer token in {SERVICE_TOKEN}")
     _add(service, "smtp_host", "a relay that takes STARTTLS")
     _add(service, "smtp_port", f"default: {SmtpRelay.port}", int, SmtpRelay.port)
@@ -189,7 +212,7 @@ def _converter(annotation: type) -> Convert:
     """The conversion for a job's parameter. Lists are divided by commas."""
     if get_origin(annotation) is Sequence:
         return lambda text: [get_args(annotation)[0](item) for item in text.split(",")]
-    return _one_of(FORMS) if annotation is MailForm else annotation
+    return {MailForm: _one_of(FORMS), time: time.fromisoformat}.get(annotation, annotation)
 
 
 def _one_of(choices: Mapping[str, Any]) -> Convert:

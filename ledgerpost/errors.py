@@ -11,14 +11,18 @@ class SourceError(RuntimeError):
 
 
 class TransportError(RuntimeError):
-    """Mail cannot be sent at all."""
+    """No mail can be sent just now: the fault is not that of one message."""
 
 
-def redact(text: str, secrets: Iterable[str | None] = ()) -> str:
-    """Mask the given secrets, and anything written like a credential in a connection string."""
+def mask(text: str, secrets: Iterable[str | None]) -> str:
     for secret in filter(None, secrets):
         text = text.replace(secret, "***")
-    return _CREDENTIALS.sub(r"\1\2***", text)
+    return text
+
+
+def redact(text: str, secrets: Iterable[str | None] = ()) -> str:
+    """Mask the given secrets, and anything written like a credential in a connection string."""
+    return _CREDENTIALS.sub(r"\1\2***", mask(text, secrets))
 
 
 def describe(error: BaseException, secrets: Iterable[str | None] = ()) -> str:

@@ -4,7 +4,7 @@
 shifts times that a clock change skips. Nothing here depends on the zone.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,15 @@ def start_of(day: date) -> Column:
     return F.lit(day).cast(TIME)
 
 
+def local_time(time: datetime) -> Column:
+    return F.lit(time.isoformat()).cast(TIME)
+
+
+def age_of(time: Column) -> Column:
+    """A span by which later times sort first."""
+    return start_of(date(1970, 1, 1)) - time
+
+
 def month_of(time: Column) -> Column:
     """The first day of the calendar month."""
     return F.trunc(time.cast("date"), "month")

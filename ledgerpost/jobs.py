@@ -8,25 +8,30 @@ from ledgerpost.plans import (
     addresses,
     balances,
     deliveries,
+    evidence,
     follow_up,
     last_delivery,
     ledger_checks,
     ledger_updates,
     log_history,
+    log_store,
     mailing,
     outbox,
     predictions,
     previews,
+    releases,
     scheduled,
     statement_files,
     statement_runs,
 )
+from ledgerpost.sinks.transcript import DISPATCH_TRANSCRIPT, RUN_TRANSCRIPT
 from ledgerpost.streaming import arrivals, live_ledger, monitors
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         # Statement runs
+        scheduled.bill_and_send,
         scheduled.scheduled_run,
         statement_runs.statement_run_raw,
         statement_runs.statement_run_mime,
@@ -36,6 +41,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         statement_runs.resume_stopped_run,
         statement_runs.all_groups_statement_run,
         mailing.recipient_bundles,
+        releases.outbox_correction,
+        releases.release_gate,
         outbox.outbox_audit,
         outbox.outbox_dispatch,
         # Previews and planning
@@ -98,7 +105,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         follow_up.unexpected_sends,
         follow_up.collection_rates,
         follow_up.reminder_run,
-        # Logs of earlier runs
+        evidence.sent_statement_archive,
+        evidence.invoice_notices,
+        # Logs
+        log_store.log_folder_ingest,
+        log_store.run_day_log,
         log_history.mail_log_ingest,
         log_history.run_history,
         log_history.sends_in_doubt,
@@ -117,3 +128,28 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         monitors.stream_log_monitor,
     )
 }
+
+# The jobs that write mails, which must not go out in the example firm's name.
+MAILING_JOBS = {
+    scheduled.bill_and_send,
+    scheduled.scheduled_run,
+    statement_runs.statement_run_raw,
+    statement_runs.statement_run_mime,
+    statement_runs.statement_run_json,
+    statement_runs.trial_run_trimmed_order,
+    statement_runs.trial_run_stored_order,
+    statement_runs.resume_stopped_run,
+    statement_runs.all_groups_statement_run,
+    mailing.recipient_bundles,
+    releases.outbox_correction,
+    releases.release_gate,
+    follow_up.reminder_run,
+    arrivals.stream_statement_arrivals,
+}
+
+# The jobs that keep a transcript, and its name in the output folder.
+TRANSCRIPTS = {
+    scheduled.bill_and_send: RUN_TRANSCRIPT,
+    scheduled.scheduled_run: RUN_TRANSCRIPT,
+    outbox.outbox_dispatch: DISPATCH_TRANSCRIPT,
+}

@@ -62,7 +62,7 @@ def bill_holders(account_holders: DataFrame, totals: DataFrame) -> DataFrame:
 
     As in a join of invoices to accounts, a holder entered twice is billed twice.
     """
-    billed = lookup(account_holders, totals.where(F.col("open_amount") > 0), ["cu_id"])
+    billed = account_holders.join(totals.where(F.col("open_amount") > 0), "cu_id")
     return billed.withColumns(
         {"account": account_number(F.col("cu_id")), "balance_due": money(F.expr("open_amount * copies"))}
     )

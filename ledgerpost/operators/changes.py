@@ -25,6 +25,12 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest.select("inv_id", *values, F.col("change.change_id").alias("last_change_id"), deleted.alias("deleted"))
 
 
+def after_changes(invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """The invoices as the whole change feed leaves them."""
+    untouched = invoices.join(changes.select("inv_id").distinct(), "inv_id", "left_anti")
+    return untouched.unionByName(latest_changes(changes).where("NOT deleted").select(*invoices.columns))
+
+
 def newer_than(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     """Those ledger rows among ``candidates`` that come from a later change than the ledger's own."""
     applied = ledger.select(F.col("inv_id").alias("applied_to"), F.col("last_change_id").alias("applied"))

@@ -1,73 +1,162 @@
-"""Sending messages from Spark tasks."""
+"""Sending messages from long-lived Spark tasks, which record the answers in a shared folder as they go."""
 
+import time
 from collections.abc import Iterator
 from contextlib import ExitStack, closing, suppress
 from datetime import UTC, datetime
-from itertools import count, islice
+from hashlib import blake2b
+from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerpost.errors import describe, redact
+from ledgerpost import filesystem
+from ledgerpost.errors import TransportError, describe, mask
 from ledgerpost.schemas import TIME
 from ledgerpost.sinks.transports import Answer, Message, Send, Transport
 
-_ANSWERS = (
-    "message_id string, cu_id string, email string, reply_id bigint, "
-    "replied_at timestamp, status_code int, error string"
+_RECORDED = pa.schema(
+    {
+        "message_id": pa.string(),
+        "reply_id": pa.int64(),
+        "cu_id": pa.string(),
+        "email": pa.string(),
+        "replied_at": pa.timestamp("us", "UTC"),
+        "status_code": pa.int32(),
+        "error": pa.string(),
+        "refused": pa.string(),
+    }
 )
 
+# The longest that an answer goes unrecorded while mails are leaving.
+_RECORD_EVERY_SECONDS = 30
+
+
+def send_messages(
+    messages: DataFrame, transport: Transport, folder: str, sessions: int, mails_per_session: int, first_reply_id: int
+) -> None:
+    """Send outbox messages from at most ``sessions`` tasks of one Spark job, and record each answer in ``folder``.
+
+    A task that is run again passes over the mails whose answers it had recorded. A fault of the whole
+    service ends the sending, costs no mail an attempt, and is raised as a ``TransportError``.
+    """
+    uri = filesystem.full_uri(messages.sparkSession, folder)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        progress = _Progress(f"{uri}/task-{task}", first_reply_id + task, sessions, mails_per_session)
+        with closing(progress), closing(_Connection(transport, mails_per_session)) as connection:
+            try:
+                for batch in batches:
+                    for fields in zip(*batch.columns):
+                        message = Message(*(field.as_py() for field in fields))
+                        if not progress.has_answer(message):
+                            progress.add(message, connection.send(message))
+            except TransportError as fault:
+                yield pa.record_batch({"fault": [str(fault)]})
+
+    faults = messages.select(*Message._fields).coalesce(sessions).mapInArrow(send, "fault string").collect()
+    if faults:
+        raise TransportError(faults[0].fault)
+
+
+def recorded_replies(spark: SparkSession, *folders: str) -> DataFrame:
+    """The answers that ``send_messages`` has recorded in some folders, with times in the session's zone."""
+    reader = spark.read.schema(from_arrow_schema(_RECORDED)).option("recursiveFileLookup", True)
+    answers = reader.parquet(*map(filesystem.literal_pattern, folders))
+    return answers.withColumn("replied_at", F.col("replied_at").cast(TIME))
+
+
+def check_reachable(transport: Transport) -> None:
+    """Raise a ``TransportError`` unless a session can be opened."""
+    with closing(_Connection(transport, mails_per_session=1)) as connection:
+        connection.open()
+
 
 class _Connection:
-    """A session that opens with the first message, and again after it has broken down."""
+    """A session that opens with the first message, and again when it is used up or has broken down."""
 
-    def __init__(self, transport: Transport) -> None:
-        self._transport = transport
-        self._session = ExitStack()
+    def __init__(self, transport: Transport, mails_per_session: int) -> None:
+        self._transport, self._mails_per_session = transport, mails_per_session
+        self._session, self._mails_left = ExitStack(), 0
         self._send: Send | None = None
 
+    def open(self) -> None:
+        self.close()
+        try:
+            self._send = self._session.enter_context(self._transport.session())
+        except Exception as fault:
+            raise TransportError(f"Cannot reach the mail service: {describe(fault, self._transport.secrets)}") from None
+        self._mails_left = self._mails_per_session
+
     def send(self, message: Message) -> Answer:
-        """The service's answer. Whatever goes wrong is an answer too, so that the next message gets its turn."""
+        """The service's answer. A session that breaks down is an answer too, so that the next message gets its turn."""
+        secrets = self._transport.secrets
+        if not self._mails_left:
+            self.open()
+        self._mails_left -= 1
         try:
-            self._send = self._send or self._session.enter_context(self._transport.session())
-            code, error = self._send(message)
+            code, error, refused = self._send(message)
+        except TransportError as fault:
+            raise TransportError(describe(fault, secrets)) from None
         except Exception as fault:
             self.close()
-            return Answer(None, describe(fault, self._transport.secrets))
-        return Answer(code, error and redact(error, self._transport.secrets))
+            return Answer(None, describe(fault, secrets))
+        return Answer(code, error and mask(error, secrets), refused and mask(refused, secrets))
 
     def close(self) -> None:
-        self._send = None
-        # A failed goodbye must not fail the task, which would send its mails again.
+        self._mails_left = 0
+        # A failed goodbye must not fail the task.
         with suppress(Exception):
             self._session.close()
 
 
-def send_messages(messages: DataFrame, transport: Transport, sessions: int, first_reply_id: int) -> DataFrame:
-    """One reply for each outbox message, sent over at most ``sessions`` sessions at a time.
+class _Progress:
+    """The answers that one task has got, in a folder of its own. Its reply ids rise in steps of ``id_step``."""
 
-    The mails go out whenever the result is computed, so write it exactly once.
-    """
+    def __init__(self, uri: str, first_id: int, id_step: int, most_unrecorded: int) -> None:
+        self._system, self._folder = filesystem.in_task(uri)
+        # Only the last level is made, so that a shared folder which this machine does not see is an error.
+        self._system.create_dir(self._folder, recursive=False)
+        self._earlier = np.sort(np.fromiter(map(_digest, self._recorded_ids()), "S24"))
+        self._next_id, self._id_step = first_id + id_step * len(self._earlier), id_step
+        self._unrecorded, self._most_unrecorded, self._recorded_at = [], most_unrecorded, time.monotonic()
 
-    def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reply_ids = count(first_reply_id + TaskContext.get().partitionId(), sessions)
-        with closing(_Connection(transport)) as connection:
-            for batch in batches:
-                rows = zip(*(batch[name].to_pylist() for name in Message._fields))
-                timed = [(connection.send(Message(*row)), datetime.now(UTC)) for row in rows]
-                yield pa.record_batch(
-                    {
-                        "message_id": batch["message_id"],
-                        "cu_id": batch["account"],
-                        "email": batch["recipient"],
-                        "reply_id": pa.array(islice(reply_ids, len(timed)), pa.int64()),
-                        "replied_at": pa.array([time for _, time in timed], pa.timestamp("us", "UTC")),
-                        "status_code": pa.array([answer.status_code for answer, _ in timed], pa.int32()),
-                        "error": pa.array([answer.error for answer, _ in timed], pa.string()),
-                    }
-                )
-
-    answers = messages.select("account", *Message._fields).coalesce(sessions).mapInArrow(send_batches, _ANSWERS)
-    return answers.withColumn("replied_at", F.col("replied_at").cast(TIME))
+    def has_answer(self, message: Message) -> bool:
+        digest = _digest(message.message_id)
+        return self._earlier.searchsorted(digest) < self._earlier.searchsorted(digest, side="right")
+
+    def add(self, message: Message, answer: Answer) -> None:
+        about = {"message_id": message.message_id, "cu_id": message.account, "email": message.recipient}
+        self._unrecorded.append(about | {"reply_id": self._next_id, "replied_at": datetime.now(UTC)} | answer._asdict())
+        self._next_id += self._id_step
+        is_overdue = time.monotonic() - self._recorded_at > _RECORD_EVERY_SECONDS
+        if is_overdue or len(self._unrecorded) >= self._most_unrecorded:
+            self._record()
+
+    def close(self) -> None:
+        if self._unrecorded:
+            self._record()
+
+    def _record(self) -> None:
+        name = f"{uuid4().hex}.parquet"
+        answers = pa.Table.from_pylist(self._unrecorded, _RECORDED)
+        pq.write_table(answers, f"{self._folder}/_{name}", filesystem=self._system)
+        self._system.move(f"{self._folder}/_{name}", f"{self._folder}/{name}")
+        self._unrecorded, self._recorded_at = [], time.monotonic()
+
+    def _recorded_ids(self) -> Iterator[str]:
+        for file in self._system.get_file_info(fs.FileSelector(self._folder)):
+            if not file.base_name.startswith("_"):
+                with self._system.open_input_file(file.path) as stream:
+                    yield from pq.ParquetFile(stream).read(["message_id"])["message_id"].to_pylist()
+
+
+def _digest(message_id: str) -> bytes:
+    return blake2b(message_id.encode(), digest_size=12).hexdigest().encode()

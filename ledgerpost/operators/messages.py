@@ -99,6 +99,14 @@ def address_statements(balances: DataFrame, settings: Settings) -> DataFrame:
     return with_expected_path(addressed.withColumn("message_id", identity), settings.statement_dir)
 
 
+def with_version(listed: DataFrame, form: MailForm, settings: Settings) -> DataFrame:
+    """Add the ``version`` of each row's mail. It changes with the balance, the wording and the printing of the PDF."""
+    wording = (form.subject, form.body, settings.firm, settings.sender, settings.reply_to)
+    options = (str(settings.statement_date), settings.escape_html)
+    said = ("recipient", "balance_due", "path", "modification_time", "length")
+    return listed.withColumn("version", message_id(repr(wording + options), F.lit(settings.run_date), said))
+
+
 def redirect_to_trial(addressed: DataFrame, settings: Settings) -> DataFrame:
     """Address every mail to the trial address. A trial that is repeated with other settings makes new mails."""
     tried = f"trial of {replace(settings, out_dir=None)}"

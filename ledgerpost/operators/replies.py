@@ -1,13 +1,12 @@
 """What the mail service's replies say about each message."""
 
-from collections.abc import Iterator
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerpost.functions.addresses import normal_address
+from ledgerpost.functions.log_lines import level_of, log_message
 from ledgerpost.operators.joins import lookup
 
 # A message is one run's mail about one account to one address.
@@ -16,6 +15,8 @@ MESSAGE = ("run_date", "cu_id", "email")
 # The status codes with which the service refuses a mail for good.
 REFUSALS = (400, 550)
 
+_MOST_DOUBLINGS = 16
+
 
 def is_accepted() -> Column:
     return F.col("error").isNull()
@@ -28,18 +29,20 @@ def is_refused() -> Column:
 
 def distinct_replies(replies: DataFrame) -> DataFrame:
     """Each reply once. Copies are equal throughout, so a stream need only remember their ids."""
-    return thin_copies(replies).dropDuplicates(["reply_id"]) if replies.isStreaming else replies.distinct()
+    return replies.dropDuplicates(["reply_id"]) if replies.isStreaming else replies.distinct()
 
 
-def thin_copies(replies: DataFrame) -> DataFrame:
-    """Drop the copies that lie close together. A stream would otherwise shuffle all those of a reply to one task."""
+def next_try_at(wait_minutes: int) -> Column:
+    """When a mail may be tried again after its last ``replied_at``. The wait doubles with each of its ``attempts``."""
+    minutes = F.expr(f"shiftleft({wait_minutes}, int(least(attempts - 1, {_MOST_DOUBLINGS})))")
+    return F.col("replied_at") + F.make_dt_interval(mins=minutes)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_places = np.unique(batch["reply_id"].to_numpy(), return_index=True)
-            yield batch.take(first_places)
 
-    return replies.mapInArrow(thin, replies.schema)
+def reply_record() -> tuple[Column, Column]:
+    """The level and the message with which a reply is logged."""
+    fields = {"email": F.col("email"), "account": F.col("cu_id"), "error": F.col("error")}
+    message = F.when(is_accepted(), log_message("sent", **fields)).otherwise(log_message("failed", **fields))
+    return level_of(F.when(is_accepted(), "sent").otherwise("failed")), message
 
 
 def timed_reply() -> Column:
@@ -76,6 +79,25 @@ def accepted_mails(replies: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def suppressed_addresses(replies: DataFrame, runs: int = 2) -> DataFrame:
+    """Each ``address`` that was refused for good in at least ``runs`` runs since it last took a mail."""
+    replies = replies.withColumn("address", normal_address(F.col("email")))
+    accepted = replies.where(is_accepted()).groupBy("address").agg(F.max("replied_at").alias("last_accepted_at"))
+    return (
+        lookup(replies.where(is_refused() & (F.col("address") != "")), accepted, ["address"], "left")
+        .where("last_accepted_at IS NULL OR replied_at > last_accepted_at")
+        .groupBy("address")
+        .agg(
+            F.count_distinct("run_date").alias("refused_runs"),
+            F.count_distinct("cu_id").alias("accounts"),
+            F.min("replied_at").alias("first_refused_at"),
+            F.max("replied_at").alias("last_refused_at"),
+            F.max("last_accepted_at").alias("last_accepted_at"),
+        )
+        .where(F.col("refused_runs") >= runs)
+    )
+
+
 def with_run_replies(balances: DataFrame, replies: DataFrame, run_date: date) -> DataFrame:
     """Add to balance rows the state of their message in one run; no attempts if there was none."""
     states = message_states(replies.where(F.col("run_date") == run_date)).drop("run_date")

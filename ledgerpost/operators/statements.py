@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerpost.functions.evaluation import computed_once
 from ledgerpost.functions.names import account_of_path, statement_path
+from ledgerpost.functions.times import age_of
 from ledgerpost.operators.joins import fan_out, lookup
 from ledgerpost.workspace import Staged
 
@@ -24,14 +26,19 @@ def lacking_statement(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def mark_listed(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Add whether each row's ``path`` is ``listed``, and the listed ``length``. No content is read."""
-    listing = files.select("path", "length", F.lit(True).alias("listed"))
+    """Add whether each row's ``path`` is ``listed``, with which ``modification_time`` and ``length``."""
+    listing = files.select("path", "modification_time", "length", F.lit(True).alias("listed"))
     return rows.join(listing, "path", "left").fillna({"listed": False})
 
 
+def readable(files: DataFrame) -> DataFrame:
+    """The files that have ``content``. A real file is opened once, so what is tested is what is used."""
+    return files.withColumn("content", computed_once(F.col("content"))).where("content IS NOT NULL")
+
+
 def attach_statements(rows: Staged, files: DataFrame) -> DataFrame:
-    """The rows whose file can be read, with all the file's columns. The bytes go through one shuffle at most."""
-    return fan_out(files.where("content IS NOT NULL"), rows, "path")
+    """The rows whose file can be read, with the file's columns added. The bytes go through one shuffle at most."""
+    return fan_out(readable(files.drop(*(set(rows.rows.columns) - {"path"}))), rows, "path")
 
 
 def named_files(files: DataFrame, statement_dir: str) -> DataFrame:
@@ -45,7 +52,7 @@ def match_any_case(rows: DataFrame, files: DataFrame) -> DataFrame:
     The exact name wins, then the newest file, then the smallest path. Adds the number of
     ``candidates``, the chosen file's ``length`` and whether it has the ``exact_name``.
     """
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("modification_time")
+    age = age_of(F.col("modification_time"))
     rivals = files.groupBy(F.lower("path").alias("folded")).agg(
         F.count("*").alias("candidates"), F.min(F.struct(age.alias("age"), "path", "length")).alias("newest")
     )
@@ -58,7 +65,7 @@ def match_any_case(rows: DataFrame, files: DataFrame) -> DataFrame:
             "length": F.when(listed, F.col("length")).otherwise(F.col("newest.length")),
             "exact_name": F.when(F.col("candidates").isNotNull(), listed),
         }
-    ).drop("listed", "folded", "newest")
+    ).drop("listed", "modification_time", "folded", "newest")
 
 
 def with_any_case_path(rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpost.functions.addresses import address_verdict, domain_of, normal_address
-from ledgerpost.operators.joins import lookup
-from ledgerpost.operators.replies import is_accepted, is_refused
+from ledgerpost.operators.replies import suppressed_addresses
 from ledgerpost.settings import DEFAULTS, Settings
 from ledgerpost.sinks.outputs import Outputs
 from ledgerpost.sources import Source, read_table
@@ -62,18 +61,4 @@ def address_suppression_list(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, runs: int = 2
 ) -> DataFrame:
     """Addresses that were refused for good in at least ``runs`` runs since they last took a mail."""
-    replies = read_table(spark, source, "send_replies").withColumn("address", normal_address(F.col("email")))
-    accepted = replies.where(is_accepted()).groupBy("address").agg(F.max("replied_at").alias("last_accepted_at"))
-    return (
-        lookup(replies.where(is_refused() & (F.col("address") != "")), accepted, ["address"], "left")
-        .where("last_accepted_at IS NULL OR replied_at > last_accepted_at")
-        .groupBy("address")
-        .agg(
-            F.count_distinct("run_date").alias("refused_runs"),
-            F.count_distinct("cu_id").alias("accounts"),
-            F.min("replied_at").alias("first_refused_at"),
-            F.max("replied_at").alias("last_refused_at"),
-            F.max("last_accepted_at").alias("last_accepted_at"),
-        )
-        .where(F.col("refused_runs") >= runs)
-    )
+    return suppressed_addresses(read_table(spark, source, "send_replies"), runs)

@@ -19,6 +19,7 @@ from ledgerpost.operators.replies import (
     is_accepted,
     is_refused,
     message_states,
+    next_try_at,
     with_run_replies,
 )
 from ledgerpost.operators.statements import mark_listed
@@ -70,7 +71,6 @@ def retry_queue(
     states = message_states(read_table(spark, source, "send_replies"))
     unsent = states.where(F.col("accepted") == 0).select(*MESSAGE, "attempts", "latest.*")
     retry = ~is_refused() & (F.col("attempts") < attempts)
-    wait = F.make_dt_interval(mins=F.expr(f"shiftleft({wait_minutes}, int(attempts) - 1)"))
     queue = unsent.select(
         *MESSAGE,
         "attempts",
@@ -78,7 +78,7 @@ def retry_queue(
         "status_code",
         "error",
         F.when(retry, "retry").otherwise("give_up").alias("action"),
-        F.when(retry, F.col("replied_at") + wait).alias("next_try_at"),
+        F.when(retry, next_try_at(wait_minutes)).alias("next_try_at"),
     )
     return Outputs.of(spark, settings).table("retry_queue").replace(queue)
 

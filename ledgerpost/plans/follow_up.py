@@ -1,5 +1,6 @@
 """After a run: who was mailed by mistake, who has paid since, and who needs a reminder."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +13,29 @@ from ledgerpost.functions.times import start_of
 from ledgerpost.operators.balances import ids_in_group, open_invoices, open_totals, unpaid
 from ledgerpost.operators.changes import latest_changes
 from ledgerpost.operators.joins import lookup, mark_found
+from ledgerpost.operators.log_records import not_trial
 from ledgerpost.operators.messages import JSON, json_letter, message_id
 from ledgerpost.operators.replies import accepted_mails
 from ledgerpost.settings import DEFAULTS, Settings
 from ledgerpost.sinks.outputs import Outputs
 from ledgerpost.sources import Source, read_tables
+from ledgerpost.workspace import stage
 
 # The wording of reminders.
 REMINDER_SUBJECT = "Reminder: {amount} is still due"
 REMINDER_BODY = "Of the statement that {firm} sent for account {account}, {amount} is still unpaid.\n\nThank you."
 
+# Reminders go to all billing groups at once, and are queued under this code.
+_ALL_GROUPS = "*"
+
 _INPUTS = ("accounts", "inv_head", "inv_changes", "send_replies")
 
 
 def unexpected_sends(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Mails of the run date that were accepted although no owing holder, in any group, should have got them.
 
-    The reason is ``no_account``, ``nothing_due``, or ``other_address`` if the account has no such
-    address, in which case a statement may have reached a stranger.
+    The reason is ``trial``, ``no_account``, ``nothing_due``, or ``other_address`` if the account has
+    no such address, in which case a statement may have reached a stranger.
     """
     accounts, invoices, replies = read_tables(spark, source, "accounts", "inv_head", "send_replies")
     contacts = accounts.select("cu_id", account_number(F.col("cu_id")).alias("account"), "email")
@@ -40,23 +46,28 @@ def unexpected_sends(spark: SparkSession, source: Source, settings: Settings = D
     )
     sent = lookup(accepted_mails(replies, settings.run_date), standing, ["account", "email"], "left")
     unexpected = mark_found(sent.where("owes IS NOT TRUE"), contacts, "account", "known")
-    reason = F.when(~F.col("known"), "no_account").when(~F.col("owes"), "nothing_due").otherwise("other_address")
+    reason = (
+        F.when(F.col("email") == settings.trial_address, "trial")
+        .when(~F.col("known"), "no_account")
+        .when(~F.col("owes"), "nothing_due")
+        .otherwise("other_address")
+    )
     return unexpected.select("account", "email", "sent_at", reason.alias("reason"))
 
 
 def collection_rates(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How much of what the group owed on the run date has been paid since, by ids that were mailed and that were not.
 
-    A payment counts up to what was open on its invoice. Deleting an invoice, or moving it to
-    another id, collects nothing.
+    An id was mailed if a real mail was accepted for one of its own addresses. A payment counts up to
+    what was open on its invoice. Deleting an invoice, or moving it to another id, collects nothing.
     """
     accounts, invoices, changes, replies = read_tables(spark, source, *_INPUTS)
     payment = F.least(F.expr("greatest(now.inv_paid - inv_paid, 0)"), unpaid())
     totals = open_totals(_with_later_state(invoices, changes), F.sum(payment).alias("collected"))
     owing = totals.join(ids_in_group(accounts, settings.group_code), "cu_id")
-    numbered = owing.withColumn("account", account_number(F.col("cu_id")))
+    reached = _reached(accounts, replies.where(not_trial(settings.trial_address)), settings)
     return (
-        mark_found(numbered, accepted_mails(replies, settings.run_date), "account", "mailed")
+        mark_found(owing, reached, "cu_id", "mailed")
         .groupBy("mailed")
         .agg(
             F.count("*").alias("accounts"),
@@ -71,30 +82,42 @@ def collection_rates(spark: SparkSession, source: Source, settings: Settings = D
 def reminder_run(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, after_days: int = 15
 ) -> DataFrame:
-    """Queue a reminder to all who got a statement and, ``after_days`` later, have not paid what it covered."""
+    """Queue a reminder to all who got a statement and, ``after_days`` later, have not paid what it covered.
+
+    A rerun withdraws or replaces the unsent reminders of those whose payments have come in since.
+    """
     accounts, invoices, changes, replies = read_tables(spark, source, *_INPUTS)
     today = settings.run_date + timedelta(days=after_days)
     covered = _with_later_state(invoices, changes.where(F.col("changed_at") < start_of(today)))
-    contacts = accounts.select("cu_id", "email").distinct().withColumn("account", account_number(F.col("cu_id")))
-    reached = contacts.join(accepted_mails(replies, settings.run_date), ["account", "email"])
-    owing = lookup(reached, open_totals(covered.select("now.*")), ["cu_id"])
+    owing = lookup(_reached(accounts, replies, settings), open_totals(covered.select("now.*")), ["cu_id"])
 
     values = {"firm": F.lit(settings.firm), "account": F.col("account"), "amount": dollar_text(F.col("still_due"))}
     letters = owing.withColumnsRenamed({"open_invoices": "invoices", "open_amount": "still_due"}).withColumns(
         {
             "message_id": message_id("reminder", F.lit(today), ("cu_id", "email")),
+            "version": message_id(repr((settings.firm, settings.sender)), F.lit(today), ("still_due",)),
+            "p_grp_code": F.lit(_ALL_GROUPS),
+            "balance_due": F.col("still_due"),
             "form": F.lit(JSON.name),
             "sender": F.lit(settings.sender),
             "recipient": F.col("email"),
             "subject": fill(REMINDER_SUBJECT, **values),
         }
     )
-    outbox = Outputs.of(spark, settings).outbox("reminders")
+    outputs, due = Outputs.of(spark, replace(settings, run_date=today)), stage(letters)
+    outbox = outputs.outbox("reminders")
+    if outbox.exists:
+        outbox.keep_only(due.rows, outputs.sent_ids(), _ALL_GROUPS)
     payload = json_letter(settings, text=fill(REMINDER_BODY, **values))
-    messages = outbox.unseen(letters, today).withColumn("payload", payload)
-    outbox.append_day(messages, today)
-    queued = outbox.read_day(messages.schema, today)
-    return queued.select("cu_id", "email", "sent_at", "invoices", "still_due", "subject")
+    messages = outbox.lacking(due).rows.withColumn("payload", payload)
+    outbox.add(messages)
+    return outbox.current(messages.schema).select("cu_id", "email", "sent_at", "invoices", "still_due", "subject")
+
+
+def _reached(accounts: DataFrame, replies: DataFrame, settings: Settings) -> DataFrame:
+    """Each ``cu_id`` with every ``email`` of its own at which the run reached it, and when."""
+    contacts = accounts.select("cu_id", "email").distinct().withColumn("account", account_number(F.col("cu_id")))
+    return contacts.join(accepted_mails(replies, settings.run_date), ["account", "email"])
 
 
 def _with_later_state(invoices: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the day logs of earlier runs tell about those runs and about each account."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerpost.functions.addresses import normal_address
@@ -18,6 +18,7 @@ from ledgerpost.operators.log_records import (
 from ledgerpost.operators.windows import following, ordered_groups, overall, previous, running
 from ledgerpost.session import side_by_side
 from ledgerpost.settings import DEFAULTS, Settings
+from ledgerpost.sinks.journal import Journal
 from ledgerpost.sinks.outputs import Outputs
 from ledgerpost.sources import Source, read_table
 from ledgerpost.workspace import stage
@@ -33,17 +34,18 @@ def mail_log_ingest(spark: SparkSession, source: Source, settings: Settings = DE
     outputs = Outputs.of(spark, settings)
     columns = [*PLACE, "run_date", "logged_at", "level", "kind", *FIELDS]
     is_record = F.col("logged_at").isNotNull()
+    typed, quarantine = (outputs.journal(name, *PLACE) for name in ("log_records", "log_quarantine"))
+    parsed = parse_lines(quarantine.unseen(typed.unseen(lines)))
+    fresh = stage(parsed.select(*columns, F.when(~is_record, F.col("line")).alias("line")).distinct()).rows
 
-    def load(name: str, wanted: Column, kept: list[str]) -> DataFrame:
-        journal = outputs.journal(name, *PLACE)
-        rows = parse_lines(journal.unseen(lines)).where(wanted).select(*kept).distinct()
+    def load(journal: Journal, rows: DataFrame) -> DataFrame:
         journal.append(rows)
         return journal.read(rows.schema)
 
     records, unparsed = side_by_side(
         spark,
-        lambda: load("log_records", is_record, columns),
-        lambda: load("log_quarantine", ~is_record, [*PLACE, "run_date", "kind", "line"]),
+        lambda: load(typed, fresh.where(is_record).select(*columns)),
+        lambda: load(quarantine, fresh.where(~is_record).select(*PLACE, "run_date", "kind", "line")),
     )
     return records.unionByName(unparsed, allowMissingColumns=True).select(*columns)
 

@@ -1,6 +1,6 @@
 """Planning a mailing: whom it reaches, in what order and in how many mails."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerpost.functions.addresses import has_address, is_blank, normal_address
@@ -8,7 +8,7 @@ from ledgerpost.functions.money import dollar_text, money, share, sum_where
 from ledgerpost.functions.names import account_number
 from ledgerpost.functions.templates import fill
 from ledgerpost.operators.balances import BALANCE_ROW, HOLDER, balance_rows_by_group, group_debts, sendable
-from ledgerpost.operators.joins import lookup
+from ledgerpost.operators.joins import fan_out, lookup
 from ledgerpost.operators.messages import JSON, json_letter, message_id, statement_attachment
 from ledgerpost.operators.ranking import first_per_group
 from ledgerpost.operators.replies import is_refused, timed_reply
@@ -17,6 +17,7 @@ from ledgerpost.operators.windows import all_in_order, ordered_groups, running
 from ledgerpost.plans.statement_files import balances_and_files
 from ledgerpost.schemas import MESSAGE
 from ledgerpost.settings import DEFAULTS, Settings
+from ledgerpost.sinks.outbox import VERSION, Outbox
 from ledgerpost.sinks.outputs import Outputs
 from ledgerpost.sources import Source, read_table, read_tables
 from ledgerpost.workspace import stage
@@ -84,24 +85,33 @@ def recipient_bundles(
 
     Bundles are cut on narrow rows. The files are joined afterwards and gathered by bundle, so
     even an address that pays for a third of all accounts never has more than one mail in memory.
-    A queued bundle is never cut again, so start this only once all statements have been printed.
+    A rerun cuts anew and withdraws the bundles that have changed. If one of those has already been
+    handed to the mail service, it stops with an error instead, since a statement could go out twice.
     """
-    balances, files = balances_and_files(spark, source, settings)
-    sizes = files.select("path", F.octet_length("content").alias("bytes")).where(F.col("content").isNotNull())
-    addressed = balances.withColumn("address", normal_address(F.col("email"))).where(F.col("address") != "")
-    placed = ordered_groups(stage(addressed.join(sizes, "path")), ["address"], HOLDER)
-    identity = message_id("bundle", F.lit(settings.run_date), ("p_grp_code", "address", "bundle_no"))
+    balances, all_files = balances_and_files(spark, source, settings)
+    addressed = stage(balances.withColumn("address", normal_address(F.col("email"))).where(F.col("address") != ""))
+    wanted = attach_statements(addressed.narrowed(addressed.rows.select("path").distinct()), all_files)
+    described = {"bytes": F.octet_length("content"), "sha256": F.sha2("content", 256)}
+    files = stage(wanted.select("path", "content").withColumns(described)).rows
+
+    placed = ordered_groups(stage(addressed.rows.join(files.drop("content"), "path")), ["address"], HOLDER)
+    member = F.struct(*HOLDER, "balance_due", "sha256")
+    day, wording = F.lit(settings.run_date), repr((settings.firm, settings.sender, settings.reply_to))
     members = stage(
         placed.with_columns(place=running(F.sum, F.lit(1)))
         .rows.withColumn("bundle_no", F.expr(f"(place - 1) div {per_mail} + 1").cast("int"))
         .withColumn("p_grp_code", F.lit(settings.group_code))
-        .withColumn("message_id", identity)
-        .select("message_id", "address", "bundle_no", "place", "account", "path", "balance_due", "bytes")
+        .withColumn("members", F.sort_array(F.collect_list(member).over(Window.partitionBy("address", "bundle_no"))))
+        .withColumn("message_id", message_id("bundle", day, ("p_grp_code", "address", "members")))
+        .withColumn("version", message_id(wording, day, ()))
+        .select(*VERSION, "p_grp_code", "address", "bundle_no", "place", "account", "path", "balance_due", "bytes")
     )
 
-    outbox = Outputs.of(spark, settings).outbox("bundles")
-    attached = attach_statements(members.narrowed(outbox.unseen(members.rows, settings.run_date)), files)
-    outbox.append_day(_bundle_messages(attached, settings), settings.run_date)
+    outputs = Outputs.of(spark, settings)
+    outbox = outputs.outbox("bundles")
+    if outbox.exists:
+        _withdraw_changed_bundles(outbox, members.rows.select(*VERSION).distinct(), outputs)
+    outbox.add(_bundle_messages(fan_out(files.select("path", "content"), outbox.lacking(members), "path"), settings))
 
     distinct_files = F.collect_set(F.struct("path", "bytes"))
     return members.rows.groupBy("address", "bundle_no").agg(
@@ -114,25 +124,33 @@ def recipient_bundles(
     )
 
 
+def _withdraw_changed_bundles(outbox: Outbox, due: DataFrame, outputs: Outputs) -> None:
+    group_code = outputs.settings.group_code
+    changed = outbox.current().where(F.col("p_grp_code") == group_code).join(due, "message_id", "left_anti")
+    if gone := changed.join(outputs.own_replies(), "message_id", "left_semi").count():
+        raise RuntimeError(f"{gone} bundles that have been dispatched would be cut differently; nothing was changed")
+    outbox.keep_only(due, outputs.sent_ids(), group_code)
+
+
 def _accounts_in_order() -> Column:
     return F.sort_array(F.collect_list(F.struct("place", "account")))["account"]
 
 
 def _bundle_messages(attached: DataFrame, settings: Settings) -> DataFrame:
-    bundles = attached.groupBy("message_id", F.col("address").alias("recipient")).agg(
+    bundles = attached.groupBy(*VERSION, "p_grp_code", F.col("address").alias("recipient")).agg(
         _accounts_in_order().alias("accounts"),
-        F.sum("balance_due").alias("bundle_due"),
+        money(F.sum("balance_due")).alias("balance_due"),
         F.sort_array(F.collect_set(statement_attachment())).alias("attachments"),
     )
     values = {
         "firm": F.lit(settings.firm),
-        "amount": dollar_text(money(F.col("bundle_due"))),
+        "amount": dollar_text(F.col("balance_due")),
         "accounts": F.array_join(F.array_distinct("accounts"), ", "),
     }
     letters = bundles.withColumns({"sender": F.lit(settings.sender), "subject": fill(BUNDLE_SUBJECT, **values)})
     payload = json_letter(settings, text=fill(BUNDLE_BODY, **values), attachments=F.col("attachments"))
     packed = {"account": F.col("accounts")[0], "form": F.lit(JSON.name), "payload": payload}
-    return letters.withColumns(packed).select(*MESSAGE.names, "accounts")
+    return letters.withColumns(packed | {"path": F.lit(None).cast("string")}).select(*MESSAGE.names, "accounts")
 
 
 def print_fallback_list(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,52 +1,71 @@
 """Working off an outbox: proving what its messages say, and handing them to the mail service."""
 
 import logging
-from itertools import batched
-from urllib.parse import unquote
+from dataclasses import dataclass
+from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ledgerpost.errors import TransportError, describe
-from ledgerpost.filesystem import read_parquet
+from ledgerpost import filesystem
+from ledgerpost.errors import TransportError
 from ledgerpost.functions.names import STATEMENT_FILE
 from ledgerpost.functions.templates import fill
 from ledgerpost.operators.balances import HOLDER, balance_rows
-from ledgerpost.operators.dispatch import send_messages
-from ledgerpost.operators.joins import lookup
+from ledgerpost.operators.dispatch import check_reachable, recorded_replies, send_messages
+from ledgerpost.operators.joins import fan_out, lookup
 from ledgerpost.operators.messages import RAW, decode_envelopes
-from ledgerpost.operators.replies import is_accepted, is_refused
+from ledgerpost.operators.replies import accepted_mails, is_accepted, is_refused, next_try_at
+from ledgerpost.operators.windows import all_in_order, running
 from ledgerpost.plans.statement_runs import queued_statements
-from ledgerpost.schemas import MESSAGE, SCHEMAS
+from ledgerpost.schemas import OWN_REPLY, SCHEMAS
 from ledgerpost.settings import DEFAULTS, Settings
+from ledgerpost.sinks.outbox import VERSION
 from ledgerpost.sinks.outputs import Outputs
+from ledgerpost.sinks.transcript import DISPATCH_TRANSCRIPT, transcript
 from ledgerpost.sinks.transports import Transport
-from ledgerpost.sources import Source, read_tables
-from ledgerpost.workspace import measured, scratch_scope, stage
+from ledgerpost.sources import Source, billing_tables, has_table, read_table
+from ledgerpost.sources.tables import secrets_of
+from ledgerpost.workspace import Staged, scratch_scope, stage
 
 logger = logging.getLogger(__name__)
 
-_REPLIES = StructType([MESSAGE["message_id"], *(it for it in SCHEMAS["send_replies"] if it.name != "run_date")])
-
 # Each run date has its own range of reply ids.
 _REPLY_IDS_PER_DAY = 2**40
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How fast, and how often, mails are offered to the service.
+
+    sessions, mails_per_session: how many sessions are open at a time, and after how many mails each is renewed.
+    attempts, wait_minutes: how often a mail is tried, and the wait after its first try, which then doubles.
+    per_day: the most tries in a calendar day, largest debts first; 0 for no limit.
+    """
+
+    sessions: int = 8
+    mails_per_session: int = 1000
+    attempts: int = 4
+    wait_minutes: int = 15
+    per_day: int = 0
+
+
 def outbox_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Decode every envelope that the main run queued, and return what each one really says.
 
     Envelopes that do not decode, or whose recipient, balance or attachment differs from the
     accounts, the ledger or the folder, are written to the report ``outbox_discrepancies``.
     """
-    accounts, invoices, files = read_tables(spark, source, "accounts", "inv_head", "statement_files")
+    accounts, invoices, files = billing_tables(spark, source, settings, "statement_files")
     outputs = Outputs.of(spark, settings)
     envelopes = queued_statements(outputs.outbox(RAW.name), settings)
-    decoded = stage(decode_envelopes(envelopes, ["message_id", "path", *HOLDER])).rows
+    decoded = stage(decode_envelopes(envelopes, ["message_id", "path", *HOLDER]))
 
-    digests = files.select("path", F.sha2("content", 256).alias("file_sha256"))
+    mailed_files = fan_out(files, decoded.narrowed(decoded.rows.select("path").distinct()), "path")
+    digests = mailed_files.select("path", F.sha2("content", 256).alias("file_sha256"))
     balances = balance_rows(accounts, invoices, settings)
-    compared = lookup(decoded, balances, HOLDER, "left").join(digests, "path", "left")
+    compared = lookup(decoded.rows, balances, HOLDER, "left").join(digests, "path", "left")
     expected = {
         "recipient": F.trim("email"),
         "stated_balance": F.col("balance_due"),
@@ -56,59 +75,130 @@ def outbox_audit(spark: SparkSession, source: Source, settings: Settings = DEFAU
     wrong = [F.when(F.col(name) == value, None).otherwise(name) for name, value in expected.items()]
     findings = compared.select("message_id", *HOLDER, F.array_compact(F.array(*wrong)).alias("wrong_or_unreadable"))
     outputs.group_report("outbox_discrepancies").replace(findings.where("size(wrong_or_unreadable) > 0"))
-    return decoded.drop("message_id", "path")
+    return decoded.rows.drop("message_id", "path")
 
 
 def outbox_dispatch(
     spark: SparkSession,
     transport: Transport,
     settings: Settings = DEFAULTS,
+    source: Source | None = None,
     *,
     outbox: str = RAW.name,
-    sessions: int = 8,
-    mails_per_session: int = 1000,
-    attempts: int = 4,
+    sessions: int = Pace.sessions,
+    mails_per_session: int = Pace.mails_per_session,
+    attempts: int = Pace.attempts,
+    wait_minutes: int = Pace.wait_minutes,
+    per_day: int = Pace.per_day,
+    least_accepted: int = 1,
 ) -> DataFrame:
     """Hand the run date's messages in one outbox to a mail service, and return all replies to them.
 
-    Replies are appended to the journal ``send_replies``, which the delivery reports can read, and
-    to the day log. Calling this again sends only what was neither accepted, refused for good, nor tried
-    ``attempts`` times. The mails go out in waves of ``sessions`` parallel sessions, each wave
-    recorded before the next starts. Only the mails of a wave that is cut short can go out twice,
-    and they then carry the same id, by which the service can drop the copy.
+    Withdrawn messages stay behind, as do those that ``release_gate`` holds and those that were accepted,
+    by this job's own record or by the source's ``send_replies``. Calling this again retries passing faults
+    once their wait is over. Replies go to the journal ``send_replies`` and to the logs.
+
+    ``dispatch_transcript.txt`` tells how it went. The job fails on a fault of the whole service, and if
+    mails have been tried but fewer than ``least_accepted`` were accepted.
     """
-    outputs, day = Outputs.of(spark, settings), settings.run_date
-    journal, messages = outputs.journal("send_replies", "reply_id"), outputs.messages(outbox)
-    _check_ready(messages, transport)
-    if messages.isEmpty():
-        logger.warning("The outbox %s holds no messages for %s", outbox, day)
-
-    earlier = journal.read_day(_REPLIES, day)
-    done = F.bool_or(is_accepted() | is_refused()) | (F.count("*") >= attempts)
-    settled = earlier.groupBy("message_id").agg(done.alias("done")).where("done")
-    last_id = earlier.agg(F.max("reply_id")).first()[0] or day.toordinal() * _REPLY_IDS_PER_DAY
-    with scratch_scope():
-        waiting = stage(messages.join(settled, "message_id", "left_anti"), rows_per_file=mails_per_session)
-        for wave in batched(sorted(waiting.rows.inputFiles()), sessions):
-            answers = send_messages(read_parquet(spark, MESSAGE, *map(unquote, wave)), transport, sessions, last_id + 1)
-            answers, written = measured(answers, last_id="max(reply_id)")
-            journal.append_day(answers, day)
-            last_id = written()["last_id"] or last_id
-
-    answered = journal.read_day(_REPLIES, day).join(messages, "message_id", "left_semi")
-    replies = answered.withColumn("run_date", F.lit(day)).select("message_id", *SCHEMAS["send_replies"].names)
-    outputs.day_log().add_replies(replies.drop("message_id"), day)
-    return replies
-
-
-def _check_ready(messages: DataFrame, transport: Transport) -> None:
-    """Stop before the first mail if the service cannot take the mails, or if Spark would run tasks twice."""
-    if not messages.where(~F.col("form").isin(*transport.forms)).isEmpty():
-        raise TransportError(f"This mail service takes only messages of the form {' or '.join(transport.forms)}")
-    if messages.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+    outputs, started_at = Outputs.of(spark, settings), datetime.now()
+    secrets = [*transport.secrets, *(secrets_of(source) if source else [])]
+    with transcript(spark, f"{outputs.folder}/{DISPATCH_TRANSCRIPT}", secrets) as note:
+        note(f"Dispatch of the outbox {outbox} for {settings.run_date}")
+        offered = outputs.messages(outbox)
+        if offered.isEmpty():
+            logger.warning("The outbox %s holds no messages for %s", outbox, settings.run_date)
+        if not offered.where(~F.col("form").isin(*transport.forms)).isEmpty():
+            raise TransportError(f"This mail service takes only messages of the form {' or '.join(transport.forms)}")
+        check_ready(spark, transport)
+        if source and has_table(spark, source, "send_replies"):
+            reached = accepted_mails(read_table(spark, source, "send_replies"), settings.run_date)
+            offered = offered.withColumn("email", F.col("recipient")).join(reached, ["account", "email"], "left_anti")
+
+        pace = Pace(sessions, mails_per_session, attempts, wait_minutes, per_day)
+        try:
+            dispatch(outputs, outbox, offered, transport, pace)
+        finally:
+            replies = replies_to(outputs.all_messages(outbox), outputs)
+            outputs.numbered_log(started_at).write(replies=replies)
+            tried, accepted = replies.agg(F.count_distinct("message_id"), F.count_if(is_accepted())).first()
+            note(f"{accepted} of the {tried} mails tried so far were accepted")
+        if accepted < min(tried, least_accepted):
+            raise TransportError(f"The mail service accepted only {accepted} of {tried} mails")
+        note("Finished")
+        return replies.select("message_id", *SCHEMAS["send_replies"].names, "refused")
+
+
+def check_ready(spark: SparkSession, transport: Transport) -> None:
+    """Stop before the first mail if the service cannot be reached, or if Spark would run tasks twice."""
+    if spark.conf.get("spark.speculation", "false").lower() == "true":
         raise TransportError("Turn spark.speculation off: a speculative task would send its mails a second time")
-    try:
-        with transport.session():
-            pass
-    except Exception as error:
-        raise TransportError(f"Cannot reach the mail service: {describe(error, transport.secrets)}") from None
+    check_reachable(transport)
+
+
+def dispatch(outputs: Outputs, outbox: str, offered: DataFrame, transport: Transport, pace: Pace) -> None:
+    """Send those of the ``offered`` messages whose turn it is, and store the answers even if the sending fails.
+
+    Only ids are staged; the tasks that send read the payloads from the outbox. They record answers as
+    they go, so a lost task or a killed job sends at most its last few mails again, and under the same
+    ids, by which the service can drop the copies.
+    """
+    spark, day = outputs.spark, outputs.settings.run_date
+    left_behind = [f"{outputs.progress}/{name}" for name in filesystem.child_names(spark, outputs.progress)]
+    if left_behind:
+        _store_answers(outputs, *left_behind)
+
+    with scratch_scope():
+        waiting = _waiting(offered, outputs, pace)
+        if not waiting.count:
+            return
+        messages = _only(outputs.all_messages(outbox), waiting)
+        if waiting.count <= pace.sessions * pace.mails_per_session:
+            # So few mails may lie in fewer files than there are sessions.
+            messages = messages.repartition(pace.sessions, "message_id")
+        last_id = outputs.own_replies().agg(F.max("reply_id")).first()[0] or day.toordinal() * _REPLY_IDS_PER_DAY
+        progress = filesystem.ScratchFolder(spark, f"{outputs.progress}/{uuid4().hex}", outlasts_application=True)
+        try:
+            send_messages(messages, transport, progress.path, pace.sessions, pace.mails_per_session, last_id + 1)
+        finally:
+            _store_answers(outputs, progress.path)
+        progress.remove()
+
+
+def replies_to(messages: DataFrame, outputs: Outputs) -> DataFrame:
+    """The stored replies to some messages, with the ``run_date`` and the ``path`` of each one's statement."""
+    paths = messages.groupBy("message_id").agg(F.max("path").alias("path"))
+    return outputs.own_replies().join(paths, "message_id").withColumn("run_date", F.lit(outputs.settings.run_date))
+
+
+def _waiting(offered: DataFrame, outputs: Outputs, pace: Pace) -> Staged:
+    """The ids and versions of the messages to send now."""
+    state = F.bool_or(is_refused()).alias("is_refused"), F.count("*").alias("attempts")
+    tried = outputs.own_replies().groupBy("message_id").agg(*state, F.max("replied_at").alias("replied_at"))
+    too_soon = next_try_at(pace.wait_minutes) > F.localtimestamp()
+    not_now = tried.where(F.col("is_refused") | (F.col("attempts") >= pace.attempts) | too_soon)
+    ranked = offered.select(*VERSION, (-F.col("balance_due")).alias("rank"))
+    waiting = ranked.join(not_now.select("message_id").union(outputs.sent_ids()), "message_id", "left_anti")
+    if pace.per_day:
+        all_days = outputs.reply_journal().read(OWN_REPLY)
+        used = all_days.where(F.col("replied_at").cast("date") == F.current_date()).count()
+        queue = all_in_order(waiting, ["rank", *VERSION]).with_columns(position=running(F.sum, F.lit(1)))
+        waiting = queue.rows.where(F.col("position") <= pace.per_day - used)
+    return stage(waiting.select(*VERSION))
+
+
+def _only(messages: DataFrame, wanted: Staged) -> DataFrame:
+    """The wanted messages. Payloads stay where they are read if either those or all the others are few."""
+    if not wanted.is_small:
+        others = stage(lookup(messages.select(*VERSION), wanted.rows, VERSION, "left_anti"))
+        if others.is_small:
+            return lookup(messages, others.join_side(), VERSION, "left_anti")
+    return lookup(messages, wanted.join_side(), VERSION, "left_semi")
+
+
+def _store_answers(outputs: Outputs, *folders: str) -> None:
+    """Add what tasks have recorded to the journal and the day log, unless it is there already."""
+    answers, day = recorded_replies(outputs.spark, *folders), outputs.settings.run_date
+    journal = outputs.reply_journal()
+    journal.append_day(journal.unseen(answers, day).hint("rebalance"), day)
+    outputs.day_log().add_replies(answers.withColumn("run_date", F.lit(day)), day)

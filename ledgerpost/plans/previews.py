@@ -13,12 +13,12 @@ from ledgerpost.operators.messages import FORMS, JSON, JSON_ATTACHMENT, MIME, te
 from ledgerpost.operators.statements import attach_statements, having_statement
 from ledgerpost.plans.statement_files import balances_and_files
 from ledgerpost.settings import DEFAULTS, Settings
-from ledgerpost.sources import Source, read_tables
+from ledgerpost.sources import Source, billing_tables
 from ledgerpost.workspace import stage
 
 
 def _balances(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
-    return balance_rows(*read_tables(spark, source, "accounts", "inv_head"), settings)
+    return balance_rows(*billing_tables(spark, source, settings), settings)
 
 
 def first_accounts_by_number(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

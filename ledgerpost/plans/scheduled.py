@@ -1,6 +1,6 @@
-"""The monthly run as a scheduler starts it: nobody watches, so it leaves a transcript."""
+"""The monthly job as a scheduler starts it: nobody watches, so it leaves a transcript and a numbered log."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
@@ -8,38 +8,98 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpost import filesystem
-from ledgerpost.errors import describe
+from ledgerpost.errors import SourceError
 from ledgerpost.functions.money import sum_where
-from ledgerpost.operators.messages import RAW, MailForm
+from ledgerpost.functions.templates import or_none
+from ledgerpost.operators.balances import BALANCE_ROW
+from ledgerpost.operators.messages import FORMS, RAW, MailForm
+from ledgerpost.plans.outbox import Pace, check_ready, dispatch, replies_to
 from ledgerpost.plans.statement_runs import run_statements
 from ledgerpost.settings import DEFAULTS, Settings
+from ledgerpost.sinks.numbered_log import NumberedLog
 from ledgerpost.sinks.outputs import Outputs
+from ledgerpost.sinks.transcript import RUN_TRANSCRIPT, Note, transcript
+from ledgerpost.sinks.transports import Transport
 from ledgerpost.sources import Source
 from ledgerpost.sources.tables import secrets_of
 
+# The outcomes that the transcript's text file spells out. Its table holds them all.
+_QUOTED_OUTCOMES = 10_000
+
 
 def scheduled_run(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, form: MailForm = RAW
 ) -> DataFrame:
-    """Do the main statement run, and return its totals by status.
+    """Do the main statement run, and return its totals by status. The mails wait in the outbox.
 
     ``transcript.txt`` in the output folder tells how the latest run went. A fatal error is added
     to it and raised, which makes the command line exit with a status other than 0.
     """
     outputs = Outputs.of(spark, settings)
-    with transcript(outputs, secrets_of(source)) as note:
-        note(f"Statement run of {settings.run_date} for group {settings.group_code}")
+    with _unattended(outputs, secrets_of(source)) as (note, log):
         outcomes = run_statements(spark, source, replace(settings, out_dir=outputs.folder), form)
+        log.write(missing=outcomes.where("status = 'missing'"))
         statuses = ["ready", "missing", "failed", *(["skipped"] if form.skips_unaddressed else [])]
         summed = outcomes.agg(F.array(*(_totals_of(status, settings) for status in statuses)).alias("totals"))
         totals = outputs.group_report("run_totals").replace(summed.select(F.inline("totals")))
         for row in totals.take(len(statuses)):
             note(f"{row.status}: {row.accounts} accounts, {row.balance_total} due, {row.attachment_bytes} bytes")
-        note("Finished")
+        note("Finished queueing; this job sends nothing")
         return totals
 
 
+def bill_and_send(
+    spark: SparkSession,
+    source: Source,
+    transport: Transport,
+    settings: Settings = DEFAULTS,
+    *,
+    sessions: int = Pace.sessions,
+    per_day: int = Pace.per_day,
+) -> DataFrame:
+    """The whole monthly job: bill the group, send every mail, and return what became of each owing holder.
+
+    A holder is ``sent``, ``failed``, ``missing`` or ``unsendable``; or ``waiting``, if the release gate or
+    the daily limit kept the mail back. Starting again sends nothing that the service has accepted.
+
+    ``transcript.txt`` ends only after the last answer. It gives the totals and spells out the outcomes,
+    faults first; past 10,000 it refers to the table ``transcript``, which holds them all. An unreadable
+    source or a fault of the whole service is added to it and fails the job.
+    """
+    outputs = Outputs.of(spark, settings)
+    form = replace(FORMS[transport.forms[0]], subject=RAW.subject, body=RAW.body)
+    with _unattended(outputs, [*secrets_of(source), *transport.secrets]) as (note, log):
+        check_ready(spark, transport)
+        outcomes = run_statements(spark, source, replace(settings, out_dir=outputs.folder), form)
+        note("The mails are queued; sending")
+        ours = F.col("p_grp_code") == settings.group_code
+        offered = outputs.messages(form.name).where(ours)
+        try:
+            dispatch(outputs, form.name, offered, transport, Pace(sessions, per_day=per_day))
+        finally:
+            replies = replies_to(outputs.all_messages(form.name).where(ours), outputs)
+            log.write(outcomes.where("status = 'missing'"), replies)
+
+        table = outputs.table("transcript")
+        results = table.replace(_with_answers(outcomes, replies))
+        _tell_outcomes(results, table.folder, note)
+        note("Finished")
+        return results
+
+
+@contextmanager
+def _unattended(outputs: Outputs, secrets: Iterable[str | None]) -> Iterator[tuple[Note, NumberedLog]]:
+    """Open the transcript and the log of a run. If its source fails, both say so."""
+    settings, log = outputs.settings, outputs.numbered_log(datetime.now())
+    with transcript(outputs.spark, f"{outputs.folder}/{RUN_TRANSCRIPT}", secrets) as note:
+        note(f"Statement run of {settings.run_date} for group {settings.group_code}")
+        try:
+            yield note, log
+        except SourceError as error:
+            log.write_source_error(str(error))
+            raise
+
+
 def _totals_of(status: str, settings: Settings) -> Column:
     matches = F.col("status") == status
     return F.struct(
@@ -51,17 +111,25 @@ def _totals_of(status: str, settings: Settings) -> Column:
     )
 
 
-@contextmanager
-def transcript(outputs: Outputs, secrets: Iterable[str | None] = ()) -> Iterator[Callable[[str], None]]:
-    """Start a new transcript. Each note is saved at once, so even a killed run shows how far it got."""
-    lines = []
-
-    def note(text: str) -> None:
-        lines.append(f"{datetime.now():%Y-%m-%d %H:%M:%S} {text}\n")
-        filesystem.write_text(outputs.spark, f"{outputs.folder}/transcript.txt", "".join(lines))
-
-    try:
-        yield note
-    except Exception as error:
-        note(f"Error: {describe(error, secrets)}")
-        raise
+def _with_answers(outcomes: DataFrame, replies: DataFrame) -> DataFrame:
+    answers = replies.groupBy("message_id").agg(F.max_by(F.struct("status_code", "error"), "reply_id").alias("answer"))
+    queued = F.col("status")
+    status = (
+        F.when(queued == "missing", "missing")
+        .when(queued != "ready", "unsendable")
+        .when(F.col("answer").isNull(), "waiting")
+        .when(F.col("answer.error").isNull(), "sent")
+        .otherwise("failed")
+    )
+    return outcomes.join(answers, "message_id", "left").select(*BALANCE_ROW, status.alias("status"), "answer.*")
+
+
+def _tell_outcomes(results: DataFrame, folder: str, note: Note) -> None:
+    totals = dict(results.groupBy("status").count().collect())
+    about = F.concat("status", F.lit(": account "), "account", F.lit(", "), or_none(F.col("email")))
+    line = F.regexp_replace(F.concat_ws(": ", about, "error"), r"[\r\n]+", " ")
+    quoted = results.orderBy(F.col("status") == "sent", "account").limit(_QUOTED_OUTCOMES).select(line).toArrow()[0]
+    note(*quoted.to_pylist())
+    if left_out := sum(totals.values()) - len(quoted):
+        note(f"{left_out} further outcomes are in {folder}")
+    note(*(f"In all {status}: {count}" for status, count in sorted(totals.items())))

@@ -1,8 +1,11 @@
 WITH billed AS (
     SELECT
         earlier.inv_cu_id AS cu_id,
-        ltrim(earlier.inv_cu_id, ' ') IN (
-            SELECT cu_id FROM send_replies WHERE run_date = DATE '2025-05-05' AND error IS NULL
+        earlier.inv_cu_id IN (
+            SELECT a.cu_id
+            FROM accounts AS a
+            JOIN send_replies AS r ON r.cu_id = ltrim(a.cu_id, ' ') AND r.email = a.email
+            WHERE run_date = DATE '2025-05-05' AND error IS NULL AND r.email <> 'trial@acme.example'
         ) AS mailed,
         unpaid,
         if(later.inv_cu_id = earlier.inv_cu_id, later.inv_paid - earlier.inv_paid, NULL) AS payment

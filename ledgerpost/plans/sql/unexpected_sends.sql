@@ -4,6 +4,7 @@ WITH sent AS (
 SELECT
     *,
     CASE
+        WHEN email = 'trial@acme.example' THEN 'trial'
         WHEN account NOT IN (SELECT ltrim(cu_id, ' ') FROM accounts) THEN 'no_account'
         WHEN EXISTS (FROM accounts WHERE ltrim(cu_id, ' ') = account AND email = sent.email) THEN 'nothing_due'
         ELSE 'other_address'

@@ -18,18 +18,19 @@ from ledgerpost.operators.statements import (
     lacking_statement,
     match_any_case,
     named_files,
+    readable,
     with_expected_path,
 )
 from ledgerpost.session import side_by_side
 from ledgerpost.settings import DEFAULTS, Settings
 from ledgerpost.sinks.outputs import Outputs
-from ledgerpost.sources import Source, read_table, read_tables
+from ledgerpost.sources import Source, billing_tables, read_table, read_tables
 from ledgerpost.workspace import stage
 
 
 def balances_and_files(spark: SparkSession, source: Source, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """The group's balance rows with the ``path`` of their statement, and the statement folder."""
-    accounts, invoices, files = read_tables(spark, source, "accounts", "inv_head", "statement_files")
+    accounts, invoices, files = billing_tables(spark, source, settings, "statement_files")
     return with_expected_path(balance_rows(accounts, invoices, settings), settings.statement_dir), files
 
 
@@ -38,14 +39,20 @@ def statement_folder_ingest(spark: SparkSession, source: Source, settings: Setti
 
     Later jobs then read a few large files instead of opening one per account. Loading again
     replaces the table, so it always shows the folder as it was last seen. Files that cannot be
-    opened are reported.
+    read are stored without content, and reported instead of listed.
     """
     files = named_files(read_table(spark, source, "statement_files"), settings.statement_dir)
-    described = files.withColumns({"file_name": base_name(F.col("path")), "sha256": F.sha2("content", 256)})
+    described = files.withColumns(
+        {
+            "length": F.coalesce(F.octet_length("content"), "length"),
+            "file_name": base_name(F.col("path")),
+            "sha256": F.sha2("content", 256),
+        }
+    )
     outputs = Outputs.of(spark, settings)
     stored = outputs.table("statement_files").replace(described)
-    outputs.report("statements_not_loaded").replace(lacking_statement(files.select("path", "account"), stored))
-    return stored.select("file_name", "account", "length", "sha256")
+    outputs.report("statements_not_loaded").replace(stored.where("sha256 IS NULL").select("path", "account"))
+    return stored.where("sha256 IS NOT NULL").select("file_name", "account", "length", "sha256")
 
 
 def missing_statements(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -164,8 +171,8 @@ def misfiled_statements(spark: SparkSession, source: Source, settings: Settings
 
 def identical_statement_files(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Files that have the same bytes as another, each with the oldest of its kind. Only digests are shuffled."""
-    files = read_table(spark, source, "statement_files").withColumn("bytes", F.octet_length("content").cast("long"))
-    filled = files.where(F.col("bytes") > 0)
+    files = readable(read_table(spark, source, "statement_files"))
+    filled = files.withColumn("bytes", F.octet_length("content").cast("long")).where(F.col("bytes") > 0)
     digests = stage(filled.select("path", "modification_time", "bytes", F.sha2("content", 256).alias("sha256"))).rows
     oldest = F.min(F.struct("modification_time", "path"))["path"]
     sets = digests.groupBy("sha256").agg(F.count("*").alias("copies"), oldest.alias("first_path"))

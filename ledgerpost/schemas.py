@@ -1,4 +1,4 @@
-"""The declared schemas of the input tables, and of outboxes."""
+"""The declared schemas of the input tables, and of what several jobs store."""
 
 from pyspark.sql.types import (
     BinaryType,
@@ -24,6 +24,8 @@ def struct_of(**types: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
+_FILES = struct_of(path=TEXT, modification_time=TIME, length=LongType(), content=BinaryType())
+
 SCHEMAS = {
     "accounts": struct_of(cu_id=TEXT, num=LongType(), bill_name=TEXT, greeting=TEXT, email=TEXT, p_grp_code=TEXT),
     "inv_head": struct_of(inv_id=LongType(), inv_cu_id=TEXT, inv_date=TIME, inv_total=AMOUNT, inv_paid=AMOUNT),
@@ -37,7 +39,8 @@ SCHEMAS = {
         inv_total=AMOUNT,
         inv_paid=AMOUNT,
     ),
-    "statement_files": struct_of(path=TEXT, modification_time=TIME, length=LongType(), content=BinaryType()),
+    "statement_files": _FILES,
+    "log_files": _FILES,
     "mail_log": struct_of(log_file=TEXT, line_no=IntegerType(), line=TEXT),
     "send_replies": struct_of(
         reply_id=LongType(),
@@ -53,16 +56,25 @@ SCHEMAS = {
     ),
 }
 
-# What every outbox holds, whatever else its job keeps beside it.
-MESSAGE = struct_of(message_id=TEXT, form=TEXT, account=TEXT, sender=TEXT, recipient=TEXT, payload=TEXT)
+# What every outbox holds, whatever else its job keeps beside it. Only a mail with one statement has a path.
+MESSAGE = struct_of(
+    message_id=TEXT,
+    version=TEXT,
+    form=TEXT,
+    p_grp_code=TEXT,
+    account=TEXT,
+    balance_due=MONEY,
+    path=TEXT,
+    sender=TEXT,
+    recipient=TEXT,
+    payload=TEXT,
+)
 
 # A message that carries one holder's statement.
 STATEMENT_MESSAGE = struct_of(
     **{field.name: field.dataType for field in [*MESSAGE, *SCHEMAS["accounts"]]},
-    balance_due=MONEY,
     subject=TEXT,
     body=TEXT,
-    path=TEXT,
     modification_time=TIME,
     length=LongType(),
     attachment_sha256=TEXT,
@@ -70,3 +82,13 @@ STATEMENT_MESSAGE = struct_of(
 
 # The same in the outbox of all groups, which is divided into folders by the two further columns.
 GROUP_MESSAGE = StructType([*STATEMENT_MESSAGE, *struct_of(send_date=DateType(), billing_group=TEXT)])
+
+# A reply as dispatch stores it under its run date. An accepted mail may have had some recipients refused.
+OWN_REPLY = struct_of(
+    message_id=TEXT,
+    **{field.name: field.dataType for field in SCHEMAS["send_replies"] if field.name != "run_date"},
+    refused=TEXT,
+)
+
+# A line of the stored logs. The library's own lines tell which run wrote them, and about which reply.
+LOG_LINE = StructType([*SCHEMAS["mail_log"], *struct_of(run_id=TEXT, reply_id=LongType())])

@@ -3,6 +3,9 @@
 from dataclasses import dataclass
 from datetime import date
 
+# A trial's holders are named one by one in its plan.
+_LARGEST_TRIAL = 1000
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -12,6 +15,7 @@ class Settings:
         there. Without it, each call gets a new folder under ``spark.checkpoint.dir``.
     run_date: the day on which the run started; it names outbox and log partitions.
     group_code: the billing group that the run bills.
+    office: the office in whose numbered day log the run is recorded.
     firm: the name under which mails are written.
     sender, reply_to: the addresses that mails come from and answers go to.
     statement_dir: the folder, as it appears in ``statement_files.path``, that holds the PDFs.
@@ -28,6 +32,7 @@ class Settings:
     out_dir: str | None = None
     run_date: date = date(2025, 5, 5)
     group_code: str = "ECRE"
+    office: str = "main"
     firm: str = "Acme"
     sender: str = "billing@acme.example"
     reply_to: str = "replies@acme.example"
@@ -45,8 +50,10 @@ class Settings:
             address = getattr(self, name)
             if not (address.isascii() and address.isprintable() and "@" in address):
                 raise ValueError(f"{name} must be a mail address in printable ASCII, not {address!r}")
-        if self.trial_size < 1:
-            raise ValueError("trial_size must be at least 1")
+        if not 1 <= self.trial_size <= _LARGEST_TRIAL:
+            raise ValueError(f"trial_size must be at least 1 and at most {_LARGEST_TRIAL}")
+        if not self.office or "/" in self.office:
+            raise ValueError("office must be a name without a slash")
 
 
 DEFAULTS = Settings()

@@ -1,14 +1,15 @@
 """The append-only log of what happened to each account's mail."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpost.functions.log_lines import level_of, log_line, log_message, log_name
 from ledgerpost.functions.templates import or_none
-from ledgerpost.operators.replies import distinct_replies, is_accepted
+from ledgerpost.functions.times import local_time
+from ledgerpost.operators.replies import distinct_replies, reply_record
 from ledgerpost.sinks.journal import Journal
 
 _SCHEMA = "reply_id bigint, log_name string, logged_at timestamp_ntz, level string, line string, run_date date"
@@ -23,8 +24,8 @@ class DayLog:
     def read(self) -> DataFrame:
         return self.journal.read(_SCHEMA)
 
-    def add_outcomes(self, outcomes: DataFrame, run_date: date) -> None:
-        """Append a line for each account that a run found ready, missing or failed. Every run adds its own."""
+    def add_outcomes(self, outcomes: DataFrame, run_date: date, started_at: datetime) -> None:
+        """Append that a run started and loaded its data, and each account that it found ready, missing or failed."""
         status = F.col("status")
         fields = {name: or_none(F.col(name)) for name in ("account", "path", "error")}
         message = (
@@ -32,25 +33,32 @@ class DayLog:
             .when(status == "missing", log_message("missing", **fields))
             .otherwise(log_message("failed", email=or_none(F.col("recipient")), **fields))
         )
-        self._add_now(outcomes.where(level_of(status).isNotNull()), run_date, level_of(status), message)
+        loaded = self._record(datetime.now(), "INFO", log_message("loaded"))
+        logged = _records(outcomes.where(level_of(status).isNotNull()), datetime.now(), level_of(status), message)
+        self._add_run(loaded.union(logged), run_date, started_at)
 
-    def add_source_error(self, error: str, run_date: date) -> None:
-        """Append the line that says why a run could not start."""
-        message = log_message("source_error", error=F.lit(error))
-        self._add_now(self.journal.spark.range(1).coalesce(1), run_date, F.lit("ERROR"), message)
+    def add_source_error(self, error: str, run_date: date, started_at: datetime) -> None:
+        """Append that a run started but could not read its data."""
+        failure = self._record(datetime.now(), "ERROR", log_message("source_error", error=F.lit(error)))
+        self._add_run(failure, run_date, started_at)
 
     def add_replies(self, replies: DataFrame, run_date: date | None = None) -> None:
         """Append a line for each reply of the mail service that has none yet. Give ``run_date`` if all share one."""
-        fields = {"email": F.col("email"), "account": F.col("cu_id"), "error": F.col("error")}
-        message = F.when(is_accepted(), log_message("sent", **fields)).otherwise(log_message("failed", **fields))
-        level = level_of(F.when(is_accepted(), "sent").otherwise("failed"))
-        entry = _entry(F.col("run_date"), F.col("replied_at"), level, message)
+        entry = _entry(F.col("run_date"), F.col("replied_at"), *reply_record())
         fresh = distinct_replies(self.journal.unseen(replies, run_date))
         self.journal.append(fresh.select("reply_id", *entry, "run_date"))
 
-    def _add_now(self, rows: DataFrame, run_date: date, level: Column, message: Column) -> None:
-        entry = _entry(F.lit(run_date), F.localtimestamp(), level, message)
-        self.journal.append_day(rows.select(F.lit(None).cast("long").alias("reply_id"), *entry), run_date)
+    def _record(self, time: datetime, level: str, message: Column) -> DataFrame:
+        return _records(self.journal.spark.range(1, numPartitions=1), time, F.lit(level), message)
+
+    def _add_run(self, records: DataFrame, run_date: date, started_at: datetime) -> None:
+        whole = self._record(started_at, "INFO", log_message("start")).union(records)
+        entry = _entry(F.lit(run_date), *map(F.col, whole.columns))
+        self.journal.append_day(whole.select(F.lit(None).cast("long").alias("reply_id"), *entry), run_date)
+
+
+def _records(rows: DataFrame, time: datetime, level: Column, message: Column) -> DataFrame:
+    return rows.select(local_time(time).alias("time"), level.alias("level"), message.alias("message"))
 
 
 def _entry(run_date: Column, time: Column, level: Column, message: Column) -> list[Column]:

@@ -35,6 +35,9 @@ class Journal:
         """The given columns of one day's rows."""
         return self._read_existing(schema, self._day_folder(run_date))
 
+    def has_day(self, run_date: date) -> bool:
+        return filesystem.exists(self.spark, self._day_folder(run_date))
+
     def unseen(self, rows: DataFrame, run_date: date | None = None) -> DataFrame:
         """The rows whose key is null or not stored. Only the days that they belong to are searched."""
         if not filesystem.exists(self.spark, self._day_folder(run_date) if run_date else self.folder):

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerpost.schemas import GROUP_MESSAGE, MESSAGE
+from ledgerpost.functions.log_lines import LOG_NAME
+from ledgerpost.operators.replies import is_accepted
+from ledgerpost.schemas import GROUP_MESSAGE, LOG_LINE, MESSAGE, OWN_REPLY
 from ledgerpost.settings import Settings
 from ledgerpost.sinks.day_log import DayLog
 from ledgerpost.sinks.journal import Journal
+from ledgerpost.sinks.numbered_log import NumberedLog
+from ledgerpost.sinks.outbox import DECISION, VERSION, WITHDRAWAL, Outbox
 from ledgerpost.sinks.tables import BatchTable, GroupedTable, KeyedTable, Table
-from ledgerpost.workspace import new_folder
+from ledgerpost.workspace import new_folder, stage
 
 logger = logging.getLogger(__name__)
 
@@ -36,20 +40,56 @@ class Outputs:
         logger.info("Outputs go to %s", folder)
         return cls(spark, settings, folder)
 
-    def outbox(self, name: str) -> Journal:
-        """Messages waiting for a mail service. All have the columns of ``schemas.MESSAGE``."""
-        return Journal(self.spark, f"{self.folder}/outbox/{name}", ["message_id"])
+    def outbox(self, name: str) -> Outbox:
+        """The run date's messages of one kind. All have the columns of ``schemas.MESSAGE``."""
+        day = self.settings.run_date
+        return Outbox(
+            Journal(self.spark, f"{self.folder}/outbox/{name}", VERSION),
+            day,
+            GroupedTable(self.spark, f"{self.folder}/withdrawals/{name}/run_date={day}", WITHDRAWAL),
+            GroupedTable(self.spark, f"{self.folder}/decisions/{name}/run_date={day}", DECISION),
+        )
 
     def group_outbox(self) -> GroupedTable:
         """The month's messages of all billing groups, in which each group's can be replaced."""
         return GroupedTable(self.spark, f"{self.folder}/outbox/groups/{self.settings.run_date:%Y-%m}", GROUP_MESSAGE)
 
     def messages(self, outbox: str) -> DataFrame:
-        """The messages that an outbox, ``groups`` included, holds for the run date."""
-        day = self.settings.run_date
-        if outbox == "groups":
-            return self.group_outbox().read().where(F.col("send_date") == day).select(*MESSAGE.names)
-        return self.outbox(outbox).read_day(MESSAGE, day)
+        """The messages that an outbox, ``groups`` included, offers to dispatch on the run date."""
+        return self.all_messages(outbox) if outbox == "groups" else self.outbox(outbox).released()
+
+    def all_messages(self, outbox: str) -> DataFrame:
+        """Like ``messages``, with those that are withdrawn or held."""
+        if outbox != "groups":
+            return self.outbox(outbox).stored()
+        return self.group_outbox().read().where(F.col("send_date") == self.settings.run_date).select(*MESSAGE.names)
+
+    def reply_journal(self) -> Journal:
+        return self.journal("send_replies", "reply_id")
+
+    def own_replies(self) -> DataFrame:
+        """The replies that dispatch has stored for the run date."""
+        return self.reply_journal().read_day(OWN_REPLY, self.settings.run_date)
+
+    def sent_ids(self) -> DataFrame:
+        """The ``message_id`` of every mail of the run date that is known to have been accepted."""
+        noted = self.journal("sent_elsewhere").read_day("message_id string", self.settings.run_date)
+        return self.own_replies().where(is_accepted()).select("message_id").union(noted)
+
+    def note_sent(self, mails: DataFrame) -> None:
+        """Record that some mails were accepted, by whichever way they went, so that dispatch does not send them."""
+        journal, day = self.journal("sent_elsewhere", "message_id"), self.settings.run_date
+        news = stage(journal.unseen(mails.select("message_id"), day))
+        if news.count:
+            journal.append_day(news.rows, day)
+
+    def log_lines(self) -> KeyedTable:
+        return self.keyed_table("log_lines", "log_file", "line_no", schema=LOG_LINE)
+
+    def numbered_log(self, started_at: datetime) -> NumberedLog:
+        """The part of the office's day log that belongs to the run which started then."""
+        log_file = f"logs/{self.settings.office}/" + LOG_NAME.format(day=f"{self.settings.run_date:%Y%m%d}")
+        return NumberedLog(self.log_lines(), log_file, started_at, self.settings.group_code)
 
     def day_log(self) -> DayLog:
         return DayLog(Journal(self.spark, f"{self.folder}/logs", ["reply_id"]))
@@ -82,6 +122,11 @@ class Outputs:
         """Where a newly trained model goes. Earlier ones stay."""
         return f"{self.folder}/models/{name}/{datetime.now():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
 
+    @property
+    def progress(self) -> str:
+        """Where the tasks of a dispatch record answers until these are in the journal."""
+        return f"{self.folder}/progress/{self.settings.run_date}"
+
     @property
     def group_path(self) -> str:
         """The subfolder that keeps the billing group apart from the others."""

@@ -11,26 +11,41 @@ from functools import partial
 from typing import ClassVar, NamedTuple, Protocol
 from urllib.parse import urlsplit
 
+from ledgerpost.errors import TransportError
+
+# Answers that are about the sender's sign-in or quota, or about the whole service, rather than one mail.
+_RELAY_FAULTS = (421, 454, 530, 535)
+_SERVICE_FAULTS = (401, 403, 429)
+
 
 class Message(NamedTuple):
     message_id: str
     sender: str
     recipient: str
     payload: str
+    account: str | None = None
 
 
 class Answer(NamedTuple):
-    """``error`` is None exactly when the mail was accepted; ``status_code`` is None when no answer came."""
+    """``error`` is None exactly when the mail was accepted; ``status_code`` is None when no answer came.
+
+    If a mail was accepted for only some of its recipients, ``refused`` names the others and why.
+    """
 
     status_code: int | None
     error: str | None = None
+    refused: str | None = None
 
 
 Send = Callable[[Message], Answer]
 
 
 class Transport(Protocol):
-    """A mail service. Sending returns its answer, and raises if the session has broken down."""
+    """A mail service. Sending returns its answer about that mail.
+
+    It raises a ``TransportError`` if no other mail would get through either, and anything else if the
+    session has broken down.
+    """
 
     forms: ClassVar[tuple[str, ...]]
 
@@ -70,13 +85,17 @@ class SmtpRelay:
         if not recipients:
             return Answer(550, "No usable recipient")
         try:
-            relay.sendmail(message.sender, recipients, message.payload)
+            refused = relay.sendmail(message.sender, recipients, message.payload)
         except smtplib.SMTPRecipientsRefused as refusal:
-            code, text = next(iter(refusal.recipients.values()))
-            return Answer(code, text.decode(errors="replace"))
+            code, text = list(refusal.recipients.values())[-1]
         except smtplib.SMTPResponseException as refusal:
-            return Answer(refusal.smtp_code, refusal.smtp_error.decode(errors="replace"))
-        return Answer(250)
+            code, text = refusal.smtp_code, refusal.smtp_error
+        else:
+            reasons = [f"{to}: {code} {text.decode(errors='replace')}" for to, (code, text) in refused.items()]
+            return Answer(250, refused="; ".join(reasons) or None)
+        if code in _RELAY_FAULTS:
+            raise TransportError(f"The relay takes no mail: {code} {text.decode(errors='replace')}")
+        return Answer(code, text.decode(errors="replace"))
 
 
 @dataclass(frozen=True)
@@ -113,4 +132,6 @@ class HttpService:
         connection.request("POST", target, message.payload.encode(), headers)
         response = connection.getresponse()
         text = response.read().decode(errors="replace")
+        if response.status in _SERVICE_FAULTS:
+            raise TransportError(f"The mail service takes no mail: {response.status} {text or response.reason}")
         return Answer(response.status, None if response.status < 300 else text or response.reason)

@@ -1,8 +1,9 @@
 """Where inputs come from: Parquet, a catalog, a relational database, or folders of real files."""
 
+from ledgerpost.sources.billing import billing_tables
 from ledgerpost.sources.database import Database
 from ledgerpost.sources.folders import LogFolder, StatementFolder
-from ledgerpost.sources.tables import Catalog, Parquet, Source, Stored, read_table, read_tables, stream_table
+from ledgerpost.sources.tables import Catalog, Parquet, Source, Stored, has_table, read_table, read_tables, stream_table
 
 __all__ = [
     "Catalog",
@@ -12,6 +13,8 @@ __all__ = [
     "Source",
     "StatementFolder",
     "Stored",
+    "billing_tables",
+    "has_table",
     "read_table",
     "read_tables",
     "stream_table",

@@ -77,11 +77,13 @@ class Catalog:
 
 @dataclass(frozen=True)
 class Stored:
-    """A table that a job keeps in ``<out_dir>/tables``: ``ledger``, ``clean_invoices``, ``statement_files``."""
+    """A table in ``<out_dir>/tables``: ``ledger``, ``clean_invoices``, ``statement_files`` or ``log_lines``."""
 
     folder: str
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
+        if name == "mail_log":
+            return KeyedTable(spark, self.folder, ["log_file", "line_no"]).read()
         if name != "inv_head":
             return Table(spark, self.folder).read()
         invoices = KeyedTable(spark, self.folder, ["inv_id"]).read()
@@ -90,7 +92,7 @@ class Stored:
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One input table, with exactly its declared columns. Raises ``SourceError`` if it cannot be had."""
-    reader = _reader_of(source, name)
+    reader = reader_of(source, name)
     with source_errors(name):
         return conform(reader if isinstance(reader, DataFrame) else reader.read(spark, name), name)
 
@@ -100,9 +102,19 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return side_by_side(spark, *(partial(read_table, spark, source, name) for name in names))
 
 
+def has_table(spark: SparkSession, source: Source, name: str) -> bool:
+    """Whether a source names a reader for an optional input, or is a folder that holds it."""
+    if isinstance(source, Mapping) and name in source:
+        return True
+    general = source.get("*") if isinstance(source, Mapping) else source
+    if isinstance(general, str | PathLike):
+        return filesystem.exists(spark, f"{general}/{name}.parquet")
+    return general is not None
+
+
 def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """An input table as a stream of the rows that are added to it."""
-    reader = _reader_of(source, name)
+    reader = reader_of(source, name)
     with source_errors(name):
         if isinstance(reader, DataFrame) and reader.isStreaming:
             return conform(reader, name)
@@ -116,7 +128,7 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), maxFileAge="36500d")
 
 
-def _reader_of(source: Source, name: str) -> Reader | DataFrame:
+def reader_of(source: Source, name: str) -> Reader | DataFrame:
     """What a source provides for one table."""
     chosen = source.get(name, source.get("*")) if isinstance(source, Mapping) else source
     if chosen is None:

@@ -1,16 +1,18 @@
 """Queueing statements while they are still being printed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpost.functions.json_mail import first_attachment
 from ledgerpost.operators.balances import BALANCE_ROW, balance_rows
-from ledgerpost.operators.messages import JSON, address_statements
+from ledgerpost.operators.messages import JSON, address_statements, with_version
 from ledgerpost.plans.statement_runs import queue_statements, queued_statements
 from ledgerpost.session import side_by_side
 from ledgerpost.settings import DEFAULTS, Settings
 from ledgerpost.sinks.outputs import Outputs
-from ledgerpost.sources import Source, read_tables, stream_table
+from ledgerpost.sources import Source, billing_tables, stream_table
 from ledgerpost.streaming.runner import run_stream
 from ledgerpost.workspace import stage
 
@@ -19,27 +21,32 @@ def stream_statement_arrivals(spark: SparkSession, source: Source, settings: Set
     """Queue each owing holder's JSON mail in the batch in which its PDF arrives, and list the mails.
 
     It shares its outbox with the JSON run, so nobody is mailed by both. Files that cannot be read,
-    or that no owing holder waits for, go to the journal ``unused_arrivals``.
+    or that no owing holder waits for, go to the journal ``unused_arrivals``. A batch opens its files
+    once, and only their holders are compared with the outbox.
     """
-    accounts, invoices = read_tables(spark, source, "accounts", "inv_head")
+    accounts, invoices = billing_tables(spark, source, settings)
     arrivals = stream_table(spark, source, "statement_files")
     outputs = Outputs.of(spark, settings)
-    outbox, unused = outputs.outbox(JSON.name), outputs.journal("unused_arrivals", "p_grp_code", "path", "problem")
-    due = stage(address_statements(balance_rows(accounts, invoices, settings), settings))
+    unused = outputs.journal("unused_arrivals", "p_grp_code", "path", "problem")
+    due = stage(address_statements(balance_rows(accounts, invoices, settings), settings)).rows
 
-    def report(files: DataFrame) -> None:
+    def report(files: DataFrame, served: DataFrame) -> None:
         unreadable = files.where("content IS NULL").withColumn("problem", F.lit("unreadable"))
-        unmatched = files.join(due.rows.select("path").distinct(), "path", "left_anti")
-        problems = unreadable.unionByName(unmatched.withColumn("problem", F.lit("unmatched"))).select(
+        unmatched = files.join(served.select("path"), "path", "left_anti").withColumn("problem", F.lit("unmatched"))
+        problems = unreadable.unionByName(unmatched).select(
             F.lit(settings.group_code).alias("p_grp_code"), "path", "modification_time", "problem"
         )
         unused.append_day(unused.unseen(problems, settings.run_date), settings.run_date)
 
-    def take(files: DataFrame) -> None:
-        side_by_side(spark, lambda: queue_statements(due, files, outbox, JSON, settings), lambda: report(files))
+    def take(batch: DataFrame) -> None:
+        files = stage(batch).rows
+        listing = stage(files.drop("content"))
+        served = stage(with_version(due.join(listing.join_side(), "path"), JSON, settings))
+        queue = partial(queue_statements, served, files, outputs.outbox(JSON.name), JSON, settings)
+        side_by_side(spark, queue, partial(report, files, served.join_side()))
 
     run_stream(arrivals, take, f"statement_arrivals/{outputs.run_path}", outputs)
-    return queued_statements(outbox, settings).select(
+    return queued_statements(outputs.outbox(JSON.name), settings).select(
         *BALANCE_ROW,
         "path",
         F.col("modification_time").alias("arrived_at"),

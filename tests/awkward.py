@@ -57,6 +57,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             _group("", 1, "{Balance}", "{greeting"),
             _group("NONE", 2, "a", "b"),
         ],
+        "log_files": _log_files(random),
     }
 
 
@@ -131,6 +132,17 @@ def _log_lines(random: Random, log_file: str) -> list[dict]:
     return [{"log_file": log_file, "line_no": number, "line": _log_text(random)} for number in numbers]
 
 
+def _log_files(random: Random) -> list[dict]:
+    """Deliberately garbled logs, under proper names and near misses."""
+    mark = b"\xef\xbb\xbf"
+    pieces = [b"\n", b"\r", b"\r\n", mark, b"\xc3\xa9", b"\xe9", b"\x80\x81\x9d", b"\x00\x85", b"\xed\xa0\x80", b"a "]
+    files = {f"logs/{office}/email_log_20230105.txt": it for office, it in enumerate([None, b"", mark, b"\n"])}
+    names = [f"logs/{office}/email_log_20230205.txt" for office in ("", "a/b", *range(20))]
+    for name in [*LOG_FILES, *names, "logs/a/email_log_٢0240305.txt"]:
+        files[name] = b"".join(random.choices(pieces, k=random.randint(1, 40)))
+    return [{"path": path, "modification_time": TIMES[0], "length": 0, "content": it} for path, it in files.items()]
+
+
 def _log_text(random: Random) -> str:
     account, error = _hot_or_any(random, "7", IDS[:20]), random.choice(ERRORS)
     email = random.choice(["None", "", "ann@mail.example", " ANN@mail.example", "trial@acme.example", "a for cu_id b"])

@@ -77,8 +77,12 @@ def reply(reply_id, cu_id, status_code=202, minute=0, run_date=RUN_DATE, email="
     }
 
 
-def log_line(line_no, message, level="INFO", log_file="logs/north/email_log_20240305.txt"):
-    return {"log_file": log_file, "line_no": line_no, "line": f"2024-03-05 08:00:00,000 - {level} - {message}"}
+def log_line(line_no, message, level="INFO", log_file="logs/north/email_log_20240305.txt", time="2024-03-05 08:00"):
+    return {"log_file": log_file, "line_no": line_no, "line": f"{time}:00,000 - {level} - {message}"}
+
+
+def stored_file(path, content, day=3):
+    return statement(0, content) | {"path": path, "modification_time": datetime(2025, 5, day)}
 
 
 def frame(spark, schema: str, rows):
@@ -172,6 +176,19 @@ def stopped_at(owner: type, method: str, after: int = 0):
         yield
 
 
+@contextmanager
+def spark_jobs(spark):
+    """A list that, after the block, holds the ids of the Spark jobs which it ran."""
+    context, group, ids = spark.sparkContext, f"counted {next(_ids)}", []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ids += context.statusTracker().getJobIdsForGroup(group)
+
+
 def plan_of(rows) -> str:
     """The physical plan as text; after an action on ``rows``, the plan that really ran."""
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -18,13 +18,17 @@ def environment(spark, monkeypatch, settings):
     monkeypatch.setattr("ledgerpost.cli.build_session", lambda _master: spark)
     monkeypatch.setenv("LEDGERPOST_OUT_DIR", settings.out_dir)
     monkeypatch.setenv("LEDGERPOST_SENDER", "environment@acme.example")
+    monkeypatch.setenv("LEDGERPOST_REPLY_TO", "replies@acme.example")
+    monkeypatch.setenv("LEDGERPOST_FIRM", "Acme")
+    monkeypatch.setenv("LEDGERPOST_GROUP_CODE", "ECRE")
 
 
 def test_scheduled_run_of_today_with_arguments_before_the_environment(office, outputs, monkeypatch, capsys):
     monkeypatch.setenv("LEDGERPOST_TABLES", office)
     started_on = date.today()
     assert main(["scheduled_run", "--sender", "argument@acme.example", "--form", "mime"]) == 0
-    assert values(outputs.outbox("mime").read_day(MESSAGE, started_on), "sender") == ["argument@acme.example"] * 2
+    queued = outputs.outbox("mime").journal.read_day(MESSAGE, started_on)
+    assert values(queued, "sender") == ["argument@acme.example"] * 2
     assert "ready" in capsys.readouterr().out
 
 
@@ -51,6 +55,11 @@ def test_balances_from_the_ledger_that_another_job_keeps(spark, tables, tmp_path
     ("arguments", "complaint"),
     [
         (["scheduled_run", "--sender", ""], "LEDGERPOST_SENDER"),
+        (["statement_run_json", "--reply-to", ""], "LEDGERPOST_REPLY_TO"),
+        (["reminder_run", "--firm", ""], "LEDGERPOST_FIRM"),
+        (["recipient_bundles", "--group-code", ""], "LEDGERPOST_GROUP_CODE"),
+        (["trial_run_stored_order", "--trial-size", "1001"], "at most 1000"),
+        (["bill_and_send"], "--smtp-host"),
         (["scheduled_run", "--out-dir", ""], "LEDGERPOST_OUT_DIR"),
         (["scheduled_run", "--sender", "nobody"], "must be a mail address"),
         (["scheduled_run", "--form", "fax"], "raw, mime, json"),
@@ -59,11 +68,22 @@ def test_balances_from_the_ledger_that_another_job_keeps(spark, tables, tmp_path
         (["outbox_dispatch", "--service-url", "https://mail.example"], "LEDGERPOST_SERVICE_TOKEN"),
     ],
 )
-def test_bad_settings_stop_the_job_before_anything_is_written(settings, capsys, arguments, complaint):
+def test_bad_settings_stop_the_job_before_any_result_is_written(settings, capsys, arguments, complaint):
     with pytest.raises(SystemExit) as stop:
         main(arguments)
     assert stop.value.code == 2 and complaint in capsys.readouterr().err
-    assert not Path(settings.out_dir).exists()
+    assert all("transcript" in path.name for path in Path(settings.out_dir).glob("*"))
+
+
+@pytest.mark.parametrize("mistake", [["--sender", ""], ["--run-date", "soon"]])
+def test_a_failed_start_replaces_the_transcript_of_the_last_success(settings, mistake):
+    transcript = Path(settings.out_dir, "transcript.txt")
+    transcript.parent.mkdir()
+    transcript.write_text("Finished\n")
+    with pytest.raises(SystemExit):
+        main(["scheduled_run", *mistake])
+    assert "Finished" not in transcript.read_text()
+    assert "Error: scheduled_run did not start" in transcript.read_text() and mistake[0] in transcript.read_text()
 
 
 def test_unreadable_database_fails_the_run_without_telling_the_password(office, outputs, monkeypatch, capsys):
@@ -73,7 +93,7 @@ def test_unreadable_database_fails_the_run_without_telling_the_password(office,
 
     assert main(["scheduled_run", "--tables", office, *database]) == 1
 
-    (logged,) = values(outputs.day_log().read(), "line")
+    (logged,) = values(outputs.day_log().read().where("level = 'ERROR'"), "line")
     told = [capsys.readouterr().err, Path(outputs.folder, "transcript.txt").read_text(), logged]
     assert all("Cannot read inv_head" in text and "made-up-pw" not in text for text in told)
     assert not Path(outputs.folder, "outbox").exists()

@@ -2,62 +2,32 @@
 
 import http.client
 import smtplib
-import sys
-from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import MagicMock
-from uuid import uuid4
 
 import pytest
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ledgerpost.errors import TransportError
 from ledgerpost.plans.deliveries import delivery_outcomes
+from ledgerpost.plans.log_history import run_history, sends_in_doubt
 from ledgerpost.plans.outbox import outbox_audit, outbox_dispatch
+from ledgerpost.plans.scheduled import bill_and_send
 from ledgerpost.plans.statement_runs import queued_statements, statement_run_raw
+from ledgerpost.session import configured
+from ledgerpost.sinks.journal import Journal
 from ledgerpost.sinks.transports import Answer, HttpService, Message, SmtpRelay
-from ledgerpost.sources import Parquet
-from tests.support import RUN_DATE, account, invoice, statement, values
+from ledgerpost.sources import Parquet, Stored
+from tests.mail_service import SECRET, RecordingService, customers
+from tests.support import invoice, reply, spark_jobs, stopped_at, values
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# A credential that is made up for these tests.
-SECRET = "made-up-secret"
 MESSAGE = Message("id1", "billing@acme.example", "ann@mail.example; bo@mail.example", "Subject: Hello\n\nText")
-
-
-@dataclass(frozen=True)
-class RecordingService:
-    """Answers by the recipient's name, and notes the recipients of each session in a file."""
-
-    folder: Path
-    forms = ("raw",)
-    secrets = (SECRET,)
-
-    @contextmanager
-    def session(self):
-        with open(self.folder / f"session-{uuid4().hex}", "w") as notes:
-
-            def send(message):
-                print(message.recipient, file=notes)
-                if message.recipient.startswith("broken"):
-                    raise ConnectionError(f"lost the session of {SECRET}")
-                return Answer(550, "No such user") if message.recipient.startswith("refused") else Answer(202)
-
-            yield send
-
-    def sessions(self):
-        return [sent for path in self.folder.glob("session-*") if (sent := path.read_text().split())]
+SEVEN = [f"n{number}" for number in range(7)]
 
 
 def queue(spark, tables, settings, *names):
-    folder = tables.add(
-        accounts=[account(name, f"{name}@mail.example") for name in names],
-        inv_head=[invoice(name) for name in names],
-        statement_files=[statement(name) for name in names],
-    )
+    folder = tables.add(**customers(*names))
     statement_run_raw(spark, folder, settings)
     return folder
 
@@ -67,7 +37,7 @@ def test_audit_reports_what_is_damaged_or_outdated(spark, tables, settings, outp
     outbox = outputs.outbox("raw")
     # An envelope that is deliberately corrupted for this test.
     damage = {"message_id": F.lit("copy"), "payload": F.lit('{"raw":"not base64!"}')}
-    outbox.append_day(queued_statements(outbox, settings).where("cu_id = 'sound'").withColumns(damage), RUN_DATE)
+    outbox.add(queued_statements(outbox, settings).where("cu_id = 'sound'").withColumns(damage))
     tables.add(inv_head=[invoice("outdated")])
 
     decoded = outbox_audit(spark, folder, settings)
@@ -80,14 +50,13 @@ def test_audit_reports_what_is_damaged_or_outdated(spark, tables, settings, outp
 
 
 def test_dispatch_shares_sessions_and_sends_each_mail_once(spark, tables, settings, tmp_path):
-    names = [f"n{number}" for number in range(7)]
-    queue(spark, tables, settings, *names)
+    queue(spark, tables, settings, *SEVEN)
     service = RecordingService(tmp_path)
 
     for _ in range(2):
         replies = outbox_dispatch(spark, service, settings, sessions=2, mails_per_session=2)
 
-    assert sorted(sum(service.sessions(), [])) == [f"{name}@mail.example" for name in names]
+    assert service.mailed() == SEVEN
     assert sorted(map(len, service.sessions())) == [1, 2, 2, 2]
     assert len(set(values(replies, "reply_id"))) == replies.count() == 7
 
@@ -95,7 +64,7 @@ def test_dispatch_shares_sessions_and_sends_each_mail_once(spark, tables, settin
 def test_dispatch_records_faults_and_retries_only_the_passing_ones(spark, tables, settings, outputs, tmp_path):
     folder = queue(spark, tables, settings, "accepted", "broken", "refused")
     for _ in range(3):
-        replies = outbox_dispatch(spark, RecordingService(tmp_path), settings, attempts=2)
+        replies = outbox_dispatch(spark, RecordingService(tmp_path), settings, attempts=2, wait_minutes=0)
 
     assert values(replies, "cu_id", "status_code", "error") == [
         ("accepted", 202, None),
@@ -112,6 +81,80 @@ def test_dispatch_records_faults_and_retries_only_the_passing_ones(spark, tables
     ]
 
 
+def test_more_sessions_take_no_more_spark_jobs_and_no_copy_is_left(spark, tables, settings, tmp_path):
+    folder, service, counts = tables.add(**customers(*SEVEN)), RecordingService(tmp_path), []
+    for mails_per_session in (1, 6):
+        run = replace(settings, out_dir=f"{settings.out_dir}/{mails_per_session}")
+        statement_run_raw(spark, folder, run)
+        # With this limit the waiting ids are too many to broadcast.
+        with spark_jobs(spark) as jobs, configured(spark, {"spark.ledgerpost.broadcastBytes": "100"}):
+            replies = outbox_dispatch(spark, service, run, sessions=1, mails_per_session=mails_per_session)
+        counts.append(len(jobs))
+        assert replies.count() == 7 and not list(Path(run.out_dir, "progress").glob("*/*"))
+    assert counts[0] <= counts[1] + 1
+
+
+def test_a_lost_task_and_a_killed_job_send_nothing_again_that_was_answered(spark, tables, settings, tmp_path):
+    queue(spark, tables, settings, *SEVEN)
+    service = RecordingService(tmp_path, dies_in_session=3)
+    with stopped_at(Journal, "append_day"):
+        outbox_dispatch(spark, service, settings, sessions=1, mails_per_session=2)
+
+    replies = outbox_dispatch(spark, service, settings)
+
+    assert (tmp_path / "died").exists() and service.mailed() == SEVEN
+    assert values(replies, "cu_id") == SEVEN and len(set(values(replies, "reply_id"))) == 7
+
+
+def test_a_fault_of_the_whole_service_fails_the_job_and_costs_no_attempt(spark, tables, settings, outputs, tmp_path):
+    queue(spark, tables, settings, *SEVEN)
+    with pytest.raises(TransportError, match=r"quota of \*\*\*"):
+        outbox_dispatch(spark, RecordingService(tmp_path, quota=3), settings, sessions=1, attempts=1)
+    told = Path(outputs.folder, "dispatch_transcript.txt").read_text()
+    assert "3 of the 3 mails" in told and "Error: the quota of ***" in told and "Finished" not in told
+
+    assert values(outbox_dispatch(spark, RecordingService(tmp_path), settings, attempts=1), "cu_id") == SEVEN
+
+
+def test_a_mail_waits_before_its_next_try_and_a_job_without_any_success_fails(spark, tables, settings, tmp_path):
+    queue(spark, tables, settings, "broken")
+    for _ in range(2):
+        with pytest.raises(TransportError, match="only 0 of 1"):
+            outbox_dispatch(spark, RecordingService(tmp_path), settings)
+    assert RecordingService(tmp_path).mailed() == ["broken"]
+
+
+def test_the_daily_limit_goes_to_the_largest_debts_that_were_not_accepted_elsewhere(spark, tables, settings, tmp_path):
+    debts = [invoice(name, total) for name, total in [("n2", "300"), ("n4", "200"), ("n5", "100")]]
+    tables.add(inv_head=debts, send_replies=[reply(1, "n2", email="n2@mail.example")])
+    folder, service = queue(spark, tables, settings, *SEVEN), RecordingService(tmp_path)
+    for _ in range(2):
+        outbox_dispatch(spark, service, settings, folder, per_day=2)
+    assert service.mailed() == ["n4", "n5"]
+
+
+def test_the_whole_job_tells_every_outcome_and_mails_nobody_twice(spark, office, tables, settings, outputs, tmp_path):
+    tables.add(**customers("refused"))
+    service = RecordingService(tmp_path)
+    for _ in range(2):
+        results = bill_and_send(spark, office, service, settings)
+
+    assert values(results, "account", "status", "status_code", "error") == [
+        ("10", "sent", 202, None),
+        ("2", "missing", None, None),
+        ("3", "unsendable", None, None),
+        ("4", "unsendable", None, None),
+        ("9", "sent", 202, None),
+        ("refused", "failed", 550, "No such user"),
+    ]
+    assert service.mailed() == ["ann", "ann", "refused"]
+    told = Path(outputs.folder, "transcript.txt").read_text()
+    assert "failed: account refused, refused@mail.example: No such user" in told and told.endswith("Finished\n")
+    own_log = Stored(outputs.log_lines().folder)
+    runs = values(run_history(spark, own_log), "start_line", "sent", "failed", "missing", "outcome")
+    assert runs == [(1, 2, 1, 1, "finished"), (10, 0, 0, 1, "finished")] and sends_in_doubt(spark, own_log).isEmpty()
+
+
 def test_dispatch_of_an_empty_outbox_says_so(spark, settings, tmp_path, caplog):
     assert outbox_dispatch(spark, RecordingService(tmp_path), settings, outbox="mistyped").isEmpty()
     assert "The outbox mistyped holds no messages for 2025-05-05" in caplog.text
@@ -130,6 +173,14 @@ def test_failed_login_stops_the_job_without_telling_the_password(spark, settings
         outbox_dispatch(spark, SmtpRelay("relay.example", user="billing", password=SECRET), settings, outbox="mime")
 
 
+def test_failed_login_stops_the_whole_job_before_anything_is_queued(spark, office, settings, outputs, relay):
+    relay.login.side_effect = smtplib.SMTPAuthenticationError(535, SECRET.encode())
+    with pytest.raises(TransportError):
+        bill_and_send(spark, office, SmtpRelay("relay.example", user="billing", password=SECRET), settings)
+    told = Path(outputs.folder, "transcript.txt").read_text()
+    assert "Error: Cannot reach" in told and SECRET not in told and not outputs.outbox("mime").exists
+
+
 def test_a_relay_is_never_given_envelopes(spark, tables, settings, relay):
     queue(spark, tables, settings, "ann")
     with pytest.raises(TransportError, match="form mime"):
@@ -148,12 +199,22 @@ def test_relay_encrypts_before_logging_in_and_turns_refusals_into_answers(relay)
     assert SECRET not in repr(transport)
 
 
+def test_relay_tells_partial_refusals_and_its_own_faults(relay):
+    relay.sendmail.side_effect = [{"bo@mail.example": (550, b"Unknown")}, smtplib.SMTPSenderRefused(421, b"Down", "")]
+    with SmtpRelay("relay.example").session() as send:
+        assert send(MESSAGE) == Answer(250, None, "bo@mail.example: 550 Unknown")
+        with pytest.raises(TransportError, match="421 Down"):
+            send(MESSAGE)
+
+
 def test_service_posts_each_mail_with_its_id(monkeypatch):
     monkeypatch.setattr(http.client, "HTTPSConnection", MagicMock())
     connection = http.client.HTTPSConnection.return_value
-    connection.getresponse.side_effect = [MagicMock(status=code, read=lambda: b"Slow down") for code in (202, 429)]
+    connection.getresponse.side_effect = [MagicMock(status=code, read=lambda: b"No") for code in (202, 400, 429)]
     with HttpService("https://mail.example/send?v=1", SECRET).session() as send:
-        assert [send(MESSAGE), send(MESSAGE)] == [Answer(202), Answer(429, "Slow down")]
+        assert [send(MESSAGE), send(MESSAGE)] == [Answer(202), Answer(400, "No")]
+        with pytest.raises(TransportError, match="429 No"):
+            send(MESSAGE)
     _, target, body, headers = connection.request.call_args.args
     assert (target, body.decode(), headers["Idempotency-Key"]) == ("/send?v=1", MESSAGE.payload, "id1")
     with pytest.raises(ValueError, match="https"):

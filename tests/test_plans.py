@@ -9,7 +9,7 @@ from ledgerpost.jobs import JOBS
 from ledgerpost.operators.joins import lookup
 from ledgerpost.session import configured
 from ledgerpost.sources import Catalog, read_table
-from tests.support import plan_of
+from tests.support import plan_of, spark_jobs
 
 # Nothing is broadcast, a few kilobytes make a hot partition, and splitting one may cost no extra shuffle.
 SMALL_SKEW = {
@@ -34,6 +34,18 @@ def test_balances_read_only_what_they_need(spark, sample_tables):
     assert "inv_date" not in plan and "inv_id" not in plan
 
 
+def test_balances_take_three_shuffles_without_a_broadcast(cramped, sample_tables):
+    assert plan_of(JOBS["account_balances"](cramped, sample_tables)).count("Exchange") <= 3
+
+
+def test_a_trial_takes_fewer_spark_jobs_than_the_whole_run(spark, sample_tables):
+    counts = {}
+    for name in ("trial_run_trimmed_order", "statement_run_raw"):
+        with spark_jobs(spark) as counts[name]:
+            JOBS[name](spark, sample_tables).collect()
+    assert 0 < len(counts["trial_run_trimmed_order"]) < len(counts["statement_run_raw"])
+
+
 def test_first_accounts_need_no_full_sort(spark, sample_tables):
     plan = plan_of(JOBS["first_accounts_by_number"](spark, sample_tables))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -13,11 +13,12 @@ from pyspark import TaskContext
 from ledgerpost.errors import SourceError
 from ledgerpost.operators.messages import MIME
 from ledgerpost.plans import follow_up, mailing, statement_runs
+from ledgerpost.plans.log_history import run_history
 from ledgerpost.plans.scheduled import scheduled_run
 from ledgerpost.schemas import MESSAGE
 from ledgerpost.sinks.day_log import DayLog
 from ledgerpost.sinks.outputs import Outputs
-from ledgerpost.sources import read_table
+from ledgerpost.sources import Stored, read_table
 from tests.support import (
     RUN_DATE,
     account,
@@ -102,6 +103,8 @@ def test_bad_accounts_are_logged_and_reported_and_stop_no_other(spark, office, s
         "ERROR - Failed to send email to ann@mail.example for cu_id 3: the statement file cannot be read",
         "INFO - Attached PDF: invoices/os_10.pdf",
         "INFO - Attached PDF: invoices/os_9.pdf",
+        "INFO - Mail service initialized successfully",
+        "INFO - Successfully retrieved customer data from database",
         "WARNING - PDF not found for cu_id 2: invoices/os_2.pdf",
     ]
 
@@ -110,7 +113,7 @@ def test_restart_adds_only_the_messages_that_are_lacking(spark, office, tables,
     with stopped_at(DayLog, "add_outcomes"):
         statement_runs.statement_run_mime(spark, office, settings)
     before = values(outputs.messages("mime"), "account", "payload")
-    tables.add(statement_files=[statement(2)], inv_head=[invoice(" 9")])
+    tables.add(statement_files=[statement(2)])
 
     statement_runs.statement_run_mime(spark, office, settings)
 
@@ -193,7 +196,7 @@ def test_resuming_queues_only_what_was_not_accepted(spark, office, tables, setti
     for _ in range(2):
         waiting = statement_runs.resume_stopped_run(spark, office, settings)
         assert values(waiting, "account", "failed_attempts") == [("10", 1)]
-        assert values(outputs.messages("json"), "account") == ["10"]
+        assert values(outputs.messages("raw"), "account") == ["10"]
 
 
 def test_rerun_of_one_group_replaces_only_its_messages(spark, office, tables, settings, outputs):
@@ -236,7 +239,7 @@ def test_reminders_are_queued_once_under_their_own_day(spark, tables, settings,
     )
     for _ in range(2):
         follow_up.reminder_run(spark, folder, settings)
-    (payload,) = values(outputs.outbox("reminders").read_day(MESSAGE, date(2025, 5, 20)), "payload")
+    (payload,) = values(outputs.outbox("reminders").journal.read_day(MESSAGE, date(2025, 5, 20)), "payload")
     assert json.loads(payload)["subject"] == "Reminder: $6.00 is still due"
 
 
@@ -245,10 +248,12 @@ def test_scheduled_run_leaves_a_transcript_of_the_latest_attempt(spark, office,
     with pytest.raises(SourceError):
         scheduled_run(spark, {"*": office, "inv_head": f"{office}/nowhere"}, settings)
     assert "Error: Cannot read inv_head" in transcript.read_text()
-    assert values(outputs.day_log().read(), "level") == ["ERROR"] and outputs.messages("raw").isEmpty()
+    assert values(outputs.day_log().read(), "level") == ["ERROR", "INFO"] and outputs.messages("raw").isEmpty()
 
     totals = scheduled_run(spark, office, settings)
 
     assert ("ready", 2, Decimal(20)) in values(totals, "status", "accounts", "balance_total")
     assert "ready: 2 accounts" in transcript.read_text() and "Error" not in transcript.read_text()
-    assert outputs.messages("raw").count() == 2 and outputs.day_log().read().count() == 6
+    assert outputs.messages("raw").count() == 2 and outputs.day_log().read().count() == 9
+    runs = run_history(spark, Stored(outputs.log_lines().folder))
+    assert values(runs, "start_line", "missing", "outcome") == [(1, 0, "source_error"), (3, 1, "finished")]

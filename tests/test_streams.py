@@ -6,6 +6,7 @@ import time
 from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,12 +16,13 @@ from ledgerpost.jobs import JOBS
 from ledgerpost.session import configured
 from ledgerpost.sinks.journal import Journal
 from ledgerpost.sinks.tables import KeyedTable
-from ledgerpost.sources import Parquet, StatementFolder
+from ledgerpost.sources import Parquet, StatementFolder, read_table
 from ledgerpost.streaming.arrivals import stream_statement_arrivals
 from ledgerpost.streaming.live_ledger import stream_account_balances
 from ledgerpost.streaming.monitors import stream_delivery_state
 from tests.awkward import awkward_rows
-from tests.support import RUN_DATE, assert_same_rows, reply, run_sql, stopped_at, values
+from tests.conftest import CHECKPOINT_WRITER, CHECKPOINT_WRITERS
+from tests.support import RUN_DATE, account, assert_same_rows, invoice, reply, run_sql, stopped_at, values
 
 # Each stream's input, and the write after which it is stopped: in its second batch, before that is checkpointed.
 STREAMS = [
@@ -42,7 +44,8 @@ def test_restart_loses_nothing_and_counts_nothing_twice(spark, tables, settings,
     for part in range(2):
         tables.add(**{streamed: arriving[part::3]})
 
-    with configured(spark, {"spark.ledgerpost.batchBytes": "1"}):
+    cluster_writer = f"{CHECKPOINT_WRITERS}.FileContextBasedCheckpointFileManager"
+    with configured(spark, {"spark.ledgerpost.batchBytes": "1", CHECKPOINT_WRITER: cluster_writer}):
         with stopped_at(sink, write, after=writes):
             JOBS[name](spark, folder, settings)
         tables.add(**{streamed: arriving[2::3]})
@@ -67,6 +70,21 @@ def test_a_stream_frees_what_its_batches_stage(spark, office, settings):
     assert set(scratch.glob("*")) == before
 
 
+def test_the_accounts_are_read_once_however_many_batches_come(spark, tables, settings, tmp_path):
+    def note_reading(batches):
+        for batch in batches:
+            (tmp_path / f"read-{uuid4().hex}").touch()
+            yield batch
+
+    accounts = read_table(spark, tables.add(accounts=[account("7")]), "accounts")
+    for _ in range(3):
+        tables.add(inv_head=[invoice("7")])
+    source = {"*": tables.path, "accounts": accounts.mapInArrow(note_reading, accounts.schema)}
+    with configured(spark, {"spark.ledgerpost.batchBytes": "1"}):
+        assert values(stream_account_balances(spark, source, settings), "balance_due") == [30]
+    assert len(list(tmp_path.glob("read-*"))) == 1
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path, settings):
     (tmp_path / "landing").mkdir()
     assert stream_delivery_state(spark, Parquet(str(tmp_path / "landing")), settings).isEmpty()
@@ -100,12 +118,27 @@ def test_a_following_stream_takes_input_until_it_is_stopped(spark, tables, setti
     assert not follower.is_alive()
 
 
-def test_statements_are_queued_as_real_files_land(spark, office, tmp_path, settings):
+def test_every_real_file_that_lands_is_queued_or_reported(spark, office, tmp_path, settings, outputs):
     folder = tmp_path / "print room"
     source = {"*": office, "statement_files": StatementFolder(str(folder))}
     assert stream_statement_arrivals(spark, source, settings).isEmpty()
     (folder / "os_2.pdf").write_bytes(b"%PDF-")
-    assert values(stream_statement_arrivals(spark, source, settings), "account", "attachment") == [("2", "JVBERi0=")]
+    (folder / "os_9.pdf").touch()
+    (folder / "_stray.pdf").write_bytes(b"%PDF-")
+    (folder / "os_3.pdf").symlink_to(tmp_path / "printed later.pdf")
+
+    queued = stream_statement_arrivals(spark, source, settings)
+
+    assert values(queued, "account", "attachment") == [("2", "JVBERi0="), ("9", "")]
+    unused = outputs.journal("unused_arrivals").read_day("path string, problem string", RUN_DATE)
+    assert values(unused, "path", "problem") == [
+        ("invoices/_stray.pdf", "unmatched"),
+        ("invoices/os_3.pdf", "unreadable"),
+    ]
+    (tmp_path / "printed later.pdf").write_bytes(b"%PDF-")
+    with stopped_at(Journal, "append_day"):
+        stream_statement_arrivals(spark, source, settings)
+    assert values(stream_statement_arrivals(spark, source, settings), "account") == ["2", "3", "9"]
 
 
 def test_a_file_that_turns_up_years_after_it_was_written_still_counts(spark, tables, settings):
