@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from heapq import nlargest
 from html.parser import HTMLParser
 from math import inf
 from typing import NamedTuple, Self
@@ -50,7 +51,6 @@ _ENCLOSING_FURNITURE = set(
     "aside comment commentlist comments complementary discussion recommended related replies reply responses "
     "teaser".split()
 )
-_WRAPPED, _ENCLOSED = 1, 2
 _MAIN_MARKS = {"main": 1, "article": 2, "articleBody": 2}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -59,19 +59,26 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # Scripts that are written without spaces count a word for so many characters.
 _LONGEST_WORD = 12
 
+_LEAST_WRAPPED_WORDS = 30
+_DEEPER_WORDS_SHARE = 0.45
+
+# What a line break leaves in the text. It is white space like any other.
+_BREAK = "\u2028"
+
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """An open element, with what it passes on to the text inside it."""
+    """An element, with what it passes on to the text inside it. Furniture is ``named_by`` itself or an outer one."""
 
     tag: str = ""
     outer_block: Self | None = None
     hidden: bool = False
     linked: bool = False
-    furniture: int = 0
     main_mark: int = 0
     first_block: int = 0
     last_block: float = inf
+    named_by: Self | None = None
+    enclosed: bool = False
 
     @property
     def block(self) -> Self:
@@ -85,6 +92,17 @@ class Block(NamedTuple):
     words: int
     link_density: float
     element: _Element
+    has_breaks: bool
+
+    @property
+    def tag(self) -> str:
+        return self.element.block.tag
+
+    @property
+    def container(self) -> _Element:
+        """The element of which this is a paragraph. Text that is only divided by line breaks fills its own."""
+        own = self.element.block
+        return own if self.has_breaks and own.tag not in _PARAGRAPHS else own.outer_block or own
 
 
 def split_blocks(html: str | None) -> list[Block]:
@@ -98,18 +116,22 @@ def split_blocks(html: str | None) -> list[Block]:
 def block_features(blocks: list[Block], see_main: bool = True, see_furniture: bool = True) -> np.ndarray:
     """A row of ``FEATURES`` for each block; optionally as if the page did not mark its main part, or its furniture."""
     own = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-    furniture = [see_furniture and block.element.furniture > 0 for block in blocks]
+    wrapper = _misnamed_wrapper(blocks)
+    furniture = [see_furniture and block.element.named_by not in (None, wrapper) for block in blocks]
     unnamed = [block for block, is_furniture in zip(blocks, furniture) if not is_furniture]
-    core, mark, names_furniture = _core(unnamed), _page_mark(unnamed) if see_main else 0, any(furniture)
+    mark, names_furniture = _page_mark(unnamed) if see_main else 0, any(furniture)
+    first, last = _core(unnamed)
+    core = [block for place, block in enumerate(blocks) if first <= place <= last and not furniture[place]]
+    paragraph_tags = _PARAGRAPHS | {block.tag for block in nlargest(1, core, _plain_words)}
     rows = [
         (
             *own[place + 1],
             *own[place],
             *own[place + 2],
-            _HEADINGS.get(block.element.block.tag, 0),
-            block.element.block.tag in _PARAGRAPHS,
-            core.first_block <= place <= core.last_block,
-            min(place - core.first_block, 0) + max(place - core.last_block, 0),
+            _HEADINGS.get(block.tag, 0),
+            block.tag in paragraph_tags,
+            first <= place <= last,
+            min(place - first, 0) + max(place - last, 0),
             mark and (1 if block.element.main_mark >= mark else -1),
             furniture[place],
             names_furniture,
@@ -123,31 +145,46 @@ def _plain_words(block: Block) -> float:
     return block.words * (1 - block.link_density)
 
 
-def _core(blocks: list[Block]) -> _Element:
-    """The element with the most unlinked words in its children and, counted in part, in its grandchildren.
+def _is_headline(block: Block) -> bool:
+    return block.tag == "h1" and not block.link_density
+
+
+def _misnamed_wrapper(blocks: list[Block]) -> _Element | None:
+    """An element that is named like furniture, such as ``with-sidebar``, but holds a headline and most of the text."""
+    held = Counter()
+    for block in blocks:
+        held[block.element.named_by] += _plain_words(block)
+    enough = max(held.total() / 2, _LEAST_WRAPPED_WORDS)
+    around_headlines = (block.element.named_by for block in blocks if _is_headline(block))
+    return next((element for element in around_headlines if held[element] > enough), None)
+
+
+def _core(blocks: list[Block]) -> tuple[int, float]:
+    """The first and last block of the element with the most unlinked words in its paragraphs.
 
-    One that holds a headline, or directly follows it, counts double.
+    Those one level further down count in part. An element that holds the headline, or directly follows
+    it, counts double and takes it in.
     """
     held = Counter()
     for block in blocks:
-        parent = block.element.block.outer_block or block.element.block
-        held[parent] += _plain_words(block)
-        if parent.outer_block:
-            held[parent.outer_block] += 0.45 * _plain_words(block)
-    headings = (block.element.block for block in blocks if not block.link_density)
-    headline = next((heading.first_block for heading in headings if heading.tag == "h1"), -inf)
+        held[block.container] += _plain_words(block)
+        if outer := block.container.outer_block:
+            held[outer] += _DEEPER_WORDS_SHARE * _plain_words(block)
+    headline = next((block.element.block.first_block for block in blocks if _is_headline(block)), -inf)
 
-    def weight(element: _Element) -> float:
-        return held[element] * (2 if element.first_block - 1 <= headline <= element.last_block else 1)
+    def has_headline(element: _Element) -> bool:
+        return element.first_block - 1 <= headline <= element.last_block
 
-    return max(held, key=weight, default=_Element())
+    core = max(held, key=lambda element: held[element] * (1 + has_headline(element)), default=_Element())
+    return min(headline, core.first_block) if has_headline(core) else core.first_block, core.last_block
 
 
 def _page_mark(blocks: list[Block]) -> int:
-    """The strongest mark of main content under which a fair part of the words stand."""
+    """The strongest mark of main content under which a headline, or a fair part of the words, stands."""
     enough = sum(map(_plain_words, blocks)) / 10
     for mark in (2, 1):
-        if sum(_plain_words(block) for block in blocks if block.element.main_mark >= mark) > enough:
+        marked = [block for block in blocks if block.element.main_mark >= mark]
+        if sum(map(_plain_words, marked)) > enough or any(map(_is_headline, marked)):
             return mark
     return 0
 
@@ -168,7 +205,7 @@ class _Splitter(HTMLParser):
             if tag in _ENDED_BY.get(around := self._open[-1].block.tag, ()):
                 self.handle_endtag(around)
         if tag == "br":
-            self.handle_data(" ")
+            self.handle_data(_BREAK)
         elif tag not in _VOID:
             self._open.append(self._opened(tag, {name: value or "" for name, value in attrs}))
             self._open_tags[tag] += 1
@@ -207,21 +244,23 @@ class _Splitter(HTMLParser):
             mark = max(mark, *(_MAIN_MARKS.get(attributes.get(name), 0) for name in ("role", "itemprop")))
             hidden = hidden or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
-        is_headline = tag == "h1" and outer.main_mark and outer.block.tag == "header"
-        if outer.furniture == _ENCLOSED or names & _ENCLOSING_FURNITURE:
-            furniture = _ENCLOSED
-        elif mark or is_headline:
-            furniture = 0
-        else:
-            furniture = _WRAPPED if names & _WRAPPING_FURNITURE else outer.furniture
         linked = outer.linked or (tag == "a" and "href" in attributes)
-        return _Element(tag, outer.block, hidden, linked, furniture, max(mark, outer.main_mark), len(self.blocks))
+        element = _Element(tag, outer.block, hidden, linked, max(mark, outer.main_mark), len(self.blocks))
+        heads_article = tag == "h1" and outer.main_mark and outer.named_by and outer.named_by.main_mark
+        element.enclosed = outer.enclosed or not names.isdisjoint(_ENCLOSING_FURNITURE)
+        if names & _ENCLOSING_FURNITURE or (names & _WRAPPING_FURNITURE and not mark):
+            element.named_by = element
+        elif element.enclosed or not (mark or heads_article):
+            element.named_by = outer.named_by
+        return element
 
     def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
-        if words := "".join(text for text, _ in pieces).split():
+        raw = "".join(piece for piece, _ in pieces)
+        if words := raw.split():
             text = " ".join(words)
             sizes = [len(piece.strip()) for piece, _ in pieces]
             link_density = sum(size for size, (_, element) in zip(sizes, pieces) if element.linked) / sum(sizes)
             _, element = pieces[sizes.index(max(sizes))]
-            self.blocks.append(Block(text, max(len(words), len(text) // _LONGEST_WORD), link_density, element))
+            word_count = max(len(words), len(text) // _LONGEST_WORD)
+            self.blocks.append(Block(text, word_count, link_density, element, _BREAK in raw))

@@ -23,6 +23,8 @@ PARAGRAPHS = [
 STORY = f"<h1>{TITLE}</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 PARTS = {
     "story": STORY,
+    "title": TITLE,
+    "lines": "<br><br>".join(PARAGRAPHS),
     "menu": "<ul><li><a href='/'>Home</a><li><a href='/n'>Nature</a><li><a href='/s'>Sport</a></ul>",
     "notice": "<p>We and our partners store information on your device to show you adverts that suit you.</p>",
     "remark": "<p>I walk along there every morning with the dog and have never seen anything but ducks.</p>",
@@ -38,6 +40,9 @@ LAYOUTS = {
     "no names": "<div>{menu}</div><div>{notice}</div><div><div>{story}</div><div><div>{remark}</div></div>"
     "<div>{menu}</div></div><div>{small_print}</div>",
     "all in a form": "<form><div class='has-sidebar'>{menu}<main>{story}</main>{small_print}</div></form>",
+    "misleading names": "<div class='with-sidebar'><div class='post comments-open'>{story}</div>"
+    "<div class='sidebar'>{notice}</div></div><div id='footer'>{small_print}</div>",
+    "line breaks": "<div>{menu}</div><div><h1>{title}</h1><div>{lines}</div><div>{remark}</div></div>",
     "nothing else": "{story}",
 }
 
@@ -71,8 +76,8 @@ def test_blocks_of_deliberately_awkward_markup(page, texts):
 def test_a_block_is_described_by_its_neighbours():
     blocks = split_blocks("<p><a href=x>ab</a></p><p>ab cd <a href=x>efghi</a></p><p>a b</p>")
     described = dict(zip(FEATURES, block_features(blocks)[1]))
-    own, before, after = ((described[f"words{side}"], described[f"link_density{side}"]) for side in ("", "_before", "_after"))
-    assert (before, own, after) == ((1, 1.0), (3, 0.5), (2, 0.0))
+    found = [(described[f"words{side}"], described[f"link_density{side}"]) for side in ("_before", "", "_after")]
+    assert found == [(1, 1.0), (3, 0.5), (2, 0.0)]
 
 
 def test_a_tree_learns_a_rule_that_holds_for_unseen_rows():
@@ -95,7 +100,8 @@ def test_null_empty_long_and_repeated_pages_with_a_clashing_column(spark, tree):
 
     extracted = extract_main_text(pages, tree)
 
-    assert values(extracted, "page_id", "text") == [*[(None, " ".join([PARAGRAPHS[0]] * 5000))] * 2, (1, ""), (2, ""), (3, "")]
+    whole = " ".join([PARAGRAPHS[0]] * 5000)
+    assert values(extracted, "page_id", "text") == [(None, whole), (None, whole), (1, ""), (2, ""), (3, "")]
     assert extracted.columns == pages.columns and extract_main_text(pages.limit(0), tree).collect() == []
 
 
