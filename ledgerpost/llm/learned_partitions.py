@@ -7,6 +7,7 @@ goes to its several most probable ones, whose rows are ranked by their exact Euc
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,7 @@ class PartitionIndex:
     sizes: np.ndarray
 
 
-def nearest_neighbours(
-    queries: DataFrame, table: DataFrame, k: int = 10, recall: float = 0.97, partitions: int = 64
-) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, table: DataFrame, k: int = 10, recall: float = 0.97) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` nearest rows found for each query, other than its own.
 
     Both tables have ``vec_id`` and ``embedding``. As many partitions are probed as it takes to reach
@@ -46,20 +45,23 @@ def nearest_neighbours(
     non-finite component, or whose length is not the table's commonest. Rows that share an id are taken
     for copies and count once. Other columns are ignored, and an empty table gives no rows.
     """
-    index = build_index(table, partitions)
+    index = build_index(table)
     recalls = recall_by_probes(index, k)
     probes = min(int(np.searchsorted(recalls, recall)) + 1, len(recalls))
     logger.info("Probing %d of %d partitions, for a measured recall of %.3f", probes, len(recalls), recalls[probes - 1])
     return search(index, queries, k, probes)
 
 
-def build_index(table: DataFrame, partitions: int = 64, sample_rows: int = 16_384) -> PartitionIndex:
-    """Learn at most ``partitions`` partitions from at most ``sample_rows`` rows, and file every row."""
+def build_index(table: DataFrame, partitions: int | None = None, sample_rows: int = 16_384) -> PartitionIndex:
+    """Learn partitions from at most ``sample_rows`` rows, and file every row.
+
+    Unless given, the ``partitions`` number half the square root of the rows; at most one for 32 sampled rows.
+    """
     vectors = _searchable(table)
     width, total = V.usual_width(vectors)
     vectors = V.of_width(vectors, width)
     _, sample = V.draw_vectors(vectors, width, total, sample_rows, "router")
-    partitions = max(1, min(partitions, len(sample) // _ROWS_PER_PARTITION))
+    partitions = max(1, min(partitions or isqrt(total) // 2, len(sample) // _ROWS_PER_PARTITION))
     router = table.sparkSession.sparkContext.broadcast(fit_router(sample, partitions))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
