@@ -35,7 +35,7 @@ def repeating(*weights: float) -> Weights:
 
 @dataclass(frozen=True)
 class Recipe:
-    """Sources share ``volume`` times all sizes by their ``weights``; none gives more than ``most_copies`` times its own.
+    """Sources share ``volume`` times all sizes by ``weights``; none gives more than ``most_copies`` times its own.
 
     The plan holds a row for each source and class of size, and is broadcast. More than ``most_strata``
     such rows are refused: they mean that ``source`` is too fine to be given weights.

@@ -17,7 +17,7 @@ _RIDGE = 1e-3
 
 @dataclass(frozen=True)
 class OutputCode:
-    """``codewords`` of +1 and -1 by class, the ``weights`` of each bit's classifier, and each class's ``trust`` in them."""
+    """``codewords`` of +1 and -1 by class, each bit's classifier ``weights``, and each class's ``trust`` in them."""
 
     codewords: np.ndarray
     weights: np.ndarray
@@ -48,8 +48,8 @@ def fit_output_code(features: np.ndarray, labels: np.ndarray, classes: int) -> O
     for bit, wanted in enumerate(bits.T):
         weights[:, bit] = _logistic_weights(features, wanted, share)
     right = (features @ weights) * bits > 0
-    accuracy = np.array([(right[labels == one].sum(axis=0) + 1) / (np.sum(labels == one) + 2) for one in range(classes)])
-    return OutputCode(codewords, weights, bits.shape[1] * accuracy / accuracy.sum(axis=1, keepdims=True))
+    hits = np.array([right[labels == one].sum(axis=0) + 1 for one in range(classes)])
+    return OutputCode(codewords, weights, bits.shape[1] * hits / hits.sum(axis=1, keepdims=True))
 
 
 def design_codewords(classes: int) -> np.ndarray:

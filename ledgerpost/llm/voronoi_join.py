@@ -30,7 +30,7 @@ _TOLERANCE = 1e-6
 
 @dataclass(frozen=True)
 class Groups:
-    """Queries and the rows that they can need, as ``id, vector, cell`` with the group for ``cell``, and their counts."""
+    """Queries and the rows they can need, as ``id, vector`` with their group as ``cell``, and their counts."""
 
     queries: DataFrame
     rows: DataFrame
@@ -119,7 +119,7 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
 
 
 def _in_cells(vectors: DataFrame, width: int, total: int, pivots: int, lift: float) -> tuple[DataFrame, np.ndarray]:
-    """The ``total`` vectors with the number of their nearest ``pivot`` and their ``distance`` from it; and the pivots."""
+    """The vectors with the number of their nearest ``pivot`` and their ``distance`` from it; and the pivots."""
     _, drawn = V.draw_vectors(vectors, width, total, _DRAWN_PER_PIVOT * pivots, "pivots")
     centres = _k_means(_lifted(drawn, lift), pivots) if len(drawn) else np.zeros((1, width + 1))
 

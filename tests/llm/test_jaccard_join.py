@@ -17,6 +17,7 @@ from ledgerpost.llm.shingles import shingled
 from tests.llm.corpus import ODD_TEXTS, by_definition, components_by_brute_force, documents, shingles, words
 from tests.support import assert_same_rows, values
 
+SHORT_TEXTS = st.text("aAbé É\t\n\x0b\x00\x1c\xa0", max_size=40)
 SCHEMES = [PartEnum(), PartEnum(90, 4, 2, 8, 2), PartEnum(50, 2, 1, 1, 3), PartEnum(100), PartEnum(60, 1, 0, 16)]
 
 
@@ -32,7 +33,7 @@ def edited(random, original, edits):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text("aAbé É\t\n\x0b\x00\x1c\xa0", max_size=40) | st.none(), min_size=1, max_size=4), st.integers(1, 5))
+@given(st.lists(SHORT_TEXTS | st.none(), min_size=1, max_size=4), st.integers(1, 5))
 def test_hashed_shingles_overlap_as_the_real_ones_do(texts, width):
     batch = pa.record_batch({"doc": range(len(texts)), "text": pa.array(texts, pa.string())})
     hashed = [set(one) for _, sets in shingled([batch], width) for one in sets]

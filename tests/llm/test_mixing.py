@@ -45,12 +45,13 @@ def test_sources_without_a_weight_give_nothing():
 
 def test_the_sample_has_a_fixed_size_whatever_the_seed(cramped):
     docs = corpus(cramped, [(doc, "web", "one two") for doc in range(1000)])
-    draws = [dict(values(allot_copies(docs, replace(HALF, volume=1.3, seed=seed)), "doc_id", "copies")) for seed in (1, 2)]
+    recipes = [replace(HALF, volume=1.3, seed=seed) for seed in (1, 2)]
+    draws = [dict(values(allot_copies(docs, recipe), "doc_id", "copies")) for recipe in recipes]
     assert [Counter(draw.values()) for draw in draws] == [{1: 700, 2: 300}] * 2 and draws[0] != draws[1]
 
 
 def test_chances_within_a_class_are_proportional_to_size(spark):
-    docs = spark.range(40_000).selectExpr("id AS doc_id", "'web' AS source", "repeat('w ', 8 + 3 * int(id % 2)) AS text")
+    docs = corpus(spark, [(doc, "web", "w " * (8 + 3 * (doc % 2))) for doc in range(40_000)])
     taken = dict(allot_copies(docs, HALF).groupBy("size").sum("copies").collect())
     assert taken[11] / taken[8] == pytest.approx(11 / 8, rel=0.03)
     assert 8 * taken[8] + 11 * taken[11] == pytest.approx(0.5 * 20_000 * 19, rel=0.003)
@@ -60,7 +61,8 @@ def test_odd_texts_null_sources_and_repeated_rows(spark):
     rows = [(doc, "a", text) for doc, text in enumerate(ODD_TEXTS)] + [(None, None, "x y")] * 2 + [(20, "b", None)]
     found = allot_copies(corpus(spark, rows), TRAINING_MIX).collect()
 
-    assert Counter((row.doc_id, row.size) for row in found) == Counter((row[0], len(split_words(row[2]))) for row in rows)
+    sizes = Counter((doc, len(split_words(text))) for doc, _, text in rows)
+    assert Counter((row.doc_id, row.size) for row in found) == sizes
     assert all(0 <= row.copies <= 2 for row in found)
     assert {row[3:] for row in found if row.source != "a"} == {(4, 8.0, 2), (0, 0.0, 0)}
 

@@ -45,7 +45,8 @@ def test_odd_texts_come_back_in_order_of_their_ids(spark, tmp_path):
 
     in_order = [(doc, token_ids(text, 0)) for doc, text in sorted(zip(ids, ODD_TEXTS))]
     starts = accumulate((len(tokens) for _, tokens in in_order), initial=0)
-    assert sorted(found.collect()) == [(doc, start, len(tokens), tokens) for (doc, tokens), start in zip(in_order, starts)]
+    expected = [(doc, start, len(tokens), tokens) for (doc, tokens), start in zip(in_order, starts)]
+    assert sorted(found.collect()) == expected
     files = sorted((tmp_path / "a [b]/tokens").glob("*.orc"))
     assert len(files) == 3
     assert [(row["doc_id"], row["ids"]) for file in files for row in orc.read_table(file).to_pylist()] == in_order
