@@ -9,6 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session has made its own choice, let it hand Python 4 MB at a time from now on.
+
+    Spark's usual 10,000 rows are tens of megabytes of text, which each task holds several times over
+    outside the executor's heap. The option must stay set, since it is read when a result is computed.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
+
 
 def in_chunks(batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows, cut so that a chunk holds at most ``chunk_bytes`` of a text column, plus one value."""

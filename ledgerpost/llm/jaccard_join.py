@@ -12,12 +12,13 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerpost.llm.batches import keep_batches_small
 from ledgerpost.llm.hashing import uniform
 from ledgerpost.llm.part_enum import PartEnum, find_candidates
 from ledgerpost.llm.set_tiles import is_enough, links_to_pivots
 from ledgerpost.llm.shingles import shingle_sets
 from ledgerpost.operators.components import connected_components, relabel
-from ledgerpost.operators.joins import lookup
+from ledgerpost.operators.joins import fan_out, lookup
 from ledgerpost.session import broadcast_bytes, configured
 from ledgerpost.workspace import Staged, scratch_folder, scratch_scope, stage
 
@@ -41,10 +42,11 @@ def similarity_components(docs: DataFrame, width: int = 5, scheme: PartEnum = Pa
     table gives no rows.
     """
     spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
+    keep_batches_small(spark)
     result_folder = scratch_folder(spark)
     with scratch_scope(), configured(spark, _options(spark)):
         sizes, suspects, buckets = find_candidates(texts, width, scheme)
-        sets = stage(shingle_sets(texts.join(suspects.join_side(), "doc", "left_semi"), width)).rows
+        sets = stage(shingle_sets(fan_out(texts, suspects, "doc"), width)).rows
         labels = _label_components(buckets, suspects, sets, scheme.percent)
 
         leaders = labels.narrowed(labels.rows.groupBy("component").agg(F.min("doc").alias("leader")))
@@ -74,7 +76,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, scheme: PartEnum = Par
 def _options(spark: SparkSession) -> dict[str, str]:
     return {
         "spark.ledgerpost.broadcastBytes": str(min(broadcast_bytes(spark), _MOST_BROADCAST_BYTES)),
-        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
         # Every step ends in a staged table, after which its shuffle files serve nothing.
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     }

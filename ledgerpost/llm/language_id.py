@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerpost.llm.batches import local_table
+from ledgerpost.llm.batches import keep_batches_small, local_table
 from ledgerpost.llm.hashing import uniform
 from ledgerpost.llm.output_codes import OutputCode, fit_output_code
 from ledgerpost.llm.vectors import as_matrix
@@ -89,6 +89,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, least_lead:
     """
     added = StructType.fromDDL("lang_pred string, score double, ambiguous boolean")
     rows = docs.drop(*added.names)
+    keep_batches_small(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpost.llm.batches import local_table
+from ledgerpost.llm.batches import keep_batches_small, local_table
 from ledgerpost.llm.decision_tree import Tree, grow_tree
 from ledgerpost.llm.html_blocks import FEATURES, block_features, split_blocks
 
@@ -54,6 +54,7 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
         for column in columns:
             yield pa.array((main_text(html.as_py(), tree) for html in column), pa.string())
 
+    keep_batches_small(pages.sparkSession)
     return pages.withColumn("text", extracted("html"))
 
 

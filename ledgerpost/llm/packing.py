@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerpost.llm.batches import as_lists, bounds_of, places_in_runs
+from ledgerpost.llm.batches import as_lists, bounds_of, keep_batches_small, places_in_runs
 from ledgerpost.llm.tokens import checksums, encode_batches, share_vocabulary
 
 # A sequence's number holds its lane above these bits.
@@ -47,6 +47,7 @@ def cut_into_pieces(
 
     Only a document longer than ``capacity`` is cut. All its pieces are full, except perhaps the first.
     """
+    keep_batches_small(docs.sparkSession)
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,14 +71,14 @@ def cut_into_pieces(
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int, lanes: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces(doc_id, piece, length, ...)``, replacing columns so named.
+    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length``, replacing columns so named.
 
     A hash deals the pieces to lanes and orders each lane, so the result does not depend on how the
     input is partitioned, and lengths arrive in random order, in which best fit wastes little. A lane
     streams through one task, which holds nothing but its open bins.
     """
     rows = pieces.drop("sequence_id", "offset")
-    draw = F.xxhash64("doc_id", "piece", "length")
+    draw = F.xxhash64(*rows.drop("ids").columns)
     dealt = rows.withColumn("sequence_id", F.pmod(draw, lanes).cast("int")).repartitionById(lanes, "sequence_id")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

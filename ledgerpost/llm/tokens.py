@@ -17,7 +17,7 @@ from ledgerpost.llm.batches import as_lists, bounds_of, in_chunks, list_values,
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_CHUNK_BYTES = 8 * 2**20
+_CHUNK_BYTES = 5 * 2**20
 _CACHE_BYTES = 20 * 2**20
 _WORDS_PER_CALL = 512
 
@@ -39,6 +39,7 @@ def encode_batches(
     for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
         ids, bounds = encoder.encode(chunk["text"])
         yield chunk, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        pa.default_memory_pool().release_unused()
 
 
 def checksums(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:

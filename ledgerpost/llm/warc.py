@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from ledgerpost import filesystem
 from ledgerpost.llm import warc_records
-from ledgerpost.llm.batches import in_chunks
+from ledgerpost.llm.batches import in_chunks, keep_batches_small
 from ledgerpost.llm.warc_records import Capture
 from ledgerpost.operators.joins import lookup
 from ledgerpost.workspace import Staged, stage
@@ -49,6 +49,7 @@ def write_archives(captures: DataFrame, folder: str, date: datetime | None = Non
     spark = captures.sparkSession
     if filesystem.child_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
+    keep_batches_small(spark)
     filesystem.make_folder(spark, folder)
     uri = filesystem.full_uri(spark, folder)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
