@@ -104,11 +104,13 @@ def test_the_archive_keeps_what_was_sent_when_the_folder_is_printed_anew(spark,
 def test_an_invoice_counts_only_later_notices_to_its_own_addresses(spark, tables):
     march, april, may = (datetime(2025, month, 5, 8) for month in (3, 4, 5))
     dates = [datetime(2025, 1, 1), april, april.replace(minute=9), may, None]
+    invoices = [invoice(" 7", inv_id=place, inv_date=day) for place, day in enumerate(dates)]
+    twice_in_april = [reply(minute, "7", minute=minute, run_date=date(2025, 4, 5)) for minute in (0, 9)]
     folder = tables.add(
         accounts=[account(" 7"), account("7", "bo@mail.example")],
-        inv_head=[*(invoice(" 7", inv_id=place, inv_date=day) for place, day in enumerate(dates)), invoice("7", inv_id=9)],
+        inv_head=[*invoices, invoice("7", inv_id=9)],
         mail_log=[log_line(1, "Email sent to ann@mail.example for cu_id 7", time="2025-03-05 08:00")],
-        send_replies=[*(reply(minute, "7", minute=minute, run_date=date(2025, 4, 5)) for minute in (0, 9)), reply(3, "7")],
+        send_replies=[*twice_in_april, reply(3, "7")],
     )
     assert values(invoice_notices(spark, folder), "inv_id", "notice_months", "first_notice_at", "last_notice_at") == [
         (0, 3, march, may),

@@ -59,7 +59,7 @@ def test_a_rerun_with_other_wording_replaces_the_mails(spark, tables, settings,
     assert "Invoice from Acme" in payload
 
 
-def test_resuming_finds_the_stopped_runs_mails_and_dispatch_skips_the_accepted(spark, tables, settings, outputs, service):
+def test_resuming_adds_no_copy_and_dispatch_skips_the_accepted(spark, tables, settings, outputs, service):
     folder = tables.add(**customers("done", "open", "zoé"), send_replies=[accepted(1, "done")])
     statement_run_raw(spark, folder, settings)
 
@@ -73,9 +73,8 @@ def test_resuming_finds_the_stopped_runs_mails_and_dispatch_skips_the_accepted(s
 
 def test_bundles_are_cut_anew_until_one_that_would_change_has_gone(spark, tables, settings, outputs, service):
     numbers = [f"{number:02d}" for number in range(22)]
-    folder = tables.add(
-        accounts=[*map(account, numbers)], inv_head=[*map(invoice, numbers)], statement_files=[*map(statement, numbers[2:])]
-    )
+    tables.add(accounts=[*map(account, numbers)], inv_head=[*map(invoice, numbers)])
+    folder = tables.add(statement_files=[*map(statement, numbers[2:])])
     recipient_bundles(spark, folder, settings)
     tables.add(statement_files=[statement("01")])
 
@@ -92,7 +91,7 @@ def test_bundles_are_cut_anew_until_one_that_would_change_has_gone(spark, tables
     assert len(service.mailed()) == outputs.messages("bundles").count() == 2
 
 
-def test_the_gate_holds_each_kind_of_doubtful_mail_and_dispatch_sends_the_rest(spark, tables, settings, outputs, service):
+def test_the_gate_keeps_each_kind_of_doubtful_mail_from_dispatch(spark, tables, settings, outputs, service):
     rows = customers("misfiled", "quarantined", "oversize", "largest", "suppressed", "accepted", "withdrawn", "blank")
     rows["statement_files"][:4] = [
         statement("misfiled", titled("largest")),
@@ -101,7 +100,7 @@ def test_the_gate_holds_each_kind_of_doubtful_mail_and_dispatch_sends_the_rest(s
         statement("largest", titled("largest")) | {"length": 370_128},
     ]
     rows["accounts"][-1]["email"] = " "
-    refusals = [reply(month, "7", 550, run_date=date(2025, month, 5), email="Suppressed@mail.example") for month in (3, 4)]
+    refusals = [reply(month, "7", 550, 0, date(2025, month, 5), "Suppressed@mail.example") for month in (3, 4)]
     paid = change(1, "D", rows["inv_head"][-2]["inv_id"])
     folder = tables.add(**rows, send_replies=[*refusals, accepted(9, "accepted")], inv_changes=[paid])
 

@@ -94,7 +94,8 @@ def test_an_orphan_gets_a_suggestion_only_if_there_is_one_candidate(report):
 
 
 def test_repeated_accounts_overstate_the_debt(report):
-    accounts = [*[account("1", None)] * 3, account("1"), account("2"), account("2", p_grp_code="ECOM"), *[account("3")] * 2]
+    accounts = [*[account("1", None)] * 3, account("1"), account("2"), account("2", p_grp_code="ECOM")]
+    accounts += [account("3")] * 2
     columns = "cu_id account_rows variants true_due highest_stated overstated"
     found = report("duplicate_account_exposure", columns, accounts=accounts, inv_head=[invoice("1"), invoice("2")])
     assert found == [("1", 4, 2, 10, 30, 30), ("3", 2, 1, 0, 0, 0)]
@@ -103,7 +104,7 @@ def test_repeated_accounts_overstate_the_debt(report):
 def test_copies_of_an_invoice_match_to_the_microsecond(report):
     invoices = [invoice("1", paid=paid, inv_id=number) for number, paid in [(3, "4"), (2, "0"), (4, None)]]
     invoices += [invoice("1", inv_id=1, inv_date=datetime(2025, 4, 1) + TICK), invoice(" 1", inv_id=5)]
-    invoices += [invoice(cu_id, total, inv_id=6 + place) for place, (cu_id, total) in enumerate([("2", "0"), (None, "1")] * 2)]
+    invoices += [invoice(*billed, inv_id=number) for number, billed in enumerate([("2", "0"), (None, "1")] * 2, 6)]
     found = report("double_entered_invoices", "inv_id original_inv_id copies open_amount", inv_head=invoices)
     assert found == [(3, 2, 3, 6), (4, 2, 3, 0)]
 
@@ -118,8 +119,9 @@ def test_an_unusual_invoice_exceeds_ten_times_the_lower_median_of_five_or_more(r
 def test_a_typo_is_one_edit_from_a_common_domain_five_times_its_size(report):
     sizes = {"mail.example": 10, "post.example": 9, "mal.example": 2, "pst.example": 2, "mial.example": 1}
     sizes |= {f"{letter * 5}.example": 3 for letter in "abcdefgh"}
-    accounts = [account(f"{domain} {number}", f"a@{domain}") for domain, size in sizes.items() for number in range(size)]
-    found = report("address_domain_typos", "domain suggested_domain domain_accounts suggested_accounts", accounts=accounts)
+    accounts = [account(f"{name} {number}", f"a@{name}") for name, size in sizes.items() for number in range(size)]
+    columns = "domain suggested_domain domain_accounts suggested_accounts"
+    found = report("address_domain_typos", columns, accounts=accounts)
     assert found == [("mal.example", "mail.example", 2, 10)] * 2
 
 
@@ -139,7 +141,8 @@ def test_suppression_takes_refusals_in_two_runs_after_the_last_acceptance(report
 def test_each_reason_for_an_unclaimed_statement(report):
     accounts = [account(" 1"), account("2", p_grp_code="ecre"), account(" 3"), account("3", p_grp_code="ECOM")]
     rows = {"accounts": accounts, "inv_head": [*map(invoice, (" 1", "2", "3"))]}
-    found = report("unclaimed_statements", "account reason", **rows, statement_files=[*map(statement, (1, 2, 3, " 1", "a/b"))])
+    files = [*map(statement, (1, 2, 3, " 1", "a/b"))]
+    found = report("unclaimed_statements", "account reason", **rows, statement_files=files)
     assert found == [(" 1", "no_account"), ("2", "other_group"), ("3", "nothing_due")]
 
 
@@ -206,9 +209,9 @@ def test_batches_turn_after_100_mails_and_days_after_2000(report):
 
 
 def test_paper_goes_to_those_whose_latest_reply_is_a_refusal(report):
-    rows = owing(account("1", "  "), *map(account, "2345"))
+    rows = owing(account("1", "  "), *map(account, "2345")) | {"statement_files": [statement(1)]}
     replies = [reply(1, "2"), reply(2, "2", 550), reply(3, "3", 400), reply(4, "3"), reply(5, "4", 503)]
-    found = report("print_fallback_list", "cu_id reason path", **rows, send_replies=replies, statement_files=[statement(1)])
+    found = report("print_fallback_list", "cu_id reason path", **rows, send_replies=replies)
     assert found == [("1", "no_address", "invoices/os_1.pdf"), ("2", "refused", None)]
 
 
@@ -223,7 +226,8 @@ def test_ageing_bands_end_at_30_60_and_90_calendar_days(report):
 
 def test_credit_covers_a_debt_from_exactly_its_amount(report):
     rows = owing(*map(account, "123"))
-    rows["inv_head"] += [invoice("1", "-4"), invoice("1", paid="16"), invoice("2", paid="19.9999"), invoice("3", None, "5")]
+    rows["inv_head"] += [invoice("1", "-4"), invoice("1", paid="16")]
+    rows["inv_head"] += [invoice("2", paid="19.9999"), invoice("3", None, "5")]
     found = report("unapplied_credits", "cu_id credit_invoices net_due covered", **rows)
     assert found == [("1", 2, 0, True), ("2", 1, Decimal("0.0001"), False)]
 
@@ -252,7 +256,8 @@ def test_an_attachment_is_in_doubt_unless_an_outcome_follows(report):
     messages = ["Attached PDF: a", "Anything else", "Email sent to a for cu_id 1", "Attached PDF: D:\\x\\b", START]
     messages += ["Attached PDF: c", "Failed to send email to a for cu_id 1: no", "Attached PDF: x/d"]
     lines = [log_line(10 * number, text) for number, text in enumerate(messages)]
-    assert report("sends_in_doubt", "line_no file_name next_kind", mail_log=lines) == [(30, "b", "start"), (70, "d", None)]
+    found = report("sends_in_doubt", "line_no file_name next_kind", mail_log=lines)
+    assert found == [(30, "b", "start"), (70, "d", None)]
 
 
 def test_repeats_count_within_a_calendar_month(report):
@@ -318,4 +323,4 @@ def test_a_late_older_change_moves_no_receivables(report):
     changes += [change(4, "U", 1, "a", "99", "0", day=7), change(7, "D", 2, day=8)]
     rows = {"inv_head": [invoice("a", inv_id=1), invoice(None, inv_id=2)], "inv_changes": changes}
     found = report("daily_receivables", "day opening added cleared closing", **rows)
-    assert [(day.day, *amounts) for day, *amounts in found] == [(6, 20, 7, 4, 23), (7, 23, 0, 0, 23), (8, 23, 0, 10, 13)]
+    assert [(day.day, *sums) for day, *sums in found] == [(6, 20, 7, 4, 23), (7, 23, 0, 0, 23), (8, 23, 0, 10, 13)]
