@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from ledgerpost.llm.batches import keep_batches_small, local_table
 from ledgerpost.llm.hashing import uniform
 from ledgerpost.llm.output_codes import OutputCode, fit_output_code
+from ledgerpost.llm.shared import Shared
 from ledgerpost.llm.vectors import as_matrix
 from ledgerpost.workspace import scratch_scope, stage
 
@@ -90,7 +91,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, least_lead:
     added = StructType.fromDDL("lang_pred string, score double, ambiguous boolean")
     rows = docs.drop(*added.names)
     keep_batches_small(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ngrams, known = NGrams(), shared.value

@@ -11,13 +11,13 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpost.llm import vectors as V
 from ledgerpost.llm.batches import as_lists, bounds_of
-from ledgerpost.llm.router import fit_router
+from ledgerpost.llm.router import Router, fit_router
+from ledgerpost.llm.shared import Shared
 from ledgerpost.workspace import stage
 
 logger = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ class PartitionIndex:
     """Every usable row as ``id, vector, cell``, the router that filed it, and the rows in each cell."""
 
     rows: DataFrame
-    router: Broadcast
+    router: Shared[Router]
     sizes: np.ndarray
 
 
@@ -62,7 +62,7 @@ def build_index(table: DataFrame, partitions: int | None = None, sample_rows: in
     vectors = V.of_width(vectors, width)
     _, sample = V.draw_vectors(vectors, width, total, sample_rows, "router")
     partitions = max(1, min(partitions or isqrt(total) // 2, len(sample) // _ROWS_PER_PARTITION))
-    router = table.sparkSession.sparkContext.broadcast(fit_router(sample, partitions))
+    router = Shared(table.sparkSession, fit_router(sample, partitions))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

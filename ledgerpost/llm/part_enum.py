@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerpost.llm.batches import run_starts
 from ledgerpost.llm.hashing import GOLDEN, scramble, uniform
+from ledgerpost.llm.shared import Shared
 from ledgerpost.llm.shingles import shingle_sets, shingled
 from ledgerpost.session import shuffle_tasks
 from ledgerpost.workspace import Staged, stage
@@ -157,7 +158,7 @@ def find_candidates(texts: DataFrame, width: int, scheme: PartEnum) -> Candidate
     spark = texts.sparkSession
     common, expected_features = _draw_features(texts, width)
     shards = max(shuffle_tasks(spark), ceil(expected_features / _SIGNATURES_IN_MEMORY))
-    ranking = spark.sparkContext.broadcast(common)
+    ranking = Shared(spark, common)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, signed, held = [], [], 0
