@@ -30,7 +30,7 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePara
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session that, like a cluster, tries a failed task again."""
+    """A local session that, like a cluster, tries a failed task again, and whose workers cannot import the library."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*,2]",
@@ -39,6 +39,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {QUICK_JVM}",
             "spark.driver.memory": "4g",
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.shuffle.partitions": "2",
             CHECKPOINT_WRITER: f"{CHECKPOINT_WRITERS}.FileSystemBasedCheckpointFileManager",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
