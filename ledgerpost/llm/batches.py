@@ -1,6 +1,7 @@
 """Passing Arrow batches between Spark and NumPy, in pieces of bounded size."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def keep_batches_small(spark: SparkSession) -> None:
     """Unless the session has made its own choice, let it hand Python 4 MB at a time from now on.
@@ -21,6 +24,25 @@ def keep_batches_small(spark: SparkSession) -> None:
     spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
 
 
+def releasing_memory(function: BatchFunction) -> BatchFunction:
+    """Give freed memory back after each batch. A worker outlives its task, and would keep the peaks of all."""
+
+    @wraps(function)
+    def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in function(batches):
+            yield batch
+            _release_memory()
+        _release_memory()
+
+    return releasing
+
+
+def _release_memory() -> None:
+    # The system's pool is also the one from which NumPy and the tokenizer allocate.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows, cut so that a chunk holds at most ``chunk_bytes`` of a text column, plus one value."""
     for batch in batches:

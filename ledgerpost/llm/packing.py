@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerpost.llm.batches import as_lists, bounds_of, keep_batches_small, places_in_runs
+from ledgerpost.llm.batches import as_lists, bounds_of, keep_batches_small, places_in_runs, releasing_memory
 from ledgerpost.llm.tokens import checksums, encode_batches, share_vocabulary
 
 # A sequence's number holds its lane above these bits.
@@ -50,6 +50,7 @@ def cut_into_pieces(
     keep_batches_small(docs.sparkSession)
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, ids, doc_bounds in encode_batches(batches, shared.value, end_id):
             full_pieces, last_of_first = np.divmod(np.diff(doc_bounds) - 1, capacity)

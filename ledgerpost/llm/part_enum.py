@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerpost.llm.batches import run_starts
+from ledgerpost.llm.batches import releasing_memory, run_starts
 from ledgerpost.llm.hashing import GOLDEN, scramble, uniform
 from ledgerpost.llm.shared import Shared
 from ledgerpost.llm.shingles import shingle_sets, shingled
@@ -35,7 +35,7 @@ _DRAWN_DOCS = 5_000
 _RANKED_FEATURES = 250_000
 
 # The signatures that a task holds at a time, on either side of the shuffle, and what a row counts for by itself.
-_SIGNATURES_IN_MEMORY = 1_500_000
+_SIGNATURES_IN_MEMORY = 1_000_000
 _SIGNATURES_PER_ROW = 16
 
 # A signature with this many rare features is as telling as can be.
@@ -160,6 +160,7 @@ def find_candidates(texts: DataFrame, width: int, scheme: PartEnum) -> Candidate
     shards = max(shuffle_tasks(spark), ceil(expected_features / _SIGNATURES_IN_MEMORY))
     ranking = Shared(spark, common)
 
+    @releasing_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, signed, held = [], [], 0
         for docs, sets in shingled(batches, width):
@@ -209,6 +210,7 @@ def _packed(sizes: list[tuple], signed: list[tuple[int, np.ndarray]], shards: in
         yield _batch(_PACKED, shard=shard[order[starts]], entries=entries)
 
 
+@releasing_memory
 def _shard_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The buckets of one shard. Those that it sees whole are named by their members, so equal ones become one."""
     entries = [np.zeros((2, 0), np.uint64)]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpost.filesystem import literal_pattern
-from ledgerpost.llm.batches import as_lists, bounds_of, keep_batches_small, local_table
+from ledgerpost.llm.batches import as_lists, bounds_of, keep_batches_small, local_table, releasing_memory
 from ledgerpost.llm.tokens import encode_batches, share_vocabulary
 
 _TOKENS = "doc_id long, shard int, start_in_shard long, n_tokens long, ids array<int>"
@@ -68,6 +68,7 @@ def write_token_store(
     keep_batches_small(spark)
     shared = share_vocabulary(spark, vocabulary)
 
+    @releasing_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
         for chunk, ids, bounds in encode_batches(batches, shared.value, end_id):

@@ -39,7 +39,6 @@ def encode_batches(
     for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
         ids, bounds = encoder.encode(chunk["text"])
         yield chunk, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-        pa.default_memory_pool().release_unused()
 
 
 def checksums(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
