@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from ledgerpost.functions import pdf
 from ledgerpost.functions.addresses import is_blank, normal_address
 from ledgerpost.functions.encoding import wrapped_size
-from ledgerpost.operators.balances import HOLDER, balance_rows
+from ledgerpost.operators.balances import BALANCE_ROW, HOLDER, balance_rows
 from ledgerpost.operators.changes import after_changes
 from ledgerpost.operators.joins import fan_out, lookup, mark_found
-from ledgerpost.operators.messages import RAW, MailForm
+from ledgerpost.operators.messages import RAW, MailForm, address_statements, with_version
 from ledgerpost.operators.replies import accepted_mails, suppressed_addresses
 from ledgerpost.operators.statements import attach_statements
 from ledgerpost.plans.statement_runs import due_statements, queue_statements, queued_statements
@@ -29,18 +29,21 @@ def release_gate(
     """Decide for every queued mail of the run whether it may leave, or why it is held.
 
     From then on dispatch sends only what the latest call released; held mails stay in the outbox and
-    are listed in the report ``held_messages``. A run that has not been queued yet is queued first.
+    are listed in the report ``held_messages``. A run that has not been queued yet is queued first, and
+    a mail whose PDF has been printed anew is first given that one.
 
-    The reasons, of which the first that applies is given: the PDF has been ``reprinted`` or removed since
-    the mail was made, is ``misfiled`` (titled for another account), ``quarantined`` (no whole PDF) or
-    ``oversize`` (over ``limit`` bytes once encoded); the mail has ``no_address``, or one that is
+    The reasons, of which the first that applies is given: the folder no longer holds the attached PDF, which
+    is therefore ``unverified``; the PDF is ``misfiled`` (titled for another account), ``quarantined`` (not
+    whole) or ``oversize`` (over ``limit`` bytes once encoded); the mail has ``no_address``, or one that is
     ``suppressed`` after repeated refusals; it is ``already_accepted``; or it is ``withdrawn``, because the
-    change feed leaves nothing open.
+    master and the change feed leave its holder with nothing open.
     """
     accounts, invoices, changes, files, replies = billing_tables(spark, source, settings, *_FURTHER_INPUTS)
     outputs = Outputs.of(spark, settings)
     outbox = outputs.outbox(form.name)
-    if not _holds_run(outbox, settings):
+    if _holds_run(outbox, settings):
+        _take_reprints(outbox, files, form, outputs)
+    else:
         due = due_statements(balance_rows(accounts, invoices, settings), files, form, settings)
         queue_statements(stage(due), files, outbox, form, settings)
     kept = (*VERSION, "p_grp_code", *HOLDER, "account")
@@ -48,7 +51,8 @@ def release_gate(
 
     checked = _with_file_fault(queued, files, limit).withColumn("address", normal_address(F.col("email")))
     checked = mark_found(checked, suppressed_addresses(replies), "address", "is_suppressed")
-    checked = mark_found(checked, balance_rows(accounts, after_changes(invoices, changes), settings), "cu_id", "owes")
+    owing = address_statements(balance_rows(accounts, after_changes(invoices, changes), settings), settings)
+    checked = mark_found(checked, owing, "message_id", "owes")
     decision = F.coalesce(
         "file_fault",
         F.when(is_blank(F.col("email")), "no_address"),
@@ -110,6 +114,20 @@ def _holds_run(outbox: Outbox, settings: Settings) -> bool:
     return outbox.exists and not outbox.stored().where(F.col("p_grp_code") == settings.group_code).isEmpty()
 
 
+def _take_reprints(outbox: Outbox, files: DataFrame, form: MailForm, outputs: Outputs) -> None:
+    """Replace the unsent mails whose file is now listed with another time or size. Their balances stay."""
+    settings, printing = outputs.settings, ("modification_time", "length")
+    queued = queued_statements(outbox, settings)
+    unsent = queued.join(outputs.sent_ids(), "message_id", "left_anti").withColumn("was", F.struct(*printing))
+    said = unsent.select("message_id", "p_grp_code", *BALANCE_ROW, "recipient", "path", "was")
+    relisted = said.join(files.select("path", *printing), "path").where(F.col("was") != F.struct(*printing))
+    reprinted = stage(with_version(relisted.drop("was"), form, settings))
+    if reprinted.count:
+        others = queued.join(reprinted.join_side(), "message_id", "left_anti").select(*VERSION)
+        outbox.keep_only(others.union(reprinted.rows.select(*VERSION)), outputs.sent_ids(), settings.group_code)
+        queue_statements(reprinted, files, outbox, form, settings)
+
+
 def _with_file_fault(queued: Staged, files: DataFrame, limit: int) -> DataFrame:
     """Add what is wrong with each message's attachment, if anything, as ``file_fault``."""
     content = F.col("content")
@@ -121,7 +139,7 @@ def _with_file_fault(queued: Staged, files: DataFrame, limit: int) -> DataFrame:
     is_same = F.sha2(content, 256) == F.col("attachment_sha256")
     attached = fan_out(files.select("path", "content"), queued, "path")
     judged = attached.select("message_id", is_same.alias("is_same"), fault.alias("fault"))
-    file_fault = F.when(F.col("is_same"), F.col("fault")).otherwise("reprinted")
+    file_fault = F.when(F.col("is_same"), F.col("fault")).otherwise("unverified")
     return queued.rows.join(judged, "message_id", "left").withColumn("file_fault", file_fault)
 
 

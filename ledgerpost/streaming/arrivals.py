@@ -39,7 +39,10 @@ def stream_statement_arrivals(spark: SparkSession, source: Source, settings: Set
         unused.append_day(unused.unseen(problems, settings.run_date), settings.run_date)
 
     def take(batch: DataFrame) -> None:
-        files = stage(batch).rows
+        arrived = stage(batch)
+        if not arrived.count:
+            return
+        files = arrived.rows
         listing = stage(files.drop("content"))
         served = stage(with_version(due.join(listing.join_side(), "path"), JSON, settings))
         queue = partial(queue_statements, served, files, outputs.outbox(JSON.name), JSON, settings)

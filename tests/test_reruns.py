@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import date
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from ledgerpost.plans.mailing import recipient_bundles
 from ledgerpost.plans.outbox import outbox_dispatch
 from ledgerpost.plans.releases import outbox_correction, release_gate
-from ledgerpost.plans.statement_runs import resume_stopped_run, statement_run_mime, statement_run_raw
+from ledgerpost.plans.statement_runs import queued_statements, resume_stopped_run, statement_run_mime, statement_run_raw
 from ledgerpost.sinks.outbox import Outbox
 from tests.mail_service import RecordingService, customers
 from tests.support import Tables, account, change, invoice, reply, statement, stopped_at, values
@@ -116,17 +117,20 @@ def test_the_gate_keeps_each_kind_of_doubtful_mail_from_dispatch(spark, tables,
     assert service.mailed() == ["largest"]
 
 
-def test_a_reprint_frees_a_held_mail_only_once_it_carries_the_new_file(spark, tmp_path, settings, outputs):
-    wrong, right = (
-        Tables(tmp_path / title).add(**customers("ann") | {"statement_files": [statement("ann", titled(title))]})
-        for title in ("bo", "ann")
-    )
-    decisions = [release_gate(spark, folder, settings).first().decision for folder in (wrong, right)]
-    statement_run_raw(spark, right, settings)
-    assert decisions == ["misfiled", "reprinted"] and outputs.messages("raw").isEmpty()
+def test_a_released_mail_carries_the_very_file_that_the_gate_has_seen(spark, tmp_path, settings, outputs):
+    def decision(name, **changed):
+        folder = Tables(tmp_path / name).add(**customers("ann") | changed)
+        return values(release_gate(spark, folder, settings), "decision")
 
-    assert values(release_gate(spark, right, settings), "decision") == ["release"]
-    assert outputs.messages("raw").count() == outputs.outbox("raw").decisions.read().count() == 1
+    reprint = [statement("ann", titled("ann"))]
+    assert decision("wrong", statement_files=[statement("ann", titled("bo"))]) == ["misfiled"]
+    assert decision("removed", statement_files=[]) == ["unverified"] and outputs.messages("raw").isEmpty()
+    assert decision("reprinted", statement_files=reprint) == ["release"]
+
+    outbox = outputs.outbox("raw")
+    assert values(queued_statements(outbox, settings), "attachment_sha256") == [sha256(titled("ann")).hexdigest()]
+    assert outputs.messages("raw").count() == outbox.decisions.read().count() == 1
+    assert decision("moved", statement_files=reprint, accounts=[account("ann", "new@mail.example")]) == ["withdrawn"]
 
 
 def test_a_correction_survives_a_stop_and_a_repeat_changes_nothing(spark, tables, settings, outputs, service):
