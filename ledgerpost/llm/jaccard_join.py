@@ -63,14 +63,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, scheme: PartEnum = Par
     """
     found = similarity_components(docs, width, scheme)
     followers = stage(found.where("doc_id != component_id").select("doc_id"))
-    kept = docs.join(followers.join_side(), "doc_id", "left_anti").select(*docs.columns)
+    kept = lookup(docs, followers.join_side(), ["doc_id"], "left_anti")
     repeated = stage(found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").drop("count"))
     if not repeated.count:
         return kept
-    row = F.struct(*docs.columns)
-    first = F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")
-    once = kept.join(repeated.join_side(), "doc_id", "left_semi").groupBy("doc_id").agg(first).select("row.*")
-    return once.unionByName(kept.join(repeated.join_side(), "doc_id", "left_anti"))
+    single, several = (lookup(kept, repeated.join_side(), ["doc_id"], how) for how in ("left_anti", "left_semi"))
+    first = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    once = several.select("doc_id", F.struct("*").alias("row")).groupBy("doc_id").agg(first)
+    return single.union(once.select("row.*"))
 
 
 def _options(spark: SparkSession) -> dict[str, str]:

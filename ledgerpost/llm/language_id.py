@@ -12,19 +12,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType
 
 from ledgerpost.llm.batches import keep_batches_small, local_table
 from ledgerpost.llm.hashing import uniform
 from ledgerpost.llm.output_codes import OutputCode, fit_output_code
 from ledgerpost.llm.shared import Shared
 from ledgerpost.llm.vectors import as_matrix
+from ledgerpost.schemas import struct_of
 from ledgerpost.workspace import scratch_scope, stage
 
 UNDETERMINED = "und"
 
+_FOUND = struct_of(lang_pred=StringType(), score=DoubleType(), ambiguous=BooleanType())
+
 _BUCKET_BITS = 18
 _SHORTEST_NGRAM, _LONGEST_NGRAM = 2, 4
 _WINDOW = 2**14
@@ -88,31 +91,33 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, least_lead:
     if there is no model. A very long text is read whole, a window at a time. Repeated rows stay, and get
     equal results. Columns named like the added ones are replaced, and an empty table stays empty.
     """
-    added = StructType.fromDDL("lang_pred string, score double, ambiguous boolean")
-    rows = docs.drop(*added.names)
-    keep_batches_small(docs.sparkSession)
-    shared = Shared(docs.sparkSession, model)
+    found = _identification(docs.sparkSession, model, least_lead)
+    return docs.withColumns({name: found[name] for name in _FOUND.names})
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None, least_lead: float = 0.5) -> DataFrame:
+    """The rows, with all their columns unchanged, that ``identify_languages`` does not find ambiguous."""
+    return docs.where(~_identification(docs.sparkSession, model, least_lead)["ambiguous"])
+
+
+def _identification(spark: SparkSession, model: LanguageModel | None, least_lead: float) -> Column:
+    if model is None:
+        return F.struct(*map(F.lit, (UNDETERMINED, 0.0, True))).cast(_FOUND)
+    keep_batches_small(spark)
+    shared = Shared(spark, model)
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(_FOUND)
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ngrams, known = NGrams(), shared.value
-        for batch in batches:
-            features, has_letters = ngrams.features(batch["text"], known.profiles)
+        for texts in batches:
+            features, has_letters = ngrams.features(texts, known.profiles)
             chances = known.code.decode(known.code.margins(features)) * has_letters[:, None]
             second, best = np.sort(np.pad(chances, [(0, 0), (0, 1)]), axis=1)[:, -2:].T
             language = np.where(has_letters, np.array(known.languages, object)[chances.argmax(axis=1)], UNDETERMINED)
-            found = pa.array(language, pa.string()), best, (best - second < least_lead) | ~has_letters
-            yield pa.record_batch([*batch.columns, *found], [*batch.column_names, *added.names])
-
-    if model is None:
-        return rows.withColumns(dict(zip(added.names, map(F.lit, (UNDETERMINED, 0.0, True)))))
-    return rows.mapInArrow(identify, StructType([*rows.schema, *added]))
+            ambiguous = (best - second < least_lead) | ~has_letters
+            yield pa.StructArray.from_arrays([pa.array(language, pa.string()), best, ambiguous], _FOUND.names)
 
-
-def keep_identified(docs: DataFrame, model: LanguageModel | None, least_lead: float = 0.5) -> DataFrame:
-    """The rows, with all their columns unchanged, that ``identify_languages`` does not find ambiguous."""
-    others = F.struct(*(name for name in docs.columns if name != "text"), F.lit(0).alias("text")).alias("others")
-    kept = identify_languages(docs.select("text", others), model, least_lead).where("NOT ambiguous")
-    return kept.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
+    return identify("text")
 
 
 def _draw_examples(labelled: DataFrame, limit: int) -> DataFrame:

@@ -108,7 +108,7 @@ def test_a_large_group_of_copies_is_not_compared_in_all_pairs(spark, monkeypatch
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     docs = documents(spark, ["same", "same", "same", "same", "other", None], ids=[None, 4, 4, 7, 8, 9])
-    docs = docs.withColumns(dict.fromkeys(["doc", "leader", "component_id", "count", "row"], F.lit("x")))
+    docs = docs.withColumns(dict.fromkeys(["doc", "leader", "component_id", "count", "row", "a.b"], F.lit("x")))
 
     found = values(similarity_components(docs), "doc_id", "component_id")
     assert found == [(None, None), (4, 4), (4, 4), (7, 4), (8, 8), (9, 9)]

@@ -11,7 +11,7 @@ from ledgerpost.llm.language_id import identify_languages, keep_identified, trai
 from ledgerpost.llm.output_codes import OutputCode, design_codewords, fit_output_code
 from ledgerpost.llm.queries import document_languages
 from tests.llm.corpus import documents, words
-from tests.support import frame, values
+from tests.support import frame, plan_of, values
 
 ALPHABETS = {"north": "aeknrst", "south": "aeilmou", "east": "абвгдеж"}
 
@@ -77,7 +77,7 @@ def test_a_long_text_is_judged_by_all_of_it_and_regardless_of_case(spark, model)
 def test_filtering_keeps_repeated_rows_and_clashing_columns_as_they_are(spark, model):
     text = sentence(Random(4), "south")
     docs = documents(spark, [text, text, None, "?"], ids=[None, None, 2, 3])
-    docs = docs.withColumns(dict.fromkeys(["score", "ambiguous", "others", "lang_pred"], F.lit("x")))
+    docs = docs.withColumns(dict.fromkeys(["score", "ambiguous", "row", "lang_pred", "a.b"], F.lit("x")))
     assert keep_identified(docs, model).collect() == docs.take(2)
     assert values(identify_languages(docs, model), "lang_pred") == ["south", "south", "und", "und"]
     assert keep_identified(docs.limit(0), model).collect() == []
@@ -92,7 +92,8 @@ def test_learning_from_nothing_or_from_one_language(spark):
 
 def test_held_out_documents_are_identified_and_their_labels_never_used(spark, sample_tables, tmp_path):
     docs = spark.read.parquet(f"{sample_tables}/documents.parquet")
-    found = document_languages(spark, sample_tables).cache()
+    found = document_languages(spark, sample_tables)
+    assert "Exchange" not in plan_of(found) and plan_of(found).count("identify(") == 1
     both = docs.join(found, "doc_id")
     assert np.mean([real == told for real, told in values(both.where("held_out"), "lang", "lang_pred")]) >= 0.98
 

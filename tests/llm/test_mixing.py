@@ -70,7 +70,7 @@ def test_odd_texts_null_sources_and_repeated_rows(spark):
 def test_the_mix_repeats_whole_rows_with_clashing_columns_and_shuffles_no_text(spark):
     random = Random(1)
     docs = corpus(spark, [(doc, random.choice("aabc"), "w " * random.randint(1, 99)) for doc in range(300)])
-    docs = docs.withColumns(dict.fromkeys(["size", "copies", "row", "col", "target", "size_class"], F.lit("x")))
+    docs = docs.withColumns(dict.fromkeys(["size", "copies", "row", "col", "a.b", "size_class"], F.lit("x")))
 
     mixed = mix(docs, TRAINING_MIX)
 
