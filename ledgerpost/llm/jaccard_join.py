@@ -46,7 +46,7 @@ def similarity_components(docs: DataFrame, width: int = 5, scheme: PartEnum = Pa
     result_folder = scratch_folder(spark)
     with scratch_scope(), configured(spark, _options(spark)):
         sizes, suspects, buckets = find_candidates(texts, width, scheme)
-        sets = stage(shingle_sets(fan_out(texts, suspects, "doc"), width)).rows
+        sets = stage(shingle_sets(fan_out(texts, suspects, "doc"), width).where("array_size(features) > 0")).rows
         labels = _label_components(buckets, suspects, sets, scheme.percent)
 
         leaders = labels.narrowed(labels.rows.groupBy("component").agg(F.min("doc").alias("leader")))

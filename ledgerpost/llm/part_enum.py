@@ -176,7 +176,7 @@ def find_candidates(texts: DataFrame, width: int, scheme: PartEnum) -> Candidate
 
     packed = texts.mapInArrow(sign, from_arrow_schema(_PACKED)).repartitionById(shards, "shard")
     found = stage(packed.mapInArrow(_shard_buckets, from_arrow_schema(_FOUND))).rows
-    shared = found.groupBy("doc").agg(F.min("size").alias("size"), F.sum("signatures").alias("shared"))
+    shared = found.groupBy("doc").agg(F.expr("min(nullif(size, 0)) AS size"), F.sum("signatures").alias("shared"))
     suspects = stage(shared.where(F.col("shared") >= scheme.least_shared("size")).select("doc", "size"))
     sizes, buckets = found.where("bucket IS NULL"), found.where("bucket IS NOT NULL")
     return Candidates(sizes.select("doc", "size"), suspects, buckets.select("bucket", "doc"))

@@ -116,6 +116,11 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert kept.columns == docs.columns and values(kept, "doc_id", "row") == [(None, "x"), (4, "x"), (8, "x"), (9, "x")]
 
 
+def test_an_id_with_several_texts_links_through_each_that_has_words(spark):
+    docs = documents(spark, ["a", "b", "", "a", "b", "c", None, "c"], ids=[5, 5, 5, 1, 9, 6, 6, 7])
+    assert dict(values(similarity_components(docs), "doc_id", "component_id")) == {1: 1, 5: 1, 9: 1, 6: 6, 7: 6}
+
+
 def test_an_empty_table_has_no_components(spark):
     assert components(spark, []) == []
 
