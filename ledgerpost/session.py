@@ -19,6 +19,8 @@ RECOMMENDED = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The usual 4,096 rows at a time are gigabytes when each holds a PDF.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A job or a stream's batch has more generated classes than the usual 100, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
