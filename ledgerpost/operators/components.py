@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpost.operators.joins import lookup
+from ledgerpost.operators.joins import balanced_join
 from ledgerpost.workspace import Staged, stage
 
 
@@ -12,25 +12,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass every node merges into the first node within two links of it, in a fresh pseudo-random
     order, until no link is left. A star goes in one pass, and any graph shrinks by a constant factor, so
-    long chains take logarithmically many. Neighbours are only ever reduced by ``min``, so no task holds
-    all those of a hub.
+    long chains take logarithmically many. Neighbours are only ever reduced by ``min``, and hubs are
+    salted where they are joined, so no task holds all the links of one.
     """
     merges = []
     graph = stage(_simplify(links))
     while graph.count:
         merges.append(stage(_merge_targets(graph, seed=len(merges))))
-        targets = merges[-1].join_side()
+        targets = merges[-1]
         graph = stage(_simplify(relabel(relabel(graph.rows, targets, "node"), targets, "neighbour")))
 
     labels = merges.pop() if merges else graph
     for merged in reversed(merges):
-        labels = merged.narrowed(relabel(merged.rows, labels.join_side(), "component"))
+        labels = merged.narrowed(relabel(merged.rows, labels, "component"))
     return labels.rows.toDF("node", "component")
 
 
-def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+def relabel(rows: DataFrame, labels: Staged, column: str) -> DataFrame:
     """Replace the nodes in a column by their labels; those without one stay."""
-    found = lookup(rows, labels.toDF(column, "label"), [column], "left")
+    found = balanced_join(rows, labels.narrowed(labels.rows.toDF(column, "label")), column, "left")
     return found.withColumn(column, F.coalesce("label", column)).drop("label")
 
 
@@ -48,5 +48,5 @@ def _merge_targets(graph: Staged, seed: int) -> DataFrame:
     both_ways = graph.rows.union(graph.rows.select("neighbour", "node"))
     first = F.min(F.least(ranked("node"), ranked("neighbour")))["id"]
     firsts = both_ways.groupBy("neighbour").agg(first.alias("first"))
-    offers = lookup(both_ways, Staged(firsts, 2 * graph.count, 2 * graph.bytes_in_memory).join_side(), ["neighbour"])
+    offers = balanced_join(both_ways, Staged(firsts, 2 * graph.count, 2 * graph.bytes_in_memory), "neighbour")
     return offers.groupBy("node").agg(F.min(ranked("first"))["id"].alias("component"))

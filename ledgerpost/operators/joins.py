@@ -34,18 +34,22 @@ def mark_found(rows: DataFrame, table: DataFrame, key: str, mark: str) -> DataFr
     return lookup(rows, found, [key], "left").fillna({mark: False})
 
 
-def balanced_join(rows: DataFrame, table: Staged, key: str, how: str = "inner") -> DataFrame:
-    """Like ``lookup``, for the distinct rows of a very large scan, such as the invoices.
+def balanced_join(
+    rows: DataFrame, table: Staged, on: str | Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``lookup``, for very many rows of which any share may have one key, such as the invoices.
 
     A table that measured small is broadcast, and the rows stay where they are read. Otherwise they
-    are scanned once more to find their hot keys, which are salted.
+    are scanned once more to find their hot keys, which are salted, whatever the session's options.
+    The salt comes from the columns ``spread_by``, by default all, which should tell the rows apart.
     """
+    keys = [on] if isinstance(on, str) else on
     if not table.is_small:
-        crowded = crowded_keys(rows, [key], group_rows(rows.sparkSession))
+        crowded = crowded_keys(rows, keys, group_rows(rows.sparkSession))
         if crowded.count:
-            dealt, copied = _salted(rows, table.rows, key, crowded)
-            return lookup(dealt, copied.hint(table.shuffled_join), [key, "_salt"], how).drop("_salt")
-    return lookup(rows, table.join_side(), [key], how)
+            dealt, copied = _salted(rows, table.rows, keys, crowded, spread_by)
+            return lookup(dealt, copied.hint(table.shuffled_join), [*keys, "_salt"], how).drop("_salt")
+    return lookup(rows, table.join_side(), keys, how)
 
 
 def fan_out(wide: DataFrame, takers: Staged, key: str) -> DataFrame:
@@ -60,7 +64,7 @@ def fan_out(wide: DataFrame, takers: Staged, key: str) -> DataFrame:
     if takers.count > limit:
         crowded = crowded_keys(takers.rows, [key], limit)
         if crowded.count:
-            dealt, copied = _salted(takers.rows, possibly_wanted(wide, takers, key), key, crowded)
+            dealt, copied = _salted(takers.rows, possibly_wanted(wide, takers, key), [key], crowded)
             return dealt.hint(takers.shuffled_join).join(copied, [key, "_salt"]).drop("_salt")
     return takers.join_side().join(wide if takers.is_small else possibly_wanted(wide, takers, key), key)
 
@@ -89,12 +93,14 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> Staged:
     return stage(rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(shares).where("_shares > 1"))
 
 
-def _salted(many: DataFrame, few: DataFrame, key: str, crowded: Staged) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], crowded: Staged, spread_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Deal the ``many`` rows of a crowded key into shares, and give every share a copy of its ``few`` rows."""
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return lookup(rows, crowded.join_side(), [key], "left").withColumn("_salt", salt).drop("_shares")
+        return lookup(rows, crowded.join_side(), keys, "left").withColumn("_salt", salt).drop("_shares")
 
     shares = F.least(F.coalesce("_shares", F.lit(1)), F.lit(salt_count(many.sparkSession)))
-    one_share, every_share = F.pmod(F.xxhash64(*many.columns), shares), F.explode(F.sequence(F.lit(0), shares - 1))
-    return salted(many, one_share), salted(few, every_share)
+    one_share = F.pmod(F.xxhash64(*(spread_by or many.columns)), shares)
+    return salted(many, one_share), salted(few, F.explode(F.sequence(F.lit(0), shares - 1)))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerpost.functions.addresses import normal_address
 from ledgerpost.functions.log_lines import level_of, log_message
-from ledgerpost.operators.joins import lookup
+from ledgerpost.operators.joins import balanced_join, lookup
+from ledgerpost.workspace import stage
 
 # A message is one run's mail about one account to one address.
 MESSAGE = ("run_date", "cu_id", "email")
@@ -83,8 +84,9 @@ def suppressed_addresses(replies: DataFrame, runs: int = 2) -> DataFrame:
     """Each ``address`` that was refused for good in at least ``runs`` runs since it last took a mail."""
     replies = replies.withColumn("address", normal_address(F.col("email")))
     accepted = replies.where(is_accepted()).groupBy("address").agg(F.max("replied_at").alias("last_accepted_at"))
+    refused = replies.where(is_refused() & (F.col("address") != ""))
     return (
-        lookup(replies.where(is_refused() & (F.col("address") != "")), accepted, ["address"], "left")
+        balanced_join(refused.select("address", "run_date", "cu_id", "replied_at"), stage(accepted), "address", "left")
         .where("last_accepted_at IS NULL OR replied_at > last_accepted_at")
         .groupBy("address")
         .agg(

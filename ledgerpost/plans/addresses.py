@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpost.functions.addresses import address_verdict, domain_of, normal_address
+from ledgerpost.operators.joins import balanced_join
 from ledgerpost.operators.replies import suppressed_addresses
 from ledgerpost.settings import DEFAULTS, Settings
 from ledgerpost.sinks.outputs import Outputs
@@ -48,9 +49,10 @@ def address_domain_typos(
     ]
     no_offer = F.lit(None).cast("struct<suggested_domain: string, suggested_accounts: bigint>")
     typos = sizes.where(~domain.isin(list(largest))).withColumn("offer", F.coalesce(*offers, no_offer))
+    corrections = stage(typos.where(F.col("offer").isNotNull()).select("domain", "domain_accounts", "offer.*"))
     return (
-        addresses.join(typos.where(F.col("offer").isNotNull()), "domain")
-        .select("cu_id", "email", "offer.*", "domain_accounts")
+        balanced_join(addresses, corrections, "domain")
+        .drop("domain")
         .distinct()
         .withColumn("domain", domain_of(F.col("email")))
         .select("cu_id", "email", "domain", "suggested_domain", "domain_accounts", "suggested_accounts")

@@ -10,7 +10,7 @@ from ledgerpost.functions.times import days_until
 from ledgerpost.operators.balances import is_open, open_invoices
 from ledgerpost.operators.changes import latest_changes
 from ledgerpost.operators.classifier import log_odds, probability, quality, smoothed_share, train
-from ledgerpost.operators.joins import balanced_join, lookup
+from ledgerpost.operators.joins import balanced_join
 from ledgerpost.operators.replies import MESSAGE, timed_reply
 from ledgerpost.settings import DEFAULTS, Settings
 from ledgerpost.sinks.outputs import Outputs
@@ -48,7 +48,7 @@ def send_failure_risk(spark: SparkSession, source: Source, settings: Settings =
     described = _with_earlier_sums(messages.withColumns(tally), ["cu_id", "email"], "holder")
     for key in ("domain", "address"):
         daily = messages.groupBy(key, "run_date").agg(*(F.sum(one).alias(name) for name, one in tally.items()))
-        described = lookup(described, _with_earlier_sums(daily, [key], key), [key, "run_date"])
+        described = balanced_join(described, stage(_with_earlier_sums(daily, [key], key)), [key, "run_date"])
     by_domain = smoothed_share(F.col("domain_failures"), F.col("domain_messages"), _USUAL_FAILURES, 5)
     by_address = smoothed_share(F.col("address_failures"), F.col("address_messages"), by_domain, 2)
     by_holder = smoothed_share(F.col("holder_failures"), F.col("holder_messages"), by_domain, 0.5)

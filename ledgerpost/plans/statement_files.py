@@ -12,7 +12,7 @@ from ledgerpost.functions.money import money
 from ledgerpost.functions.names import account_number, account_of_path, base_name
 from ledgerpost.functions.times import days_until
 from ledgerpost.operators.balances import BALANCE_ROW, balance_rows, ids_in_group, open_invoices, open_totals, unpaid
-from ledgerpost.operators.joins import balanced_join, lookup, mark_found
+from ledgerpost.operators.joins import balanced_join, mark_found
 from ledgerpost.operators.statements import (
     having_statement,
     lacking_statement,
@@ -176,7 +176,7 @@ def identical_statement_files(spark: SparkSession, source: Source, settings: Set
     digests = stage(filled.select("path", "modification_time", "bytes", F.sha2("content", 256).alias("sha256"))).rows
     oldest = F.min(F.struct("modification_time", "path"))["path"]
     sets = digests.groupBy("sha256").agg(F.count("*").alias("copies"), oldest.alias("first_path"))
-    copies = lookup(digests, sets.where("copies > 1"), ["sha256"])
+    copies = balanced_join(digests, stage(sets.where("copies > 1")), "sha256")
     return copies.select("path", "sha256", "bytes", "copies", "first_path")
 
 
