@@ -18,7 +18,7 @@ from ledgerpost.llm.part_enum import PartEnum, find_candidates
 from ledgerpost.llm.set_tiles import is_enough, links_to_pivots
 from ledgerpost.llm.shingles import shingle_sets
 from ledgerpost.operators.components import connected_components, relabel
-from ledgerpost.operators.joins import fan_out, lookup
+from ledgerpost.operators.joins import balanced_join, fan_out, lookup
 from ledgerpost.session import broadcast_bytes, configured
 from ledgerpost.workspace import Staged, scratch_folder, scratch_scope, stage
 
@@ -50,7 +50,7 @@ def similarity_components(docs: DataFrame, width: int = 5, scheme: PartEnum = Pa
         labels = _label_components(buckets, suspects, sets, scheme.percent)
 
         leaders = labels.narrowed(labels.rows.groupBy("component").agg(F.min("doc").alias("leader")))
-        led = labels.narrowed(lookup(labels.rows, leaders.join_side(), ["component"]).select("doc", "leader"))
+        led = labels.narrowed(balanced_join(labels.rows, leaders, "component").select("doc", "leader"))
         result = lookup(sizes, led.join_side(), ["doc"], "left")
         columns = "doc AS doc_id", "size AS n_shingles", "coalesce(leader, doc) AS component_id"
         return stage(result.selectExpr(*columns), into=result_folder).rows
@@ -83,9 +83,9 @@ def _options(spark: SparkSession) -> dict[str, str]:
 
 def _label_components(all_buckets: DataFrame, suspects: Staged, all_sets: DataFrame, percent: int) -> Staged:
     """The ``component`` of every ``doc`` among the suspects."""
-    originals = stage(all_sets.groupBy("digest").agg(F.min("doc").alias("doc"))).join_side()
-    copies = lookup(all_sets.selectExpr("digest", "doc AS node"), originals, ["digest"]).select("node", "doc")
-    buckets = stage(all_buckets.join(originals, "doc", "left_semi").select("bucket", "doc").distinct()).rows
+    originals = stage(all_sets.groupBy("digest").agg(F.min("doc").alias("doc")))
+    copies = balanced_join(all_sets.selectExpr("digest", "doc AS node"), originals, "digest").select("node", "doc")
+    buckets = stage(all_buckets.join(originals.join_side(), "doc", "left_semi").select("bucket", "doc").distinct()).rows
     sets = all_sets.select("doc", "features")
 
     labels = suspects.narrowed(suspects.rows.withColumn("component", F.col("doc")))
@@ -105,7 +105,7 @@ def _label_components(all_buckets: DataFrame, suspects: Staged, all_sets: DataFr
 def _around_likely_partners(buckets: DataFrame) -> DataFrame:
     """Put each ``doc`` with the first members of its smallest and of its largest bucket, which become pivots."""
     heads = buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min("doc").alias("first"))
-    offers = lookup(buckets, stage(heads.where("members > 1")).join_side(), ["bucket"]).where("doc != first")
+    offers = balanced_join(buckets, stage(heads.where("members > 1")), "bucket").where("doc != first")
     head = F.struct("members", "first")
     chosen = offers.groupBy("doc").agg(F.explode(F.array(F.min(head)["first"], F.max(head)["first"])).alias("bucket"))
     members = chosen.select("bucket", F.explode(F.array("doc", "bucket")).alias("doc")).distinct()
@@ -114,22 +114,22 @@ def _around_likely_partners(buckets: DataFrame) -> DataFrame:
 
 def _merged(labels: Staged, links: DataFrame) -> Staged:
     moves = labels.narrowed(connected_components(links))
-    return stage(relabel(labels.rows, moves.join_side(), "component"))
+    return stage(relabel(labels.rows, moves, "component"))
 
 
 def _in_mixed_buckets(members: DataFrame) -> Staged:
     """The members of buckets that hold more than one component."""
     spans = members.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_mixed"))
     mixed = stage(spans.where("is_mixed").select("bucket"))
-    return stage(lookup(members, mixed.join_side(), ["bucket"])) if mixed.count else mixed
+    return stage(balanced_join(members, mixed, "bucket")) if mixed.count else mixed
 
 
 def _linkable(members: Staged, sets: DataFrame, percent: int) -> Staged:
     """Each ``doc`` with how much of it is ``shared`` with other components, if that is enough to link."""
     docs = stage(members.rows.select("doc", "size", "component").distinct())
-    held = sets.join(docs.join_side(), "doc").withColumn("feature", F.explode("features"))
+    held = sets.join(docs.join_side(), "doc").select(*docs.rows.columns, F.explode("features").alias("feature"))
     spans = held.groupBy("feature").agg((F.min("component") != F.max("component")).alias("is_shared"))
-    shared = lookup(held, stage(spans.where("is_shared").select("feature")).join_side(), ["feature"])
+    shared = balanced_join(held, stage(spans.where("is_shared").select("feature")), "feature")
     counted = shared.groupBy("doc", "size").agg(F.count("*").alias("shared"))
     return stage(counted.where(100 * F.col("shared") >= percent * F.col("size")).drop("size"))
 
@@ -151,7 +151,7 @@ def _with_pivots(members: DataFrame, percent: int, attempt: int) -> Staged:
         F.min("least_size").alias("least_size"),
         F.min("typical")["doc"].alias("typical"),
     )
-    mixed = lookup(members, stage(summary.where("outsiders > 0")).join_side(), ["bucket"])
+    mixed = balanced_join(members, stage(summary.where("outsiders > 0")), "bucket")
     hopeful = mixed.where(is_enough(F.col("shared"), F.col("size") + F.col("least_size"), percent))
     drawn = uniform(attempt, "doc") * F.col("outsiders") < float(_PIVOT_GROWTH**attempt)
     is_pivot = (F.col("doc") == F.col("typical")) | (drawn & (F.col("component") != F.col("largest")))

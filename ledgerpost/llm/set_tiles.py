@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpost.llm.batches import list_values
-from ledgerpost.operators.joins import lookup
+from ledgerpost.operators.joins import balanced_join
 from ledgerpost.workspace import Staged, stage
 
 # The features on either side of a tile. Within these limits a side is as large as all of a bucket's pivots,
@@ -56,12 +56,12 @@ def _large_buckets(members: DataFrame) -> Staged:
 
 def _in_tiles(members: DataFrame, large: Staged) -> DataFrame:
     """Each member in every ``tile`` of its row, and each pivot in those of its column. They are numbered by rows."""
-    gridded = lookup(members, large.join_side(), ["bucket"], "left").fillna(1, ["rows", "columns"]).where("columns > 0")
+    gridded = balanced_join(members, large, "bucket", "left", spread_by=["doc"]).fillna(1, ["rows", "columns"])
     rows, columns = F.col("rows"), F.col("columns")
     own_row, own_column = F.pmod(F.xxhash64("doc"), rows), F.pmod(F.hash("doc"), columns)
     as_member = F.sequence(own_row * columns, (own_row + 1) * columns - 1)
     as_pivot = F.sequence(own_column, rows * columns - 1, columns)
     tiles = F.when(F.col("is_pivot"), F.array_union(as_member, as_pivot)).otherwise(as_member)
     is_pivot_here = F.col("is_pivot") & (F.col("tile") % columns == own_column)
-    placed = gridded.withColumn("tile", F.explode(tiles))
+    placed = gridded.where(columns > 0).withColumn("tile", F.explode(tiles))
     return placed.select("bucket", "tile", "component", is_pivot_here.alias("is_pivot"), "features")

@@ -22,13 +22,14 @@ from ledgerpost import filesystem
 from ledgerpost.llm import warc_records
 from ledgerpost.llm.batches import in_chunks, keep_batches_small
 from ledgerpost.llm.warc_records import Capture
-from ledgerpost.operators.joins import lookup
+from ledgerpost.operators.joins import balanced_join, lookup
 from ledgerpost.workspace import Staged, stage
 
 _HEADERS = """
     page_id long, url string, date string, record_type string, record_id string, refers_to_record string,
     payload_digest string, payload_bytes long, archive string
 """
+_CAPTURE = ["page_id", "url"]
 _CHUNK_BYTES = 4 * 2**20
 _BYTES_PER_HEADER = 1000
 _GZIP_LEVEL = 3
@@ -63,7 +64,7 @@ def write_archives(captures: DataFrame, folder: str, date: datetime | None = Non
 
     rows = captures.selectExpr("CAST(page_id AS long) AS page_id", "url", "coalesce(payload, X'') AS payload")
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
-    marked = lookup(rows, _revisits(stage(rows.drop("payload")).rows).join_side(), ["page_id", "url", "digest"], "left")
+    marked = lookup(rows, _revisits(stage(rows.drop("payload")).rows).join_side(), [*_CAPTURE, "digest"], "left")
     total = marked.mapInArrow(write, "captures long").agg(F.sum("captures")).first()[0]
     filesystem.write_text(spark, f"{folder}/_SUCCESS", "")
     return total or 0
@@ -105,24 +106,25 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     copied = [name for name in ("payload_bytes", "payload") if name in stored.columns]
     responses, revisits = (stored.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
 
-    wanted = stage(revisits.select("payload_digest").distinct())
+    wanted = stage(revisits.select("payload_digest").dropna().distinct())
     first = F.min(F.struct(F.isnull("page_id"), F.col("page_id").alias("refers_to"), *copied)).alias("first")
-    originals = responses.join(wanted.join_side(), "payload_digest").groupBy("payload_digest").agg(first)
+    originals = balanced_join(responses, wanted, "payload_digest", spread_by=_CAPTURE)
+    originals = originals.groupBy("payload_digest").agg(first)
     originals = stage(originals.select("payload_digest", *(f"first.{name}" for name in ("refers_to", *copied))))
-    resolved = lookup(revisits.drop(*copied), originals.join_side(), ["payload_digest"], "left")
+    resolved = balanced_join(revisits.drop(*copied), originals, "payload_digest", "left", spread_by=_CAPTURE)
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
 def _revisits(headers: DataFrame) -> Staged:
     """The headers whose payload an earlier capture has, each with that one's ``original_id`` and ``original_url``.
 
-    Originals are found by a partial aggregate, and the result is keyed by capture, so however many share
-    a payload, those payloads never meet in one task.
+    Originals are found by a partial aggregate, common digests are salted, and the result is keyed by
+    capture. So however many share a payload, neither their headers nor their payloads meet in one task.
     """
     rank = F.struct(F.isnull("page_id").alias("is_last"), "page_id", "url")
     spans = headers.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("captures"))
     originals = spans.selectExpr("digest", "first.page_id AS original_id", "first.url AS original_url", "captures")
-    joined = lookup(headers, stage(originals.where("captures > 1").drop("captures")).join_side(), ["digest"])
+    joined = balanced_join(headers, stage(originals.where("captures > 1").drop("captures")), "digest")
     later = joined.where("NOT (page_id <=> original_id AND url <=> original_url)")
     return stage(later.distinct().withColumn("revisits", F.lit(True)))
 
