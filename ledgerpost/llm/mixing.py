@@ -6,22 +6,21 @@ stay close to the target. Within a class a document's chance is proportional to
 ranked by their random odds divided by their odds of inclusion, and the first are taken.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle, groupby
-from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerpost.llm.batches import local_table
 from ledgerpost.llm.hashing import uniform
-from ledgerpost.operators.joins import lookup
+from ledgerpost.operators.joins import balanced_join, lookup
+from ledgerpost.operators.windows import all_in_order, overall, running
 from ledgerpost.workspace import Staged, stage
 
-# From the sources in order, null last, to the weight of each. Those left out weigh nothing.
-Weights = Callable[[Sequence[str | None]], Mapping[str | None, float]]
+# From a source and its place among all, counted from 0 by code point with null last, to its weight.
+Weights = Callable[[Column, Column], Column]
 
 _STRATUM = ["source", "size_class"]
 _CLASSES_PER_DOUBLING = 2
@@ -30,22 +29,25 @@ _ADDED = ("source_size", "target", "copies")
 
 def repeating(*weights: float) -> Weights:
     """Give the sources, in order, these weights again and again."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
+    return lambda _source, place: F.lit(list(weights))[place % len(weights)]
+
+
+def by_name(weights: Mapping[str, float]) -> Weights:
+    """Give these sources these weights, and all others none."""
+    return lambda source, _place: F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))[source]
 
 
 @dataclass(frozen=True)
 class Recipe:
     """Sources share ``volume`` times all sizes by ``weights``; none gives more than ``most_copies`` times its own.
 
-    The plan holds a row for each source and class of size, and is broadcast. More than ``most_strata``
-    such rows are refused: they mean that ``source`` is too fine to be given weights.
+    Weights count to nine decimal places and must stay below 100 million. A null or negative one is 0.
     """
 
     weights: Weights
     volume: float = 1.0
     most_copies: int = 2
     seed: int = 0
-    most_strata: int = 200_000
 
 
 def word_count(text: str) -> Column:
@@ -57,6 +59,7 @@ def allot_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """For each row of ``docs(doc_id, source, text)``: ``doc_id, source, size, source_size, target, copies``.
 
     The texts are read once and never shuffled. The result depends only on the rows and the recipe.
+    There may be any number of sources, and one may hold any share of the rows.
 
     A null or empty text has size 0 and gets only its source's certain copies; a very long one is counted
     whole. The null source is a source of its own. Random numbers follow from id and size, so rows that
@@ -74,16 +77,28 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return allotted.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
-def share_out(sizes: Mapping[str | None, int], recipe: Recipe) -> dict[str | None, Fraction]:
-    """Each source's target. What a source cannot give is shared among the others by weight, until all can."""
-    given = recipe.weights(sorted(sizes, key=lambda source: (source is None, source)))
-    weights = {source: Fraction(given[source]) for source in sizes if given.get(source, 0) > 0}
-    wanted, weight_left = Fraction(recipe.volume) * sum(sizes.values()), sum(weights.values())
-    targets = dict.fromkeys(sizes, Fraction(0))
-    for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
-        targets[source] = min(wanted * weights[source] / weight_left, Fraction(recipe.most_copies * sizes[source]))
-        wanted, weight_left = wanted - targets[source], weight_left - weights[source]
-    return targets
+def share_out(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add each one's ``target`` to ``sources(source, source_size)``.
+
+    What a source cannot give is shared among the others by weight, until all can. Sources run out in
+    order of their words per weight. Setting aside one that does raises the words that a unit of weight
+    must give, and setting aside any other lowers them, so the highest such level is the final one.
+    """
+    size, weight = F.col("source_size"), F.col("weight")
+    in_order = all_in_order(sources.withColumn("is_last", F.isnull("source")), ["is_last", "source"])
+    numbered = in_order.with_columns(place=running(F.sum, F.lit(1)), all_sizes=overall(F.sum, size)).rows
+    # Sums of decimals do not depend on the order of adding, so reruns agree.
+    given = F.greatest(recipe.weights(F.col("source"), F.col("place") - 1), F.lit(0)).cast("decimal(17,9)")
+    weighted = stage(numbered.select("source", "source_size", "place", "all_sizes", given.alias("weight"))).rows
+
+    giving = all_in_order(weighted.where(weight > 0).withColumn("supply", size / weight), ["supply", "place"])
+    summed = giving.with_columns(
+        sizes_so_far=running(F.sum, size), weights_so_far=running(F.sum, weight), all_weights=overall(F.sum, weight)
+    ).rows
+    wanted = float(recipe.volume) * F.col("all_sizes") - recipe.most_copies * (F.col("sizes_so_far") - size)
+    weights_after = F.col("all_weights").cast("double") - F.col("weights_so_far").cast("double")
+    level = summed.agg(F.max(wanted / (weights_after + weight))).first()[0] or 0.0
+    return weighted.select("source", "source_size", F.least(level * weight, recipe.most_copies * size).alias("target"))
 
 
 def _sized(docs: DataFrame, *others: Column) -> DataFrame:
@@ -96,38 +111,39 @@ def _plan(sized: DataFrame, recipe: Recipe) -> Staged:
     """For each stratum: its source's figures, its ``certain`` copies, and the ``last_rank`` that its sample takes."""
     totals = F.count("*").alias("docs"), F.sum("size").alias("words"), F.sum(F.pow("size", 2)).alias("squares")
     found = stage(sized.groupBy(*_STRATUM).agg(*totals))
-    if found.count > recipe.most_strata:
-        raise ValueError(f"Sources and sizes form {found.count} strata, more than most_strata={recipe.most_strata}")
-    in_order = sorted(found.rows.collect(), key=lambda row: (row.source is None, row.source or "", -row.size_class))
-    sources = {source: list(strata) for source, strata in groupby(in_order, attrgetter("source"))}
-    targets = share_out({source: sum(row.words for row in strata) for source, strata in sources.items()}, recipe)
-
-    quotas = [quota for source, strata in sources.items() for quota in _quotas(strata, targets[source])]
-    schema = "source string, size_class int, source_size long, target double, certain int, quota long, docs long"
-    columns = zip(*quotas) if quotas else [[]] * 8
-    strata = F.broadcast(local_table(sized.sparkSession, f"{schema}, chance_per_word double", *columns))
-    ranked = lookup(sized, strata.where("quota > 0"), _STRATUM).withColumn("rank", _pareto_rank(recipe.seed))
-    return stage(lookup(strata, F.broadcast(_last_ranks(ranked)), _STRATUM, "left"))
-
-
-def _quotas(strata: Sequence[Row], target: Fraction) -> list[tuple]:
-    """The plan's rows for one source, longest documents first. Each class makes up for the rounding in those before."""
-    size = sum(stratum.words for stratum in strata)
-    certain, owed = divmod(target, size) if size else (0, 0)
-    rows, words_left = [], size
-    for stratum in strata:
-        quota = chance_per_word = 0
-        if stratum.words and owed > 0:
-            share, mean = min(1, owed / words_left), stratum.words / stratum.docs
+    targets = share_out(found.rows.groupBy("source").agg(F.sum("words").alias("source_size")), recipe)
+    aimed = lookup(found.rows, found.narrowed(targets).join_side(), ["source"])
+
+    schema = StructType([*aimed.schema, *StructType.fromDDL("certain int, quota long")]).toNullable()
+    chance_per_word = F.try_divide("quota", "words").alias("chance_per_word")
+    allotted = aimed.groupBy("source").applyInArrow(_with_quotas, schema)
+    strata = stage(allotted.select("*", chance_per_word))
+    sampling = strata.narrowed(strata.rows.where("quota > 0"))
+    ranked = balanced_join(sized, sampling, _STRATUM).withColumn("rank", _pareto_rank(recipe.seed))
+    return stage(lookup(strata.rows, _last_ranks(ranked, strata).join_side(), _STRATUM, "left"))
+
+
+def _with_quotas(strata: pa.Table) -> pa.Table:
+    """Add the ``certain`` copies and the sample's ``quota`` to the strata of one source, of which there are few.
+
+    The longest documents come first, and each class makes up for the rounding in those before.
+    """
+    strata = strata.sort_by([("size_class", "descending")])
+    words_left, target = strata["source_size"][0].as_py(), round(strata["target"][0].as_py())
+    certain, owed = divmod(target, words_left) if words_left else (0, 0)
+    quotas = []
+    for docs, words, squares in zip(*(strata[name].to_pylist() for name in ("docs", "words", "squares"))):
+        quota = 0
+        if words and owed > 0:
+            share = min(1, owed / words_left)
             # A small sample favours long documents fully; one that takes all cannot.
-            favoured = stratum.squares / stratum.words
-            taken_mean = min(favoured, mean / share)
-            quota = round(share * stratum.words / taken_mean) if share < 1 else stratum.docs
-            chance_per_word = quota / stratum.words
-            owed -= min(quota * taken_mean, stratum.words)
-        words_left -= stratum.words
-        rows.append((*stratum[:2], size, float(target), certain, quota, stratum.docs, float(chance_per_word)))
-    return rows
+            taken_mean = min(squares / words, words / docs / share)
+            quota = round(share * words / taken_mean) if share < 1 else docs
+            owed -= min(quota * taken_mean, words)
+        words_left -= words
+        quotas.append(quota)
+    strata = strata.append_column("certain", pa.array([int(certain)] * len(quotas), pa.int32()))
+    return strata.append_column("quota", pa.array(quotas, pa.int64()))
 
 
 def _pareto_rank(seed: int) -> Column:
@@ -139,7 +155,7 @@ def _pareto_rank(seed: int) -> Column:
     return ratio / (ratio + (1 - usual) / usual)
 
 
-def _last_ranks(ranked: DataFrame) -> DataFrame:
+def _last_ranks(ranked: DataFrame, strata: Staged) -> Staged:
     """The ``quota``-th smallest rank of each stratum.
 
     Ranks are counted in as many slices as the square root of the stratum's documents, and only the
@@ -147,8 +163,8 @@ def _last_ranks(ranked: DataFrame) -> DataFrame:
     """
     sliced = ranked.select(*_STRATUM, "quota", "rank", F.floor(F.col("rank") * F.sqrt("docs")).alias("slice"))
     critical = _filling(sliced, "slice").selectExpr(*_STRATUM, "slice", "quota - before AS quota")
-    inside = lookup(sliced.drop("quota"), F.broadcast(critical), [*_STRATUM, "slice"])
-    return _filling(inside, "rank").selectExpr(*_STRATUM, "rank AS last_rank")
+    inside = lookup(sliced.drop("quota"), strata.narrowed(critical).join_side(), [*_STRATUM, "slice"])
+    return strata.narrowed(_filling(inside, "rank").selectExpr(*_STRATUM, "rank AS last_rank"))
 
 
 def _filling(rows: DataFrame, order: str) -> DataFrame:
@@ -160,4 +176,5 @@ def _filling(rows: DataFrame, order: str) -> DataFrame:
 
 def _with_copies(sized: DataFrame, plan: Staged, seed: int) -> DataFrame:
     sampled = F.when(F.col("quota") > 0, _pareto_rank(seed) <= F.col("last_rank")).otherwise(False)
-    return lookup(sized, plan.join_side(), _STRATUM).withColumn("copies", F.col("certain") + sampled.cast("int"))
+    planned = balanced_join(sized, plan, _STRATUM, spread_by=["doc_id", "size"])
+    return planned.withColumn("copies", F.col("certain") + sampled.cast("int"))

@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 from dataclasses import replace
+from functools import partial
+from itertools import cycle
 from random import Random
 
 import pytest
@@ -9,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerpost.llm.mixing import Recipe, allot_copies, mix, repeating, share_out
+from ledgerpost.llm.mixing import Recipe, allot_copies, by_name, mix, repeating, share_out
 from ledgerpost.llm.queries import TRAINING_MIX, source_mix
+from ledgerpost.session import side_by_side
 from tests.llm.corpus import ODD_TEXTS, split_words
 from tests.support import frame, plan_of, values
 
@@ -30,17 +33,26 @@ def targets_by_resharing(sizes, weights):
     return targets
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.integers(0, 1000), max_size=6))
-def test_targets_are_those_of_resharing_until_none_is_too_high(counts):
-    sources = ["", "B", "a", "Ａ", "😀", None]
-    sizes = dict(zip(sources, counts))
-    expected = targets_by_resharing(sizes, dict(zip(sources, [3, 1, 2, 3, 1, 2])))
-    assert share_out(dict(reversed(sizes.items())), TRAINING_MIX) == pytest.approx(expected)
+def shared_out(spark, sizes, recipe):
+    sources = frame(spark, "source string, source_size long", list(sizes.items()))
+    return dict(values(share_out(sources, recipe), "source", "target"))
 
 
-def test_sources_without_a_weight_give_nothing():
-    assert share_out({"a": 10, "b": 10}, Recipe(lambda _: {"a": 1}, most_copies=5)) == {"a": 20, "b": 0}
+@settings(database=None, deadline=None, max_examples=10)
+@given(st.lists(st.lists(st.integers(0, 1000), max_size=6), min_size=10, max_size=10))
+def test_targets_are_those_of_resharing_until_none_is_too_high(spark, cases):
+    def check(counts):
+        sources = ["", "B", "a", "Ａ", "😀", None]
+        sizes = dict(zip(sources, counts))
+        expected = targets_by_resharing(sizes, dict(zip(sources, [3, 1, 2, 3, 1, 2])))
+        assert shared_out(spark, dict(reversed(sizes.items())), TRAINING_MIX) == pytest.approx(expected)
+
+    side_by_side(spark, *(partial(check, counts) for counts in cases))
+
+
+def test_sources_without_a_weight_give_nothing(spark):
+    recipe = Recipe(by_name({"a": 0.5, "c": -1}), most_copies=5)
+    assert shared_out(spark, {"a": 10, "b": 6, "c": 3, None: 1}, recipe) == {"a": 20, "b": 0, "c": 0, None: 0}
 
 
 def test_the_sample_has_a_fixed_size_whatever_the_seed(cramped):
@@ -83,9 +95,18 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     assert allot_copies(corpus(spark, []), TRAINING_MIX).collect() == mix(corpus(spark, []), HALF).collect() == []
 
 
-def test_too_many_sources_are_refused(spark):
-    with pytest.raises(ValueError, match="most_strata"):
-        allot_copies(corpus(spark, [(doc, str(doc), "w") for doc in range(3)]), replace(HALF, most_strata=2))
+def test_thousands_of_sources_and_a_hot_one_give_the_same_mix_without_any_broadcast(spark, cramped):
+    random = Random(2)
+    rows = [(doc, f"host{doc // 4}" if doc % 3 else "hot", "w " * random.randint(1, 60)) for doc in range(9000)]
+    expected = allot_copies(corpus(spark, rows), TRAINING_MIX).collect()
+
+    mixed = mix(corpus(cramped, rows).withColumn("tags", F.expr("map('a', 1)")), TRAINING_MIX)
+
+    assert Counter(values(mixed, "doc_id")) == +Counter({row.doc_id: row.copies for row in expected})
+    assert "Broadcast" not in plan_of(mixed) and "_salt" in plan_of(mixed)
+    sizes = {row.source: row.source_size for row in expected}
+    targets = targets_by_resharing(sizes, dict(zip(sorted(sizes), cycle([3, 1, 2]))))
+    assert {row.source: row.target for row in expected} == pytest.approx(targets)
 
 
 def test_every_source_of_a_whole_corpus_comes_near_its_target(spark, sample_tables):
@@ -93,7 +114,7 @@ def test_every_source_of_a_whole_corpus_comes_near_its_target(spark, sample_tabl
     for row in source_mix(spark, sample_tables).collect():
         sources[row.source].append(row)
     sizes = {source: sum(row.size for row in rows) for source, rows in sources.items()}
-    targets = targets_by_resharing(sizes, repeating(3, 1, 2)(sorted(sizes)))
+    targets = targets_by_resharing(sizes, dict(zip(sorted(sizes), cycle([3, 1, 2]))))
     for source, rows in sources.items():
         assert all((row.source_size, row.target) == (sizes[source], pytest.approx(targets[source])) for row in rows)
         assert sum(row.taken for row in rows) == pytest.approx(targets[source], rel=0.05)
