Shuffle the sends once in repeat_sends

Symptom: repeat_sends wrote and read 50.7 MB of shuffle for a log of 17.7 MB.
Evidence: Dropping copies, counting files and totalling each shuffled nearly every send, 16 to 17 MB a time; most groups hold one send, so partial aggregation saved little.
Fix: Shuffle once by month, account and address, then drop copies and count over one sort. Groups too large for one task are found beforehand and keep the spread aggregation.
Effect: at 1 GB of input CPU 200 -> 196 s, shuffle 0.56 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.35 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 117 -> 75 MB; at 6 GB of input CPU 501 -> 369 s, shuffle 3.44 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 2.08 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 503 -> 235 MB; with hot keys, at 1 GB of input CPU 198 -> 187 s, shuffle 0.56 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.35 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 117 -> 75 MB.

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerpost.functions.evaluation import computed_once
@@ -42,9 +42,18 @@ def not_trial(trial_address: str) -> Column:
     return ~F.col("email").eqNullSafe(trial_address)
 
 
-def distinct_records(records: DataFrame, *columns: str | Column) -> DataFrame:
-    """Each record once, with its place and only the given columns."""
-    return records.select(*PLACE, *columns).distinct()
+def distinct_records(records: DataFrame, *columns: str | Column, grouped_by: Sequence[str] = ()) -> DataFrame:
+    """Each record once, with its place and only the given columns.
+
+    If they are ``grouped_by`` some of these, each group ends up in one task and in order of place, so that
+    windows over it need no further shuffle or sort. No group may then be too large for one task.
+    """
+    chosen = records.select(*PLACE, *columns)
+    if not grouped_by:
+        return chosen.distinct()
+    in_order = Window.partitionBy(*grouped_by).orderBy(*chosen.drop(*grouped_by).columns)
+    is_copy = F.row_number().over(in_order) > F.rank().over(in_order)
+    return chosen.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
 
 
 def in_line_order(lines: DataFrame, wanted: Column, columns: Sequence[str]) -> OrderedGroups:

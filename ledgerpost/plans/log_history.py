@@ -7,6 +7,7 @@ from ledgerpost.functions.addresses import normal_address
 from ledgerpost.functions.log_lines import FIELDS, run_date_of
 from ledgerpost.functions.names import base_name_any_separator
 from ledgerpost.functions.times import month_of
+from ledgerpost.operators.joins import crowded_keys, lookup
 from ledgerpost.operators.log_records import (
     PLACE,
     distinct_records,
@@ -16,12 +17,19 @@ from ledgerpost.operators.log_records import (
     records_of_kinds,
 )
 from ledgerpost.operators.windows import following, ordered_groups, overall, previous, running
-from ledgerpost.session import side_by_side
+from ledgerpost.session import group_rows, side_by_side
 from ledgerpost.settings import DEFAULTS, Settings
 from ledgerpost.sinks.journal import Journal
 from ledgerpost.sinks.outputs import Outputs
-from ledgerpost.sources import Source, read_table
-from ledgerpost.workspace import stage
+from ledgerpost.sources import LogFolder, Source, read_table
+from ledgerpost.sources.tables import reader_of
+from ledgerpost.workspace import Staged, stage
+
+# Sends that agree in these repeat each other.
+_MAILING = ("month", "account", "email")
+
+# How many lines of a group of the critical size are parsed in the search for such groups.
+_DRAWN_LINES = 100
 
 
 def mail_log_ingest(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -89,9 +97,57 @@ def sends_in_doubt(spark: SparkSession, source: Source, settings: Settings = DEF
 def repeat_sends(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Accounts that were mailed at one address more than once in a month, as when a stopped run starts over."""
     sent = _real_records(spark, source, settings, "sent")
+    sends = _with_month(sent)
+    crowded = _crowded_mailings(sends, source, settings)
+    if not crowded.count:
+        return _repeats_in_small_groups(sends)
+    small, large = (lookup(sends, crowded.join_side(), _MAILING, how) for how in ("left_anti", "left_semi"))
+    return _repeats_in_small_groups(small).unionByName(_repeats_in_large_groups(large))
+
+
+def _with_month(records: DataFrame) -> DataFrame:
+    return records.withColumn("month", month_of(F.col("logged_at")))
+
+
+def _crowded_mailings(sends: DataFrame, source: Source, settings: Settings) -> Staged:
+    """The groups that may be too large for one task. The draw only picks routes: every send is counted."""
+    spark = sends.sparkSession
+    limit = group_rows(spark)
+    if isinstance(reader_of(source, "mail_log"), LogFolder):
+        # Opening a folder again would decode all its files again.
+        return crowded_keys(sends, _MAILING, limit)
+    # Parsing costs far more than scanning, so only the drawn lines are parsed.
+    drawn_limit = min(limit, _DRAWN_LINES)
+    drawn = {"mail_log": read_table(spark, source, "mail_log").sample(drawn_limit / limit, seed=0)}
+    return crowded_keys(_with_month(_real_records(spark, drawn, settings, "sent")), _MAILING, drawn_limit)
+
+
+def _repeats_in_small_groups(sends: DataFrame) -> DataFrame:
+    """One shuffle and one sort serve every step. Aggregates would each keep a hash table in the same task."""
+    by_file = Window.partitionBy(*_MAILING).orderBy("log_file")
+    group = by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The rank of a group's last send is its number of files, among which a null does not count.
+    null_file = (F.count_if(F.col("log_file").isNull()).over(group) > 0).cast("long")
+    return (
+        distinct_records(sends, "logged_at", *_MAILING, grouped_by=_MAILING)
+        .select(
+            *_MAILING,
+            F.count("*").over(group).alias("sends"),
+            F.min("logged_at").over(group).alias("first_at"),
+            F.max("logged_at").over(group).alias("last_at"),
+            (F.dense_rank().over(by_file) - null_file).alias("log_files"),
+            F.row_number().over(by_file).alias("send_no"),
+        )
+        .where("sends > 1 AND send_no = sends")
+        .drop("send_no")
+    )
+
+
+def _repeats_in_large_groups(sends: DataFrame) -> DataFrame:
+    """A group's records are spread over all tasks, and only their totals meet."""
     return (
-        distinct_records(sent, "logged_at", "account", "email")
-        .groupBy(month_of(F.col("logged_at")).alias("month"), "account", "email")
+        distinct_records(sends, "logged_at", *_MAILING)
+        .groupBy(*_MAILING)
         .agg(
             F.count("*").alias("sends"),
             F.min("logged_at").alias("first_at"),

@@ -4,6 +4,7 @@ import re
 from dataclasses import replace
 from datetime import date, datetime, time
 from hashlib import sha256
+from unittest.mock import patch
 
 import pytest
 
@@ -80,6 +81,40 @@ def test_a_further_run_continues_the_day_log_and_the_same_run_adds_nothing(spark
     assert repeat_sends(spark, stored).isEmpty()
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_repeats_count_each_record_once_however_odd_its_line(request, session, tables):
+    # These lines, the broken ones too, are made up for the test.
+    def sent(log_file, line_no, number, day, email="a"):
+        message = f"Email sent to {email} for cu_id {number}"
+        return log_line(line_no, message, log_file=log_file, time=f"2024-03-{day} 08:00")
+
+    lines = [sent("x", 1, "1", 12), sent("x", 2, "1", 12), sent("y", 1, "1", 15), sent("y", 2, "1", 11)]
+    lines += [sent(None, 1, "1", 13), sent("x", None, "1", 13), sent("x", 3, "1", 13, "A"), sent("x", 4, " 1", 13)]
+    lines += [sent(None, None, "no file", 11), sent(None, 2, "no file", 12)]
+    lines += [sent("x", 5, "one place", 11), sent("x", 5, "one place", 12)]
+    lines += [sent("x", 6, "", 11, ""), sent("y", 6, "", 11, ""), sent("x", 7, "once", 11), sent("x", 8, "once", 32)]
+    lines += [{"log_file": "x", "line_no": 9, "line": None}, {"log_file": "x", "line_no": 10, "line": ""}]
+
+    repeats = repeat_sends(request.getfixturevalue(session), tables.add(mail_log=lines * 2))
+
+    found = values(repeats, "account", "email", "sends", "log_files", "first_at", "last_at")
+    assert [(*totals, first.day, last.day) for *totals, first, last in found] == [
+        ("", "", 2, 2, 11, 11),
+        ("1", "a", 6, 2, 11, 15),
+        ("no file", "a", 2, 0, 11, 12),
+        ("one place", "a", 2, 1, 11, 12),
+    ]
+
+
+def test_a_log_folder_is_opened_once_to_find_repeats(spark, tmp_path):
+    # The log line is made up for the test.
+    line = log_line(1, "Email sent to a for cu_id 1")["line"]
+    (tmp_path / "email_log_20240305.txt").write_text(f"{line}\n{line}\n")
+    with patch.object(LogFolder, "read", autospec=True, side_effect=LogFolder.read) as read:
+        assert values(repeat_sends(spark, LogFolder(str(tmp_path))), "sends", "log_files") == [(2, 1)]
+    assert read.call_count == 1
+
+
 def test_the_archive_keeps_what_was_sent_when_the_folder_is_printed_anew(spark, tmp_path, settings, outputs):
     replies = [reply(1, "1"), reply(2, "1", email="bo@mail.example"), reply(3, "2"), reply(4, "3")]
     replies += [reply(5, "1", email="trial@acme.example"), reply(6, "4", 550)]

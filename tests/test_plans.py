@@ -9,7 +9,7 @@ from ledgerpost.jobs import JOBS
 from ledgerpost.operators.joins import lookup
 from ledgerpost.session import configured
 from ledgerpost.sources import Catalog, read_table
-from tests.support import plan_of, spark_jobs
+from tests.support import log_line, plan_of, spark_jobs, values
 
 # Nothing is broadcast, a few kilobytes make a hot partition, and splitting one may cost no extra shuffle.
 SMALL_SKEW = {
@@ -38,6 +38,22 @@ def test_balances_take_three_shuffles_without_a_broadcast(cramped, sample_tables
     assert plan_of(JOBS["account_balances"](cramped, sample_tables)).count("Exchange") <= 3
 
 
+def test_repeat_sends_take_one_shuffle_and_one_sort(spark, sample_tables):
+    plan = plan_after_running(JOBS["repeat_sends"](spark, sample_tables))
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_a_crowd_of_repeat_sends_is_kept_out_of_the_window(spark, tables, copies):
+    # The log lines are made up for the test.
+    crowd = [log_line(number, "Email sent to a for cu_id 1") for number in range(2000 // copies)]
+    pair = [log_line(number, "Email sent to a for cu_id 2") for number in (2000, 2001)]
+    with configured(spark, {"spark.ledgerpost.groupRows": "1000"}):
+        repeats = JOBS["repeat_sends"](spark, tables.add(mail_log=crowd * copies + pair))
+    assert re.search("Window.*LeftAnti.*HashAggregate.*LeftSemi", plan_of(repeats), re.DOTALL)
+    assert values(repeats, "account", "sends") == [("1", len(crowd)), ("2", 2)]
+
+
 def test_a_trial_takes_fewer_spark_jobs_than_the_whole_run(spark, sample_tables):
     counts = {}
     for name in ("trial_run_trimmed_order", "statement_run_raw"):
